@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.dates import floor_div, micros_between
 from pagetide.functions.frames import DEFAULT_FRAME_NAME
-from pagetide.functions.json_fields import field_instant, field_string, is_edit, json_type, members
+from pagetide.functions.json_fields import (
+    field_instant,
+    field_string,
+    field_text,
+    is_edit,
+    json_type,
+    members,
+)
 from pagetide.operators import changes
 from pagetide.operators.decoding import decode_archive, decode_feed, decode_records
 from pagetide.operators.projection import with_computed_once
@@ -102,6 +109,29 @@ def reconcile_stages(captures: DataFrame, records: DataFrame, archive: DataFrame
     )
 
 
+def delivery_receipts(sent: DataFrame, received: DataFrame) -> DataFrame:
+    """Compare decoded events at both ends of a topic, byte for byte, and count them by type."""
+
+    def end(events: DataFrame, is_sent: bool) -> DataFrame:
+        columns = [field_text("type"), F.sha2("event_json", 256), F.lit(is_sent)]
+        return events.select(*columns).toDF("change_type", "digest", "is_sent")
+
+    surplus = F.col("consumed") - F.col("published")
+    return (
+        end(sent, True)
+        .union(end(received, False))
+        .groupBy("change_type", "digest")
+        .agg(F.count_if("is_sent").alias("published"), F.count_if(~F.col("is_sent")).alias("consumed"))
+        .groupBy("change_type")
+        .agg(
+            F.sum("published").alias("published"),
+            F.sum("consumed").alias("consumed"),
+            F.sum(F.greatest(-surplus, F.lit(0))).alias("lost"),
+            F.sum(F.greatest(surplus, F.lit(0))).alias("repeated"),
+        )
+    )
+
+
 def _millis_between(start: str, end: str) -> Column:
     return floor_div(micros_between(F.col(start), F.col(end)), 1000)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagetide.functions.dates import week_start
 from pagetide.operators import changes
 from pagetide.operators.changes import WIKI_PAGE
 from pagetide.operators.ranking import first_deliveries, first_per_group, top_per_group
@@ -112,13 +113,12 @@ def size_history(events: DataFrame) -> DataFrame:
 
 def weekly_retention(events: DataFrame) -> DataFrame:
     """For each week's first-time editors, how many of them edit in each later week."""
-    monday = F.date_sub(F.next_day(F.col("event_time").cast("date"), "Monday"), 7)
     weeks_later = (F.date_diff("week", "cohort_week") / 7).cast("int")
     # Everyone is active in their first week, so a cohort's busiest week gives its size.
     cohort_size = F.max("active_editors").over(Window.partitionBy("cohort_week"))
     return (
         changes.human_edits(events, "user_name", "event_time")
-        .select("user_name", monday.alias("week"))
+        .select("user_name", week_start(F.col("event_time")).alias("week"))
         .distinct()
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_name")))
         .groupBy("cohort_week", weeks_later.alias("weeks_later"))

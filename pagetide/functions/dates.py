@@ -26,9 +26,9 @@ def parse_day(day: date | str) -> date:
         raise InvalidDateError(f"{day!r} is not a real date") from error
 
 
-def resolve_day(day: date | str | None, today: date | None, lag_days: int) -> date:
+def resolve_day(day: date | str | None, today: date | str | None, lag_days: int) -> date:
     """The validated `day`, or `lag_days` before today if none is given."""
-    return parse_day(day) if day else (today or date.today()) - timedelta(days=lag_days)
+    return parse_day(day) if day else parse_day(today or date.today()) - timedelta(days=lag_days)
 
 
 def day_range(first: date | str, last: date | str) -> list[date]:
@@ -54,6 +54,11 @@ def requested_date(text: Column, today: Column, lag_days: int) -> Column:
     return F.when(text != "", strict_date(text)).otherwise(F.date_sub(today, lag_days))
 
 
+def week_start(time: Column) -> Column:
+    """The Monday of the week that holds a date or a zoneless timestamp."""
+    return F.trunc(time.cast("date"), "week")
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from one zoneless timestamp to another."""
     return ((end - start).cast("decimal(18, 6)") * 1_000_000).cast("bigint")

@@ -5,9 +5,9 @@ the report is measured on the way.
 """
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,10 @@ SAMPLE_ROWS = 10
 
 @dataclass(frozen=True)
 class LoadReport:
+    """What a load did. `dates` are those it replaced, and `empty_folders` those that gave no row."""
+
     rows_loaded: int
+    dates: list[date]
     empty_folders: list[str]
     sample: list[Row]
 
@@ -42,12 +45,27 @@ def view_rows(dump_lines: DataFrame, project: str | None = None) -> DataFrame:
     return rows.withColumn("view_date", dumps.date_in_name(F.col("file_name")))
 
 
+def _write(
+    rows: DataFrame, table_dir: str, folders: Sequence[str], replace_table: bool
+) -> LoadReport:
+    sample = rows.select(*COLUMNS).take(SAMPLE_ROWS)
+    if not sample:
+        return LoadReport(0, [], sorted(folders), sample)
+    observation = Observation()
+    measures = [F.count("*").alias("rows"), *[F.collect_set(c) for c in ("view_date", "folder")]]
+    write = parquet.replace_table if replace_table else parquet.replace_partitions
+    write(rows.observe(observation, *measures).select(*COLUMNS), table_dir, "view_date")
+    row_count, dates, filled_folders = observation.get.values()
+    return LoadReport(row_count, sorted(dates), sorted(set(folders) - set(filled_folders)), sample)
+
+
 def load_folders(
     spark: SparkSession,
     archive_dir: str,
     table_dir: str,
     folders: Sequence[str] | None = None,
     *,
+    dates: Sequence[date] | None = None,
     hour: int | None = None,
     project: str | None = None,
     replace_table: bool = False,
@@ -56,41 +74,47 @@ def load_folders(
     """Load the given YYYY/MM/DD folders, or else the whole archive, in one run.
 
     Each date that gets a row is replaced whole and all others stay, unless `replace_table` is set.
-    A load without rows, or with an unreadable file, leaves the table as it was. `hour` and
-    `project` narrow the load. Lines of files without a date in their name go to `quarantine_dir`
-    if one is given, and are otherwise loaded with a null date.
+    A load without rows, or with an unreadable file, leaves the table as it was. `dates`, `hour`
+    and `project` narrow the load. Lines of files without a date in their name go to
+    `quarantine_dir` if one is given, and are otherwise loaded with a null date.
     """
     lines = read_dump_lines(spark, archive_dir, folders, hour)
+    file_date = dumps.date_in_name(F.col("file_name"))
     if quarantine_dir:
-        is_dated = dumps.date_in_name(F.col("file_name")).isNotNull()
-        parquet.replace_partitions(lines.where(~is_dated), quarantine_dir, "folder")
-        lines = lines.where(is_dated)
-    rows = view_rows(lines, project)
+        parquet.replace_partitions(lines.where(file_date.isNull()), quarantine_dir, "folder")
+        lines = lines.where(file_date.isNotNull())
+    if dates is not None:
+        lines = lines.where(file_date.isin(*dates))
+    report = _write(view_rows(lines, project), table_dir, folders or [], replace_table)
 
-    sample = rows.select(*COLUMNS).take(SAMPLE_ROWS)
-    loaded = {"rows": 0, "folders": []}
-    if sample:
-        seen = Observation()
-        rows = rows.observe(
-            seen, F.count("*").alias("rows"), F.collect_set("folder").alias("folders")
-        )
-        write = parquet.replace_table if replace_table else parquet.replace_partitions
-        write(rows.select(*COLUMNS), table_dir, "view_date")
-        loaded = seen.get
-
-    report = LoadReport(loaded["rows"], sorted(set(folders or ()) - set(loaded["folders"])), sample)
     if report.empty_folders:
         log.warning("Nothing to load for %s", ", ".join(report.empty_folders))
+    for day in report.dates:
+        if folders and dumps.day_folder(day) not in folders:
+            log.warning("%s now holds only the late files from another day's folder", day)
     log.info("Loaded %d rows into %s, such as %s", report.rows_loaded, table_dir, report.sample)
     return report
 
 
 def load_days(
-    spark: SparkSession, archive_dir: str, table_dir: str, days: Iterable[date], **options
+    spark: SparkSession,
+    archive_dir: str,
+    table_dir: str,
+    days: Sequence[date],
+    *,
+    late_days: int | None = None,
+    **options,
 ) -> LoadReport:
-    """`load_folders` for the folders of the given days."""
-    folders = [dumps.day_folder(day) for day in days]
-    return load_folders(spark, archive_dir, table_dir, folders, **options)
+    """`load_folders` for the folders of the given days.
+
+    A late file lies in the folder of a day after its own, and loading that folder would replace the
+    file's date with that one hour. Where this happens, set `late_days`: files are then chosen by
+    the date in their name, from their own folder and that many following ones.
+    """
+    later = range((late_days or 0) + 1)
+    folders = sorted({dumps.day_folder(day + timedelta(days=n)) for day in days for n in later})
+    dates = None if late_days is None else days
+    return load_folders(spark, archive_dir, table_dir, folders, dates=dates, **options)
 
 
 def load_day(

@@ -1,8 +1,12 @@
 """Selections of decoded change events that many jobs share. All work on streams too."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.functions.dates import parse_day
+
 WIKI_PAGE = ["wiki", "title"]
 
 
@@ -23,6 +27,11 @@ def human_edits(events: DataFrame, *required: str) -> DataFrame:
     return edits(events.where(~F.col("is_bot").eqNullSafe(True)), *required)
 
 
+def before(cutoff: date | str, time: str = "event_time") -> Column:
+    """Whether a time lies before the day `cutoff` begins."""
+    return F.col(time) < F.lit(parse_day(cutoff)).cast("timestamp_ntz")
+
+
 def is_log_entry(action: str) -> Column:
     return (F.col("change_type") == "log") & (F.col("log_action") == action)
 

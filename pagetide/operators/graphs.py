@@ -1,4 +1,4 @@
-"""Iterative graph algorithms on DataFrames, for nodes identified by a bigint.
+"""Iterative graph algorithms on DataFrames.
 
 Every pass is stored on shared storage, so plans stay short and a lost executor costs one pass at
 most. Each join reads two plain shuffles and feeds a write or another shuffle, which is the shape
@@ -67,11 +67,24 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
+def _chosen_neighbours(edges: DataFrame, step: int) -> DataFrame:
+    """Label each node with its neighbour of lowest hash; on odd steps it may also keep itself.
+
+    The even steps collapse a hub's leaves at once. The odd ones end pairs that would swap forever.
+    """
+    choices = ["a", "b", "b", "a"] + (["a", "a", "b", "b"] if step % 2 else [])
+    return (
+        edges.select(F.stack(F.lit(len(choices) // 2), *choices).alias("node", "label"))
+        .groupBy("node")
+        .agg(F.min_by("label", F.xxhash64("label", F.lit(step))).alias("label"))
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """A `label` for each `node` with an edge `a`-`b` to another, equal within a component.
 
-    Uses randomised contraction (Boegeholz, Brand and Todor, 2020): each node merges into the
-    neighbour with the lowest hash, so the graph shrinks geometrically whatever its diameter.
+    Uses randomised contraction (Boegeholz, Brand and Todor, 2020): nodes that choose the same
+    neighbour merge, so the graph shrinks geometrically whatever its diameter.
     """
     merges = []
     with short_lived_tables(edges.sparkSession) as keep:
@@ -79,13 +92,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges, remaining = materialize_measured(_simple_edges(edges), F.count("*"))
             if not remaining:
                 break
-            a_wins = F.xxhash64("a", F.lit(step)) < F.xxhash64("b", F.lit(step))
-            winner = F.when(a_wins, F.col("a")).otherwise(F.col("b"))
-            merged = materialize(
-                edges.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("label"))
-                .groupBy("node")
-                .agg(F.min_by("label", F.xxhash64("label", F.lit(step))).alias("label"))
-            )
+            merged = materialize(_chosen_neighbours(edges, step))
             merges.append(merged)
             edges = _relabel(_relabel(edges, "a", merged), "b", merged)
         labels = edges.toDF("node", "label")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide.analytics.delivery import delivery_receipts
 from pagetide.functions.json_fields import field_text
 from pagetide.operators.decoding import decode_archive, decode_feed, decode_records
 from pagetide.plans.sql_parts import FRAMES_SQL, RELAYED_SQL, TOPIC_EDITS_SQL, member, text
@@ -12,9 +13,11 @@ from pagetide.storage import scratch_folder
 from pagetide.streaming.archiver import archive_edits
 from pagetide.streaming.event_flow import report_from_feed
 from pagetide.streaming.relay import relay_feed
-from pagetide.streaming.topics import FolderTopic
+from pagetide.streaming.topics import FolderTopic, KafkaTopic, copy_topic
 from pagetide.streaming.writers import CsvWriter, EventWriter, NdjsonWriter, PerWikiWriter
 
+BROKER_SETTING = "spark.pagetide.kafka.servers"
+
 # The header of the CSV export, and the column that each of its cells is read back into.
 CSV_COLUMNS = {
     "id": "change_id",
@@ -128,6 +131,29 @@ FROM {TOPIC_EDITS_SQL} GROUP BY ALL
 """
 
 
+def stream_broker_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event type, what the relay should publish and what a consumer group then received.
+
+    Uses a new topic on the Kafka cluster that the setting `spark.pagetide.kafka.servers` names.
+    Without that setting a folder takes the topic's place. `transport` says which it was.
+    """
+    folder, servers = scratch_folder(spark, "delivery"), spark.conf.get(BROKER_SETTING, None)
+    name = f"pagetide-{folder.rpartition('/')[2]}"
+    topic = KafkaTopic(servers, name, group=name) if servers else FolderTopic(f"{folder}/topic")
+    relay_feed(stream_table(spark, data_dir, "feed_captures"), topic, f"{folder}/relay")
+    received = copy_topic(spark, topic, f"{folder}/consumer")
+    sent = decode_feed(read_table(spark, data_dir, "feed_captures")).where("outcome = 'relayed'")
+    transport = F.lit("kafka" if servers else "folder").alias("transport")
+    return delivery_receipts(sent, decode_records(received)).select(transport, "*")
+
+
+STREAM_BROKER_DELIVERY_SQL = f"""
+SELECT 'folder' AS transport, {text("type")} AS change_type, count(*) AS published,
+       count(*) AS consumed, 0::BIGINT AS lost, 0::BIGINT AS repeated
+FROM {RELAYED_SQL} GROUP BY ALL
+"""
+
+
 def feed_to_edit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most edited titles, after running the captured feed through topic and archive."""
     captures = stream_table(spark, data_dir, "feed_captures")

@@ -8,7 +8,7 @@ from contextvars import ContextVar
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from pagetide.errors import MissingInputError, UnsafeLocationError
 
@@ -127,7 +127,6 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """`materialize` the rows and take one aggregate over them in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("value")))
-    return stored, observation.get["value"]
+    """`materialize` the rows, and return with them the value of one aggregate over the copy."""
+    stored = materialize(rows)
+    return stored, stored.agg(measure).collect()[0][0]

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from pagetide.functions import dumps
 from pagetide.operators.decoding import decode_dump_lines
-from pagetide.sinks.parquet import read_back
 from pagetide.sources.dump_archive import stream_dump_lines
-from pagetide.streaming.runner import run_query
+from pagetide.streaming.runner import append_to_table
 
 FILES_PER_BATCH = 4096
 
@@ -24,7 +23,6 @@ def ingest_dumps(
 
     Date and hour come from the file's name, so a file may land late and in any folder.
     """
-    table_dir = f"{job_dir}/views"
     file_hour = dumps.hour_in_name(F.col("file_name"))
     lines = stream_dump_lines(spark, archive_dir, files_per_batch).where(file_hour.isNotNull())
     rows = decode_dump_lines(lines).select(
@@ -34,6 +32,4 @@ def ingest_dumps(
         "page_title",
         "view_counts",
     )
-    writer = rows.writeStream.format("parquet").partitionBy("view_date").option("path", table_dir)
-    run_query(spark, writer, job_dir, every)
-    return read_back(rows, table_dir)
+    return append_to_table(rows, job_dir, "views", "view_date", every=every)

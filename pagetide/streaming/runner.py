@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from pagetide import storage
+from pagetide.sinks.parquet import read_back
 
 # No event is dropped for being late, so state is kept for good and belongs on disk, not in the heap.
 STATE_SETTINGS = {
@@ -53,7 +54,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_query(
+def _run_query(
     spark: SparkSession, writer: DataStreamWriter, job_dir: str, every: str | None = None
 ) -> None:
     """Run a query that keeps its checkpoint in `job_dir`.
@@ -71,6 +72,16 @@ def run_query(
         query.stop()
 
 
+def append_to_table(
+    stream: DataFrame, job_dir: str, name: str, *partition_by: str, every: str | None = None
+) -> DataFrame:
+    """Append a stream's rows exactly once to the Parquet table `job_dir/name`, and return it."""
+    table_dir = f"{job_dir}/{name}"
+    writer = stream.writeStream.format("parquet").option("path", table_dir)
+    _run_query(stream.sparkSession, writer.partitionBy(*partition_by), job_dir, every)
+    return read_back(stream, table_dir)
+
+
 def _stream_name(spark: SparkSession, job_dir: str) -> str:
     """A name that is made on a job's first run and lives as long as its checkpoint."""
     folder = f"{job_dir}/_checkpoint/name"
@@ -97,4 +108,5 @@ def run_batches(
         with storage.short_lived_tables(spark):
             handle(rows, MicroBatch(number, f"{name}-{number:010d}"))
 
-    run_query(spark, stream.writeStream.outputMode("update").foreachBatch(on_batch), job_dir, every)
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
+    _run_query(spark, writer, job_dir, every)

@@ -14,7 +14,7 @@ from pagetide import storage
 from pagetide.functions.dates import from_epoch_micros
 from pagetide.sinks.text import row_in_task
 from pagetide.sources.tables import BATCH_BYTES, SCHEMAS
-from pagetide.streaming.runner import MicroBatch
+from pagetide.streaming.runner import MicroBatch, append_to_table
 
 # Every in-sync replica must acknowledge a record; a send is retried three times, a second apart.
 PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3", "kafka.retry.backoff.ms": "1000"}
@@ -92,3 +92,10 @@ class KafkaTopic:
             _as_utc(F.col("timestamp")).alias("appended_at"),
             F.col("value").alias("payload"),
         )
+
+
+def copy_topic(
+    spark: SparkSession, topic: Topic, job_dir: str, *, every: str | None = None
+) -> DataFrame:
+    """Consume a topic into the table `job_dir/records`, which outlasts the broker's retention."""
+    return append_to_table(topic.subscribe(spark), job_dir, "records", every=every)

@@ -8,9 +8,8 @@ from pagetide.functions.json_fields import field_text
 from pagetide.functions.titles import as_requested
 from pagetide.operators.decoding import topic_edits
 from pagetide.operators.projection import with_computed_once
-from pagetide.sinks.parquet import read_back
 from pagetide.storage import materialize
-from pagetide.streaming.runner import run_query
+from pagetide.streaming.runner import append_to_table
 
 
 def flag_popular_edits(
@@ -27,7 +26,6 @@ def flag_popular_edits(
     The pages are ranked once per run and stored, so batches do not rescan the views, and Spark
     knows the list's true size when it decides whether to broadcast it.
     """
-    table_dir = f"{job_dir}/edits"
     watchlist = materialize(most_viewed_pages(views, sites, k))
     edits = with_computed_once(
         topic_edits(records), wiki=field_text("wiki"), title=field_text("title")
@@ -37,6 +35,4 @@ def flag_popular_edits(
         .join(watchlist.withColumnRenamed("place", "view_rank"), VIEWED_PAGE)
         .select("partition_id", "record_offset", "wiki", "title", "view_rank", "total_views")
     )
-    writer = flagged.writeStream.format("parquet").option("path", table_dir)
-    run_query(records.sparkSession, writer, job_dir, every)
-    return read_back(flagged, table_dir)
+    return append_to_table(flagged, job_dir, "edits", every=every)
