@@ -14,6 +14,7 @@ from pagetide.functions.json_fields import (
     is_edit,
     json_type,
     members,
+    variant_type,
 )
 from pagetide.operators import changes
 from pagetide.operators.decoding import decode_archive, decode_feed, decode_records
@@ -26,11 +27,11 @@ LATE_AFTER_MS = 3_600_000
 STAGE_COUNTS = ["feed_copies", "topic_copies", "archive_copies"]
 
 
-def _fields_of(event: Column) -> Column:
-    """The distinct paths and types of an object's keys, and of the keys of the objects in it."""
+def _shape_of(event: Column) -> Column:
+    """The path and type of each of an object's keys, and of the keys of the objects in it."""
 
     def described(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("field_path"), json_type(value).alias("json_type"))
+        return F.struct(path.alias("path"), variant_type(value).alias("type"))
 
     def with_children(parent: Column) -> Column:
         itself = described(parent["key"], parent["value"])
@@ -41,7 +42,7 @@ def _fields_of(event: Column) -> Column:
         )
         return F.array_append(F.coalesce(children, F.array()), itself)
 
-    return F.array_distinct(F.flatten(F.transform(F.map_entries(members(event)), with_children)))
+    return F.flatten(F.transform(F.map_entries(members(event)), with_children))
 
 
 def field_census(records: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def field_census(records: DataFrame) -> DataFrame:
     shapes, record_count = materialize_measured(
         decode_records(records)
         .where(F.col("defect").isNull())
-        .groupBy(_fields_of(F.col("event")).alias("fields"))
+        .groupBy(_shape_of(F.col("event")).alias("shape"))
         .agg(
             F.count("*").alias("records"),
             F.min("appended_at").alias("first_seen"),
@@ -60,8 +61,9 @@ def field_census(records: DataFrame) -> DataFrame:
         ),
         F.zeroifnull(F.sum("records")),
     )
+    fields = F.transform("shape", lambda field: F.struct(field["path"], json_type(field["type"])))
     return (
-        shapes.select(F.inline("fields"), "records", "first_seen", "last_seen")
+        shapes.select("*", F.inline(F.array_distinct(fields)).alias("field_path", "json_type"))
         .groupBy("field_path", "json_type")
         .agg(
             F.sum("records").alias("record_count"),

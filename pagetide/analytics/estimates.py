@@ -75,11 +75,12 @@ def frequent_titles(archive: DataFrame, min_share: float = 0.0045) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col("title"), tracked).alias("sketch"),
             F.count("*").alias("events"),
         )
+        # With a constant key, no input means no row. Combining no sketches at all is an error.
+        .groupBy(F.lit(True))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
             F.sum("events").alias("titled_events"),
         )
-        .where(F.col("titled_events") > 0)
         .select(F.inline(estimates), "titled_events")
         .toDF("title", "approx_edits", "titled_events")
         .where(F.col("approx_edits") >= min_share * F.col("titled_events"))

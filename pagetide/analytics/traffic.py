@@ -35,7 +35,8 @@ def views_by_hour() -> Column:
 
 def calendar_window(*keys: str) -> WindowSpec:
     """A window in which ranges count calendar days, whether or not those days have rows."""
-    return Window.partitionBy(*keys).orderBy(F.unix_date("view_date"))
+    # The finest key goes first, because Spark's sort is quick only where its first column differs.
+    return Window.partitionBy(*reversed(keys)).orderBy(F.unix_date("view_date"))
 
 
 def top_pages(views: DataFrame, k: int = 10) -> DataFrame:

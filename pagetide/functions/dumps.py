@@ -20,7 +20,8 @@ DUMP_SCHEMA = (
 # An hourly file is called pageviews-YYYYMMDD-HH0000.gz. The publisher keeps one folder per month
 # and the archive one per day.
 NAME_FORMAT = "pageviews-%s-%02d0000.gz"
-NAME_PATTERN = rf"^pageviews-[0-9]{{8}}-({HOUR})0000\.gz\z"
+NAME_GLOB = "pageviews-????????-??0000.gz"
+NAME_PATTERN = rf"^pageviews-[0-9]{{8}}-{HOUR}0000\.gz\z"
 PUBLISHER_FOLDER = "yyyy/yyyy-MM"
 ARCHIVE_FOLDER = "yyyy/MM/dd"
 
@@ -55,15 +56,15 @@ def base_name(path: Column) -> Column:
 
 
 def date_in_name(name: Column) -> Column:
-    """The first eight consecutive digits of a file name as a date, or null."""
-    digits = F.regexp_substr(name, F.lit("[0-9]{8}"))
-    return F.try_to_date(F.regexp_substr(digits, F.lit("^(?!0000).*")), "yyyyMMdd")
+    """The first eight consecutive digits of a file name as a date, or null. Year 0 is no year."""
+    return F.try_to_date(F.regexp_extract(name, "0000[0-9]{4}|([0-9]{8})", 1), "yyyyMMdd")
 
 
 def hour_in_name(name: Column) -> Column:
     """The start of the hour that a regular file name stands for; null for any other name."""
-    hour = F.regexp_extract(name, NAME_PATTERN, 1).try_cast("int")
-    return date_in_name(name).cast("timestamp_ntz") + F.make_dt_interval(hours=hour)
+    hour = F.substring(name, -len("HH0000.gz"), 2).try_cast("int")
+    start = date_in_name(name).cast("timestamp_ntz") + hour * F.expr("INTERVAL 1 HOUR")
+    return F.when(name.rlike(NAME_PATTERN), start)
 
 
 def is_blank(line: Column) -> Column:

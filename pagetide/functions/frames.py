@@ -8,7 +8,7 @@ DEFAULT_FRAME_NAME = "message"
 
 def _field_line(field: str) -> str:
     """A pattern for one field's lines. Only LF ends a line; colon and value are optional."""
-    return rf"(?dm)^{field}(?:: ?(.*))?$"
+    return rf"\n{field}(?:: ?([^\n]*))?(?![^\n])"
 
 
 def _field_values(block: Column, field: str) -> Column:
@@ -16,8 +16,9 @@ def _field_values(block: Column, field: str) -> Column:
 
 
 def frame_blocks(feed_text: Column) -> Column:
-    """The blocks of a capture that have at least one data line, in order."""
-    blocks = F.split(F.replace(feed_text, F.lit("\r\n"), F.lit("\n")), "\n\n")
+    """The blocks of a capture that have a data line, in order, with an LF before every line."""
+    text = F.concat(F.lit("\n"), F.replace(feed_text, F.lit("\r\n"), F.lit("\n")))
+    blocks = F.split(text, r"\n(?=\n)")
     return F.filter(blocks, lambda block: block.rlike(_field_line("data")))
 
 

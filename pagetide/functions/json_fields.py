@@ -38,12 +38,16 @@ def is_object(value: Column) -> Column:
     return value.try_cast("struct<any_key: variant>").isNotNull()
 
 
-def json_type(value: Column) -> Column:
-    """One of string, number, boolean, null, object and array."""
-    spark_type = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
+def variant_type(value: Column) -> Column:
+    """Spark's name for the type of a value, without the types of anything inside it."""
+    return F.substring_index(F.schema_of_variant(value), "<", 1)
+
+
+def json_type(variant_type: Column) -> Column:
+    """JSON's name for a variant type: string, number, boolean, null, object or array."""
     return (
-        F.when(spark_type.isin("string", "boolean", "object", "array"), spark_type)
-        .when(spark_type == "void", "null")
+        F.when(variant_type.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(variant_type))
+        .when(variant_type == "VOID", "null")
         .otherwise("number")
     )
 

@@ -1,7 +1,7 @@
 """Loads gzip dump files into the date-partitioned page-view table.
 
-A load is one pass without a shuffle: each task decompresses, parses and writes its own files, and
-the report is measured on the way.
+A load is one pass: each task decompresses, parses and writes its own files, and the report is
+measured on the way. Only the lines of an oversized file are shuffled.
 """
 
 import logging
@@ -16,7 +16,7 @@ from pagetide.functions import dumps
 from pagetide.functions.dates import resolve_day
 from pagetide.operators.decoding import decode_dump_lines
 from pagetide.sinks import parquet
-from pagetide.sources.dump_archive import read_dump_lines
+from pagetide.sources.dump_archive import read_dump_lines, spread_oversized
 from pagetide.sources.view_table import COLUMNS
 
 log = logging.getLogger(__name__)
@@ -45,18 +45,13 @@ def view_rows(dump_lines: DataFrame, project: str | None = None) -> DataFrame:
     return rows.withColumn("view_date", dumps.date_in_name(F.col("file_name")))
 
 
-def _write(
-    rows: DataFrame, table_dir: str, folders: Sequence[str], replace_table: bool
-) -> LoadReport:
-    sample = rows.select(*COLUMNS).take(SAMPLE_ROWS)
-    if not sample:
-        return LoadReport(0, [], sorted(folders), sample)
+def _write(rows: DataFrame, table_dir: str, replace_table: bool) -> tuple[int, list, list]:
+    """Store the rows, and return their number, their dates and the folders they came from."""
     observation = Observation()
-    measures = [F.count("*").alias("rows"), *[F.collect_set(c) for c in ("view_date", "folder")]]
+    measures = [F.count("*"), F.collect_set("view_date"), F.collect_set("folder")]
     write = parquet.replace_table if replace_table else parquet.replace_partitions
     write(rows.observe(observation, *measures).select(*COLUMNS), table_dir, "view_date")
-    row_count, dates, filled_folders = observation.get.values()
-    return LoadReport(row_count, sorted(dates), sorted(set(folders) - set(filled_folders)), sample)
+    return tuple(observation.get.values())
 
 
 def load_folders(
@@ -81,11 +76,18 @@ def load_folders(
     lines = read_dump_lines(spark, archive_dir, folders, hour)
     file_date = dumps.date_in_name(F.col("file_name"))
     if quarantine_dir:
-        parquet.replace_partitions(lines.where(file_date.isNull()), quarantine_dir, "folder")
+        undated = lines.where(file_date.isNull()).select("folder", "file_name", "line_text")
+        parquet.replace_partitions(undated, quarantine_dir, "folder")
         lines = lines.where(file_date.isNotNull())
     if dates is not None:
         lines = lines.where(file_date.isin(*dates))
-    report = _write(view_rows(lines, project), table_dir, folders or [], replace_table)
+
+    row_count, loaded_dates, filled_folders = 0, [], []
+    if sample := view_rows(lines, project).select(*COLUMNS).take(SAMPLE_ROWS):
+        rows = view_rows(spread_oversized(lines), project)
+        row_count, loaded_dates, filled_folders = _write(rows, table_dir, replace_table)
+    empty_folders = sorted(set(folders or ()) - set(filled_folders))
+    report = LoadReport(row_count, sorted(loaded_dates), empty_folders, sample)
 
     if report.empty_folders:
         log.warning("Nothing to load for %s", ", ".join(report.empty_folders))

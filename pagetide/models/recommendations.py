@@ -52,12 +52,12 @@ def _ranked_lists(edited: DataFrame) -> DataFrame:
         Timeline.of(entries, ["list"], ["fewest", *WIKI_PAGE])
         .before(rank=total(F.lit(1)), above=total(editors))
         .after(below=total(editors))
-        .rows.select("list", "rank", *WIKI_PAGE, share.alias("share"))
+        .rows.select("list", "rank", *WIKI_PAGE, editors, share.alias("share"))
     )
 
 
 def _ranks_to_consider(edited: DataFrame, k: int, min_pages: int) -> DataFrame:
-    """The ranks of each list that hold an editor's best `k` new pages, and the list's `weight`.
+    """The ranks of each list that hold an editor's best `k` new pages, and their `taste` for it.
 
     An editor who has edited n of a list's pages finds `k` others among its first n + `k`. A very
     active editor's ranks are listed in blocks, which go to different tasks.
@@ -75,12 +75,16 @@ def _ranks_to_consider(edited: DataFrame, k: int, min_pages: int) -> DataFrame:
         .select(
             "user_name",
             "list",
-            F.when(F.col("list") == "", COMMON_TASTE).otherwise(pages).alias("weight"),
+            F.when(F.col("list") == "", 0).otherwise(pages).alias("taste"),
             F.explode(F.sequence(first, F.least(first + RANKS_PER_TASK - 1, last))).alias("rank"),
         )
     )
 
 
+def _count_hits(suggestions: DataFrame, later_edits: DataFrame) -> int:
+    return later_edits.join(suggestions, EDITED, "left_semi").select("user_name").distinct().count()
+
+
 def recommend_pages(
     events: DataFrame, cutoff: date | str, k: int = 10, min_pages: int = 3
 ) -> Recommendations:
@@ -88,26 +92,23 @@ def recommend_pages(
 
     The later edits serve only to count the hits.
     """
-    edits = changes.human_edits(events, *EDITED, "event_time")
-    edited = materialize(edits.where(changes.before(cutoff)).select(*EDITED).distinct())
+    edits, is_earlier = changes.human_edits(events, *EDITED, "event_time"), changes.before(cutoff)
+    edited = materialize(edits.where(is_earlier).select(*EDITED).distinct())
     wanted = materialize(_ranks_to_consider(edited, k, min_pages))
+    score = F.col("taste") * F.col("share") + COMMON_TASTE * F.col("editors") / edited.count()
     candidates = materialize(
         salted_join(wanted, _ranked_lists(edited), ["list", "rank"])
         .groupBy(*EDITED)
         .agg(
-            F.sum(F.col("weight") * F.col("share")).alias("score"),
+            F.max(score).alias("score"),
             F.min(F.when(F.col("list") == "", F.col("rank"))).alias("overall_rank"),
         )
         .join(edited, EDITED, "left_anti")
     )
-    suggested = materialize(top_per_group(candidates, ["user_name"], [F.desc("score"), *WIKI_PAGE], k))
-    popular = top_per_group(candidates, ["user_name"], [F.asc_nulls_last("overall_rank")], k)
-    hits, baseline_hits = (
-        suggested.withColumn("by_model", F.lit(True))
-        .union(popular.withColumn("by_model", F.lit(False)))
-        .join(edits.where(~changes.before(cutoff)).select(*EDITED).distinct(), EDITED, "left_semi")
-        .agg(*[F.count_distinct(F.when(F.col("by_model") == b, F.col("user_name"))) for b in (True, False)])
-        .first()
-    )
+    best = materialize(top_per_group(candidates, ["user_name"], [F.desc("score"), *WIKI_PAGE], k))
+    popular = top_per_group(candidates.dropna(), ["user_name"], ["overall_rank"], k)
+
+    later = edits.where(~is_earlier).select(*EDITED).distinct()
+    hits, baseline_hits = _count_hits(best, later), _count_hits(popular, later)
     log.info("Suggestions came true for %d editors, the popular pages for %d", hits, baseline_hits)
-    return Recommendations(suggested.select("user_name", "place", *WIKI_PAGE), hits, baseline_hits)
+    return Recommendations(best.select("user_name", "place", *WIKI_PAGE), hits, baseline_hits)

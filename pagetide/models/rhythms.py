@@ -33,12 +33,12 @@ def cluster_rhythms(
 ) -> DataFrame:
     """Group the pages with at least `min_views` by their profile, with k-means."""
     profiles = reading_profiles(dump_lines).where(F.col("total_views") >= min_views)
-    pages, page_count = materialize_measured(profiles, F.count("*"))
-    if page_count < 2:
+    pages, profiles_differ = materialize_measured(profiles, F.min("profile") < F.max("profile"))
+    if not profiles_differ:
         return pages.select(*PAGE, "total_views", F.lit(0).alias("cluster_id"))
     points = pages.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=clusters, seed=seed, maxIter=30, tol=1e-3, predictionCol="cluster_id").fit(points)
-    return model.transform(points).select(*PAGE, "total_views", "cluster_id")
+    k_means = KMeans(k=clusters, seed=seed, maxIter=30, tol=1e-3, predictionCol="cluster_id")
+    return k_means.fit(points).transform(points).select(*PAGE, "total_views", "cluster_id")
 
 
 def _exposure(dump_lines: DataFrame) -> list[float]:

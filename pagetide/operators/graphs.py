@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.operators.skew import SaltedRows
+from pagetide.operators.skew import SaltedRows, salted_join
 from pagetide.storage import materialize, materialize_measured, short_lived_tables
 
 JUMPS_PER_PASS = 3
@@ -105,26 +105,25 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     """Add the PageRank `score` to `nodes`, given `links` of `source`, `target` and `weight`.
 
     A node without links shares its score evenly with all nodes. That and the random jump give
-    every node the same `floor`: whatever part of the total score the links did not deliver.
+    every node the same `floor`: whatever part of the total score the links did not deliver. The
+    links are salted and partitioned once, so an iteration shuffles only scores.
     """
     node_count = max(nodes.count(), 1)
     with short_lived_tables(nodes.sparkSession) as keep:
         links = materialize(links.withColumnRenamed("source", "node"))
-        salted = SaltedRows(links, ["node"])
-        out_weights = materialize(links.groupBy("node").agg(F.sum("weight").alias("out")))
-        received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
-        floor = 1 / node_count
-        for _ in range(iterations):
-            score = F.zeroifnull("received") + floor
-            shares = out_weights.join(received, "node", "left").select(
-                "node", (damping * score / F.col("out")).alias("share")
-            )
-            received, delivered = materialize_measured(
-                salted.join(shares)
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.sum(F.col("share") * F.col("weight")).alias("received")),
-                F.zeroifnull(F.sum("received")),
-            )
-            floor = (1 - delivered) / node_count
+        out_weights = links.groupBy("node").agg(F.sum("weight").alias("out_weight"))
+        share = (damping * F.col("weight") / F.col("out_weight")).alias("share")
+        links = materialize(salted_join(links, out_weights, ["node"]).select("node", "target", share))
+
+        received, floor = nodes.select("node", F.lit(0.0).alias("received")).limit(0), 1 / node_count
+        with SaltedRows.of(links, ["node"]).partitioned() as shares:
+            for _ in range(iterations):
+                received, delivered = materialize_measured(
+                    shares.join(received, "left")
+                    .groupBy(F.col("target").alias("node"))
+                    .agg(F.sum((F.zeroifnull("received") + floor) * F.col("share")).alias("received")),
+                    F.zeroifnull(F.sum("received")),
+                )
+                floor = (1 - delivered) / node_count
         scored = nodes.join(keep(received), "node", "left")
     return scored.withColumn("score", F.zeroifnull("received") + floor).drop("received")

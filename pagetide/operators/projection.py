@@ -11,4 +11,6 @@ def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     would parse a row again for every condition. It does not do so through a one-row generator.
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
+    # The values get a projection of their own, in which common subexpressions are shared.
+    computed = rows.withColumn("_values", values)
+    return computed.select("*", F.inline(F.array("_values"))).drop("_values")

@@ -17,18 +17,20 @@ def top_rows(rows: DataFrame, order: Columns, k: int) -> DataFrame:
     )
 
 
-def top_per_group(rows: DataFrame, keys: Columns, order: Columns, k: int) -> DataFrame:
-    """The first `k` rows of each group, with `place` from 1.
+def top_per_group(
+    rows: DataFrame, keys: Columns, order: Columns, k: int, name: str = "place"
+) -> DataFrame:
+    """The first `k` rows of each group, numbered from 1 in the column `name`.
 
     Spark plans this filter as a `WindowGroupLimit` on both sides of the shuffle, so no task sends
     more than `k` rows of a group, however large the group is.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= k)
+    return rows.withColumn(name, place).where(F.col(name) <= k)
 
 
 def first_per_group(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
-    return top_per_group(rows, keys, order, 1).drop("place")
+    return top_per_group(rows, keys, order, 1, "_place").drop("_place")
 
 
 def first_deliveries(rows: DataFrame, event_id: str, position: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Repeatable samples of tables that have no key."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.operators.ranking import top_per_group
+from pagetide.storage import materialize_measured
 
 
 def _exponential(*entropy: Column) -> Column:
@@ -22,25 +24,38 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], k: int, seed: int
     candidates, yet are never listed out: of `n` copies the first arrives after an exponential
     time of rate `n`, the next after a further one of rate `n - 1`, and only `k` can matter.
     """
-    values = F.struct(*rows.columns)
-    copies, copy = F.col("_copies"), F.col("_copy")
-    # Hashing skips nulls, so their places are hashed as well.
-    fingerprint = F.xxhash64(F.lit(seed), values, *[F.isnull(name) for name in rows.columns])
-    arrival = F.aggregate(
-        F.sequence(F.lit(0), copy),
-        F.lit(0.0),
-        lambda time, earlier: time + _exponential(F.col("_hash"), earlier) / (copies - earlier),
+    size, copies = F.col("_size"), F.col("_copies")
+    sizes, wanted = materialize_measured(
+        rows.groupBy(*strata).count().select(F.struct(*strata), "count").toDF("_stratum", "_size"),
+        F.zeroifnull(F.sum(F.least(size, F.lit(k)))),
     )
-    candidates = (
+    # Hashing skips nulls, so their places are hashed as well.
+    fingerprint = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
+    distinct = (
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
-        .withColumn("_hash", fingerprint)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(k)) - 1)))
-        .withColumn("_arrival", arrival)
+        .join(sizes, F.struct(*strata) == F.col("_stratum"))
     )
-    drawn = top_per_group(candidates, strata, ["_arrival", "_hash"], k)
-    weight = F.count("*") / F.least(F.count("*"), F.lit(k))
-    weights = rows.groupBy(*strata).agg(weight.alias("sample_weight"))
-    weights = weights.select(F.struct(*strata).alias("_stratum"), "sample_weight")
-    weighted = drawn.join(weights, F.struct(*strata) == F.col("_stratum"))
-    return weighted.select(*rows.columns, "sample_weight")
+
+    def wait(earlier: Column) -> Column:
+        return _exponential(fingerprint, earlier.cast("bigint")) / (copies - earlier)
+
+    def draw(expected_arrivals: float) -> tuple[DataFrame, int]:
+        """Rank the rows whose first copy comes by the time that so many arrivals are expected."""
+        earlier_copies = F.sequence(F.lit(0), F.col("_copy"))
+        arrival = F.aggregate(earlier_copies, F.lit(0.0), lambda time, copy: time + wait(copy))
+        deadline = F.when(size > expected_arrivals, -F.log1p(-expected_arrivals / size))
+        deadline = deadline.otherwise(math.inf)
+        candidates = (
+            distinct.where(wait(F.lit(0)) <= deadline)
+            .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(k)) - 1)))
+            .withColumn("_arrival", arrival)
+            .where(F.col("_arrival") <= deadline)
+        )
+        weight = (size / F.least(size, F.lit(k))).alias("sample_weight")
+        drawn = top_per_group(candidates, strata, ["_arrival", *rows.columns], k)
+        return materialize_measured(drawn.select(*rows.columns, weight), F.count("*"))
+
+    # The deadline spares sorting the whole table. Should too few rows meet it, all are ranked.
+    sample, drawn_count = draw(3 * k + 30.0)
+    return sample if drawn_count == wanted else draw(math.inf)[0]

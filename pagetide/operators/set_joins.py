@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.operators.ranking import top_per_group
-from pagetide.operators.skew import salted_join
+from pagetide.operators.skew import salted_join, spread_evenly
 from pagetide.operators.timeline import Timeline, total
 from pagetide.storage import materialize
 
@@ -30,16 +30,14 @@ def _sharing_a_member(left: DataFrame, right: DataFrame, condition: Column) -> D
     """Join two prefixes on `member`, as the structs `a` and `b`.
 
     A member's matches are cut into tiles of about `TILE_SIDE` by `TILE_SIDE`, which go to
-    different tasks. The explicit partition count keeps Spark from merging those tasks again: it
-    would judge them by their small input, not by their output.
+    different tasks.
     """
     side = F.ceil(F.col("frequency") / TILE_SIDE)
     own, every = F.pmod(F.xxhash64("set_id"), side), F.explode(F.sequence(F.lit(0), side - 1))
     tile = ["member", "row", "column"]
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     left = left.select("member", own, every, F.struct("*")).toDF(*tile, "a")
     right = right.select("member", every, own, F.struct("*")).toDF(*tile, "b")
-    return left.repartition(partitions, *tile).join(right, tile).where(condition)
+    return spread_evenly(left, tile).join(right, tile).where(condition)
 
 
 def _count_present(probes: DataFrame, memberships: DataFrame) -> DataFrame:

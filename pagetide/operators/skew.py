@@ -3,13 +3,21 @@
 The sample decides only where rows are processed. It never changes a result.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE = 1_000_000
+from pagetide.storage import cached
+
+# A smaller slice is not worth a task of its own, and a larger one may not sort in memory.
+MIN_SLICE_ROWS = 50_000
+MAX_SLICE_ROWS = 2_000_000
+SLICES_PER_CORE = 8
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 32
 
@@ -42,10 +50,11 @@ def find_hot_keys(
     """
     spark = rows.sparkSession
     row_count = rows.count()
-    if row_count == 0:
+    cores = spark.sparkContext.defaultParallelism
+    slices = max(SLICES_PER_CORE * cores, row_count // MAX_SLICE_ROWS)
+    slices = min(slices, row_count // MIN_SLICE_ROWS, MAX_SLICES)
+    if slices < 2:
         return None
-    slices = max(2 * spark.sparkContext.defaultParallelism, row_count // ROWS_PER_SLICE)
-    slices = min(slices, MAX_SLICES)
     sample_size = min(row_count, slices * SAMPLES_PER_SLICE)
     step = -(-sample_size // slices)
 
@@ -58,41 +67,60 @@ def find_hot_keys(
         .groupBy(F.xxhash64(*keys).alias("_key_hash"))
         .agg(*measures)
         .where(F.col("_slices") > 1)
-        .toArrow()
     )
-    if hot.num_rows == 0:
+    found = hot.toArrow()
+    if found.num_rows == 0:
         return None
-    return HotKeys(keys, spark.createDataFrame(hot), max(hot["_slices"].to_pylist()))
+    return HotKeys(keys, spark.createDataFrame(found, hot.schema), max(found["_slices"].to_pylist()))
 
 
+@dataclass(frozen=True)
 class SaltedRows:
-    """The large side of a many-to-one join, with its hot keys dealt out over several salts.
-
-    `rows` is scanned to find the hot keys, so it should be a stored table. The salt is a hash of
-    the whole row: a task that is run again places its rows exactly as the first attempt did.
-    """
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._hot = find_hot_keys(rows, keys)
-        self.rows, self.join_keys = rows, list(keys)
-        if self._hot:
-            salt = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_slices", F.lit(1)))
-            self.rows = self._salted(rows, salt.cast("int"))
-            self.join_keys.append("_salt")
-
-    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
-        return self._hot.mark(rows).withColumn("_salt", salt).drop("_slices")
+    """The large side of a many-to-one join, with its hot keys dealt out over several salts."""
+
+    _rows: DataFrame
+    _join_keys: list[str]
+    _hot: HotKeys | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> SaltedRows:
+        """Salt `rows`, which are scanned for their hot keys and so should be a stored table.
+
+        The salt is a hash of the whole row: a task that is run again places its rows exactly as
+        its first attempt did.
+        """
+        hot = find_hot_keys(rows, keys)
+        if not hot:
+            return cls(rows, list(keys), None)
+        salt = F.zeroifnull(F.pmod(F.xxhash64(*rows.columns), "_slices")).cast("int")
+        return cls(hot.mark(rows).withColumn("_salt", salt).drop("_slices"), [*keys, "_salt"], hot)
+
+    @contextmanager
+    def partitioned(self) -> Iterator[SaltedRows]:
+        """Cache the rows shuffled and sorted, so that repeated joins move only the other side."""
+        rows = spread_evenly(self._rows, self._join_keys).sortWithinPartitions(*self._join_keys)
+        with cached(rows):
+            rows.count()
+            yield replace(self, _rows=rows)
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Inner, left, semi or anti join with a table that has few rows for any one key."""
         if self._hot:
-            salts = F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1)
-            lookup = self._salted(lookup, F.explode(salts))
-        return self.rows.join(lookup, self.join_keys, how).drop("_salt")
+            salts = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col("_slices") - 1)))
+            lookup = self._hot.mark(lookup).withColumn("_salt", salts).drop("_slices")
+        return self._rows.join(lookup, self._join_keys, how).drop("_salt")
 
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """A many-to-one join in which no task receives all the rows of a hot key."""
-    return SaltedRows(rows, keys).join(lookup, how)
+    return SaltedRows.of(rows, keys).join(lookup, how)
+
+
+def spread_evenly(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by `keys` with a fixed number of tasks, which Spark will not merge again.
+
+    Adaptive execution judges tasks by their input, which is wrong for those that multiply it.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

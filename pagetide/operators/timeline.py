@@ -77,13 +77,19 @@ def _passed_rows(keys: Sequence[str], order: Sequence[str], backwards: bool) ->
 
 
 def _with_slice(rows: DataFrame, hot: HotKeys, position: Column) -> DataFrame:
-    """Count the cuts at or before each row by binary search; null for groups left whole."""
+    """Number each row's slice, by a binary search among the cuts of its group.
+
+    The numbers of a group start at its hash. Sorting by them is then nearly sorting by group, at
+    the cost of comparing one integer.
+    """
     found = F.col("_found")
     rows = hot.mark(rows).withColumn("_found", F.when(F.col("_cuts").isNotNull(), 0))
     for power in reversed(range((hot.most_slices - 1).bit_length())):
         reached = F.try_element_at("_cuts", found + 2**power) <= position
         rows = rows.withColumn("_found", found + F.when(reached, 2**power).otherwise(0))
-    return with_computed_once(rows, _slice=found).drop("_found", "_cuts", "_slices")
+    number = F.shiftright(F.xxhash64(*hot.keys), 1) + F.zeroifnull(found)
+    rows = with_computed_once(rows, _slice=number, _is_cut=found.isNotNull())
+    return rows.drop("_found", "_cuts", "_slices")
 
 
 @dataclass(frozen=True)
@@ -112,7 +118,7 @@ class Timeline:
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop("_slice", "_everything")
+        return self._rows.drop("_slice", "_is_cut", "_everything")
 
     def before(self, **folds: Fold) -> Timeline:
         """Add a column for each fold, taken over the earlier rows of the group."""
@@ -123,7 +129,7 @@ class Timeline:
         return replace(self, _rows=self._scan(folds, backwards=False))
 
     def _scan(self, folds: dict[str, Fold], backwards: bool) -> DataFrame:
-        partition = [*self._keys, "_slice"] if self._sliced else self._keys
+        partition = ["_slice", *self._keys] if self._sliced else self._keys
         window = _passed_rows(partition, self._order, backwards)
         rows = self._rows.withColumns(
             {name: fold.running(fold.value).over(window) for name, fold in folds.items()}
@@ -149,11 +155,11 @@ class Timeline:
             fold.running(F.col(name)).over(window).alias(name) for name, fold in folds.items()
         ]
         return (
-            self._rows.where(F.col("_slice").isNotNull())
-            .groupBy(*self._keys, "_slice")
+            self._rows.where("_is_cut")
+            .groupBy("_slice", *self._keys)
             .agg(*summaries)
             .select(
-                F.struct(*self._keys, "_slice").alias("_partition"),
+                F.struct("_slice", *self._keys).alias("_partition"),
                 F.struct(*beyond).alias("_beyond"),
             )
         )

@@ -11,24 +11,39 @@ from pagetide.functions import dumps
 from pagetide.operators.decoding import decode_dump_lines
 from pagetide.sources.tables import empty_table
 
-LINES_SCHEMA = "folder string, file_name string, line_text string"
+LINES_SCHEMA = "folder string, file_name string, is_oversized boolean, line_text string"
+SMALL_FILE_BYTES = 2**20
+LARGE_FILE_BYTES = 2**27
 
 
-def _file_name() -> Column:
-    """The name of a row's file. Spark reports it as part of a URI, with percent escapes."""
-    name = F.col("_metadata.file_name")
+def _unescaped(name: Column) -> Column:
+    """A file name as Spark reports it, which is as part of a URI, without the percent escapes."""
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return F.when(name.contains("%"), decoded).otherwise(name)
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    """Name each line's file and its last three folders. Filters on these skip whole files."""
+def _as_dump_lines(text: DataFrame, oversized_bytes: int) -> DataFrame:
+    """Describe each line's file; `folder` is its last three folders. Filters on these skip files."""
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -4), "/", 3)
     return text.select(
-        folder.alias("folder"), _file_name().alias("file_name"), F.col("value").alias("line_text")
+        folder.alias("folder"),
+        _unescaped(F.col("_metadata.file_name")).alias("file_name"),
+        (F.col("_metadata.file_size") > oversized_bytes).alias("is_oversized"),
+        F.col("value").alias("line_text"),
     )
 
 
+def spread_oversized(lines: DataFrame) -> DataFrame:
+    """Deal the lines of oversized files out to all cores, and leave all others where they are.
+
+    Gzip cannot be split, so one task must decompress a whole file. That is the smaller part of the
+    work, and this shares out the rest.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    oversized = lines.where("is_oversized").repartition(cores)
+    return lines.where(~F.col("is_oversized")).union(oversized).drop("is_oversized")
+
+
 def day_folders(spark: SparkSession, archive_dir: str) -> list[str]:
     """The archive's YYYY/MM/DD folders, in order."""
 
@@ -53,7 +68,7 @@ def read_dump_lines(
     """The lines of the `.gz` files directly in the given day folders, or else in the whole archive.
 
     Only those folders are listed, and a missing one has no lines. With `hour`, no file of another
-    hour is opened. Gzip cannot be split, so each file is one task: read many days at once.
+    hour is opened.
     """
     paths = [archive_dir] if folders is None else [f"{archive_dir}/{f}" for f in set(folders)]
     paths = sorted(path for path in paths if storage.exists(spark, path))
@@ -62,14 +77,17 @@ def read_dump_lines(
     reader = spark.read.options(
         recursiveFileLookup=True, pathGlobFilter=dumps.name_glob(hour), ignoreCorruptFiles=False
     )
-    lines = _with_origin(reader.text(paths))
+    total_bytes = sum(storage.size_in_bytes(spark, path) for path in paths)
+    fair_share = total_bytes // spark.sparkContext.defaultParallelism
+    oversized_bytes = min(max(2 * fair_share, SMALL_FILE_BYTES), LARGE_FILE_BYTES)
+    lines = _as_dump_lines(reader.text(paths), oversized_bytes)
     return lines if folders is None else lines.where(F.col("folder").isin(*folders))
 
 
 def scan_dumps(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The whole archive as typed rows, with the file and the hour that each came from."""
     storage.require(spark, archive_dir, "dump archive")
-    return decode_dump_lines(read_dump_lines(spark, archive_dir)).select(
+    return decode_dump_lines(spread_oversized(read_dump_lines(spark, archive_dir))).select(
         "file_name",
         dumps.hour_in_name(F.col("file_name")).alias("file_hour"),
         *dumps.DUMP_SCHEMA.names,
@@ -77,11 +95,11 @@ def scan_dumps(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def stream_dump_lines(spark: SparkSession, archive_dir: str, files_per_batch: int) -> DataFrame:
-    """The lines of `.gz` files as they land anywhere in the archive, however old they look."""
+    """The lines of hourly files as they land anywhere in the archive, however old they look."""
     reader = spark.readStream.options(
         recursiveFileLookup=True,
-        pathGlobFilter=dumps.name_glob(),
+        pathGlobFilter=dumps.NAME_GLOB,
         maxFilesPerTrigger=files_per_batch,
         maxFileAge="36500d",
     )
-    return _with_origin(reader.text(archive_dir))
+    return _as_dump_lines(reader.text(archive_dir), LARGE_FILE_BYTES)

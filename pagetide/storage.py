@@ -43,6 +43,11 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString().rstrip("/")
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly in `folder`; none if it does not exist."""
     filesystem, location = _locate(spark, folder)
@@ -130,3 +135,12 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
     """`materialize` the rows, and return with them the value of one aggregate over the copy."""
     stored = materialize(rows)
     return stored, stored.agg(measure).collect()[0][0]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache `rows` for the length of the block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

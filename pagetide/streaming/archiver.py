@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pagetide.functions.json_fields import is_edit
 from pagetide.jobs.event_tables import dead_letters
 from pagetide.operators.decoding import decode_records
+from pagetide.storage import cached
 from pagetide.streaming.rejects import set_aside
-from pagetide.streaming.runner import MicroBatch, cached, run_batches
+from pagetide.streaming.runner import MicroBatch, run_batches
 from pagetide.streaming.writers import EventWriter
 
 log = logging.getLogger(__name__)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pagetide.functions import dumps
 from pagetide.operators.decoding import decode_dump_lines
-from pagetide.sources.dump_archive import stream_dump_lines
+from pagetide.operators.projection import with_computed_once
+from pagetide.sources.dump_archive import spread_oversized, stream_dump_lines
 from pagetide.streaming.runner import append_to_table
 
 FILES_PER_BATCH = 4096
@@ -23,9 +24,10 @@ def ingest_dumps(
 
     Date and hour come from the file's name, so a file may land late and in any folder.
     """
-    file_hour = dumps.hour_in_name(F.col("file_name"))
-    lines = stream_dump_lines(spark, archive_dir, files_per_batch).where(file_hour.isNotNull())
-    rows = decode_dump_lines(lines).select(
+    name, file_hour = F.col("file_name"), F.col("file_hour")
+    lines = spread_oversized(stream_dump_lines(spark, archive_dir, files_per_batch))
+    timed = with_computed_once(lines, file_hour=dumps.hour_in_name(name))
+    rows = decode_dump_lines(timed.where(file_hour.isNotNull())).select(
         file_hour.cast("date").alias("view_date"),
         F.hour(file_hour).alias("view_hour"),
         "project",

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.json_fields import field_string
 from pagetide.operators.decoding import decode_feed
+from pagetide.storage import cached
 from pagetide.streaming.rejects import set_aside
-from pagetide.streaming.runner import MicroBatch, cached, run_batches
+from pagetide.streaming.runner import MicroBatch, run_batches
 from pagetide.streaming.topics import Topic
 
 log = logging.getLogger(__name__)

@@ -49,3 +49,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types)), (result.dtypes, types)
         assert_rows(result, expected.fetchall())
+
+
+def fetch(sql: str, data_dir: str) -> list[tuple]:
+    with open_tables(data_dir) as connection:
+        return connection.sql(sql).fetchall()
