@@ -19,6 +19,7 @@ from pagetide.functions.json_fields import (
 from pagetide.operators import changes
 from pagetide.operators.decoding import decode_archive, decode_feed, decode_records
 from pagetide.operators.projection import with_computed_once
+from pagetide.operators.quantiles import histogram, percentile
 from pagetide.operators.ranking import top_rows
 from pagetide.operators.timeline import Timeline, highest, nearest, total
 from pagetide.storage import materialize, materialize_measured
@@ -123,7 +124,10 @@ def delivery_receipts(sent: DataFrame, received: DataFrame) -> DataFrame:
         end(sent, True)
         .union(end(received, False))
         .groupBy("change_type", "digest")
-        .agg(F.count_if("is_sent").alias("published"), F.count_if(~F.col("is_sent")).alias("consumed"))
+        .agg(
+            F.count_if(F.col("is_sent")).alias("published"),
+            F.count_if(~F.col("is_sent")).alias("consumed"),
+        )
         .groupBy("change_type")
         .agg(
             F.sum("published").alias("published"),
@@ -141,25 +145,16 @@ def _millis_between(start: str, end: str) -> Column:
 def arrival_lags(events: DataFrame) -> DataFrame:
     """Per wiki, how late events arrive (exact percentiles) and how many are out of order."""
     timed = changes.having(events, "event_time")
-    lag, count = F.col("lag_ms"), F.col("events")
-
     disorder = (
         Timeline.of(timed.select("wiki", "seq", "event_time"), ["wiki"], ["seq"])
         .before(newest=highest(F.col("event_time")))
         .rows.groupBy(F.col("wiki").alias("same_wiki"))
         .agg(F.count_if(F.col("event_time") < F.col("newest")).alias("out_of_order_events"))
     )
-
-    def percentile(percent: int) -> Column:
-        through = F.col("faster") + count
-        return F.min(F.when(through * 100 >= (through + F.col("slower")) * percent, lag))
-
-    lags = timed.groupBy("wiki", _millis_between("event_time", "received_at").alias("lag_ms"))
+    lag, count = F.col("value"), F.col("count")
     profile = (
-        Timeline.of(lags.agg(F.count("*").alias("events")), ["wiki"], ["lag_ms"])
-        .before(faster=total(count))
-        .after(slower=total(count))
-        .rows.groupBy("wiki")
+        histogram(timed, ["wiki"], _millis_between("event_time", "received_at"))
+        .groupBy("wiki")
         .agg(
             F.sum(count).alias("event_count"),
             F.sum(F.when(lag < 0, count).otherwise(0)).alias("early_events"),

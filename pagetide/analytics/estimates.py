@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches, whose size does not grow with the data."""
+"""Answers from small, mergeable summaries of the data."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,12 +7,12 @@ from pagetide.analytics.traffic import PAGE_DAY, WEEK_DAYS, calendar_window
 from pagetide.functions.json_fields import field_string
 from pagetide.operators.decoding import decode_archive
 from pagetide.operators.projection import with_computed_once
+from pagetide.operators.quantiles import histogram, percentile
 from pagetide.sinks.parquet import clustered, read_back, replace_partitions
 
 # 2**14 HyperLogLog registers: at most 16 KB, with a standard error of 0.8%.
 HLL_PRECISION = 14
-QUANTILE_ACCURACY = 2_000
-QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+PERCENTILES = [50, 90, 99]
 # A frequent-items sketch of this size miscounts by less than 0.03% of its input.
 TRACKED_TITLES = 10_000
 SKETCH_MERGERS = 256
@@ -46,15 +46,18 @@ def distinct_pages(sketches: DataFrame) -> DataFrame:
 
 
 def view_quantiles(views: DataFrame) -> DataFrame:
-    """Typical and extreme hourly counts per project, each within 0.05% of its true rank."""
-    estimates = F.percentile_approx("view_counts", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    """Typical and extreme hourly counts per project.
+
+    Counts take few distinct values, so their histogram is both cheaper than a sketch and exact.
+    """
+    counted = views.where(F.col("view_counts").isNotNull())
     return (
-        views.where(F.col("view_counts").isNotNull())
+        histogram(counted, ["project"], F.col("view_counts"))
         .groupBy("project")
         .agg(
-            F.count("*").alias("row_count"),
-            *[estimates[at].alias(name) for at, name in enumerate(QUANTILES)],
-            F.max("view_counts").alias("max_views"),
+            F.sum("count").alias("row_count"),
+            *[percentile(percent).alias(f"p{percent}") for percent in PERCENTILES],
+            F.max("value").alias("max_views"),
         )
     )
 

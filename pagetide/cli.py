@@ -17,6 +17,7 @@ from pagetide.jobs import audit, daily_flow, edit_report, fetch, load
 from pagetide.plans.catalog import all_plans
 from pagetide.session import build_session
 from pagetide.sources.text import read_archive, stream_captures
+from pagetide.storage import short_lived_tables
 from pagetide.streaming.archiver import archive_edits
 from pagetide.streaming.relay import relay_feed
 from pagetide.streaming.topics import FolderTopic, KafkaTopic, Topic
@@ -105,7 +106,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(run, **required: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(run.__name__.strip("_"), help=run.__doc__, description=run.__doc__)
+        purpose = run.__doc__
+        sub = commands.add_parser(run.__name__.strip("_"), help=purpose, description=purpose)
         sub.set_defaults(run=run)
         for name, meaning in required.items():
             sub.add_argument(f"--{name.replace('_', '-')}", required=True, help=meaning)
@@ -168,7 +170,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         if "lag_days" in args:
             args.days = _days(args)
         spark = SparkSession.getActiveSession() or build_session(f"pagetide {args.command}")
-        args.run(spark, args)
+        with short_lived_tables(spark):
+            args.run(spark, args)
     except PagetideError as error:
         print(f"pagetide: {error}", file=sys.stderr)
         return 2

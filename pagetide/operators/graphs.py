@@ -1,8 +1,7 @@
 """Iterative graph algorithms on DataFrames.
 
 Every pass is stored on shared storage, so plans stay short and a lost executor costs one pass at
-most. Each join reads two plain shuffles and feeds a write or another shuffle, which is the shape
-in which adaptive execution splits the partition of a hub node over many tasks.
+most. Hub nodes are salted in every join.
 """
 
 from functools import reduce
@@ -17,14 +16,9 @@ from pagetide.storage import materialize, materialize_measured, short_lived_tabl
 JUMPS_PER_PASS = 3
 
 
-def _jump(walks: DataFrame, all_walks: DataFrame) -> DataFrame:
-    """Extend each walk by the whole walk of the node that it was about to enter."""
-    ahead = all_walks.select(
-        F.col("node").alias("entry"), F.struct("last", "hops", "next").alias("ahead")
-    )
-    # Finished walks join on their own node, or their null keys would all meet in one task.
-    enters = (F.coalesce("next", "node") == F.col("entry")) & F.col("next").isNotNull()
-    return walks.join(ahead, enters, "left").select(
+def _extended(walks: DataFrame) -> DataFrame:
+    """Extend each walk by the walk `ahead` of it: that of the node it was about to enter."""
+    return walks.select(
         "node",
         F.coalesce("ahead.last", "last").alias("last"),
         (F.col("hops") + F.zeroifnull(F.col("ahead.hops") + 1)).alias("hops"),
@@ -32,11 +26,23 @@ def _jump(walks: DataFrame, all_walks: DataFrame) -> DataFrame:
     )
 
 
+def _jump(walks: DataFrame, all_walks: DataFrame) -> DataFrame:
+    """At least double the length of unfinished walks; quadruple it if none of them face a hub."""
+    ahead = all_walks.select("node", F.struct("last", "hops", "next"))
+    salted = SaltedRows.of(walks, ["next"])
+    walks = _extended(salted.join(ahead.toDF("next", "ahead"), "left"))
+    # Finished walks join on their own node, or their null keys would all meet in one task.
+    enters = (F.coalesce("next", "node") == F.col("entry")) & F.col("next").isNotNull()
+    for _ in range(0 if salted.has_hot_keys else JUMPS_PER_PASS - 1):
+        walks = _extended(walks.join(ahead.toDF("entry", "ahead"), enters, "left"))
+    return walks
+
+
 def follow_links(links: DataFrame) -> DataFrame:
     """For each `node`, the `last` node reached by following `next`, and the number of `hops`.
 
-    A walk ends where `next` is null or no node. This is pointer jumping: each pass quadruples the
-    distance covered and rewrites only the unfinished walks, so a million links take ten passes.
+    A walk ends where `next` is null or no node. This is pointer jumping: each pass rewrites only
+    the unfinished walks, and a chain of a million links takes ten to twenty passes.
     """
     unfinished = F.col("next").isNotNull()
     walks = links.select(
@@ -44,22 +50,24 @@ def follow_links(links: DataFrame) -> DataFrame:
     )
     with short_lived_tables(links.sparkSession) as keep:
         walks, link_count = materialize_measured(walks, F.count("next"))
-        finished, remaining, reach = [], link_count, 1
+        finished, remaining = [], link_count
         while remaining:
-            if reach > link_count:
+            if 2 ** len(finished) > link_count:
                 raise ValueError("The links form a cycle")
-            all_walks = reduce(DataFrame.union, finished, walks)
+            longer = _jump(walks.where(unfinished), reduce(DataFrame.union, finished, walks))
             finished.append(walks.where(~unfinished))
-            walks = reduce(_jump, [all_walks] * JUMPS_PER_PASS, walks.where(unfinished))
-            walks, remaining = materialize_measured(walks, F.count("next"))
-            reach *= JUMPS_PER_PASS + 1
+            walks, remaining = materialize_measured(longer, F.count("next"))
         return keep(reduce(DataFrame.union, finished, walks).drop("next"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    labels = labels.select(F.col("node").alias(column), F.col("label").alias("_new"))
-    relabelled = rows.join(labels, column, "left")
-    return relabelled.withColumn(column, F.coalesce("_new", column)).drop("_new")
+def _relabel(stored: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in the given columns with their labels, where they have one."""
+    rows = stored
+    for column in columns:
+        salted = SaltedRows.of(rows, [column], sampled=stored)
+        rows = salted.join(labels.toDF(column, "_label"), "left")
+        rows = rows.withColumn(column, F.coalesce("_label", column)).select(*stored.columns)
+    return rows
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
@@ -94,11 +102,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 break
             merged = materialize(_chosen_neighbours(edges, step))
             merges.append(merged)
-            edges = _relabel(_relabel(edges, "a", merged), "b", merged)
+            edges = _relabel(edges, merged, "a", "b")
         labels = edges.toDF("node", "label")
         for merged in reversed(merges):
-            labels = _relabel(merged, "label", labels)
-        return keep(labels.select("node", "label"))
+            labels = _relabel(merged, labels, "label")
+        return keep(labels)
+
+
+def _link_shares(links: DataFrame) -> DataFrame:
+    """Each link's `share` of the weight that leaves its source `node`."""
+    links = materialize(links.withColumnRenamed("source", "node"))
+    out_weights = links.groupBy("node").agg(F.sum("weight").alias("out_weight"))
+    share = (F.col("weight") / F.col("out_weight")).alias("share")
+    return materialize(salted_join(links, out_weights, ["node"]).select("node", "target", share))
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -109,21 +125,20 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     links are salted and partitioned once, so an iteration shuffles only scores.
     """
     node_count = max(nodes.count(), 1)
-    with short_lived_tables(nodes.sparkSession) as keep:
-        links = materialize(links.withColumnRenamed("source", "node"))
-        out_weights = links.groupBy("node").agg(F.sum("weight").alias("out_weight"))
-        share = (damping * F.col("weight") / F.col("out_weight")).alias("share")
-        links = materialize(salted_join(links, out_weights, ["node"]).select("node", "target", share))
-
-        received, floor = nodes.select("node", F.lit(0.0).alias("received")).limit(0), 1 / node_count
-        with SaltedRows.of(links, ["node"]).partitioned() as shares:
-            for _ in range(iterations):
-                received, delivered = materialize_measured(
-                    shares.join(received, "left")
-                    .groupBy(F.col("target").alias("node"))
-                    .agg(F.sum((F.zeroifnull("received") + floor) * F.col("share")).alias("received")),
-                    F.zeroifnull(F.sum("received")),
-                )
-                floor = (1 - delivered) / node_count
+    received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
+    floor = 1 / node_count
+    with (
+        short_lived_tables(nodes.sparkSession) as keep,
+        SaltedRows.of(_link_shares(links), ["node"]).partitioned() as shares,
+    ):
+        for _ in range(iterations):
+            passed_on = damping * F.col("share") * (F.zeroifnull("received") + floor)
+            received, delivered = materialize_measured(
+                shares.join(received, "left")
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.sum(passed_on).alias("received")),
+                F.zeroifnull(F.sum("received")),
+            )
+            floor = (1 - delivered) / node_count
         scored = nodes.join(keep(received), "node", "left")
     return scored.withColumn("score", F.zeroifnull("received") + floor).drop("received")

@@ -16,7 +16,8 @@ from pagetide.operators.skew import salted_join, spread_evenly
 from pagetide.operators.timeline import Timeline, total
 from pagetide.storage import materialize
 
-TILE_SIDE = 1000
+TILE_SIDE = 1_000
+CHUNK_MEMBERS = 10_000
 
 
 def _with_frequency(memberships: DataFrame) -> DataFrame:
@@ -26,18 +27,25 @@ def _with_frequency(memberships: DataFrame) -> DataFrame:
     return salted_join(memberships, frequencies, ["member"])
 
 
-def _sharing_a_member(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
-    """Join two prefixes on `member`, as the structs `a` and `b`.
+def _sharing_a_member(prefixes: DataFrame, may_be_a: Column, condition: Column) -> DataFrame:
+    """Join the stored prefixes with themselves on `member`, as the structs `a` and `b`.
 
     A member's matches are cut into tiles of about `TILE_SIDE` by `TILE_SIDE`, which go to
     different tasks.
     """
-    side = F.ceil(F.col("frequency") / TILE_SIDE)
+    side = F.col("side")
+    sides = (
+        prefixes.groupBy("member")
+        .count()
+        .where(F.col("count") > 1)
+        .select("member", F.ceil(F.col("count") / TILE_SIDE).alias("side"))
+    )
+    tiled = salted_join(prefixes, sides, ["member"])
     own, every = F.pmod(F.xxhash64("set_id"), side), F.explode(F.sequence(F.lit(0), side - 1))
     tile = ["member", "row", "column"]
-    left = left.select("member", own, every, F.struct("*")).toDF(*tile, "a")
-    right = right.select("member", every, own, F.struct("*")).toDF(*tile, "b")
-    return spread_evenly(left, tile).join(right, tile).where(condition)
+    left = tiled.where(may_be_a).select("member", own, every, F.struct("*")).toDF(*tile, "a")
+    right = tiled.select("member", every, own, F.struct("*")).toDF(*tile, "b")
+    return spread_evenly(left, tile).join(spread_evenly(right, tile), tile).where(condition)
 
 
 def _count_present(probes: DataFrame, memberships: DataFrame) -> DataFrame:
@@ -77,7 +85,7 @@ def overlapping_pairs(memberships: DataFrame, min_shared: int) -> DataFrame:
     a_ends_first = F.struct("a.prefix_end", "a.set_id") < F.struct("b.prefix_end", "b.set_id")
     tail = [F.col("a.tail")[at].alias(f"tail_{at}") for at in range(min_shared - 1)]
     candidates = (
-        _sharing_a_member(prefixes, prefixes, a_ends_first)
+        _sharing_a_member(prefixes, F.lit(True), a_ends_first)
         .groupBy(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"), *tail)
         .agg(F.count("*").alias("in_prefixes"))
     )
@@ -90,6 +98,18 @@ def overlapping_pairs(memberships: DataFrame, min_shared: int) -> DataFrame:
     )
 
 
+def _with_members_of_a(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """One row per pair and `member` of its `set_a`. A large set is joined in several chunks."""
+
+    def chunks(size: str) -> Column:
+        return F.ceil(F.col(size) / CHUNK_MEMBERS)
+
+    chunked = members.select("set_id", F.pmod(F.xxhash64("member"), chunks("size")), "member")
+    wanted = pairs.withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks("size_a") - 1)))
+    keys = ["set_a", "chunk"]
+    return salted_join(wanted, chunked.toDF(*keys, "member"), keys).drop("chunk")
+
+
 def similar_pairs(memberships: DataFrame, min_jaccard: float, min_size: int = 1) -> DataFrame:
     """Each pair of sets of at least `min_size` whose Jaccard similarity reaches `min_jaccard`.
 
@@ -113,22 +133,20 @@ def similar_pairs(memberships: DataFrame, min_jaccard: float, min_size: int = 1)
         .where((size >= min_size) & (F.col("frequency") > 1))
     )
     # `onward` is the most a pair can share if this member is the first that it has in common.
-    as_smaller = members.where(suffices(onward, size, size))
-    as_larger = members.where(onward * whole >= size * part)
+    prefixes = members.where(onward * whole >= size * part)
     plausible = (F.struct("a.size", "a.set_id") < F.struct("b.size", "b.set_id")) & suffices(
         F.least("a.onward", "b.onward"), F.col("a.size"), F.col("b.size")
     )
     candidates = materialize(
-        _sharing_a_member(as_smaller, as_larger, plausible)
+        _sharing_a_member(prefixes, suffices(onward, size, size), plausible)
         .select("a.set_id", "b.set_id", "a.size", "b.size")
         .toDF("set_a", "set_b", "size_a", "size_b")
         .distinct()
     )
-    members_of_a = members.select(F.col("set_id").alias("set_a"), "member")
     shared, size_a, size_b = F.col("present"), F.col("size_a"), F.col("size_b")
     jaccard = shared / (size_a + size_b - shared)
     return (
-        _count_present(salted_join(candidates, members_of_a, ["set_a"]), members)
+        _count_present(_with_members_of_a(candidates, members), members)
         .where(suffices(shared, size_a, size_b))
         .select("set_a", "set_b", shared.alias("shared"), jaccard.alias("jaccard"))
     )

@@ -71,7 +71,8 @@ def find_hot_keys(
     found = hot.toArrow()
     if found.num_rows == 0:
         return None
-    return HotKeys(keys, spark.createDataFrame(found, hot.schema), max(found["_slices"].to_pylist()))
+    most_slices = max(found["_slices"].to_pylist())
+    return HotKeys(keys, spark.createDataFrame(found, hot.schema), most_slices)
 
 
 @dataclass(frozen=True)
@@ -83,18 +84,24 @@ class SaltedRows:
     _hot: HotKeys | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> SaltedRows:
-        """Salt `rows`, which are scanned for their hot keys and so should be a stored table.
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], sampled: DataFrame | None = None
+    ) -> SaltedRows:
+        """Salt `rows`. They, or else `sampled`, are scanned for hot keys and should be stored.
 
         The salt is a hash of the whole row: a task that is run again places its rows exactly as
         its first attempt did.
         """
-        hot = find_hot_keys(rows, keys)
+        hot = find_hot_keys(rows if sampled is None else sampled, keys)
         if not hot:
             return cls(rows, list(keys), None)
         salt = F.zeroifnull(F.pmod(F.xxhash64(*rows.columns), "_slices")).cast("int")
         return cls(hot.mark(rows).withColumn("_salt", salt).drop("_slices"), [*keys, "_salt"], hot)
 
+    @property
+    def has_hot_keys(self) -> bool:
+        return self._hot is not None
+
     @contextmanager
     def partitioned(self) -> Iterator[SaltedRows]:
         """Cache the rows shuffled and sorted, so that repeated joins move only the other side."""

@@ -5,7 +5,7 @@ folder, which appears whole or not at all and is never changed: a batch that is
 no effect, and one that fails leaves the previous state readable.
 """
 
-import re
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -19,9 +19,17 @@ from pagetide.sources.tables import empty_table
 
 Merge = Callable[[DataFrame], DataFrame]
 
-FOLDER_FORMAT = "batches-{:010d}-{:010d}"
-FOLDER_PATTERN = re.compile(r"batches-(\d+)-(\d+)")
 FOLDERS_PER_MERGE = 16
+MERGE_LEVELS = 6
+
+
+def _spans() -> list[int]:
+    """The numbers of batches that one folder can hold."""
+    return [FOLDERS_PER_MERGE**level for level in range(MERGE_LEVELS)]
+
+
+def _folder(first: int, span: int) -> str:
+    return f"batches-{first:010d}-{first + span - 1:010d}"
 
 
 def newest_by(*keys: str) -> Merge:
@@ -51,45 +59,38 @@ class MergedTable:
     def add(self, changes: DataFrame, batch_no: int) -> DataFrame:
         """Store a batch that is already merged within itself, and return it as stored.
 
-        Every 16 batches are also merged into one folder, every 16 of those into one, and so on.
-        A reader thus opens few folders, and a row is rewritten only logarithmically often.
+        Batches are numbered from 0 without gaps. Every 16 are also merged into one folder, every
+        16 of those into one, and so on. A reader thus opens few folders, and a row is rewritten
+        only logarithmically often.
         """
-        self._publish(changes, batch_no, batch_no)
-        span = FOLDERS_PER_MERGE
-        while (batch_no + 1) % span == 0:
-            first = batch_no + 1 - span
-            folders = self._current_folders(first, batch_no + 1)
-            self._publish(self._read_merged(folders), first, batch_no)
-            span *= FOLDERS_PER_MERGE
-        return self._read_merged([FOLDER_FORMAT.format(batch_no, batch_no)])
+        self._publish(changes, batch_no, span=1)
+        for span in _spans()[1:]:
+            if (batch_no + 1) % span == 0:
+                first = batch_no + 1 - span
+                self._publish(self._read_merged(self._cover(first, batch_no + 1)), first, span)
+        return self._read_merged([_folder(batch_no, span=1)])
 
     def has_batch(self, batch_no: int) -> bool:
-        return storage.exists(self.spark, f"{self.path}/{FOLDER_FORMAT.format(batch_no, batch_no)}")
+        return self._exists(batch_no, span=1)
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: float = math.inf) -> DataFrame:
         """The table now, or as it was `before` a batch."""
-        return self._read_merged(self._current_folders(0, before))
-
-    def _publish(self, rows: DataFrame, first: int, last: int) -> None:
-        columns = StructType.fromDDL(self.schema)
-        stamped = rows.to(columns).withColumn("batch_no", F.lit(last).cast("bigint"))
-        name = FOLDER_FORMAT.format(first, last)
-        storage.publish_once(self.spark, self.path, name, stamped.write.parquet)
-
-    def _current_folders(self, start: int, stop: int | None) -> list[str]:
-        """The fewest folders that together hold the batches from `start` up to `stop`."""
-        widest = {}
-        for name in storage.list_names(self.spark, self.path):
-            if match := FOLDER_PATTERN.fullmatch(name):
-                first, last = map(int, match.groups())
-                if stop is None or last < stop:
-                    widest[first] = last
-        folders = []
-        for first, last in widest.items():
-            if first >= start:
-                folders.append(FOLDER_FORMAT.format(first, last))
-                start = last + 1
-        return folders
+        return self._read_merged(self._cover(0, before))
+
+    def _exists(self, first: int, span: int) -> bool:
+        return storage.exists(self.spark, f"{self.path}/{_folder(first, span)}")
+
+    def _publish(self, rows: DataFrame, first: int, span: int) -> None:
+        typed = rows.to(StructType.fromDDL(self.schema))
+        stamped = typed.withColumn("batch_no", F.lit(first).cast("bigint"))
+        storage.publish_once(self.spark, self.path, _folder(first, span), stamped.write.parquet)
+
+    def _cover(self, first: int, stop: float) -> list[str]:
+        """The fewest folders that hold the batches from `first` up to `stop`, without a listing."""
+        for span in reversed(_spans()):
+            if first % span == 0 and first + span <= stop and self._exists(first, span):
+                return [_folder(first, span), *self._cover(first + span, stop)]
+        return []
 
     def _read_merged(self, folders: list[str]) -> DataFrame:
         if not folders:

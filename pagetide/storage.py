@@ -96,19 +96,23 @@ def _scratch_root(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/pagetide-{context.applicationId}"
 
 
+def _scratch_parent(spark: SparkSession) -> str:
+    return _table_folder.get() or _scratch_root(spark)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder below `spark.checkpoint.dir`."""
-    return make_folder(spark, f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}")
+    return make_folder(spark, f"{_scratch_parent(spark)}/{label}-{uuid.uuid4().hex}")
 
 
 @contextmanager
 def short_lived_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Remove the tables that are materialized inside the block when it ends.
+    """Remove the scratch tables and folders that are made inside the block when it ends.
 
     Yields a function that materializes a result which is to outlive the block. Iterative and
     streaming jobs use this so that their steps do not pile up in the checkpoint folder.
     """
-    outer = _table_folder.get() or _scratch_root(spark)
+    outer = _scratch_parent(spark)
     with _own_folder(spark, outer, "steps") as folder:
         token = _table_folder.set(folder)
         try:
@@ -128,7 +132,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The copy cuts the lineage, outlives any executor and tells the optimizer its true size.
     """
-    return _store(rows, _table_folder.get() or _scratch_root(rows.sparkSession))
+    return _store(rows, _scratch_parent(rows.sparkSession))
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

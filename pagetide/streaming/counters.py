@@ -1,4 +1,4 @@
-"""Live counts, kept in Spark's state store and mirrored to tables that anyone can read.
+"""Live counts, kept in tables that anyone can read while the stream runs.
 
 Each batch is aggregated before its shuffle, so a hot title or wiki sends one row per task. There
 are no watermarks: an event that comes days late still corrects the count it belongs to.
@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.analytics.estimates import distinct_sketch
-from pagetide.functions.dates import floor_time
+from pagetide.functions.dates import floor_time, minutes
 from pagetide.functions.json_fields import field_exists, field_text
 from pagetide.operators import changes
 from pagetide.operators.changes import WIKI_PAGE
 from pagetide.operators.decoding import topic_edits
 from pagetide.operators.ranking import top_per_group, top_rows
 from pagetide.sinks.merged_table import MergedTable, newest_by, summed_by
-from pagetide.storage import materialize
+from pagetide.storage import cached, materialize
 from pagetide.streaming.rejects import set_aside
 from pagetide.streaming.runner import MicroBatch, run_batches
 from pagetide.streaming.upserts import upsert_stream
@@ -113,26 +113,36 @@ def count_hourly_activity(
     An event is on time if it arrived within an hour of its own time. Unlike a watermark, that
     does not depend on how the stream is batched. All others go to the job's rejects, with a reason.
     """
-    spark = events.sparkSession
-    table = hourly_activity_table(spark, job_dir)
-    delay, hour = F.col("received_at") - F.col("meta.dt"), F.expr("INTERVAL 1 HOUR")
-    reason = F.when(delay.isNull(), "no_time").when(delay > hour, "late").when(delay < -hour, "early")
-    is_edit = F.col("change_type") == "edit"
+    table = hourly_activity_table(events.sparkSession, job_dir)
 
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
-        counts = (
-            rows.where(reason.isNull())
-            .groupBy("wiki", floor_time(F.col("meta.dt"), 60).alias("hour_start"))
-            .agg(
-                F.count("*").alias("event_count"),
-                F.count_if(is_edit).alias("edits"),
-                F.count_if(is_edit & F.col("is_bot")).alias("bot_edits"),
+        with cached(rows):
+            counts = (
+                rows.where(F.isnull("rejected"))
+                .groupBy("wiki", "hour_start")
+                .agg(
+                    F.count("*").alias("event_count"),
+                    F.count_if("is_edit").alias("edits"),
+                    F.count_if(F.col("is_edit") & F.col("is_bot")).alias("bot_edits"),
+                )
             )
-        )
-        table.add(counts, batch.number)
-        set_aside(rows.withColumn("reason", reason).dropna(subset="reason"), job_dir, batch)
-
-    run_batches(events, job_dir, handle, every)
+            table.add(counts, batch.number)
+            set_aside(rows.where(F.isnotnull("rejected")).select("rejected.*"), job_dir, batch)
+
+    delay = F.col("received_at") - F.col("meta.dt")
+    reason = (
+        F.when(delay.isNull(), "no_time")
+        .when(delay > minutes(60), "late")
+        .when(delay < minutes(-60), "early")
+    )
+    judged = events.select(
+        "wiki",
+        floor_time(F.col("meta.dt"), 60).alias("hour_start"),
+        (F.col("change_type") == "edit").alias("is_edit"),
+        "is_bot",
+        F.when(reason.isNotNull(), F.struct("*", reason.alias("reason"))).alias("rejected"),
+    )
+    run_batches(judged, job_dir, handle, every)
     return table.read()
 
 

@@ -44,24 +44,9 @@ def join_sessions(spans: DataFrame, gap_minutes: int) -> DataFrame:
     return _combine(marked, F.count_if("_opens").over(in_order))
 
 
-def sessionize(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
-    """The sessions in a table of events.
-
-    Edits within one slot of `gap_minutes` are always in the same session, so they are summed
-    first. Even the busiest bot then brings only one row per slot to the window.
-    """
-    spans = changes.edits(events, "user_name", "event_time").select(
-        "user_name",
-        F.col("event_time").alias("session_start"),
-        F.col("event_time").alias("session_end"),
-        F.lit(1).alias("edits"),
-        F.zeroifnull(changes.byte_change()).alias("net_bytes"),
-    )
-    slot = floor_time(F.col("session_start"), gap_minutes)
-    return join_sessions(_combine(spans, slot), gap_minutes)
-
-
-def sessions_table(spark: SparkSession, job_dir: str, gap_minutes: int = GAP_MINUTES) -> MergedTable:
+def sessions_table(
+    spark: SparkSession, job_dir: str, gap_minutes: int = GAP_MINUTES
+) -> MergedTable:
     merge = partial(join_sessions, gap_minutes=gap_minutes)
     return MergedTable(spark, f"{job_dir}/sessions", SESSIONS, merge)
 
@@ -69,11 +54,23 @@ def sessions_table(spark: SparkSession, job_dir: str, gap_minutes: int = GAP_MIN
 def track_sessions(
     events: DataFrame, job_dir: str, *, gap_minutes: int = GAP_MINUTES, every: str | None = None
 ) -> DataFrame:
-    """Keep the table of sessions current from a stream of events, and return it."""
+    """Keep the table of sessions current from a stream of events, and return it.
+
+    Edits within one slot of `gap_minutes` are always in the same session, so they are summed
+    first. Even the busiest bot then brings only one row per slot to the window.
+    """
     table = sessions_table(events.sparkSession, job_dir, gap_minutes)
+    slot = floor_time(F.col("session_start"), gap_minutes)
 
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
-        table.add(sessionize(rows, gap_minutes), batch.number)
+        table.add(join_sessions(_combine(rows, slot), gap_minutes), batch.number)
 
-    run_batches(events, job_dir, handle, every)
+    spans = changes.edits(events, "user_name", "event_time").select(
+        "user_name",
+        F.col("event_time").alias("session_start"),
+        F.col("event_time").alias("session_end"),
+        F.lit(1).alias("edits"),
+        F.zeroifnull(changes.byte_change()).alias("net_bytes"),
+    )
+    run_batches(spans, job_dir, handle, every)
     return table.read()

@@ -17,10 +17,12 @@ from typing import BinaryIO
 from urllib.request import urlopen
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 2**20
+GATHER_BYTES = 2**24
 TRANSFER_ERRORS = (OSError, EOFError, HTTPException, zlib.error)
 
 
@@ -113,14 +115,26 @@ def list_folders(batches: Iterable[pa.RecordBatch], archive_uri: str) -> Iterato
             yield pa.RecordBatch.from_pylist(files, schema)
 
 
-def compress_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each batch's lines of one `file_path` into one gzip `member`."""
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The batches in tables of about `GATHER_BYTES`."""
+    gathered, size = [], 0
     for batch in batches:
-        files = pa.table(batch).group_by("file_path", use_threads=False)
-        files = files.aggregate([("line_text", "list")]).to_pydict()
-        texts = ("\n".join([*lines, ""]).encode() for lines in files["line_text_list"])
-        members = [gzip.compress(text, compresslevel=1, mtime=0) for text in texts]
-        yield pa.record_batch({"file_path": files["file_path"], "member": members})
+        gathered.append(batch)
+        size += batch.nbytes
+        if size >= GATHER_BYTES:
+            yield pa.Table.from_batches(gathered)
+            gathered, size = [], 0
+    if gathered:
+        yield pa.Table.from_batches(gathered)
+
+
+def compress_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn runs of lines into one gzip `member` for each `file_path` among them."""
+    for lines in _gathered(batches):
+        files = lines.group_by("file_path", use_threads=False).aggregate([("line_text", "list")])
+        texts = pc.binary_join(files["line_text_list"], "\n").cast(pa.binary())
+        members = [gzip.compress(text.as_py() + b"\n", compresslevel=1, mtime=0) for text in texts]
+        yield pa.record_batch({"file_path": files["file_path"].to_pylist(), "member": members})
 
 
 def join_members(batches: Iterable[pa.RecordBatch], archive_uri: str) -> Iterator[pa.RecordBatch]:

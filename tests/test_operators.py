@@ -100,6 +100,7 @@ def test_components_of_a_long_path_a_star_and_a_pair(spark):
 @pytest.fixture
 def sets(monkeypatch):
     monkeypatch.setattr(set_joins, "TILE_SIDE", 7)
+    monkeypatch.setattr(set_joins, "CHUNK_MEMBERS", 3)
     rng = random.Random(2)
     weights = [1 / rank for rank in range(1, 16)]
     return {n: set(rng.choices(range(15), weights, k=rng.randrange(1, 14))) for n in range(70)}
