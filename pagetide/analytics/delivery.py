@@ -21,7 +21,7 @@ from pagetide.operators.decoding import decode_archive, decode_feed, decode_reco
 from pagetide.operators.projection import with_computed_once
 from pagetide.operators.quantiles import histogram, percentile
 from pagetide.operators.ranking import top_rows
-from pagetide.operators.timeline import Timeline, highest, nearest, total
+from pagetide.operators.timeline import Timeline, highest, nearest
 from pagetide.storage import materialize, materialize_measured
 
 LATE_AFTER_MS = 3_600_000

@@ -8,7 +8,7 @@ from pagetide.functions.json_fields import field_string
 from pagetide.operators.decoding import decode_archive
 from pagetide.operators.projection import with_computed_once
 from pagetide.operators.quantiles import histogram, percentile
-from pagetide.sinks.parquet import clustered, read_back, replace_partitions
+from pagetide.sinks.parquet import store_partitions
 
 # 2**14 HyperLogLog registers: at most 16 KB, with a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -30,8 +30,7 @@ def write_page_sketches(views: DataFrame, table_dir: str) -> DataFrame:
         .groupBy("project", "view_date")
         .agg(distinct_sketch(F.col("page_title")).alias("titles"))
     )
-    replace_partitions(clustered(sketches, "view_date"), table_dir, "view_date")
-    return read_back(sketches, table_dir)
+    return store_partitions(sketches, table_dir, "view_date")
 
 
 def distinct_pages(sketches: DataFrame) -> DataFrame:

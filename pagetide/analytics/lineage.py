@@ -51,5 +51,26 @@ def final_titles(events: DataFrame) -> DataFrame:
     return (
         salted_join(follow_links(links), targets, ["last"])
         .join(moves, F.col("node") == F.col("seq"))
-        .select("seq", *WIKI_PAGE, "final_title", (F.col("hops") + 1).alias("hops"))
+        .select("seq", "event_time", *WIKI_PAGE, "final_title", (F.col("hops") + 1).alias("hops"))
+    )
+
+
+def merge_renamed_edits(events: DataFrame) -> DataFrame:
+    """Count edits by the title that their page ends up with.
+
+    An edit follows the next move away from its title. One made after that move belongs to whatever
+    page took the title over, and is not merged.
+    """
+    order = ["event_time", "seq"]
+    edits = changes.edits(events, *WIKI_PAGE, "event_time").select(*WIKI_PAGE, *order)
+    history = edits.unionByName(final_titles(events).drop("hops"), allowMissingColumns=True)
+    return (
+        Timeline.of(history, WIKI_PAGE, order)
+        .after(renamed_to=nearest(F.col("final_title")))
+        .rows.where(F.isnull("final_title"))
+        .groupBy("wiki", F.coalesce("renamed_to", "title").alias("final_title"))
+        .agg(
+            F.count("*").alias("edits"),
+            F.count_if(F.col("renamed_to") != F.col("title")).alias("edits_under_other_titles"),
+        )
     )

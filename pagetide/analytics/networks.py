@@ -35,11 +35,10 @@ def edit_graph(events: DataFrame, *, editors_per_wiki: bool = False) -> EditGrap
         .groupBy(*WIKI_PAGE, "user_name")
         .agg(F.min("seq").alias("seq"))
     )
-    editors = materialize(
-        touches.groupBy(*editor).agg(F.min("seq").alias("editor_id"), F.count("*").alias("pages"))
-    )
+    first_edit = F.min("seq")
+    editors = materialize(touches.groupBy(*editor).agg(first_edit.alias("editor_id")))
     pages = materialize(
-        touches.groupBy(*WIKI_PAGE).agg(F.min("seq").alias("page_id"), F.count("*").alias("editors"))
+        touches.groupBy(*WIKI_PAGE).agg(first_edit.alias("page_id"), F.count("*").alias("editors"))
     )
     by_page = materialize(salted_join(touches, pages, WIKI_PAGE).select(*editor, "page_id"))
     links = materialize(salted_join(by_page, editors, editor).select("editor_id", "page_id"))

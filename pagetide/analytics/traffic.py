@@ -121,9 +121,10 @@ def trend_slopes(views: DataFrame) -> DataFrame:
 
     centered_day = (day.cast("bigint") * n - sum_x).cast("decimal(15, 0)")
     covariation = F.sum(centered_day * F.col("view_counts").cast("decimal(19, 0)"))
+    variation = F.lit(float(n * sum_xx - sum_x**2))
     return usable.groupBy(*PAGE).agg(
         F.try_divide(F.sum("view_counts"), F.lit(n)).alias("mean_views"),
-        F.try_divide(covariation.cast("double"), F.lit(float(n * sum_xx - sum_x**2))).alias("slope"),
+        F.try_divide(covariation.cast("double"), variation).alias("slope"),
     )
 
 

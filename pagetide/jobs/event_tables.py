@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide import storage
+from pagetide.analytics.editing import size_history
 from pagetide.functions.json_fields import field_instant, field_integer, field_text, is_edit
 from pagetide.operators.decoding import decode_archive, decode_records, topic_edits
 from pagetide.operators.ranking import first_deliveries
 from pagetide.operators.timeline import number_rows
-from pagetide.sinks.parquet import clustered, read_back, replace_table
+from pagetide.sinks.parquet import read_back, store_partitions
 
 # What the progress log shows in place of a key that an event lacks.
 NOT_AVAILABLE = "N/A"
@@ -40,13 +41,19 @@ def write_edit_table(archive_lines: DataFrame, table_dir: str, quarantine_dir: s
     with storage.short_lived_tables(archive_lines.sparkSession):
         typed = storage.materialize(typed)
         rejects = typed.where(is_defective).select("line_seq", "line_text", "defect")
-        replace_table(rejects.withColumnRenamed("defect", "reason"), quarantine_dir)
+        store_partitions(rejects.withColumnRenamed("defect", "reason"), quarantine_dir, "reason")
 
         edits = typed.where(~is_defective).drop("defect", "line_text")
         edits = first_deliveries(edits, "event_id", "line_seq")
         edits = edits.withColumn("event_date", F.col("event_time").cast("date"))
-        replace_table(clustered(edits, "event_date"), table_dir, "event_date")
-    return read_back(edits, table_dir)
+        return store_partitions(edits, table_dir, "event_date")
+
+
+def write_size_history(events: DataFrame, table_dir: str) -> DataFrame:
+    """Store every page's `size_history` as a new table, since a late event can change any of it."""
+    history = size_history(events)
+    history.write.parquet(table_dir)
+    return read_back(history, table_dir)
 
 
 def dead_letters(decoded_records: DataFrame) -> DataFrame:
@@ -58,9 +65,7 @@ def dead_letters(decoded_records: DataFrame) -> DataFrame:
 
 def write_dead_letters(records: DataFrame, quarantine_dir: str) -> DataFrame:
     """Store a topic's undecodable records for repair, and return them as stored."""
-    letters = dead_letters(decode_records(records))
-    replace_table(letters, quarantine_dir)
-    return read_back(letters, quarantine_dir)
+    return store_partitions(dead_letters(decode_records(records)), quarantine_dir, "reason")
 
 
 def number_edits(records: DataFrame) -> DataFrame:

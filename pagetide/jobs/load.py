@@ -29,7 +29,7 @@ SAMPLE_ROWS = 10
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did. `dates` are those it replaced, and `empty_folders` those that gave no row."""
+    """What a load did. It replaced `dates`, and found no row in `empty_folders`."""
 
     rows_loaded: int
     dates: list[date]

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.analytics.traffic import PAGE_DAY, usable_views
@@ -11,7 +11,7 @@ from pagetide.functions import dumps
 from pagetide.jobs.fetch import calendar, dump_manifest
 from pagetide.operators.decoding import hourly_views
 from pagetide.operators.projection import with_computed_once
-from pagetide.sinks.parquet import replace_table
+from pagetide.sinks.parquet import store_partitions
 from pagetide.storage import materialize_measured
 
 # Each fault that a line can have, and the column that counts it.
@@ -45,11 +45,13 @@ def faulty_lines(dump_lines: DataFrame) -> DataFrame:
 
 
 def grade_dump_files(dump_lines: DataFrame, quarantine_dir: str) -> DataFrame:
-    """Quarantine the faulty lines, and count each file's blank, faulty and repeated ones."""
-    replace_table(faulty_lines(dump_lines), quarantine_dir)
+    """Count each file's blank, faulty and repeated lines, and quarantine the faulty by date."""
+    file_date = dumps.date_in_name(dumps.base_name(F.col("file_path")))
+    faulty = faulty_lines(dump_lines).withColumn("file_date", file_date)
+    store_partitions(faulty, quarantine_dir, "file_date")
     copies, is_blank = F.col("copies"), dumps.is_blank(F.col("line_text"))
 
-    def count_where(condition, lines=copies):
+    def count_where(condition: Column, lines: Column = copies) -> Column:
         return F.sum(F.when(condition, lines).otherwise(0))
 
     distinct = dump_lines.groupBy("file_path", "line_text").agg(F.count("*").alias("copies"))

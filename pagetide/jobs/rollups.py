@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pagetide import storage
 from pagetide.analytics.traffic import PAGE, PAGE_DAY, usable_views, views_by_hour
 from pagetide.operators.decoding import hourly_views
-from pagetide.sinks.parquet import clustered, read_back, replace_partitions
+from pagetide.sinks.parquet import store_partitions
 from pagetide.sources.tables import empty_table, literal_table
 
 log = logging.getLogger(__name__)
@@ -24,8 +24,7 @@ def write_daily_views(views: DataFrame, table_dir: str) -> DataFrame:
         F.sum("view_counts").alias("total_views"),
         F.max("view_counts").alias("peak_views"),
     )
-    replace_partitions(clustered(daily, "view_date"), table_dir, "view_date")
-    return read_back(daily, table_dir)
+    return store_partitions(daily, table_dir, "view_date")
 
 
 def write_hourly_series(dump_lines: DataFrame, table_dir: str) -> DataFrame:
@@ -42,8 +41,7 @@ def write_hourly_series(dump_lines: DataFrame, table_dir: str) -> DataFrame:
             (F.array_position(hours, F.array_max(hours)) - 1).cast("int").alias("peak_hour"),
         )
     )
-    replace_partitions(clustered(series, "view_date"), table_dir, "view_date")
-    return read_back(series, table_dir)
+    return store_partitions(series, table_dir, "view_date")
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from pagetide.functions.comments import comment_words
 from pagetide.operators.changes import byte_change
 from pagetide.storage import materialize_measured, scratch_folder
 
+CONTENT_COLUMNS = ["edit_comment", "is_minor", "ns", "old_bytes", "new_bytes"]
 TRAIT_SLOTS = 2**15
 REGULARIZATION = 1e-4
 MAX_ITERATIONS = 25
@@ -38,7 +39,7 @@ def magnitude(number: Column) -> Column:
 
 
 def content_traits() -> Column:
-    """The traits of an edit that come from its comment, minor flag, namespace and sizes alone."""
+    """The traits of an edit that come from its `CONTENT_COLUMNS` alone."""
     comment = F.col("edit_comment")
     basics = F.array(
         trait("minor", F.col("is_minor")),
@@ -60,7 +61,9 @@ def train_and_score(training: DataFrame, held_out: DataFrame) -> Scored:
     """
     label = F.col("label")
     class_sizes = F.struct(F.count_if(label), F.count_if(~label))
-    hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=TRAIT_SLOTS, binary=True)
+    hasher = HashingTF(
+        inputCol="traits", outputCol="features", numFeatures=TRAIT_SLOTS, binary=True
+    )
     examples, (positives, negatives) = materialize_measured(
         training.where(label.isNotNull()).select("traits", label), class_sizes
     )

@@ -33,7 +33,7 @@ class Forecast:
     baseline_error: float | None
 
 
-def _recency(days_ahead):
+def _recency(days_ahead: Column | int) -> Column | float:
     return 2.0 ** (days_ahead / HALF_LIFE_DAYS)
 
 
@@ -50,7 +50,7 @@ def forecast_views(views: DataFrame, cutoff: date | str, min_days: int = 10) ->
     views = usable_views(views).where(F.col("view_date") < cutoff + timedelta(days=WEEK_DAYS))
     ahead, seen = F.date_diff("view_date", F.lit(cutoff)), F.col("total_views")
     loaded = [days for (days,) in views.where(ahead < 0).select(ahead).distinct().collect()]
-    weekdays = range(WEEK_DAYS)
+    weekday, weekdays = F.pmod(ahead, WEEK_DAYS), range(WEEK_DAYS)
 
     def history(condition: Column, weight: Column | int = 1) -> Column:
         return F.sum(F.when((ahead < 0) & condition, F.log1p(seen) * weight).otherwise(0))
@@ -65,7 +65,7 @@ def forecast_views(views: DataFrame, cutoff: date | str, min_days: int = 10) ->
         .agg(
             F.count_if(ahead < 0).alias("days"),
             (history(F.lit(True), _recency(ahead)) / total_weight).alias("level"),
-            F.array(*[history(F.pmod(ahead, WEEK_DAYS) == n) for n in weekdays]).alias("by_weekday"),
+            F.array(*[history(weekday == n) for n in weekdays]).alias("by_weekday"),
             week_from(-WEEK_DAYS).alias("last_week"),
             week_from(0).alias("next_week"),
         )

@@ -6,7 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetide.models.classifier import Scored, content_traits, magnitude, train_and_score, trait
+from pagetide.models.classifier import (
+    CONTENT_COLUMNS,
+    Scored,
+    content_traits,
+    magnitude,
+    train_and_score,
+    trait,
+)
 from pagetide.operators import changes
 from pagetide.operators.changes import WIKI_PAGE, byte_change
 from pagetide.operators.ranking import first_per_group
@@ -55,12 +62,9 @@ def score_revert_risk(events: DataFrame, cutoff: date | str) -> Scored:
     counts as reverted only if that had happened by the cutoff.
     """
     sized = changes.edits(events, "event_time", "rev_id", "old_bytes", "new_bytes")
-    revisions = materialize(
-        _with_revert_time(first_per_group(sized, ["rev_id"], ["seq"])).select(
-            *["rev_id", "event_time", "reverted_at", *WIKI_PAGE, "ns", "user_name", "is_bot"],
-            *["is_minor", "edit_comment", "old_bytes", "new_bytes"],
-        )
-    )
+    revisions = _with_revert_time(first_per_group(sized, ["rev_id"], ["seq"]))
+    origin = ["rev_id", "event_time", *WIKI_PAGE, "user_name", "is_bot"]
+    revisions = materialize(revisions.select(*origin, *CONTENT_COLUMNS, "reverted_at"))
     is_guest = F.col("user_name").startswith(GUEST_PREFIX)
     context = F.array(
         trait("bot", F.col("is_bot")),
@@ -73,10 +77,11 @@ def score_revert_risk(events: DataFrame, cutoff: date | str) -> Scored:
     )
     edits = _with_editor_record(revisions).withColumn("traits", F.concat(content_traits(), context))
     is_earlier = changes.before(cutoff)
-    known_reverted = changes.before(cutoff, "reverted_at").eqNullSafe(True)
+    reverted = F.col("reverted_at").isNotNull()
+    known_reverted = reverted & changes.before(cutoff, "reverted_at")
     scored = train_and_score(
         edits.where(is_earlier).select(known_reverted.alias("label"), "traits"),
-        edits.where(~is_earlier).select("rev_id", F.isnotnull("reverted_at").alias("label"), "traits"),
+        edits.where(~is_earlier).select("rev_id", reverted.alias("label"), "traits"),
     )
     log.info("Revert model: area under the ROC curve from %s on is %s", cutoff, scored.roc_auc)
     return Scored(scored.rows.toDF("rev_id", "reverted", "risk_score"), scored.roc_auc)

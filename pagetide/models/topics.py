@@ -6,7 +6,7 @@ none heads a topic. This needs no number of topics and no stop words, since a wo
 everything is tied to nothing, and it handles all languages in one job.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.comments import comment_words, without_section
@@ -50,7 +50,7 @@ def tokenized_comments(events: DataFrame, sites: DataFrame) -> DataFrame:
 def learn_topics(comments: DataFrame) -> DataFrame:
     """The `topic` of each word that has one, named after its head word, and the word's `uses`."""
     words = F.col("written")
-    neighbours = F.arrays_zip(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)))
+    neighbours = F.arrays_zip(*[F.slice(words, start, F.size(words) - 1) for start in (1, 2)])
     adjacent = comments.where(F.size(words) > 1).select("lang_code", F.inline(neighbours))
     both_ways = F.stack(F.lit(2), "left", "right", "right", "left").alias("word", "other")
     pairs = materialize(
@@ -80,7 +80,8 @@ def learn_topics(comments: DataFrame) -> DataFrame:
     links = counted.join(leaders, WORD, "left").select(
         F.struct(*WORD).alias("node"), leader.alias("next")
     )
-    return follow_links(links).select("node.*", F.col("last.word").alias("topic")).join(counted, WORD)
+    heads = follow_links(links).select("node.*", F.col("last.word").alias("topic"))
+    return heads.join(counted, WORD)
 
 
 def topic_trends(events: DataFrame, sites: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def topic_trends(events: DataFrame, sites: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("comments"))
     )
 
-    def week_before(column: str, *keys: str):
+    def week_before(column: str, *keys: str) -> Column:
         weeks = Window.partitionBy(*keys).orderBy(F.unix_date("week"))
         return F.sum(column).over(weeks.rangeBetween(-7, -7))
 

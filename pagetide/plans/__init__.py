@@ -1,6 +1,6 @@
 """Ready-made queries that run a job on the standard tables of a data folder.
 
-Each takes `(spark, data_dir)` and returns a DataFrame. Whatever it stores goes to a new folder below
-`spark.checkpoint.dir`. Where SQL can state the result, a constant beside the query does so in
+Each takes `(spark, data_dir)` and returns a DataFrame. Whatever it stores goes to a new folder
+below `spark.checkpoint.dir`. Where SQL can state the result, a constant beside the query does so in
 DuckDB's dialect, independently of the Spark code, and the tests hold the two against each other.
 """

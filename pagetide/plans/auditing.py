@@ -22,7 +22,8 @@ SELECT 'schema' AS check_name, (row_number() OVER (ORDER BY column_name))::INT A
        NULL::BIGINT AS amount
 FROM (DESCRIBE pageviews)
 UNION ALL
-SELECT 'top_project', (row_number() OVER (ORDER BY count(*) DESC, project NULLS LAST))::INT AS place,
+SELECT 'top_project',
+       (row_number() OVER (ORDER BY count(*) DESC, project NULLS LAST))::INT AS place,
        project, count(*)
 FROM pageviews GROUP BY project QUALIFY place <= 10
 UNION ALL SELECT 'nulls', 1, 'null_project_count', count(*) - count(project) FROM pageviews
@@ -55,6 +56,23 @@ FROM audited GROUP BY project QUALIFY place <= 10
 """
 
 
+def audit_every_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line of audit for every date, in which a bad load stands out from its neighbours."""
+    return audit.audit_dates(read_table(spark, data_dir, "pageviews"))
+
+
+AUDIT_EVERY_DATE_SQL = """
+WITH sized AS (
+    SELECT *, count(project) OVER (PARTITION BY view_date, project) AS project_rows FROM pageviews
+)
+SELECT view_date, count(*) AS row_count, count(*) - count(project) AS null_project_count,
+       count(*) - count(page_title) AS null_title_count,
+       first(project ORDER BY project_rows DESC, project) AS top_project,
+       max(project_rows) AS top_project_rows
+FROM sized GROUP BY view_date
+"""
+
+
 def null_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows that lack a project or a title."""
     return audit.rows_with_null_keys(read_table(spark, data_dir, "pageviews"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.analytics import editing, readership
+from pagetide.jobs.event_tables import write_size_history
 from pagetide.plans.sql_parts import (
     ARCHIVE_EDITS_SQL,
     EVENT_TIME_SQL,
@@ -13,7 +14,6 @@ from pagetide.plans.sql_parts import (
     human_edits_with,
     string,
 )
-from pagetide.sinks.parquet import read_back, replace_table
 from pagetide.sources.tables import read_table, read_tables
 from pagetide.storage import scratch_folder
 
@@ -79,15 +79,14 @@ FROM reverts a JOIN reverts b ON a.wiki = b.wiki AND a.title = b.title
 
 def page_size_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored history table that gives each page's size at any moment."""
-    history = editing.size_history(read_table(spark, data_dir, "change_events"))
-    table_dir = scratch_folder(spark, "size-history")
-    replace_table(history, table_dir)
-    return read_back(history, table_dir)
+    events = read_table(spark, data_dir, "change_events")
+    return write_size_history(events, f"{scratch_folder(spark, 'size-history')}/table")
 
 
 PAGE_SIZE_HISTORY_SQL = f"""
 WITH moments AS (
-    FROM {events_where("change_type IN ('edit', 'new')", "wiki", "title", "event_time", "new_bytes")}
+    FROM {events_where("change_type IN ('edit', 'new')", "wiki", "title", "event_time")}
+    WHERE new_bytes IS NOT NULL
     QUALIFY seq = max(seq) OVER (PARTITION BY wiki, title, event_time)
 ), starts AS (
     FROM moments WINDOW page AS (PARTITION BY wiki, title ORDER BY event_time)

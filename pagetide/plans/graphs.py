@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.analytics import lineage, networks
-from pagetide.plans.sql_parts import human_edits_with
+from pagetide.plans.sql_parts import edits_with, human_edits_with
 from pagetide.sources.tables import read_table
 
 EDITED_PAGES_SQL = f"""(
@@ -32,7 +32,7 @@ SELECT *, count(*) OVER (PARTITION BY root_rev_id) AS chain_size FROM chains
 
 def resolve_page_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every move, followed to its page's final title."""
-    return lineage.final_titles(read_table(spark, data_dir, "change_events"))
+    return lineage.final_titles(read_table(spark, data_dir, "change_events")).drop("event_time")
 
 
 RESOLVE_PAGE_MOVES_SQL = """
@@ -53,7 +53,30 @@ WITH RECURSIVE moves AS (
     SELECT w.seq, w.wiki, w.title, l.move_target, l.successor, steps + 1
     FROM walks w JOIN linked l ON l.move_no = w.successor
 )
-SELECT seq, wiki, title, move_target AS final_title, steps AS hops FROM walks WHERE successor IS NULL
+SELECT seq, wiki, title, move_target AS final_title, steps AS hops
+FROM walks WHERE successor IS NULL
+"""
+
+
+def edits_by_final_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's edits under its final title, including those made before it was renamed."""
+    return lineage.merge_renamed_edits(read_table(spark, data_dir, "change_events"))
+
+
+EDITS_BY_FINAL_TITLE_SQL = f"""
+WITH moves AS (
+    SELECT resolved.*, meta.dt AS moved_at
+    FROM ({RESOLVE_PAGE_MOVES_SQL}) resolved JOIN change_events USING (seq)
+), renamed AS (
+    SELECT e.wiki, e.title, coalesce(m.final_title, e.title) AS final_title
+    FROM {edits_with("wiki", "title", "event_time")} e
+    LEFT JOIN moves m ON m.wiki = e.wiki AND m.title = e.title
+     AND (moved_at, m.seq) > (event_time, e.seq)
+    QUALIFY row_number() OVER (PARTITION BY e.seq ORDER BY moved_at, m.seq) = 1
+)
+SELECT wiki, final_title, count(*) AS edits,
+       count(*) FILTER (title <> final_title) AS edits_under_other_titles
+FROM renamed GROUP BY ALL
 """
 
 

@@ -8,7 +8,6 @@ from pagetide.jobs import load
 from pagetide.jobs.run_requests import serve_load_requests
 from pagetide.plans.sql_parts import DUMP_ROWS_SQL, requested_day
 from pagetide.sinks.dump_files import write_dump_files
-from pagetide.sinks.parquet import clustered, replace_table
 from pagetide.sources.dump_archive import day_folders, scan_dumps
 from pagetide.sources.tables import read_table
 from pagetide.sources.view_table import read_views
@@ -24,9 +23,9 @@ def restored_archive(spark: SparkSession, data_dir: str) -> str:
 
 def partitioned_views(spark: SparkSession, data_dir: str) -> str:
     """A new folder that holds `pageviews` partitioned by date, as the load stores it."""
-    table_dir = scratch_folder(spark, "views")
-    views = read_table(spark, data_dir, "pageviews")
-    replace_table(clustered(views, "view_date"), table_dir, "view_date")
+    table_dir = f"{scratch_folder(spark, 'views')}/table"
+    views = read_table(spark, data_dir, "pageviews").hint("rebalance", "view_date")
+    views.write.partitionBy("view_date").parquet(table_dir)
     return table_dir
 
 

@@ -9,7 +9,9 @@ EDITS_CUTOFF = "2024-02-22"
 VIEWS_CUTOFF = "2024-02-21"
 
 
-def bot_edit_classifier(spark: SparkSession, data_dir: str, cutoff: str = EDITS_CUTOFF) -> DataFrame:
+def bot_edit_classifier(
+    spark: SparkSession, data_dir: str, cutoff: str = EDITS_CUTOFF
+) -> DataFrame:
     """How likely each edit from `cutoff` on is a bot's, judged by its content."""
     return bots.score_bot_edits(read_table(spark, data_dir, "change_events"), cutoff).rows
 

@@ -103,7 +103,7 @@ def stream_edit_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV export as read back, after consuming the topic into it."""
     writer = CsvWriter(scratch_folder(spark, "csv"), list(CSV_COLUMNS))
     _archive_topic(spark, data_dir, writer)
-    return read_csv_export(spark, writer.path, list(CSV_COLUMNS.values()))
+    return read_csv_export(spark, writer.path, writer.header).toDF(*CSV_COLUMNS.values())
 
 
 STREAM_EDIT_CSV_SQL = f"""

@@ -6,21 +6,22 @@ from pagetide import storage
 from pagetide.errors import UnsafeLocationError
 
 
-def clustered(rows: DataFrame, partition_by: str) -> DataFrame:
-    """Gather each partition's rows into few, evenly sized tasks, to avoid a spray of small files.
-
-    Unlike `repartition`, this splits a large partition over several tasks.
-    """
-    return rows.hint("rebalance", partition_by)
-
-
 def replace_partitions(rows: DataFrame, table_dir: str, partition_by: str) -> None:
     """Replace the partitions that `rows` fall in, once all tasks have succeeded. Keep the rest."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(partition_by).parquet(table_dir)
 
 
-def replace_table(rows: DataFrame, table_dir: str, partition_by: str | None = None) -> None:
+def store_partitions(rows: DataFrame, table_dir: str, partition_by: str) -> DataFrame:
+    """`replace_partitions` with few, evenly sized files, returning the whole table as stored.
+
+    Unlike `repartition`, rebalancing splits a large partition over several tasks.
+    """
+    replace_partitions(rows.hint("rebalance", partition_by), table_dir, partition_by)
+    return read_back(rows, table_dir)
+
+
+def replace_table(rows: DataFrame, table_dir: str, partition_by: str) -> None:
     """Make `rows` the whole content of a table.
 
     Spark's overwrite empties the folder before it computes a row. An existing table is therefore
@@ -28,7 +29,7 @@ def replace_table(rows: DataFrame, table_dir: str, partition_by: str | None = No
     than such a table is refused.
     """
     names = storage.list_names(rows.sparkSession, table_dir)
-    own = ("_SUCCESS", "_temporary", ".spark-", f"{partition_by}=" if partition_by else "part-")
+    own = ("_SUCCESS", "_temporary", ".spark-", f"{partition_by}=")
     if foreign := [name for name in names if not name.startswith(own)]:
         raise UnsafeLocationError(f"{table_dir} holds {foreign[0]}, which is no part of the table")
     if names:

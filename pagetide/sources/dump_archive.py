@@ -23,7 +23,7 @@ def _unescaped(name: Column) -> Column:
 
 
 def _as_dump_lines(text: DataFrame, oversized_bytes: int) -> DataFrame:
-    """Describe each line's file; `folder` is its last three folders. Filters on these skip files."""
+    """Describe each line's file; `folder` is its last three folders. Filters on it skip files."""
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -4), "/", 3)
     return text.select(
         folder.alias("folder"),

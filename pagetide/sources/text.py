@@ -26,10 +26,10 @@ def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     return lines.select(line_seq.alias("line_seq"), F.col("value").alias("line_text"))
 
 
-def read_csv_export(spark: SparkSession, export_dir: str, columns: Sequence[str]) -> DataFrame:
-    """A CSV export, with its cells in order as the text `columns`. Empty cells are null."""
+def read_csv_export(spark: SparkSession, export_dir: str, header: Sequence[str]) -> DataFrame:
+    """A CSV export, with one text column for each name in its `header`. Empty cells are null."""
     storage.require(spark, export_dir, "CSV export")
-    schema = StructType([StructField(name, StringType()) for name in columns])
+    schema = StructType([StructField(name, StringType()) for name in header])
     reader = spark.read.schema(schema).option("recursiveFileLookup", True)
     return reader.csv(
         export_dir, header=True, multiLine=True, escape='"', lineSep="\r\n", mode="FAILFAST"

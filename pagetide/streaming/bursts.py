@@ -134,7 +134,8 @@ def _alerts_table(spark: SparkSession, job_dir: str) -> MergedTable:
 def read_alerts(spark: SparkSession, job_dir: str) -> DataFrame:
     """The alerts that hold now."""
     alerts = _alerts_table(spark, job_dir).read().dropna()
-    return alerts.select(*WIKI_PAGE, from_epoch_micros(F.col("at")).alias("alert_at"), "recent_edits")
+    alert_at = from_epoch_micros(F.col("at")).alias("alert_at")
+    return alerts.select(*WIKI_PAGE, alert_at, "recent_edits")
 
 
 def detect_bursts(

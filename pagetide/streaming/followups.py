@@ -51,6 +51,7 @@ def match_followups(creations: DataFrame, edits: DataFrame, period: int) -> Data
     """
     at, kind, user = F.col("at"), F.col("kind"), F.col("user_name")
     is_edit = kind == EDIT
+    edit_count = total(is_edit.cast("int"))
     marks = creations.withColumn("kind", F.explode(F.lit([OPENS, CLOSES])))
     rows = marks.unionByName(edits.withColumn("kind", F.lit(EDIT))).withColumn(
         "position", F.when(kind == CLOSES, at + period).otherwise(at)
@@ -61,23 +62,22 @@ def match_followups(creations: DataFrame, edits: DataFrame, period: int) -> Data
     next_by_another = F.when(F.col("next.user_name") != user, F.col("next.at"))
     on_page = (
         Timeline.of(rows, WIKI_PAGE, order)
-        .after(all_edits=total(is_edit.cast("int")), next=nearest(F.when(is_edit, F.struct(at, user))))
+        .after(all_edits=edit_count, next=nearest(F.when(is_edit, F.struct(at, user))))
         .after(handover=nearest(F.when(is_edit, next_by_another)))
         .rows.withColumn("first_other", F.coalesce(next_by_another, "handover"))
         .drop("next", "handover")
     )
     by_user = Timeline.of(on_page, [*WIKI_PAGE, "user_name"], order)
-    edits_by_others = F.col("all_edits") - F.col("own_edits")
+    by_others = F.col("all_edits") - F.col("own_edits")
     in_time = (kind == OPENS) & (F.col("first_other") <= at + period)
+    first_followup = F.min(F.when(in_time, F.col("first_other")))
     return (
-        by_user.after(own_edits=total(is_edit.cast("int")))
+        by_user.after(own_edits=edit_count)
         .rows.where(~is_edit)
         .groupBy("seq", *WIKI_PAGE, from_epoch_micros(at).alias("created_at"))
         .agg(
-            F.sum(-kind * edits_by_others).alias("followups"),
-            from_epoch_micros(F.min(F.when(in_time, F.col("first_other")))).alias(
-                "first_followup_at"
-            ),
+            F.sum(F.when(kind == OPENS, by_others).otherwise(-by_others)).alias("followups"),
+            from_epoch_micros(first_followup).alias("first_followup_at"),
         )
     )
 

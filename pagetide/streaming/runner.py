@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pagetide import storage
 from pagetide.sinks.parquet import read_back
 
-# No event is dropped for being late, so state is kept for good and belongs on disk, not in the heap.
+# No event is dropped for being late, so state is kept for good and belongs on disk.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,4 +1,4 @@
-"""Builds the tests' input. Every name, event and corrupted line in here is made up for the tests."""
+"""Builds input. Every name, event and corrupted line in here is made up for the tests."""
 
 import gzip
 import json
@@ -205,13 +205,14 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "12345678/a=b/pageviews-latest.gz",
         "pageviews-20240310-020000.gz",
     ]
+    counts = ["1", "2", "3", "+4", "007", "0", "-1", str(2**33), "1.5", "x", "9" * 20, "5\t"]
 
     def dump_line() -> str:
-        count = pick(["1", "2", "3", "+4", "007", "0", "-1", str(2**33), "1.5", "x", "9" * 20, "5\t"])
-        fields = [pick(projects) or "", pick(titles) or "", count, "0", "extra"]
+        fields = [pick(projects) or "", pick(titles) or "", pick(counts), "0", "extra"]
         line = " ".join(fields[: pick([4] * 9 + [1, 2, 3, 5])])
         return pick([line] * 20 + ["", "  ", "\t", "en\tA\t1\t0", "\x00 A\x00 ５ 0"])
 
+    today = date(2024, 3, 2)
     arguments = [None, "", "2024-03-01", "2024-03-03", "2024-02-28", "2024-02-30", "2024-3-1"]
     return {
         "pageviews": [
@@ -222,7 +223,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         + [("2024/03/04/pageviews-20240304-000000.gz", " ")],
         "landed_files": [(files[0], 0, START), (files[1], 9, START), (f"{files[2]}.tmp", 9, START)],
         "run_requests": [
-            (n, pick(["fetch", "load"]), pick(arguments), pick([True, False, None]), date(2024, 3, 2))
+            (n, pick(["fetch", "load"]), pick(arguments), pick([True, False, None]), today)
             for n in range(40)
         ],
         "wiki_sites": [

@@ -195,7 +195,8 @@ def test_kafka_publishing_asks_for_full_acknowledgement(spark, monkeypatch):
 def test_kafka_records_are_read_from_the_earliest_offset(spark, monkeypatch):
     """No broker is at hand, so one row in the connector's schema stands in for it."""
     seen = {}
-    row = spark.sql("SELECT 3 `partition`, 7L `offset`, timestamp_seconds(60) timestamp, X'31' value")
+    row = spark.sql("SELECT 3, 7L, timestamp_seconds(60), X'31'")
+    row = row.toDF("partition", "offset", "timestamp", "value")
     monkeypatch.setattr(DataStreamReader, "load", lambda self, **kw: seen.update(kw) or row)
     consumed = KafkaTopic("broker.example:9092", "changes", "archivers").subscribe(spark)
     assert consumed.dtypes == samples.table(spark, "topic_records", []).dtypes

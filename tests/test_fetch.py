@@ -66,7 +66,9 @@ class SilentResponse(Response):
         raise TimeoutError("timed out")
 
 
-@pytest.mark.parametrize(("response", "error"), [(SilentResponse, "timed out"), (Response, "of 999")])
+@pytest.mark.parametrize(
+    ("response", "error"), [(SilentResponse, "timed out"), (Response, "of 999")]
+)
 def test_a_silent_or_short_response_fails_cleanly(monkeypatch, tmp_path, response, error):
     timeouts = []
 
@@ -90,8 +92,9 @@ def test_paths_cannot_leave_the_archive(publisher, tmp_path):
 
 def test_requests_default_to_yesterday_and_report_bad_dates(spark, publisher, tmp_path, caplog):
     today = date(2024, 3, 2)
-    calls = [(1, "fetch", None), (2, "fetch", ""), (3, "fetch", "1/3/24"), (4, "load", "2024-01-01")]
-    requests = samples.table(spark, "run_requests", [(*call, None, today) for call in calls])
+    calls = [("fetch", None), ("fetch", ""), ("fetch", "1/3/24"), ("load", "2024-01-01")]
+    rows = [(number, *call, None, today) for number, call in enumerate(calls)]
+    requests = samples.table(spark, "run_requests", rows)
     files = serve_fetch_requests(requests, publisher.as_uri(), str(tmp_path / "archive"))
     assert_rows(files.groupBy("dump_date").count(), [(DAY, 24)])
     assert "Rejected 1 fetch requests for dates such as '1/3/24'" in caplog.text

@@ -69,7 +69,8 @@ def test_title_counts_publish_their_leaders_after_each_batch(spark, tmp_path, cr
 
 def test_badly_timed_events_go_to_the_side_table(spark, inbox):
     arrivals = [60, -60, 60.01, -60.01]
-    inbox.deliver([event(n, 0, received_at=at(m)) for n, m in enumerate(arrivals)], [event(4, None)])
+    inbox.deliver([event(n, 0, received_at=at(m)) for n, m in enumerate(arrivals)])
+    inbox.deliver([event(4, None)])
     hours = counters.count_hourly_activity(inbox.stream(), inbox.job_dir)
     assert_rows(hours, [("enwiki", at(0), 2, 2, 0)])
     rejects = read_rejects(spark, inbox.job_dir).select("seq", "reason")

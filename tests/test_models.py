@@ -43,7 +43,8 @@ def test_every_later_edit_gets_a_bot_score_from_its_content_alone(spark, awkward
     events = read_table(spark, awkward_dir, "change_events")
     scored = bots.score_bot_edits(events, EDITS_CUTOFF).rows
     later = f"SELECT seq, is_bot FROM {edits_with()} WHERE event_time >= '{EDITS_CUTOFF}'"
-    assert_rows(scored.where("bot_score BETWEEN 0 AND 1").drop("bot_score"), fetch(later, awkward_dir))
+    in_range = scored.where("bot_score BETWEEN 0 AND 1")
+    assert_rows(in_range.drop("bot_score"), fetch(later, awkward_dir))
 
     flipped = F.expr(f"is_bot != (meta.dt >= TIMESTAMP_NTZ '{EDITS_CUTOFF}')")
     disguised = events.withColumns({"is_bot": flipped, "user_name": F.lit("x"), "wiki": F.lit("y")})
@@ -59,8 +60,9 @@ def test_revert_labels(spark, folder):
         FROM kept child WHERE child.parent_rev_id = e.rev_id AND child.new_bytes = e.old_bytes)
     FROM kept e WHERE event_time >= '{EDITS_CUTOFF}'
     """
-    scored = reverts.score_revert_risk(read_table(spark, folder, "change_events"), EDITS_CUTOFF).rows
-    assert_rows(scored.where("risk_score BETWEEN 0 AND 1").drop("risk_score"), fetch(labels, folder))
+    scored = reverts.score_revert_risk(read_table(spark, folder, "change_events"), EDITS_CUTOFF)
+    in_range = scored.rows.where("risk_score BETWEEN 0 AND 1")
+    assert_rows(in_range.drop("risk_score"), fetch(labels, folder))
 
 
 def test_revert_scores_do_not_depend_on_later_events(spark, data_dir):
@@ -68,7 +70,8 @@ def test_revert_scores_do_not_depend_on_later_events(spark, data_dir):
         return dict(reverts.score_revert_risk(events, EDITS_CUTOFF).rows.drop("reverted").collect())
 
     events = read_table(spark, data_dir, "change_events")
-    full, cut_short = scores(events), scores(events.where("meta.dt < TIMESTAMP_NTZ '2024-02-24 12'"))
+    full = scores(events)
+    cut_short = scores(events.where("meta.dt < TIMESTAMP_NTZ '2024-02-24 12'"))
     assert cut_short
     assert cut_short == pytest.approx({rev_id: full[rev_id] for rev_id in cut_short}, abs=1e-6)
 
@@ -105,12 +108,14 @@ def test_recommendations_equal_scoring_every_page(spark, folder, small_slices, m
     monkeypatch.setattr(recommendations, "RANKS_PER_TASK", 4)
     edits = human_edits_with("wiki", "title", "user_name", "event_time")
     earlier, later = defaultdict(set), defaultdict(set)
-    for user, wiki, title, time in fetch(f"SELECT user_name, wiki, title, meta.dt FROM {edits}", folder):
+    sql = f"SELECT user_name, wiki, title, event_time FROM {edits}"
+    for user, wiki, title, time in fetch(sql, folder):
         (earlier if str(time) < EDITS_CUTOFF else later)[user].add((wiki, title))
     editors = Counter(page for pages in earlier.values() for page in pages)
     wiki_editors, all_editors = Counter(wiki for wiki, _ in editors.elements()), editors.total()
 
-    result = recommendations.recommend_pages(read_table(spark, folder, "change_events"), EDITS_CUTOFF)
+    events = read_table(spark, folder, "change_events")
+    result = recommendations.recommend_pages(events, EDITS_CUTOFF)
     expected, hits, baseline_hits = [], 0, 0
     for user, own in earlier.items():
         if len(own) >= 3:
@@ -175,18 +180,18 @@ def test_crawled_pages_are_told_from_audiences_in_two_time_zones(spark):
     pages["en Crawled"], pages["unlisted Crawled"] = rng.poisson(9000, 24), rng.poisson(8, 24)
     sites = samples.table(spark, "wiki_sites", [("en", "enwiki", "en", "wiki", False)])
     flagged = rhythms.detect_crawled_pages(dump_lines(spark, pages), sites).where("is_automated")
-    assert_rows(flagged.select("project", "page_title"), [("en", "Crawled"), ("unlisted", "Crawled")])
+    assert {row[:2] for row in flagged.collect()} == {("en", "Crawled"), ("unlisted", "Crawled")}
 
 
 def test_planted_topics_are_found_per_language_and_the_growing_one_rises(spark, small_slices):
-    # Made-up comments: three subjects, mixed with filler words that go with all of them.
+    # Made-up comments: six subjects, mixed with filler words that go with all of them.
     subjects = ["goal match league coach", "lava crater ash magma", "vote party seat poll"]
     subjects += ["chord tempo choir solo", "sail mast keel harbour", "stem leaf root pollen"]
     rng, rows = random.Random(0), []
     for wiki, week, weights in [("enwiki", 0, 1), ("enwiki", 1, 3), ("dewiki", 0, 1)]:
         for subject in subjects * 60 + subjects[:1] * 30 * (weights - 1):
-            words = rng.sample(subject.split(), 3) + [rng.choice(["the", "and", "of"])]
-            rows.append(event(len(rows), week * 7 * 24 * 60, wiki=wiki, edit_comment=" ".join(words)))
+            comment = " ".join(rng.sample(subject.split(), 3) + [rng.choice(["the", "and", "of"])])
+            rows.append(event(len(rows), week * 7 * 24 * 60, wiki=wiki, edit_comment=comment))
     sites = [(code, f"{code}wiki", code, "wiki", False) for code in ("en", "de")]
     trends = topics.topic_trends(
         samples.table(spark, "change_events", rows), samples.table(spark, "wiki_sites", sites)
@@ -196,5 +201,6 @@ def test_planted_topics_are_found_per_language_and_the_growing_one_rises(spark,
     for code in ("en", "de"):
         assert {frozenset(r.keywords.split()) for r in trends if r.lang_code == code} == planted
     (rising,) = [row for row in trends if row.is_rising]
-    assert ("goal" in rising.keywords, rising.week, rising.comments) == (True, date(2024, 2, 26), 120)
+    assert "goal" in rising.keywords
+    assert (rising.week, rising.comments) == (date(2024, 2, 26), 120)
     assert rising.share_change == pytest.approx(120 / 420 - 60 / 360)

@@ -46,7 +46,8 @@ def test_editor_components(spark, folder):
 
 def test_page_attention_rank(spark, folder):
     edits = human_edits_with("wiki", "title", "user_name", "event_time")
-    visits = fetch(f"SELECT user_name, wiki, title FROM {edits} ORDER BY 1, event_time, seq", folder)
+    sql = f"SELECT user_name, wiki, title FROM {edits} ORDER BY user_name, event_time, seq"
+    visits = fetch(sql, folder)
     links = Counter((a[1:], b[1:]) for a, b in pairwise(visits) if a[0] == b[0] and a != b)
     out_weight = Counter(source for source, _ in links.elements())
     pages = {visit[1:] for visit in visits}

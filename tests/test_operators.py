@@ -67,7 +67,8 @@ def test_numbering_holds_with_thousands_of_slices_and_is_spread(spark, monkeypat
 def test_a_salted_join_equals_a_plain_one(spark, how):
     rows = spark.range(600).selectExpr("id", "nullif(if(id % 2 = 0, 0, id % 7), 3) AS key")
     lookup = spark.range(5).selectExpr("id AS key", "-id AS value")
-    assert_rows(skew.salted_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how).collect())
+    plain = rows.join(lookup, "key", how)
+    assert_rows(skew.salted_join(rows, lookup, ["key"], how), plain.collect())
 
 
 def test_a_salted_join_spreads_a_hot_key(spark, settings):
@@ -126,8 +127,9 @@ def test_overlapping_pairs_equal_brute_force(spark, sets, min_shared):
 @pytest.mark.parametrize(("min_jaccard", "min_size"), [(0.6, 5), (0.3, 1), (1.0, 1)])
 def test_similar_pairs_equal_brute_force(spark, sets, min_jaccard, min_size):
     large = [set_id for set_id in sets if len(sets[set_id]) >= min_size]
-    pairs = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(large, 2)]
-    expected = [(a, b, both, both / any_) for a, b, both, any_ in pairs if both / any_ >= min_jaccard]
+    pairs = [(a, b, len(sets[a] & sets[b])) for a, b in combinations(large, 2)]
+    scored = [(a, b, shared, shared / len(sets[a] | sets[b])) for a, b, shared in pairs]
+    expected = [pair for pair in scored if pair[3] >= min_jaccard]
     found = set_joins.similar_pairs(memberships(spark, sets), min_jaccard, min_size)
     assert expected
     assert_rows(unordered(found), expected)

@@ -28,7 +28,12 @@ def test_filters_and_projections_reach_the_scan(plan_of):
 
 @pytest.mark.parametrize(
     "name",
-    ["top_viewed_pages", "trending_viewed_pages", "daily_top_edited_pages", "popular_unedited_pages"],
+    [
+        "top_viewed_pages",
+        "trending_viewed_pages",
+        "daily_top_edited_pages",
+        "popular_unedited_pages",
+    ],
 )
 def test_groups_are_trimmed_before_their_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))

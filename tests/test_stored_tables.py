@@ -49,12 +49,13 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(UnsafeLocationError):
-        replace_table(spark.range(1), str(tmp_path))
+        replace_table(spark.range(1).selectExpr("id", "1 AS day"), str(tmp_path), "day")
     assert samples.snapshot(tmp_path) == {"notes.txt": b"keep me"}
 
 
 @pytest.mark.parametrize(
-    ("merge", "expected"), [(summed_by("key"), [(0, 12), (1, 9)]), (newest_by("key"), [(0, 6), (1, 5)])]
+    ("merge", "expected"),
+    [(summed_by("key"), [(0, 12), (1, 9)]), (newest_by("key"), [(0, 6), (1, 5)])],
 )
 def test_merged_tables_compact_and_ignore_replays(spark, tmp_path, monkeypatch, merge, expected):
     monkeypatch.setattr(merged_table, "FOLDERS_PER_MERGE", 2)
@@ -96,7 +97,7 @@ def test_faulty_dump_lines_are_quarantined_with_their_reasons(spark, tmp_path):
     grades = quality.grade_dump_files(samples.table(spark, "dump_lines", lines), str(tmp_path))
     assert_rows(grades, [("f", 5, 1, 1, 2, 0, 2, 3, 1)])
     assert_rows(
-        spark.read.parquet(str(tmp_path)),
+        spark.read.parquet(str(tmp_path)).select("file_path", "line_text", "reasons"),
         [("f", " A x 0", ["null_project", "null_count"])] * 2 + [("f", "en A 1", ["wrong_width"])],
     )
 
