@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pagetide import storage
 from pagetide.functions.dates import parse_day
@@ -22,9 +23,9 @@ PREVIEW_ROWS = 10
 
 @dataclass(frozen=True)
 class Audit:
-    """The findings for a table or for one of its dates. `schema` maps column names to types."""
+    """The findings for a table or for one of its dates."""
 
-    schema: dict[str, str]
+    schema: StructType
     preview: list[Row]
     top_projects: DataFrame
     row_count: int
@@ -33,9 +34,9 @@ class Audit:
 
     def findings(self) -> DataFrame:
         """Everything but the preview as rows of `check_name`, `place`, `item` and `amount`."""
-        columns = enumerate(sorted(self.schema.items()), start=1)
+        columns = sorted((field.name, field.dataType.simpleString()) for field in self.schema)
         fixed = [
-            *[("schema", place, f"{name}:{kind}", None) for place, (name, kind) in columns],
+            *[("schema", place, ":".join(typed), None) for place, typed in enumerate(columns, 1)],
             ("nulls", 1, "null_project_count", self.null_project_count),
             ("nulls", 2, "null_title_count", self.null_title_count),
             ("rows", 1, "row_count", self.row_count),
@@ -67,7 +68,7 @@ def audit_views(views: DataFrame, top: int = TOP_PROJECTS) -> Audit:
     counts, totals = storage.materialize_measured(_project_counts(views), F.struct(*_totals()))
     largest = top_rows(counts, [F.desc("row_count"), F.asc_nulls_last("project")], top)
     return Audit(
-        schema=dict(views.dtypes),
+        schema=views.schema,
         preview=views.take(PREVIEW_ROWS),
         top_projects=largest.select("place", "project", "row_count"),
         **totals.asDict(),

@@ -5,7 +5,6 @@ most. Hub nodes are salted in every join.
 """
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,37 +74,32 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _chosen_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    """Label each node with its neighbour of lowest hash; on odd steps it may also keep itself.
-
-    The even steps collapse a hub's leaves at once. The odd ones end pairs that would swap forever.
-    """
-    choices = ["a", "b", "b", "a"] + (["a", "a", "b", "b"] if step % 2 else [])
-    return (
-        edges.select(F.stack(F.lit(len(choices) // 2), *choices).alias("node", "label"))
+def _downhill_labels(edges: DataFrame) -> DataFrame:
+    """Label each node with the one reached by going to the lowest neighbour until none is lower."""
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour")
+    lowest = F.min("neighbour")
+    links = (
+        edges.select(both_ways)
         .groupBy("node")
-        .agg(F.min_by("label", F.xxhash64("label", F.lit(step))).alias("label"))
+        .agg(F.when(lowest < F.col("node"), lowest).alias("next"))
     )
+    return follow_links(links).select("node", F.col("last").alias("label"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A `label` for each `node` with an edge `a`-`b` to another, equal within a component.
+    """Give each `node` with an edge `a`-`b` to another its component's lowest node as `label`.
 
-    Uses randomised contraction (Boegeholz, Brand and Todor, 2020): nodes that choose the same
-    neighbour merge, so the graph shrinks geometrically whatever its diameter.
+    Each step contracts the trees that form when every node links to its lowest neighbour. That at
+    least halves the nodes in two steps, whatever the graph's diameter.
     """
-    merges = []
+    contractions = []
     with short_lived_tables(edges.sparkSession) as keep:
-        for step in count():
-            edges, remaining = materialize_measured(_simple_edges(edges), F.count("*"))
-            if not remaining:
-                break
-            merged = materialize(_chosen_neighbours(edges, step))
-            merges.append(merged)
-            edges = _relabel(edges, merged, "a", "b")
+        while not (edges := materialize(_simple_edges(edges))).isEmpty():
+            contractions.append(_downhill_labels(edges))
+            edges = _relabel(edges, contractions[-1], "a", "b")
         labels = edges.toDF("node", "label")
-        for merged in reversed(merges):
-            labels = _relabel(merged, labels, "label")
+        for contraction in reversed(contractions):
+            labels = _relabel(contraction, labels, "label")
         return keep(labels)
 
 

@@ -180,13 +180,14 @@ WITH e AS (
     SELECT line_seq, {string("wiki")} AS wiki, {string("title")} AS title,
            {EVENT_TIME_SQL} AS edited_at
     FROM {ARCHIVE_EDITS_SQL}
-), v AS (
-    SELECT *, row_number() OVER () AS line FROM {HOURLY_VIEWS_SQL} JOIN wiki_sites USING (project)
+), versions AS (
+    SELECT *, replace(title, ' ', '_') AS page_title FROM e WHERE edited_at IS NOT NULL
+    QUALIFY line_seq = max(line_seq) OVER (PARTITION BY wiki, page_title, edited_at)
 ), credited AS (
     SELECT e.*, file_hour, view_counts
-    FROM v JOIN e ON v.wiki = e.wiki AND page_title = replace(title, ' ', '_')
-    WHERE edited_at <= file_hour
-    QUALIFY row_number() OVER (PARTITION BY line ORDER BY edited_at DESC, line_seq DESC) = 1
+    FROM (FROM {HOURLY_VIEWS_SQL} JOIN wiki_sites USING (project)) v
+    ASOF JOIN versions e ON v.wiki = e.wiki AND v.page_title = e.page_title
+     AND file_hour >= edited_at
 )
 SELECT line_seq, wiki, title, edited_at, sum(view_counts)::BIGINT AS total_views,
        count(DISTINCT file_hour) AS hours_seen

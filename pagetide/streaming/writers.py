@@ -1,11 +1,13 @@
 """The places where the archiver can put edits. Any object with `save` and `close` will do."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
-from typing import Protocol
+from typing import Any, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pagetide import storage
@@ -66,3 +68,27 @@ class CsvWriter:
 
     def close(self) -> None:
         """Nothing stays open between batches."""
+
+
+@dataclass(frozen=True)
+class PerEventWriter:
+    """Adapts a client that takes one event at a time, such as that of a database or a web service.
+
+    Each task calls `connect`, passes its events to that object's `save` as dictionaries and then
+    calls its `close`. A task or a batch may be repeated, so `save` should tolerate repeats.
+    """
+
+    connect: Callable[[], Any]
+
+    def save(self, events: DataFrame, batch: MicroBatch) -> None:
+        connect = self.connect
+
+        def save_all(rows: Iterable[Row]) -> None:
+            with closing(connect()) as client:
+                for row in rows:
+                    client.save(json.loads(row.event_json))
+
+        events.select("event_json").foreachPartition(save_all)
+
+    def close(self) -> None:
+        """Each task closes its own client."""

@@ -15,6 +15,7 @@ def spark():
     settings = {
         "spark.driver.memory": "4g",
         "spark.default.parallelism": "2",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Not UTC, off by half an hour and with daylight saving: no result may depend on it.

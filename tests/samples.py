@@ -214,6 +214,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
 
     today = date(2024, 3, 2)
     arguments = [None, "", "2024-03-01", "2024-03-03", "2024-02-28", "2024-02-30", "2024-3-1"]
+    arguments += ["1500-02-28", "2024-03-01\n"]
     return {
         "pageviews": [
             (pick(days), pick(projects), pick(titles), pick([1, 1, 2, 3, 2**33, 0, -1, None]))

@@ -19,7 +19,7 @@ from pagetide.streaming.rejects import read_rejects
 from pagetide.streaming.relay import relay_feed
 from pagetide.streaming.runner import MicroBatch
 from pagetide.streaming.topics import FolderTopic, KafkaTopic
-from pagetide.streaming.writers import CsvWriter, NdjsonWriter, PerWikiWriter
+from pagetide.streaming.writers import CsvWriter, NdjsonWriter, PerEventWriter, PerWikiWriter
 from tests import samples
 from tests.comparison import assert_rows
 from tests.samples import edit_json, records
@@ -151,6 +151,19 @@ def test_filing_by_wiki_is_safe_and_happens_once(spark, inbox, tmp_path, crash):
     assert len(list(Path(writer.path).glob("*/wiki=*"))) == 4
 
 
+def test_a_client_for_single_events_runs_in_the_tasks(inbox, tmp_path):
+    class Client(list):
+        save = list.append
+
+        def close(self):
+            (tmp_path / "saved.json").write_text(json.dumps(self))
+
+    inbox.deliver(records(edit_json("A", gone=None), '{"type":"log"}'))
+    archive_edits(inbox.stream(), PerEventWriter(Client), inbox.job_dir)
+    saved = json.loads((tmp_path / "saved.json").read_text())
+    assert saved == [{"type": "edit", "title": "A", "gone": None}]
+
+
 class FailingWriter:
     closed = 0
 

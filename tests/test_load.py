@@ -160,7 +160,7 @@ def test_an_audit_of_one_date_reads_no_other_and_changes_nothing(spark, site):
     (site.table / "view_date=2024-02-29" / "part-0.parquet").write_text("made-up damage")
     before = samples.snapshot(site.table)
     audit = audit_table(spark, str(site.table), "2024-03-01")
-    assert audit.schema["view_date"] == "date"
+    assert audit.schema["view_date"].dataType.simpleString() == "date"
     assert (audit.row_count, audit.null_project_count, audit.null_title_count) == (3, 0, 1)
     assert len(audit.preview) == 3
     assert_rows(audit.top_projects, [(1, "en", 2), (2, "de", 1)])
