@@ -86,8 +86,11 @@ def load_folders(
     if sample := view_rows(lines, project).select(*COLUMNS).take(SAMPLE_ROWS):
         rows = view_rows(spread_oversized(lines), project)
         row_count, loaded_dates, filled_folders = _write(rows, table_dir, replace_table)
-    empty_folders = sorted(set(folders or ()) - set(filled_folders))
-    report = LoadReport(row_count, sorted(loaded_dates), empty_folders, sample)
+    if dates is None:
+        empty_folders = set(folders or ()) - set(filled_folders)
+    else:
+        empty_folders = {dumps.day_folder(day) for day in dates if day not in loaded_dates}
+    report = LoadReport(row_count, sorted(loaded_dates), sorted(empty_folders), sample)
 
     if report.empty_folders:
         log.warning("Nothing to load for %s", ", ".join(report.empty_folders))

@@ -65,13 +65,13 @@ def train_and_score(training: DataFrame, held_out: DataFrame) -> Scored:
         inputCol="traits", outputCol="features", numFeatures=TRAIT_SLOTS, binary=True
     )
     examples, (positives, negatives) = materialize_measured(
-        training.where(label.isNotNull()).select("traits", label), class_sizes
+        hasher.transform(training.where(label.isNotNull())).select("features", label), class_sizes
     )
     if positives and negatives:
         learner = LogisticRegression(
             regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, standardization=False
         )
-        model = learner.fit(hasher.transform(examples).withColumn("label", label.cast("double")))
+        model = learner.fit(examples.withColumn("label", label.cast("double")))
         # The saved model lacks the training summary, which holds the session and cannot be shipped.
         model_dir = f"{scratch_folder(training.sparkSession, 'classifier')}/model"
         model.save(model_dir)

@@ -18,10 +18,9 @@ from pagetide.operators.skew import salted_join
 from pagetide.storage import materialize
 
 # Two words are tied if they stand together at least twice and thrice as often as by chance, and
-# if that is at least e**7, about a thousand, times likelier for a real tie than for none.
+# if chance would hardly produce one such pair among all those of their language.
 MIN_TOGETHER = 2
 MIN_LIFT = 3.0
-MIN_CLARITY = 7.0
 MIN_TOPIC_WORDS = 2
 KEYWORDS = 6
 # A topic is rising if its share grew by more than two standard errors.
@@ -68,11 +67,12 @@ def learn_topics(comments: DataFrame) -> DataFrame:
     others = counted.toDF("lang_code", "other", "other_uses")
     by_chance = F.col("uses") / F.col("all_uses") * F.col("other_uses")
     together = F.col("together")
+    # The log-likelihood ratio of a real tie against chance, for a Poisson count.
     clarity = together * F.ln(together / by_chance) - (together - by_chance)
     leaders = (
         salted_join(with_own, others, ["lang_code", "other"])
         .where(F.struct("other_uses", "other") > F.struct("uses", "word"))
-        .where((together >= MIN_LIFT * by_chance) & (clarity >= MIN_CLARITY))
+        .where((together >= MIN_LIFT * by_chance) & (clarity >= F.ln("all_uses")))
         .groupBy(*WORD)
         .agg(F.max_by("other", F.struct(clarity, "other")).alias("leader"))
     )

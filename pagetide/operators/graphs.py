@@ -89,7 +89,7 @@ def _downhill_labels(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` with an edge `a`-`b` to another its component's lowest node as `label`.
 
-    Each step contracts the trees that form when every node links to its lowest neighbour. That at
+    Each step collapses the trees that form when every node links to its lowest neighbour. That at
     least halves the nodes in two steps, whatever the graph's diameter.
     """
     contractions = []

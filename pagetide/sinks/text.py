@@ -51,7 +51,7 @@ def append_csv(events: DataFrame, folder: str, header: Sequence[str]) -> None:
     record = F.when(record == "", '""').otherwise(record) if len(header) == 1 else record
     header_line = ",".join(map(_csv_name, header)) + CSV_RECORD_END
     # Rebalancing leaves no task without rows, which would write a file without a header.
-    lines = cells.hint("rebalance").select(
+    lines = cells.hint("rebalance", *cells.columns).select(
         F.concat(F.when(row_in_task() == 0, header_line).otherwise(""), record)
     )
     lines.write.mode("append").options(lineSep=CSV_RECORD_END, maxRecordsPerFile=0).text(folder)

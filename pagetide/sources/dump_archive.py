@@ -12,6 +12,7 @@ from pagetide.operators.decoding import decode_dump_lines
 from pagetide.sources.tables import empty_table
 
 LINES_SCHEMA = "folder string, file_name string, is_oversized boolean, line_text string"
+# A file is oversized if it is twice one core's share of a load: never if small, always if large.
 SMALL_FILE_BYTES = 2**20
 LARGE_FILE_BYTES = 2**27
 

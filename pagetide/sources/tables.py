@@ -53,8 +53,8 @@ def stream_table(
 ) -> DataFrame:
     """Follow a table as a stream of its files, at most `batch_bytes` of them per micro-batch.
 
-    Files are taken by age, which says nothing about their rows. A job that must see a backlog in
-    row order passes None and gets the whole backlog as one batch.
+    Files are taken by age, which says nothing about their rows. A job that needs its rows in order,
+    or that would keep revising its results without, passes None and gets the backlog as one batch.
     """
     storage.require(spark, f"{data_dir}/{name}.parquet", f"table {name}")
     reader = spark.readStream.schema(SCHEMAS[name])

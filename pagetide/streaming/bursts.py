@@ -68,7 +68,7 @@ def _hot_moments(moments: DataFrame, rule: BurstRule) -> DataFrame:
         moments.withColumn("stretch", F.explode(F.sequence(own, reached)))
         .withColumn("recent_edits", edits_until(0) - edits_until(-rule.window))
         .where((F.col("stretch") == own) & (F.col("recent_edits") >= rule.min_edits))
-        .select(*MOMENT, "moment_id", "recent_edits")
+        .drop("stretch", "edits")
     )
 
 
@@ -121,8 +121,8 @@ def _revised_alerts(
     pages = pages.join(settled, WIKI_PAGE, "left").select(
         *WIKI_PAGE, F.greatest(since, F.col("last_alert") + rule.quiet).alias("since")
     )
-    hot = materialize(_hot_moments(moments.where(at > earliest - rule.window), rule))
-    hot = salted_join(hot, pages, WIKI_PAGE).where(at >= since).drop("since")
+    nearby = salted_join(moments.where(at > earliest - rule.window), pages, WIKI_PAGE)
+    hot = _hot_moments(nearby.where(at > since - rule.window), rule).where(at >= since)
     reopened = standing.where(at >= since).select(*MOMENT)
     return _space_out(hot, rule.quiet).join(reopened, MOMENT, "full")
 

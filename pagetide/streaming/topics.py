@@ -84,6 +84,8 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "maxOffsetsPerTrigger": self.batch_records,
+            # Lets several tasks share one large partition of the topic.
+            "minPartitions": spark.sparkContext.defaultParallelism,
             **({"kafka.group.id": self.group} if self.group else {}),
         }
         return spark.readStream.load(format="kafka", **options).select(

@@ -111,7 +111,7 @@ def test_late_files_can_be_reunited_with_their_date(site, caplog):
     site.add("02/pageviews-20240301-230000.gz", "en Late 1 0")
     late_row = (FIRST, "en", "Late", 1)
     for day in (FIRST, SECOND):
-        site.load(day, late_days=1)
+        assert site.load(day, late_days=1).empty_folders == []
     assert_rows(site.rows(), [*FIRST_ROWS, late_row, *SECOND_ROWS])
     site.load(SECOND)
     assert_rows(site.rows(), [late_row, *SECOND_ROWS])
