@@ -9,6 +9,7 @@ from pagetide.functions.dates import floor_div, micros_between
 from pagetide.functions.frames import DEFAULT_FRAME_NAME
 from pagetide.functions.json_fields import (
     field_instant,
+    field_members,
     field_string,
     field_text,
     is_edit,
@@ -28,8 +29,8 @@ LATE_AFTER_MS = 3_600_000
 STAGE_COUNTS = ["feed_copies", "topic_copies", "archive_copies"]
 
 
-def _shape_of(event: Column) -> Column:
-    """The path and type of each of an object's keys, and of the keys of the objects in it."""
+def _event_shape() -> Column:
+    """The path and type of each of an event's keys, and of the keys of the objects in it."""
 
     def described(path: Column, value: Column) -> Column:
         return F.struct(path.alias("path"), variant_type(value).alias("type"))
@@ -43,7 +44,7 @@ def _shape_of(event: Column) -> Column:
         )
         return F.array_append(F.coalesce(children, F.array()), itself)
 
-    return F.flatten(F.transform(F.map_entries(members(event)), with_children))
+    return F.flatten(F.transform(F.map_entries(field_members()), with_children))
 
 
 def field_census(records: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def field_census(records: DataFrame) -> DataFrame:
     shapes, record_count = materialize_measured(
         decode_records(records)
         .where(F.col("defect").isNull())
-        .groupBy(_shape_of(F.col("event")).alias("shape"))
+        .groupBy(_event_shape().alias("shape"))
         .agg(
             F.count("*").alias("records"),
             F.min("appended_at").alias("first_seen"),
@@ -86,7 +87,7 @@ def reconcile_stages(captures: DataFrame, records: DataFrame, archive: DataFrame
         decode_archive(archive),
     ]
     edits = [
-        stage.where(is_edit()).select(F.lit(name).alias("stage"), "event")
+        stage.where(is_edit()).select(F.lit(name).alias("stage"), "parsed")
         for name, stage in zip(STAGE_COUNTS, stages, strict=True)
     ]
     copies = with_computed_once(

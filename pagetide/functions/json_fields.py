@@ -1,7 +1,8 @@
 """Access to the fields of JSON events that have no declared schema.
 
-The `field_*` expressions read the two columns that `operators.decoding` provides: `event`, the
-parsed variant, and `event_json`, its text. A path is a sequence of literal, case-sensitive keys.
+The `field_*` expressions read the two columns that `operators.decoding` provides: `event_json`, an
+event's text, and `parsed`, its `sealed_parse`. A path is a sequence of literal, case-sensitive
+keys, and the empty path is the event itself.
 """
 
 from functools import reduce
@@ -12,30 +13,28 @@ from pyspark.sql.types import StringType, StructType
 
 from pagetide.functions.dates import strict_instant
 
+EVENT_COLUMNS = ["event_json", "parsed"]
+OBJECT_AS_MAP = "map<string, variant>"
+
 
 def sealed_parse(text: Column) -> Column:
-    """Parse `[text, seal]`, where the seal is a hash of the text. See `unseal`."""
+    """Parse `[text, seal]` into a variant, where the seal is a hash of the text.
+
+    Spark's parser stops after the first value and ignores the rest, so on its own it accepts two
+    events glued together. Here the seal comes second only if nothing followed the first value.
+    """
     seal = F.xxhash64(text).cast("string")
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
 
 
-def unseal(parsed: Column, text: Column) -> Column:
-    """The value of a text that is exactly one JSON value, else null.
-
-    Spark's parser stops after the first value and ignores the rest, so it accepts two events glued
-    together. The seal comes second only if nothing stood between the value and the end of the text.
-    """
-    intact = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(text)
-    return F.when(intact, F.try_variant_get(parsed, "$[0]", "variant"))
+def seal_is_intact(parsed: Column, text: Column) -> Column:
+    """Whether the text was exactly one JSON value."""
+    return F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(text)
 
 
 def members(value: Column) -> Column:
     """The keys and values of a JSON object as a map; null for any other value."""
-    return value.try_cast("map<string, variant>")
-
-
-def is_object(value: Column) -> Column:
-    return value.try_cast("struct<any_key: variant>").isNotNull()
+    return value.try_cast(OBJECT_AS_MAP)
 
 
 def variant_type(value: Column) -> Column:
@@ -52,11 +51,12 @@ def json_type(variant_type: Column) -> Column:
     )
 
 
-def field_value(*path: str) -> Column:
-    """A field as a variant. SQL null means that the key is missing, unlike a JSON null."""
+def field_value(*path: str, as_type: str = "variant") -> Column:
+    """A field, or null if it is missing or cannot be cast. As a variant, a JSON null is a value."""
     if all(key.isidentifier() for key in path):
-        return F.try_variant_get("event", ".".join(["$", *path]), "variant")
-    return reduce(lambda value, key: members(value)[F.lit(key)], path, F.col("event"))
+        return F.try_variant_get("parsed", ".".join(["$[0]", *path]), as_type)
+    # Spark's path syntax cannot spell every key.
+    return field_value(*path[:-1], as_type=OBJECT_AS_MAP)[F.lit(path[-1])].try_cast(as_type)
 
 
 def field_exists(*path: str) -> Column:
@@ -64,6 +64,14 @@ def field_exists(*path: str) -> Column:
     return field_value(*path).isNotNull()
 
 
+def field_is_object(*path: str) -> Column:
+    return field_value(*path, as_type="struct<any_key: variant>").isNotNull()
+
+
+def field_members(*path: str) -> Column:
+    return field_value(*path, as_type=OBJECT_AS_MAP)
+
+
 def _compact_json(path: tuple[str, ...]) -> Column:
     schema = reduce(lambda inner, key: StructType().add(key, inner), reversed(path), StringType())
     return reduce(lambda value, key: value.getField(key), path, F.from_json("event_json", schema))
@@ -77,15 +85,15 @@ def field_text(*path: str, if_missing: str | None = None) -> Column:
     value = field_value(*path)
     is_simple = F.schema_of_variant(value).isin("STRING", "BIGINT", "BOOLEAN", "VOID")
     return (
-        F.when(is_simple, value.cast("string"))
+        F.when(is_simple, field_value(*path, as_type="string"))
         .when(value.isNotNull(), _compact_json(path))
         .otherwise(F.lit(if_missing))
     )
 
 
 def _field_of_type(type_name: str, path: tuple[str, ...]) -> Column:
-    value = field_value(*path)
-    return F.when(F.schema_of_variant(value) == type_name, value.cast(type_name))
+    has_type = F.schema_of_variant(field_value(*path)) == type_name
+    return F.when(has_type, field_value(*path, as_type=type_name))
 
 
 def field_string(*path: str) -> Column:
@@ -105,9 +113,11 @@ def field_instant(*path: str) -> Column:
 
 def is_edit() -> Column:
     """Whether the event is an object whose type is exactly `edit`; never null."""
-    return F.try_variant_get("event", "$.type", "string").eqNullSafe("edit")
+    return field_value("type", as_type="string").eqNullSafe("edit")
 
 
 def on_one_line(valid_json: Column) -> Column:
     """The same JSON value without line breaks, which valid JSON has only between tokens."""
-    return F.trim(F.regexp_replace(valid_json, r"[\r\n]", " "))
+    has_break = valid_json.contains("\n") | valid_json.contains("\r")
+    joined = F.regexp_replace(valid_json, r"[\r\n]", " ")
+    return F.trim(F.when(has_break, joined).otherwise(valid_json))

@@ -27,7 +27,7 @@ def report_line(place: Column, title: Column, edits: Column) -> Column:
 def malformed_lines(archive_lines: DataFrame) -> DataFrame:
     """The lines that the report skips because they are not exactly one JSON value."""
     lines = decode_archive(archive_lines)
-    return lines.where(F.col("event").isNull()).select(*archive_lines.columns)
+    return lines.where(F.col("defect") == "bad_json").select(*archive_lines.columns)
 
 
 def most_edited_titles(
@@ -43,7 +43,7 @@ def most_edited_titles(
     groups = (
         decode_archive(archive_lines)
         .groupBy(
-            F.col("event").isNotNull().alias("is_valid"),
+            F.col("parsed").isNotNull().alias("is_valid"),
             field_exists("title").alias("has_title"),
             field_text("title").alias("title"),
         )

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from pagetide.functions import dumps, frames
 from pagetide.functions.json_fields import (
     field_exists,
-    field_value,
+    field_is_object,
     is_edit,
-    is_object,
+    seal_is_intact,
     sealed_parse,
-    unseal,
 )
 from pagetide.operators.projection import with_computed_once
 
@@ -21,32 +20,31 @@ from pagetide.operators.projection import with_computed_once
 def decode_dump_lines(lines: DataFrame) -> DataFrame:
     """Replace `line_text` with the four dump fields, leaving out blank lines."""
     line = F.col("line_text")
-    filled = lines.where(~dumps.is_blank(line))
-    return with_computed_once(filled, **dumps.line_fields(line)).drop("line_text")
+    return lines.where(~dumps.is_blank(line)).withColumns(dumps.line_fields(line)).drop("line_text")
 
 
 def hourly_views(dump_lines: DataFrame) -> DataFrame:
     """The positive, fully named counts of regular hourly files, with the hour they belong to."""
     file_hour = dumps.hour_in_name(dumps.base_name(F.col("file_path")))
-    timed = with_computed_once(dump_lines, file_hour=file_hour)
-    rows = decode_dump_lines(timed).select("file_hour", "project", "page_title", "view_counts")
-    return rows.dropna().where(F.col("view_counts") > 0)
+    fields = dumps.line_fields(F.col("line_text"))
+    del fields["response_size"]
+    rows = with_computed_once(dump_lines, file_hour=file_hour, **fields)
+    return rows.select("file_hour", *fields).dropna().where(F.col("view_counts") > 0)
 
 
 def decode_json(rows: DataFrame, text: Column) -> DataFrame:
-    """Add `event_json` (the text), `event` (its value) and `defect`.
+    """Add `event_json` and `parsed`, which the expressions of `json_fields` read, and `defect`.
 
     `defect` is `bad_json` unless the text is exactly one standard JSON value, `not_object` for any
     other value than an object, and null for a usable event. Of a repeated key the last counts;
     Spark offers that only as a session setting, which this turns on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    event_json, event = F.col("event_json"), F.col("event")
-    texts = rows.withColumn("event_json", text)
-    parsed = with_computed_once(texts, _sealed=sealed_parse(event_json))
-    events = with_computed_once(parsed, event=unseal(F.col("_sealed"), event_json)).drop("_sealed")
-    defect = F.when(event.isNull(), "bad_json").when(~is_object(event), "not_object")
-    return events.withColumn("defect", defect)
+    event_json, attempt = F.col("event_json"), F.col("_attempt")
+    rows = rows.withColumn("event_json", text).withColumn("_attempt", sealed_parse(event_json))
+    rows = with_computed_once(rows, parsed=F.when(seal_is_intact(attempt, event_json), attempt))
+    defect = F.when(F.isnull("parsed"), "bad_json").when(~field_is_object(), "not_object")
+    return rows.drop("_attempt").withColumn("defect", defect)
 
 
 def decode_archive(archive_lines: DataFrame) -> DataFrame:
@@ -91,7 +89,7 @@ def decode_feed(captures: DataFrame) -> DataFrame:
         .when(F.col("frame_name") != frames.DEFAULT_FRAME_NAME, "ignored")
         .when(F.col("frame_data") == "", "empty")
         .when(F.col("defect").isNotNull(), F.col("defect"))
-        .when(field_exists("meta") & ~is_object(field_value("meta")), "bad_meta")
+        .when(field_exists("meta") & ~field_is_object("meta"), "bad_meta")
         .otherwise("relayed")
     )
     return decode_json(split, F.col("frame_data")).withColumn("outcome", outcome)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.analytics import delivery
-from pagetide.functions.json_fields import field_integer, field_string, members
+from pagetide.functions.json_fields import field_integer, field_members, field_string
 from pagetide.jobs import edit_report, event_tables
 from pagetide.operators.decoding import decode_archive
 from pagetide.plans.sql_parts import (
@@ -110,7 +110,7 @@ def export_events_ndjson(
     comes_first = F.col("received_at") < F.lit(second_from).cast("timestamp_ntz")
     for part in (comes_first, ~comes_first):
         append_ndjson(encode_json(events.where(part)), folder)
-    nulls = F.map_filter(members(F.col("event")), lambda _, value: F.is_variant_null(value))
+    nulls = F.map_filter(field_members(), lambda _, value: F.is_variant_null(value))
     return decode_archive(read_archive(spark, folder)).select(
         field_integer("seq").alias("seq"),
         field_string("meta", "id").alias("event_id"),

@@ -10,6 +10,8 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep sketches for this many groups in a hash table before falling back to sorting all rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Iterative and streaming jobs build many small plans. Recording the Python call site of every
     # expression, and compiling the same code again, would cost them more than their data does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

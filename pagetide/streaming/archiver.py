@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.json_fields import is_edit
+from pagetide.functions.json_fields import EVENT_COLUMNS, is_edit
 from pagetide.jobs.event_tables import dead_letters
 from pagetide.operators.decoding import decode_records
 from pagetide.storage import cached
@@ -41,7 +41,7 @@ def archive_edits(
         with cached(rows):
             read, edits, rejected = rows.agg(*map(F.count, ["*", "event_json", "defect"])).first()
             if edits:
-                writer.save(rows.select("event_json", "event").dropna(), batch)
+                writer.save(rows.select(*EVENT_COLUMNS).dropna(), batch)
             set_aside(dead_letters(rows), job_dir, batch)
         run.records_read += read
         run.edits_written += edits
@@ -55,7 +55,7 @@ def archive_edits(
             "record_offset",
             "defect",
             F.when(F.col("defect").isNotNull(), F.col("payload")).alias("payload"),
-            *[F.when(is_edit(), F.col(name)).alias(name) for name in ("event_json", "event")],
+            *[F.when(is_edit(), F.col(name)).alias(name) for name in EVENT_COLUMNS],
         )
         run_batches(decoded, job_dir, handle, every)
     log.info("Archived %d edits in this run", run.edits_written)

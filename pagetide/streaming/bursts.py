@@ -7,15 +7,15 @@ and withdraws those that no longer hold.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.functions.dates import MINUTE_MICROS, epoch_micros, floor_div, from_epoch_micros
+from pagetide.functions.dates import MINUTE_MICROS, epoch_micros, from_epoch_micros
 from pagetide.operators import changes
 from pagetide.operators.changes import WIKI_PAGE
 from pagetide.operators.graphs import follow_links
 from pagetide.operators.skew import salted_join
-from pagetide.operators.timeline import Timeline, nearest
+from pagetide.operators.timeline import Timeline, nearest, total
 from pagetide.sinks.merged_table import MergedTable, newest_by
 from pagetide.storage import materialize, materialize_measured
 from pagetide.streaming.runner import MicroBatch, run_batches
@@ -53,22 +53,18 @@ def _merge_moments(moments: DataFrame) -> DataFrame:
 def _hot_moments(moments: DataFrame, rule: BurstRule) -> DataFrame:
     """The moments that end a window with enough edits.
 
-    Pages are cut into stretches of six windows, each with a copy of the last window before it, so
-    a busy page is spread over many tasks.
+    Edits enter a running count at their own time and leave it one window later.
     """
-    at = F.col("at")
-    own, reached = floor_div(at, 6 * rule.window), floor_div(at + rule.window, 6 * rule.window)
-    stretch = Window.partitionBy(*WIKI_PAGE, "stretch").orderBy(at)
-
-    def edits_until(offset: int) -> Column:
-        so_far = stretch.rangeBetween(Window.unboundedPreceding, offset)
-        return F.zeroifnull(F.sum("edits").over(so_far))
-
+    enters, edits = F.col("enters"), F.col("edits")
+    steps = moments.withColumn("enters", F.explode(F.lit([False, True]))).withColumn(
+        "position", F.col("at") + F.when(enters, 0).otherwise(rule.window)
+    )
     return (
-        moments.withColumn("stretch", F.explode(F.sequence(own, reached)))
-        .withColumn("recent_edits", edits_until(0) - edits_until(-rule.window))
-        .where((F.col("stretch") == own) & (F.col("recent_edits") >= rule.min_edits))
-        .drop("stretch", "edits")
+        Timeline.of(steps, WIKI_PAGE, ["position", "enters"])
+        .before(earlier_edits=total(F.when(enters, edits).otherwise(-edits)))
+        .rows.withColumn("recent_edits", F.col("earlier_edits") + edits)
+        .where(enters & (F.col("recent_edits") >= rule.min_edits))
+        .drop("enters", "position", "edits", "earlier_edits")
     )
 
 

@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.json_fields import field_string
+from pagetide.functions.json_fields import EVENT_COLUMNS, field_string
 from pagetide.operators.decoding import decode_feed
 from pagetide.storage import cached
 from pagetide.streaming.rejects import set_aside
@@ -48,6 +48,6 @@ def relay_feed(
             set_aside(rejects, job_dir, batch)
         outcomes.update(counts)
 
-    run_batches(frames.drop("event", "event_json", "defect"), job_dir, handle, every)
+    run_batches(frames.drop(*EVENT_COLUMNS, "defect"), job_dir, handle, every)
     log.info("Frames of this run by outcome: %s", dict(outcomes))
     return outcomes

@@ -18,7 +18,7 @@ from pagetide.streaming.runner import MicroBatch
 
 class EventWriter(Protocol):
     def save(self, events: DataFrame, batch: MicroBatch) -> None:
-        """Store a batch of whole events, given as text (`event_json`) and parsed (`event`).
+        """Store a batch of whole events, given as `event_json` and ready for `json_fields`.
 
         After a restart the last batch may come again, with the same `batch.name`.
         """
