@@ -24,6 +24,7 @@ def usable_views(views: DataFrame) -> DataFrame:
 
 
 def total_views_by(views: DataFrame, *keys: str) -> DataFrame:
+    """The `total_views` of the usable rows for each combination of `keys`."""
     return usable_views(views).groupBy(*keys).agg(F.sum("view_counts").alias("total_views"))
 
 

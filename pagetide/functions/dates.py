@@ -69,14 +69,17 @@ def _epoch() -> Column:
 
 
 def epoch_micros(time: Column) -> Column:
+    """A zoneless timestamp as microseconds since 1970."""
     return micros_between(_epoch(), time)
 
 
 def from_epoch_micros(micros: Column) -> Column:
+    """The inverse of `epoch_micros`."""
     return _epoch() + micros * F.expr("INTERVAL '0.000001' SECOND")
 
 
 def minutes(count: int) -> Column:
+    """An interval of `count` minutes."""
     return F.make_dt_interval(mins=F.lit(count))
 
 

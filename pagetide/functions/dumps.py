@@ -68,6 +68,7 @@ def hour_in_name(name: Column) -> Column:
 
 
 def is_blank(line: Column) -> Column:
+    """Whether a line is empty or only spaces, and so is no record."""
     return F.ltrim(line) == ""
 
 

@@ -29,4 +29,5 @@ def frame_name(block: Column) -> Column:
 
 
 def frame_data(block: Column) -> Column:
+    """A block's `data` values, joined by LF."""
     return F.array_join(_field_values(block, "data"), "\n")

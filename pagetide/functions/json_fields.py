@@ -65,10 +65,12 @@ def field_exists(*path: str) -> Column:
 
 
 def field_is_object(*path: str) -> Column:
+    """Whether the key is there and holds an object."""
     return field_value(*path, as_type="struct<any_key: variant>").isNotNull()
 
 
 def field_members(*path: str) -> Column:
+    """The `members` of a field."""
     return field_value(*path, as_type=OBJECT_AS_MAP)
 
 

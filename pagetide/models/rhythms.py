@@ -1,21 +1,13 @@
-"""The hours at which pages are read: audiences in different time zones, and crawlers in none."""
+"""Groups pages by the hours at which they are read, which separates audiences by time zone."""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.analytics.traffic import PAGE, views_by_hour
-from pagetide.functions import dumps
 from pagetide.operators.decoding import hourly_views
-from pagetide.operators.skew import salted_join
-from pagetide.storage import materialize, materialize_measured
-
-HOURS = range(24)
-MIN_VIEWS = 50
-# A page looks crawled if it is nearly flat and that fits it e**5, about 150, times better.
-MIN_FLATNESS = 0.7
-MIN_EVIDENCE = 5.0
+from pagetide.storage import materialize_measured
 
 
 def reading_profiles(dump_lines: DataFrame) -> DataFrame:
@@ -29,7 +21,7 @@ def reading_profiles(dump_lines: DataFrame) -> DataFrame:
 
 
 def cluster_rhythms(
-    dump_lines: DataFrame, clusters: int = 4, min_views: int = MIN_VIEWS, seed: int = 0
+    dump_lines: DataFrame, clusters: int = 4, min_views: int = 50, seed: int = 0
 ) -> DataFrame:
     """Group the pages with at least `min_views` by their profile, with k-means."""
     profiles = reading_profiles(dump_lines).where(F.col("total_views") >= min_views)
@@ -39,60 +31,3 @@ def cluster_rhythms(
     points = pages.withColumn("features", array_to_vector("profile"))
     k_means = KMeans(k=clusters, seed=seed, maxIter=30, tol=1e-3, predictionCol="cluster_id")
     return k_means.fit(points).transform(points).select(*PAGE, "total_views", "cluster_id")
-
-
-def _exposure(dump_lines: DataFrame) -> list[float]:
-    """The profile of perfectly even traffic: each hour's share of the hours that have a file."""
-    file_hour = dumps.hour_in_name(dumps.base_name(F.col("file_path"))).alias("file_hour")
-    hours = dump_lines.select("file_path").distinct().select(file_hour).dropna().distinct()
-    files = dict(hours.groupBy(F.hour("file_hour")).count().collect())
-    return [files.get(hour, 0) / (sum(files.values()) or 1) for hour in HOURS]
-
-
-def detect_crawled_pages(
-    dump_lines: DataFrame, sites: DataFrame, min_views: int = MIN_VIEWS
-) -> DataFrame:
-    """Score the pages with at least `min_views` by how much their traffic looks like a crawler's.
-
-    People sleep and crawlers do not. The usual rhythm of each language, or of a project without
-    one, is learned from all its pages, none of which may weigh more than `min_views` views, so that
-    a heavily crawled page cannot set the norm. Each page is then fitted as a mix of that rhythm and
-    even traffic. `flatness` is the even part, and `evidence` the log-likelihood ratio of even
-    against usual traffic, discounted by how much noisier than chance the page is.
-    """
-    audiences = sites.select("project", "lang_code")
-    pages = materialize(
-        reading_profiles(dump_lines)
-        .join(audiences, "project", "left")
-        .withColumn("audience", F.coalesce("lang_code", "project"))
-    )
-    even = _exposure(dump_lines)
-    weight = F.least("total_views", F.lit(min_views))
-    usual = [(F.sum(weight * F.col("profile")[h]) + even[h]) / (F.sum(weight) + 1) for h in HOURS]
-    rhythms = pages.groupBy("audience").agg(F.array(*usual).alias("usual"))
-
-    def over_hours(term) -> Column:
-        hours = F.filter(F.arrays_zip("profile", "usual", "even"), lambda hour: hour["even"] > 0)
-        return F.aggregate(
-            hours, F.lit(0.0), lambda sum_, h: sum_ + term(h["profile"], h["usual"], h["even"])
-        )
-
-    def misfit(own: Column, usual: Column, even: Column) -> Column:
-        fitted = usual + F.col("flatness") * (even - usual)
-        return (own - fitted) ** 2 / fitted
-
-    slope = F.try_divide(
-        over_hours(lambda own, usual, even: (own - usual) * (even - usual)),
-        over_hours(lambda own, usual, even: (even - usual) ** 2),
-    )
-    log_ratio = over_hours(lambda own, usual, even: own * F.ln(even / usual))
-    dispersion = F.greatest(F.col("total_views") * over_hours(misfit) / len(HOURS), F.lit(1.0))
-    is_automated = (F.col("flatness") >= MIN_FLATNESS) & (F.col("evidence") >= MIN_EVIDENCE)
-    return (
-        salted_join(pages.where(F.col("total_views") >= min_views), rhythms, ["audience"])
-        .withColumn("even", F.lit(even))
-        .withColumn("flatness", F.least(F.greatest(slope, F.lit(0.0)), F.lit(1.0)))
-        .withColumn("evidence", F.col("total_views") * log_ratio / dispersion)
-        .withColumn("is_automated", is_automated)
-        .select(*PAGE, "lang_code", "total_views", "flatness", "evidence", "is_automated")
-    )

@@ -19,6 +19,7 @@ def having(events: DataFrame, *required: str) -> DataFrame:
 
 
 def edits(events: DataFrame, *required: str) -> DataFrame:
+    """The events of type `edit` whose `required` columns are filled."""
     return having(events.where(F.col("change_type") == "edit"), *required)
 
 
@@ -37,4 +38,5 @@ def is_log_entry(action: str) -> Column:
 
 
 def byte_change() -> Column:
+    """How much an edit made its page grow; null unless both sizes are known."""
     return F.col("new_bytes") - F.col("old_bytes")

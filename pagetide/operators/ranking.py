@@ -30,6 +30,7 @@ def top_per_group(
 
 
 def first_per_group(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
+    """The first row of each group."""
     return top_per_group(rows, keys, order, 1, "_place").drop("_place")
 
 

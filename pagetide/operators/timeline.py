@@ -128,16 +128,20 @@ class Timeline:
         """Add a column for each fold, taken over the later rows of the group."""
         return replace(self, _rows=self._scan(folds, backwards=False))
 
+    @property
+    def _partition(self) -> list[str]:
+        """The window's keys. With `_is_cut` among them, a filter on it runs before the shuffle."""
+        return ["_slice", "_is_cut", *self._keys] if self._sliced else self._keys
+
     def _scan(self, folds: dict[str, Fold], backwards: bool) -> DataFrame:
-        partition = ["_slice", *self._keys] if self._sliced else self._keys
-        window = _passed_rows(partition, self._order, backwards)
+        window = _passed_rows(self._partition, self._order, backwards)
         rows = self._rows.withColumns(
             {name: fold.running(fold.value).over(window) for name, fold in folds.items()}
         )
         if self._sliced:
             # One row per slice of a hot group, a number that `HotKeys` bounds.
             carried = F.broadcast(self._carried(folds, backwards))
-            rows = rows.join(carried, F.struct(*partition) == F.col("_partition"), "left")
+            rows = rows.join(carried, F.struct(*self._partition) == F.col("_partition"), "left")
         beyond = {name: F.col("_beyond")[name] if self._sliced else F.lit(None) for name in folds}
         return rows.withColumns(
             {name: fold.combine(F.col(name), beyond[name]) for name, fold in folds.items()}
@@ -156,10 +160,10 @@ class Timeline:
         ]
         return (
             self._rows.where("_is_cut")
-            .groupBy("_slice", *self._keys)
+            .groupBy(*self._partition)
             .agg(*summaries)
             .select(
-                F.struct("_slice", *self._keys).alias("_partition"),
+                F.struct(*self._partition).alias("_partition"),
                 F.struct(*beyond).alias("_beyond"),
             )
         )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetide.models import bots, forecast, recommendations, reverts, rhythms, topics
+from pagetide.models import bots, crawlers, forecast, recommendations, reverts, rhythms, topics
 from pagetide.sources.tables import read_table, read_tables
 
 EDITS_CUTOFF = "2024-02-22"
@@ -41,7 +41,7 @@ def page_rhythm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def automated_traffic_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each well-read page's hourly views look like crawling, and on what evidence."""
-    return rhythms.detect_crawled_pages(*read_tables(spark, data_dir, "dump_lines", "wiki_sites"))
+    return crawlers.detect_crawled_pages(*read_tables(spark, data_dir, "dump_lines", "wiki_sites"))
 
 
 def edit_comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,7 @@ BATCH_BYTES = 64 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One standard table, with its declared schema. A missing table is an error."""
     path = f"{data_dir}/{name}.parquet"
     storage.require(spark, path, f"table {name}")
     return spark.read.schema(SCHEMAS[name]).parquet(path)

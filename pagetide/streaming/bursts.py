@@ -50,7 +50,7 @@ def _merge_moments(moments: DataFrame) -> DataFrame:
     )
 
 
-def _hot_moments(moments: DataFrame, rule: BurstRule) -> DataFrame:
+def _busy_moments(moments: DataFrame, rule: BurstRule) -> DataFrame:
     """The moments that end a window with enough edits.
 
     Edits enter a running count at their own time and leave it one window later.
@@ -68,15 +68,15 @@ def _hot_moments(moments: DataFrame, rule: BurstRule) -> DataFrame:
     )
 
 
-def _space_out(hot: DataFrame, quiet: int) -> DataFrame:
-    """Keep a page's first hot moment, then each first one at least `quiet` after the last kept.
+def _space_out(busy: DataFrame, quiet: int) -> DataFrame:
+    """Keep a page's first busy moment, then each next one that is `quiet` after the last kept.
 
     That rule is sequential, but has a parallel form. Link every moment to the latest one at least
     `quiet` before it: the n-th alert is then the earliest moment whose chain has n moments. A pause
     of `quiet` starts a new episode with a certain alert, so chains need not reach across it.
     """
     at, is_probe = F.col("at"), F.col("is_probe")
-    probed = hot.withColumn("is_probe", F.explode(F.lit([False, True]))).withColumn(
+    probed = busy.withColumn("is_probe", F.explode(F.lit([False, True]))).withColumn(
         "position", F.when(is_probe, at - quiet).otherwise(at)
     )
     opens_episode = ~is_probe & F.coalesce(at - F.col("previous.at") >= quiet, F.lit(True))
@@ -84,7 +84,7 @@ def _space_out(hot: DataFrame, quiet: int) -> DataFrame:
         Timeline.of(probed, WIKI_PAGE, ["position", "is_probe"])
         .before(previous=nearest(F.when(~is_probe, F.struct(at, "moment_id"))))
         .before(opened=nearest(F.when(opens_episode, at)))
-        .rows.groupBy(*hot.columns)
+        .rows.groupBy(*busy.columns)
         .agg(
             F.max(F.when(opens_episode, at).when(~is_probe, F.col("opened"))).alias("episode"),
             F.max(F.when(is_probe, F.col("previous.at"))).alias("linked_at"),
@@ -118,9 +118,9 @@ def _revised_alerts(
         *WIKI_PAGE, F.greatest(since, F.col("last_alert") + rule.quiet).alias("since")
     )
     nearby = salted_join(moments.where(at > earliest - rule.window), pages, WIKI_PAGE)
-    hot = _hot_moments(nearby.where(at > since - rule.window), rule).where(at >= since)
+    busy = _busy_moments(nearby.where(at > since - rule.window), rule).where(at >= since)
     reopened = standing.where(at >= since).select(*MOMENT)
-    return _space_out(hot, rule.quiet).join(reopened, MOMENT, "full")
+    return _space_out(busy, rule.quiet).join(reopened, MOMENT, "full")
 
 
 def _alerts_table(spark: SparkSession, job_dir: str) -> MergedTable:
@@ -145,7 +145,7 @@ def detect_bursts(
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
         arrived = moments.add(_merge_moments(rows), batch.number)
         if batch.number == 0:
-            revised = _space_out(_hot_moments(arrived, rule), rule.quiet)
+            revised = _space_out(_busy_moments(arrived, rule), rule.quiet)
         else:
             revised = _revised_alerts(arrived, moments.read(), alerts.read(batch.number), rule)
         alerts.add(revised, batch.number)

@@ -27,10 +27,12 @@ WINDOW_COUNTS = (
 
 
 def title_counts_table(spark: SparkSession, job_dir: str) -> MergedTable:
+    """The counts that `count_titles` keeps in `job_dir`."""
     return MergedTable(spark, f"{job_dir}/counts", TITLE_COUNTS, newest_by("title"))
 
 
 def top_titles_table(spark: SparkSession, job_dir: str) -> MergedTable:
+    """The ranking that `count_titles` publishes in `job_dir`."""
     return MergedTable(spark, f"{job_dir}/top", f"place int, {TITLE_COUNTS}", newest_by("place"))
 
 
@@ -62,6 +64,7 @@ def count_titles(
 
 
 def trending_table(spark: SparkSession, job_dir: str) -> MergedTable:
+    """The rankings that `track_trending_pages` keeps in `job_dir`."""
     schema = f"place int, {WINDOW_COUNTS}"
     return MergedTable(spark, f"{job_dir}/top", schema, newest_by("window_start", "place"))
 
@@ -99,6 +102,7 @@ def track_trending_pages(
 
 
 def hourly_activity_table(spark: SparkSession, job_dir: str) -> MergedTable:
+    """The counts that `count_hourly_activity` keeps in `job_dir`."""
     schema = (
         "wiki string, hour_start timestamp_ntz, event_count bigint, edits bigint, bot_edits bigint"
     )
@@ -147,6 +151,7 @@ def count_hourly_activity(
 
 
 def active_editors_table(spark: SparkSession, job_dir: str) -> MergedTable:
+    """The estimates that `estimate_active_editors` keeps in `job_dir`."""
     schema = "wiki string, edit_date date, edits bigint, approx_editors bigint, approx_pages bigint"
     return MergedTable(spark, f"{job_dir}/estimates", schema, newest_by("wiki", "edit_date"))
 

@@ -14,6 +14,7 @@ PASSED_EVENTS = (
 
 
 def passed_events_table(spark: SparkSession, job_dir: str) -> MergedTable:
+    """The events that `deduplicate_events` has passed on to `job_dir`."""
     return MergedTable(spark, f"{job_dir}/events", PASSED_EVENTS)
 
 

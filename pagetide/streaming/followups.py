@@ -83,6 +83,7 @@ def match_followups(creations: DataFrame, edits: DataFrame, period: int) -> Data
 
 
 def new_pages_table(spark: SparkSession, job_dir: str) -> MergedTable:
+    """The new pages that `track_followups` keeps in `job_dir`."""
     return MergedTable(spark, f"{job_dir}/new_pages", NEW_PAGES, newest_by("seq"))
 
 

@@ -47,6 +47,7 @@ def join_sessions(spans: DataFrame, gap_minutes: int) -> DataFrame:
 def sessions_table(
     spark: SparkSession, job_dir: str, gap_minutes: int = GAP_MINUTES
 ) -> MergedTable:
+    """The sessions that `track_sessions` keeps in `job_dir`, given the same gap."""
     merge = partial(join_sessions, gap_minutes=gap_minutes)
     return MergedTable(spark, f"{job_dir}/sessions", SESSIONS, merge)
 

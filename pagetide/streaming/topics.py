@@ -25,6 +25,8 @@ def _as_utc(time: Column) -> Column:
 
 
 class Topic(Protocol):
+    """What the relay and the consumers need of a topic."""
+
     def publish(self, records: DataFrame, batch: MicroBatch) -> None:
         """Append the `payload` of each row as one unkeyed record."""
 

@@ -17,6 +17,8 @@ from pagetide.streaming.runner import MicroBatch
 
 
 class EventWriter(Protocol):
+    """What the archiver needs of a writer."""
+
     def save(self, events: DataFrame, batch: MicroBatch) -> None:
         """Store a batch of whole events, given as `event_json` and ready for `json_fields`.
 

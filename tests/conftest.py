@@ -21,7 +21,8 @@ def spark():
         # Not UTC, off by half an hour and with daylight saving: no result may depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("pagetide tests", "local[*]", settings)
+    # Each task gets a second attempt, as it would on a cluster.
+    session = build_session("pagetide tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

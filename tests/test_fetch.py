@@ -2,15 +2,18 @@
 
 import gzip
 import io
+import sys
 from datetime import date
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext, cloudpickle
 
 from pagetide import transfer
 from pagetide.jobs.daily_flow import refresh_days
 from pagetide.jobs.fetch import TIMEOUT_SECONDS, calendar, dump_manifest, fetch_dumps
 from pagetide.jobs.run_requests import serve_fetch_requests
+from pagetide.sinks.dump_files import write_dump_files
 from tests import samples
 from tests.comparison import assert_rows
 
@@ -84,6 +87,29 @@ def test_a_silent_or_short_response_fails_cleanly(monkeypatch, tmp_path, respons
     assert samples.snapshot(tmp_path) == {}
 
 
+def dying_once(task):
+    """Wraps a task so that its first attempt does all its work and then is lost."""
+
+    def attempt(batches, **arguments):
+        yield from task(batches, **arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of an executor")
+
+    return attempt
+
+
+def test_repeated_tasks_leave_the_same_files_and_report(spark, tmp_path, monkeypatch):
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    for task in ("join_members", "download_batches"):
+        monkeypatch.setattr(transfer, task, dying_once(getattr(transfer, task)))
+    lines = samples.table(spark, "dump_lines", [(f"2024/2024-03/{name(5)}", "en A 1 0")] * 4)
+    write_dump_files(lines, str(tmp_path / "site"))
+    files = fetch_dumps(calendar(spark, [DAY]), (tmp_path / "site").as_uri(), f"{tmp_path}/archive")
+    assert_rows(files.where("error IS NULL").select("outcome", "line_count"), [("fetched", 4)])
+    (landed,) = samples.snapshot(tmp_path / "archive").values()
+    assert gzip.decompress(landed) == b"en A 1 0\n" * 4
+
+
 def test_paths_cannot_leave_the_archive(publisher, tmp_path):
     url = (publisher / "2024" / "2024-03" / name(0)).as_uri()
     with pytest.raises(ValueError, match="inside the archive"):

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pagetide.models import bots, forecast, recommendations, reverts, rhythms, topics
+from pagetide.models import bots, crawlers, forecast, recommendations, reverts, rhythms, topics
 from pagetide.plans.models import EDITS_CUTOFF, VIEWS_CUTOFF
 from pagetide.plans.sql_parts import DAILY_VIEWS_SQL, HOURLY_VIEWS_SQL, edits_with, human_edits_with
 from pagetide.sources.tables import read_table
@@ -179,7 +179,7 @@ def test_crawled_pages_are_told_from_audiences_in_two_time_zones(spark):
     pages["en News"] = [5] * 6 + [900] + [5] * 17
     pages["en Crawled"], pages["unlisted Crawled"] = rng.poisson(9000, 24), rng.poisson(8, 24)
     sites = samples.table(spark, "wiki_sites", [("en", "enwiki", "en", "wiki", False)])
-    flagged = rhythms.detect_crawled_pages(dump_lines(spark, pages), sites).where("is_automated")
+    flagged = crawlers.detect_crawled_pages(dump_lines(spark, pages), sites).where("is_automated")
     assert {row[:2] for row in flagged.collect()} == {("en", "Crawled"), ("unlisted", "Crawled")}
 
 
