@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from pagetide.models.classifier import Scored, content_traits, train_and_score
+from pagetide.models.classifier import Scored, content_traits, evaluate, train
 from pagetide.operators import changes
 
 log = logging.getLogger(__name__)
@@ -17,9 +17,8 @@ def score_bot_edits(events: DataFrame, cutoff: date | str) -> Scored:
     The model never sees who made an edit: it has to recognise bots that it has not met.
     """
     edits = changes.edits(events, "event_time").withColumnRenamed("is_bot", "label")
-    columns, is_earlier = ["seq", "label", content_traits().alias("traits")], changes.before(cutoff)
-    scored = train_and_score(
-        edits.where(is_earlier).select(*columns), edits.where(~is_earlier).select(*columns)
-    )
+    edits, is_earlier = edits.withColumn("traits", content_traits()), changes.before(cutoff)
+    held_out = edits.where(~is_earlier).select("seq", "label", "traits")
+    scored = evaluate(train(edits.where(is_earlier)), held_out, "is_bot", "bot_score")
     log.info("Bot model: area under the ROC curve from %s on is %s", cutoff, scored.roc_auc)
-    return Scored(scored.rows.toDF("seq", "is_bot", "bot_score"), scored.roc_auc)
+    return scored

@@ -19,14 +19,6 @@ REGULARIZATION = 1e-4
 MAX_ITERATIONS = 25
 
 
-@dataclass(frozen=True)
-class Scored:
-    """Scores for held-out rows, and the area under their ROC curve if both labels occur."""
-
-    rows: DataFrame
-    roc_auc: float | None
-
-
 def trait(name: str, *values: Column) -> Column:
     """One categorical feature. A null value is a category like any other."""
     texts = [F.coalesce(value.cast("string"), F.lit("?")) for value in values]
@@ -54,36 +46,62 @@ def content_traits() -> Column:
     return F.concat(basics, comment_words(comment))
 
 
-def train_and_score(training: DataFrame, held_out: DataFrame) -> Scored:
-    """Learn the boolean `label` from the array `traits`, and add a `score` to the held-out rows.
+def _with_features(rows: DataFrame) -> DataFrame:
+    hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=TRAIT_SLOTS)
+    return hasher.transform(rows)
 
-    With nothing to tell apart, every row scores the smoothed share of positive examples.
-    """
-    label = F.col("label")
-    class_sizes = F.struct(F.count_if(label), F.count_if(~label))
-    hasher = HashingTF(
-        inputCol="traits", outputCol="features", numFeatures=TRAIT_SLOTS, binary=True
-    )
-    examples, (positives, negatives) = materialize_measured(
-        hasher.transform(training.where(label.isNotNull())).select("features", label), class_sizes
-    )
-    if positives and negatives:
-        learner = LogisticRegression(
-            regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, standardization=False
-        )
-        model = learner.fit(examples.withColumn("label", label.cast("double")))
-        # The saved model lacks the training summary, which holds the session and cannot be shipped.
-        model_dir = f"{scratch_folder(training.sparkSession, 'classifier')}/model"
-        model.save(model_dir)
-        scored = LogisticRegressionModel.load(model_dir).transform(hasher.transform(held_out))
-        score = vector_to_array(F.col("probability"))[1]
-    else:
-        scored, score = held_out, F.lit((positives + 1) / (positives + negatives + 2))
-
-    rows, held_out_sizes = materialize_measured(
-        scored.select(*held_out.columns, score.alias("score")).drop("traits"), class_sizes
+
+def _class_sizes() -> Column:
+    return F.struct(F.count_if(F.col("label")), F.count_if(~F.col("label")))
+
+
+@dataclass(frozen=True)
+class Classifier:
+    """A trained model. If its examples had only one label, every row scores the `base_rate`."""
+
+    model: LogisticRegressionModel | None
+    base_rate: float
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Replace the array `traits` with a `score` between 0 and 1. Works on streams too."""
+        scored, score = rows, F.lit(self.base_rate)
+        if self.model:
+            scored = self.model.transform(_with_features(rows))
+            score = vector_to_array(F.col("probability"))[1]
+        return scored.select(*rows.columns, score.alias("score")).drop("traits")
+
+
+@dataclass(frozen=True)
+class Scored:
+    """A classifier, its scores for held-out rows, and their ROC area if both labels occur."""
+
+    classifier: Classifier
+    rows: DataFrame
+    roc_auc: float | None
+
+
+def train(examples: DataFrame) -> Classifier:
+    """Learn the boolean `label` from the array `traits`, skipping examples without a label."""
+    labelled = _with_features(examples.dropna(subset="label")).select("features", "label")
+    labelled, (positives, negatives) = materialize_measured(labelled, _class_sizes())
+    base_rate = (positives + 1) / (positives + negatives + 2)
+    if not (positives and negatives):
+        return Classifier(None, base_rate)
+    learner = LogisticRegression(
+        regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, standardization=False
     )
-    if not all(held_out_sizes):
-        return Scored(rows, None)
-    labelled = rows.select("score", label.cast("double")).dropna()
-    return Scored(rows, BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(labelled))
+    model = learner.fit(labelled.withColumn("label", F.col("label").cast("double")))
+    # The saved model lacks the training summary, which holds the session and cannot be shipped.
+    model_dir = f"{scratch_folder(examples.sparkSession, 'classifier')}/model"
+    model.save(model_dir)
+    return Classifier(LogisticRegressionModel.load(model_dir), base_rate)
+
+
+def evaluate(classifier: Classifier, held_out: DataFrame, label: str, score: str) -> Scored:
+    """Score the held-out examples, naming their two result columns `label` and `score`."""
+    rows, class_sizes = materialize_measured(classifier.score(held_out), _class_sizes())
+    roc_auc = None
+    if all(class_sizes):
+        labelled = rows.select("score", F.col("label").cast("double")).dropna()
+        roc_auc = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(labelled)
+    return Scored(classifier, rows.withColumnsRenamed({"label": label, "score": score}), roc_auc)

@@ -6,6 +6,7 @@ too few days to show a weekly rhythm, but a project has plenty.
 """
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -41,48 +42,55 @@ def _log_error(forecast: str) -> Column:
     return F.sqrt(F.avg((F.log1p(forecast) - F.log1p("actual_views")) ** 2))
 
 
-def forecast_views(views: DataFrame, cutoff: date | str, min_days: int = 10) -> Forecast:
-    """Forecast the seven days from `cutoff` for pages viewed on at least `min_days` before it.
-
-    A date without any rows was not loaded, so it is skipped instead of read as zero views.
-    """
-    cutoff = parse_day(cutoff)
-    views = usable_views(views).where(F.col("view_date") < cutoff + timedelta(days=WEEK_DAYS))
-    ahead, seen = F.date_diff("view_date", F.lit(cutoff)), F.col("total_views")
-    loaded = [days for (days,) in views.where(ahead < 0).select(ahead).distinct().collect()]
-    weekday, weekdays = F.pmod(ahead, WEEK_DAYS), range(WEEK_DAYS)
+def _page_summaries(views: DataFrame, ahead: Column, loaded: list[int]) -> DataFrame:
+    """One row per page with all that the model needs. `ahead` counts days from the cutoff."""
+    seen, weekday = F.col("total_views"), F.pmod(ahead, WEEK_DAYS)
+    history = F.when(ahead < 0, F.log1p(seen)).otherwise(0)
 
-    def history(condition: Column, weight: Column | int = 1) -> Column:
-        return F.sum(F.when((ahead < 0) & condition, F.log1p(seen) * weight).otherwise(0))
-
-    def week_from(first: int) -> Column:
-        return F.array(*[F.sum(F.when(ahead == first + n, seen).otherwise(0)) for n in weekdays])
+    def by_day(day: Column, value: Column) -> Column:
+        return F.array(*[F.sum(F.when(day == n, value).otherwise(0)) for n in range(WEEK_DAYS)])
 
     total_weight = sum(map(_recency, loaded)) or 1
-    pages = materialize(
+    return (
         total_views_by(views, *PAGE_DAY)
         .groupBy(*PAGE)
         .agg(
             F.count_if(ahead < 0).alias("days"),
-            (history(F.lit(True), _recency(ahead)) / total_weight).alias("level"),
-            F.array(*[history(weekday == n) for n in weekdays]).alias("by_weekday"),
-            week_from(-WEEK_DAYS).alias("last_week"),
-            week_from(0).alias("next_week"),
+            (F.sum(history * _recency(ahead)) / total_weight).alias("level"),
+            by_day(weekday, history).alias("by_weekday"),
+            by_day(ahead + WEEK_DAYS, seen).alias("last_week"),
+            by_day(ahead, seen).alias("next_week"),
         )
-        .where(F.col("days") >= min_days)
     )
 
-    observed = [F.sum(F.col("by_weekday")[n]) for n in weekdays]
-    shares = [sum(day % WEEK_DAYS == n for day in loaded) / (len(loaded) or 1) for n in weekdays]
+
+def _weekday_factors(pages: DataFrame, loaded: list[int]) -> DataFrame:
+    """Each project's traffic on every weekday, relative to its traffic on an average day."""
+    observed = [F.sum(F.col("by_weekday")[n]) for n in range(WEEK_DAYS)]
+    average_day = sum(observed) / (len(loaded) or 1)
+    dates = Counter(day % WEEK_DAYS for day in loaded)
     factors = [
-        (observed[n] + EVEN_TRAFFIC) / (sum(observed) * shares[n] + EVEN_TRAFFIC) for n in weekdays
+        (traffic + EVEN_TRAFFIC) / (average_day * dates[weekday] + EVEN_TRAFFIC)
+        for weekday, traffic in enumerate(observed)
     ]
-    rhythms = pages.groupBy("project").agg(F.array(*factors).alias("factors"))
+    return pages.groupBy("project").agg(F.array(*factors).alias("factors"))
+
+
+def forecast_views(views: DataFrame, cutoff: date | str, min_days: int = 10) -> Forecast:
+    """Forecast the seven days from `cutoff` for pages viewed on at least `min_days` before it.
+
+    A date without any rows was not loaded, so it is skipped instead of read as zero views.
+    """
+    cutoff = parse_day(cutoff)
+    views = usable_views(views).where(F.col("view_date") < cutoff + timedelta(days=WEEK_DAYS))
+    ahead = F.date_diff("view_date", F.lit(cutoff))
+    loaded = [days for (days,) in views.where(ahead < 0).select(ahead).distinct().collect()]
+    pages = materialize(_page_summaries(views, ahead, loaded).where(F.col("days") >= min_days))
 
     day = F.col("day")
     rows, errors = materialize_measured(
-        salted_join(pages, rhythms, ["project"])
-        .withColumn("day", F.explode(F.lit(list(weekdays))))
+        salted_join(pages, _weekday_factors(pages, loaded), ["project"])
+        .withColumn("day", F.explode(F.lit(list(range(WEEK_DAYS)))))
         .select(
             *PAGE,
             F.date_add(F.lit(cutoff), day).alias("view_date"),

@@ -3,15 +3,16 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.models.classifier import (
     CONTENT_COLUMNS,
     Scored,
     content_traits,
+    evaluate,
     magnitude,
-    train_and_score,
+    train,
     trait,
 )
 from pagetide.operators import changes
@@ -55,6 +56,20 @@ def _with_editor_record(revisions: DataFrame) -> DataFrame:
     return salted_join(revisions, records, ["user_name", "day"], "left")
 
 
+def _context_traits() -> Column:
+    """The traits of an edit that come from who made it, and where."""
+    is_guest = F.col("user_name").startswith(GUEST_PREFIX)
+    return F.array(
+        trait("bot", F.col("is_bot")),
+        trait("guest", is_guest),
+        trait("guest change", is_guest, magnitude(byte_change())),
+        trait("guest comment", is_guest, F.col("edit_comment") == ""),
+        trait("percent", magnitude(100 * F.try_divide(byte_change(), F.col("old_bytes")))),
+        trait("page", *map(F.col, WIKI_PAGE)),
+        trait("record", magnitude(F.col("earlier_edits")), magnitude(F.col("earlier_reverts"))),
+    )
+
+
 def score_revert_risk(events: DataFrame, cutoff: date | str) -> Scored:
     """Learn from the edits before `cutoff`, and give all later ones a `risk_score`.
 
@@ -65,23 +80,13 @@ def score_revert_risk(events: DataFrame, cutoff: date | str) -> Scored:
     revisions = _with_revert_time(first_per_group(sized, ["rev_id"], ["seq"]))
     origin = ["rev_id", "event_time", *WIKI_PAGE, "user_name", "is_bot"]
     revisions = materialize(revisions.select(*origin, *CONTENT_COLUMNS, "reverted_at"))
-    is_guest = F.col("user_name").startswith(GUEST_PREFIX)
-    context = F.array(
-        trait("bot", F.col("is_bot")),
-        trait("guest", is_guest),
-        trait("guest change", is_guest, magnitude(byte_change())),
-        trait("guest comment", is_guest, F.col("edit_comment") == ""),
-        trait("percent", magnitude(100 * F.try_divide(byte_change(), F.col("old_bytes")))),
-        trait("page", *map(F.col, WIKI_PAGE)),
-        trait("record", magnitude(F.col("earlier_edits")), magnitude(F.col("earlier_reverts"))),
-    )
-    edits = _with_editor_record(revisions).withColumn("traits", F.concat(content_traits(), context))
-    is_earlier = changes.before(cutoff)
-    reverted = F.col("reverted_at").isNotNull()
+    traits = F.concat(content_traits(), _context_traits())
+    edits = _with_editor_record(revisions).withColumn("traits", traits)
+
+    is_earlier, reverted = changes.before(cutoff), F.col("reverted_at").isNotNull()
     known_reverted = reverted & changes.before(cutoff, "reverted_at")
-    scored = train_and_score(
-        edits.where(is_earlier).select(known_reverted.alias("label"), "traits"),
-        edits.where(~is_earlier).select("rev_id", reverted.alias("label"), "traits"),
-    )
+    classifier = train(edits.where(is_earlier).withColumn("label", known_reverted))
+    held_out = edits.where(~is_earlier).select("rev_id", reverted.alias("label"), "traits")
+    scored = evaluate(classifier, held_out, "reverted", "risk_score")
     log.info("Revert model: area under the ROC curve from %s on is %s", cutoff, scored.roc_auc)
-    return Scored(scored.rows.toDF("rev_id", "reverted", "risk_score"), scored.roc_auc)
+    return scored

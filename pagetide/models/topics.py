@@ -46,18 +46,23 @@ def tokenized_comments(events: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def learn_topics(comments: DataFrame) -> DataFrame:
-    """The `topic` of each word that has one, named after its head word, and the word's `uses`."""
+def _word_pairs(comments: DataFrame) -> DataFrame:
+    """How often each `word` is written next to an `other`, counted from both sides."""
     words = F.col("written")
     neighbours = F.arrays_zip(*[F.slice(words, start, F.size(words) - 1) for start in (1, 2)])
-    adjacent = comments.where(F.size(words) > 1).select("lang_code", F.inline(neighbours))
     both_ways = F.stack(F.lit(2), "left", "right", "right", "left").alias("word", "other")
-    pairs = materialize(
-        adjacent.toDF("lang_code", "left", "right")
+    return (
+        comments.where(F.size(words) > 1)
+        .select("lang_code", F.inline(neighbours).alias("left", "right"))
         .select("lang_code", both_ways)
         .groupBy(*WORD, "other")
         .agg(F.count("*").alias("together"))
     )
+
+
+def learn_topics(comments: DataFrame) -> DataFrame:
+    """The `topic` of each word that has one, named after its head word, and the word's `uses`."""
+    pairs = materialize(_word_pairs(comments))
     counted = materialize(pairs.groupBy(*WORD).agg(F.sum("together").alias("uses")))
     languages = counted.groupBy("lang_code").agg(F.sum("uses").alias("all_uses"))
     vocabulary = salted_join(counted, languages, ["lang_code"])
@@ -84,25 +89,23 @@ def learn_topics(comments: DataFrame) -> DataFrame:
     return heads.join(counted, WORD)
 
 
-def topic_trends(events: DataFrame, sites: DataFrame) -> DataFrame:
-    """Each topic's keywords, its share of a language's comments per week, and whether it rose.
-
-    A comment belongs to the topic that most of its words belong to. `share_change` compares with
-    the calendar week before, and is null if the language had no comments on any topic then.
-    """
-    comments = materialize(tokenized_comments(events, sites))
-    vocabulary = materialize(learn_topics(comments))
+def _keywords(vocabulary: DataFrame) -> DataFrame:
+    """The commonest words of each topic. A word on its own is no topic."""
     ranked_words = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-    topics = materialize(
+    return (
         top_per_group(vocabulary, TOPIC, [F.desc("uses"), "word"], KEYWORDS)
         .groupBy(*TOPIC)
         .agg(ranked_words.alias("words"))
         .where(F.size("words") >= MIN_TOPIC_WORDS)
         .select(*TOPIC, F.array_join("words", " ").alias("keywords"))
     )
+
+
+def _weekly_comments(comments: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Count the comments by week and by the topic that most of their words belong to."""
     mentions = comments.select("seq", "lang_code", "week", F.explode("words").alias("word"))
-    weekly = materialize(
-        salted_join(mentions, vocabulary.join(topics, TOPIC, "left_semi"), WORD)
+    return (
+        salted_join(mentions, vocabulary, WORD)
         .groupBy("seq", "week", *TOPIC)
         .agg(F.count("*").alias("words"))
         .groupBy("seq", "week", "lang_code")
@@ -111,13 +114,26 @@ def topic_trends(events: DataFrame, sites: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("comments"))
     )
 
-    def week_before(column: str, *keys: str) -> Column:
-        weeks = Window.partitionBy(*keys).orderBy(F.unix_date("week"))
-        return F.sum(column).over(weeks.rangeBetween(-7, -7))
+
+def _week_before(column: str, *keys: str) -> Column:
+    weeks = Window.partitionBy(*keys).orderBy(F.unix_date("week"))
+    return F.sum(column).over(weeks.rangeBetween(-7, -7))
+
+
+def topic_trends(events: DataFrame, sites: DataFrame) -> DataFrame:
+    """Each topic's keywords, its share of a language's comments per week, and whether it rose.
+
+    `share_change` compares with the calendar week before, and is null if the language had no
+    comments on any topic then.
+    """
+    comments = materialize(tokenized_comments(events, sites))
+    vocabulary = materialize(learn_topics(comments))
+    topics = materialize(_keywords(vocabulary))
+    weekly = materialize(_weekly_comments(comments, vocabulary.join(topics, TOPIC, "left_semi")))
 
     totals = weekly.groupBy("lang_code", "week").agg(F.sum("comments").alias("total"))
-    totals = totals.withColumn("total_before", week_before("total", "lang_code"))
-    now, before = F.col("comments"), F.zeroifnull(week_before("comments", *TOPIC))
+    totals = totals.withColumn("total_before", _week_before("total", "lang_code"))
+    now, before = F.col("comments"), F.zeroifnull(_week_before("comments", *TOPIC))
     total, total_before = F.col("total"), F.col("total_before")
     pooled = (now + before) / (total + total_before)
     standard_error = F.sqrt(pooled * (1 - pooled) * (1 / total + 1 / total_before))

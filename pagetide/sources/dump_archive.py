@@ -15,6 +15,7 @@ LINES_SCHEMA = "folder string, file_name string, is_oversized boolean, line_text
 # A file is oversized if it is twice one core's share of a load: never if small, always if large.
 SMALL_FILE_BYTES = 2**20
 LARGE_FILE_BYTES = 2**27
+LINES_PER_RUN = 4096
 
 
 def _unescaped(name: Column) -> Column:
@@ -38,10 +39,12 @@ def spread_oversized(lines: DataFrame) -> DataFrame:
     """Deal the lines of oversized files out to all cores, and leave all others where they are.
 
     Gzip cannot be split, so one task must decompress a whole file. That is the smaller part of the
-    work, and this shares out the rest.
+    work, and this shares out the rest in runs of lines. A file is always read in the same order, so
+    a repeated task forms the same runs. A stream cannot number its rows, and deals them out singly.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    oversized = lines.where("is_oversized").repartition(cores)
+    run = [] if lines.isStreaming else [F.floor(F.monotonically_increasing_id() / LINES_PER_RUN)]
+    oversized = lines.where("is_oversized").repartition(cores, *run)
     return lines.where(~F.col("is_oversized")).union(oversized).drop("is_oversized")
 
 

@@ -120,10 +120,10 @@ def test_late_files_can_be_reunited_with_their_date(site, caplog):
 
 def test_an_oversized_file_is_written_by_several_tasks(site, monkeypatch):
     monkeypatch.setattr(dump_archive, "LARGE_FILE_BYTES", 200)
-    site.add("03/pageviews-20240303-000000.gz", *[f"en P{n} {n} 0" for n in range(500)])
-    assert site.load("2024-03-03").rows_loaded == 500
+    site.add("03/pageviews-20240303-000000.gz", *[f"en P{n} {n} 0" for n in range(50_000)])
+    assert site.load("2024-03-03").rows_loaded == 50_000
     assert len(list(site.table.rglob("*.parquet"))) > 1
-    assert_rows(site.rows().select("view_counts"), [(n,) for n in range(500)])
+    assert_rows(site.rows().select("view_counts"), [(n,) for n in range(50_000)])
 
 
 def test_the_last_request_that_finds_rows_is_in_effect(spark, site):

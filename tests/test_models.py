@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagetide.models import bots, crawlers, forecast, recommendations, reverts, rhythms, topics
+from pagetide.models.classifier import content_traits
 from pagetide.plans.models import EDITS_CUTOFF, VIEWS_CUTOFF
 from pagetide.plans.sql_parts import DAILY_VIEWS_SQL, HOURLY_VIEWS_SQL, edits_with, human_edits_with
-from pagetide.sources.tables import read_table
+from pagetide.sources.tables import read_table, stream_table
+from pagetide.streaming.runner import append_to_table
 from tests import samples
 from tests.comparison import assert_rows, fetch
 from tests.samples import event
@@ -52,6 +54,14 @@ def test_every_later_edit_gets_a_bot_score_from_its_content_alone(spark, awkward
     assert_rows(rescored.drop("is_bot"), scored.drop("is_bot").collect())
 
 
+def test_a_trained_classifier_scores_a_stream(spark, awkward_dir, tmp_path):
+    scored = bots.score_bot_edits(read_table(spark, awkward_dir, "change_events"), EDITS_CUTOFF)
+    events = stream_table(spark, awkward_dir, "change_events")
+    live = scored.classifier.score(events.select("seq", content_traits().alias("traits")))
+    stored = append_to_table(live, str(tmp_path), "scores")
+    assert_rows(stored.join(scored.rows, "seq", "left_semi"), scored.rows.drop("is_bot").collect())
+
+
 def test_revert_labels(spark, folder):
     labels = f"""
     WITH kept AS (FROM {edits_with("event_time", "rev_id", "old_bytes", "new_bytes")}
