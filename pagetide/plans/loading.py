@@ -54,6 +54,18 @@ def load_daily_pageviews(spark: SparkSession, data_dir: str, day: str = "2024-03
 LOAD_DAILY_PAGEVIEWS_SQL = f"{LOADABLE_ROWS_SQL} AND folder = '2024/03/01'"
 
 
+def load_with_late_files(spark: SparkSession, data_dir: str, day: str = "2024-03-02") -> DataFrame:
+    """The table after loading one date, including its files in the next day's folder."""
+    table_dir = scratch_folder(spark, "views")
+    load.load_day(spark, restored_archive(spark, data_dir), table_dir, day, late_days=1)
+    return read_views(spark, table_dir)
+
+
+LOAD_WITH_LATE_FILES_SQL = f"""{LOADABLE_ROWS_SQL}
+AND folder IN ('2024/03/02', '2024/03/03') AND view_date = DATE '2024-03-02'
+"""
+
+
 def load_single_hour(spark: SparkSession, data_dir: str, hour: int = load.SMOKE_HOUR) -> DataFrame:
     """The page-view table after a smoke load of one hour of every day."""
     archive_dir, table_dir = restored_archive(spark, data_dir), scratch_folder(spark, "views")

@@ -6,8 +6,15 @@ from pyspark.sql import functions as F
 from pagetide.analytics.delivery import delivery_receipts
 from pagetide.functions.json_fields import field_text
 from pagetide.operators.decoding import decode_archive, decode_feed, decode_records
-from pagetide.plans.sql_parts import FRAMES_SQL, RELAYED_SQL, TOPIC_EDITS_SQL, member, text
-from pagetide.sources.tables import read_table, stream_table
+from pagetide.plans.sql_parts import (
+    FRAMES_SQL,
+    RELAYED_SQL,
+    TOPIC_EDITS_SQL,
+    TOPIC_EVENTS_SQL,
+    member,
+    text,
+)
+from pagetide.sources.tables import literal_table, read_table, read_tables, stream_table
 from pagetide.sources.text import read_archive, read_csv_export
 from pagetide.storage import scratch_folder
 from pagetide.streaming.archiver import archive_edits
@@ -99,6 +106,42 @@ FROM {TOPIC_EDITS_SQL}
 """
 
 
+def stream_archive_resume(
+    spark: SparkSession, data_dir: str, stop_at: str = "2024-03-02 12:00:00"
+) -> DataFrame:
+    """What three runs add to the existing archive: until `stop_at`, after it, and once more."""
+    records, earlier_lines = read_tables(spark, data_dir, "topic_records", "archive_lines")
+    folder = scratch_folder(spark, "resume")
+    topic, writer = FolderTopic(f"{folder}/topic"), NdjsonWriter(f"{folder}/archive")
+    earlier_lines.select("line_text").write.text(f"{writer.path}/0-earlier")
+
+    is_early = F.col("appended_at") < F.lit(stop_at).cast("timestamp_ntz")
+    runs = []
+    for run_no, arrives in enumerate([is_early, ~is_early, None], start=1):
+        if arrives is not None:
+            records.where(arrives).write.parquet(f"{topic.path}/before-run-{run_no}")
+        run = archive_edits(topic.subscribe(spark), writer, f"{folder}/archiver")
+        archive_total = read_archive(spark, writer.path).count()
+        runs.append((run_no, run.records_read, run.edits_written, archive_total))
+    schema = "run_no int, records_read bigint, edits_written bigint, archive_total bigint"
+    return literal_table(spark, runs, schema)
+
+
+STREAM_ARCHIVE_RESUME_SQL = f"""
+WITH consumed AS (
+    SELECT if(appended_at < TIMESTAMP '2024-03-02 12:00:00', 1, 2) AS run_no, record_offset,
+           {text("type")} = 'edit' AS is_edit
+    FROM {TOPIC_EVENTS_SQL}
+), runs AS (
+    SELECT run_no, count(record_offset) AS records_read, count(*) FILTER (is_edit) AS edits_written
+    FROM (VALUES (1), (2), (3)) AS numbers(run_no) LEFT JOIN consumed USING (run_no) GROUP BY ALL
+)
+SELECT *, ((SELECT count(*) FROM archive_lines) + sum(edits_written) OVER (ORDER BY run_no))::BIGINT
+              AS archive_total
+FROM runs
+"""
+
+
 def stream_edit_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV export as read back, after consuming the topic into it."""
     writer = CsvWriter(scratch_folder(spark, "csv"), list(CSV_COLUMNS))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pagetide import storage
 from pagetide.functions import dumps
 from pagetide.operators.decoding import decode_dump_lines
-from pagetide.sources.tables import empty_table
+from pagetide.sources.tables import ANY_FILE_AGE, empty_table
 
 LINES_SCHEMA = "folder string, file_name string, is_oversized boolean, line_text string"
 # A file is oversized if it is twice one core's share of a load: never if small, always if large.
@@ -104,6 +104,6 @@ def stream_dump_lines(spark: SparkSession, archive_dir: str, files_per_batch: in
         recursiveFileLookup=True,
         pathGlobFilter=dumps.NAME_GLOB,
         maxFilesPerTrigger=files_per_batch,
-        maxFileAge="36500d",
+        maxFileAge=ANY_FILE_AGE,
     )
     return _as_dump_lines(reader.text(archive_dir), LARGE_FILE_BYTES)

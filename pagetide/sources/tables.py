@@ -36,6 +36,8 @@ SCHEMAS = {
 }
 
 BATCH_BYTES = 64 * 2**30
+# By default a file stream ignores files that look a week older than the newest. A late copy may.
+ANY_FILE_AGE = "36500d"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,7 +60,7 @@ def stream_table(
     or that would keep revising its results without, passes None and gets the backlog as one batch.
     """
     storage.require(spark, f"{data_dir}/{name}.parquet", f"table {name}")
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A file stream refuses a plain file, but follows a glob that matches a file or a folder.

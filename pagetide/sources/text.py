@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pagetide import storage
-from pagetide.sources.tables import BATCH_BYTES
+from pagetide.sources.tables import ANY_FILE_AGE, BATCH_BYTES
 
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -43,5 +43,5 @@ def stream_captures(spark: SparkSession, capture_dir: str) -> DataFrame:
     file into the folder when it is complete.
     """
     storage.require(spark, capture_dir, "folder of feed captures")
-    reader = spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge="36500d")
+    reader = spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge=ANY_FILE_AGE)
     return reader.text(capture_dir, wholetext=True, recursiveFileLookup=True).toDF("feed_text")

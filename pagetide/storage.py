@@ -80,7 +80,8 @@ def publish_once(spark: SparkSession, parent: str, name: str, write: Callable[[s
     with _own_folder(spark, parent, "_staging") as staging:
         write(f"{staging}/{name}")
         _, finished = _locate(spark, f"{staging}/{name}")
-        if not filesystem.rename(finished, target):
+        # Renaming onto a folder that has appeared meanwhile would move this one inside it.
+        if filesystem.exists(target) or not filesystem.rename(finished, target):
             raise OSError(f"Could not publish {parent}/{name}")
     return True
 

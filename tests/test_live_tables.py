@@ -5,6 +5,7 @@ import random
 import pytest
 
 from pagetide.plans import live
+from pagetide.sinks import merged_table
 from pagetide.sources.tables import read_tables
 from pagetide.streaming import bursts, counters, dedup, followups, page_state, sessions, watchlist
 from pagetide.streaming.rejects import read_rejects
@@ -55,6 +56,15 @@ def test_disorder_restarts_and_crashes_change_nothing(inbox, crash, small_slices
     assert_matches_sql(result, sql, inbox.data_dir)
 
 
+def test_a_long_running_stream_stays_right_across_compactions(inbox, monkeypatch):
+    monkeypatch.setattr(merged_table, "FOLDERS_PER_MERGE", 3)
+    events = samples.awkward_events(random.Random(2), 440)
+    inbox.deliver(*[events[start : start + 40] for start in range(0, len(events), 40)])
+    result = sessions.track_sessions(inbox.stream(), inbox.job_dir)
+    assert len({file.rpartition("/")[0] for file in result.inputFiles()}) == 3
+    assert_matches_sql(result, live.STREAM_EDITOR_SESSIONS_SQL, inbox.data_dir)
+
+
 def test_title_counts_publish_their_leaders_after_each_batch(spark, tmp_path, crash):
     inbox = samples.Inbox(spark, tmp_path, "topic_records")
     inbox.deliver(records(*map(edit_json, "AAABBC")), records(*map(edit_json, "CCC"), first=6))

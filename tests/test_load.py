@@ -76,6 +76,7 @@ def test_empty_missing_and_unreadable_days_leave_the_table_alone(site, replace_t
     site.load(FIRST)
     before = samples.snapshot(site.table)
     site.add("03/pageviews-20240303-000000.gz", "", " ")
+    site.add("03/pageviews-20240303-010000.gz").write_bytes(b"")
     for day in ("2024-03-03", "2024-03-04"):
         report = site.load(day, replace_table=replace_table)
         assert (report.rows_loaded, report.empty_folders) == (0, [day.replace("-", "/")])
