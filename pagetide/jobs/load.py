@@ -29,11 +29,11 @@ SAMPLE_ROWS = 10
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did. It replaced `dates`, and found no row in `empty_folders`."""
+    """What a load did. It replaced `dates`, and found no row for `empty_days` (YYYY/MM/DD)."""
 
     rows_loaded: int
     dates: list[date]
-    empty_folders: list[str]
+    empty_days: list[str]
     sample: list[Row]
 
 
@@ -42,16 +42,16 @@ def view_rows(dump_lines: DataFrame, project: str | None = None) -> DataFrame:
     rows = decode_dump_lines(dump_lines)
     if project is not None:
         rows = rows.where(F.col("project") == project)
-    return rows.withColumn("view_date", dumps.date_in_name(F.col("file_name")))
+    return rows.withColumn("view_date", dumps.date_in_name(F.col("file_name"))).select(*COLUMNS)
 
 
-def _write(rows: DataFrame, table_dir: str, replace_table: bool) -> tuple[int, list, list]:
-    """Store the rows, and return their number, their dates and the folders they came from."""
-    observation = Observation()
-    measures = [F.count("*"), F.collect_set("view_date"), F.collect_set("folder")]
+def _write(rows: DataFrame, table_dir: str, replace_table: bool) -> tuple[int, list[date]]:
+    """Store the rows, and return their number and their dates."""
+    seen = Observation()
+    rows = rows.observe(seen, F.count("*").alias("rows"), F.collect_set("view_date").alias("dates"))
     write = parquet.replace_table if replace_table else parquet.replace_partitions
-    write(rows.observe(observation, *measures).select(*COLUMNS), table_dir, "view_date")
-    return tuple(observation.get.values())
+    write(rows, table_dir, "view_date")
+    return seen.get["rows"], sorted(seen.get["dates"])
 
 
 def load_folders(
@@ -82,23 +82,19 @@ def load_folders(
     if dates is not None:
         lines = lines.where(file_date.isin(*dates))
 
-    row_count, loaded_dates, filled_folders = 0, [], []
-    if sample := view_rows(lines, project).select(*COLUMNS).take(SAMPLE_ROWS):
+    row_count, loaded_dates = 0, []
+    if sample := view_rows(lines, project).take(SAMPLE_ROWS):
         rows = view_rows(spread_oversized(lines), project)
-        row_count, loaded_dates, filled_folders = _write(rows, table_dir, replace_table)
-    if dates is None:
-        empty_folders = set(folders or ()) - set(filled_folders)
-    else:
-        empty_folders = {dumps.day_folder(day) for day in dates if day not in loaded_dates}
-    report = LoadReport(row_count, sorted(loaded_dates), sorted(empty_folders), sample)
-
-    if report.empty_folders:
-        log.warning("Nothing to load for %s", ", ".join(report.empty_folders))
-    for day in report.dates:
-        if folders and dumps.day_folder(day) not in folders:
-            log.warning("%s now holds only the late files from another day's folder", day)
-    log.info("Loaded %d rows into %s, such as %s", report.rows_loaded, table_dir, report.sample)
-    return report
+        row_count, loaded_dates = _write(rows, table_dir, replace_table)
+
+    wanted = set(folders or ()) if dates is None else set(map(dumps.day_folder, dates))
+    loaded = set(map(dumps.day_folder, loaded_dates))
+    if empty_days := sorted(wanted - loaded):
+        log.warning("Nothing to load for %s", ", ".join(empty_days))
+    if wanted and (other_days := sorted(loaded - wanted)):
+        log.warning("Late files from other folders have replaced all of %s", ", ".join(other_days))
+    log.info("Loaded %d rows into %s, such as %s", row_count, table_dir, sample)
+    return LoadReport(row_count, loaded_dates, empty_days, sample)
 
 
 def load_days(

@@ -12,7 +12,6 @@ from pagetide.jobs.fetch import FETCH_LAG_DAYS, fetch_dumps
 from pagetide.jobs.load import LOAD_LAG_DAYS, SMOKE_HOUR, view_rows
 from pagetide.sinks.parquet import replace_partitions
 from pagetide.sources.dump_archive import read_dump_lines, spread_oversized
-from pagetide.sources.view_table import COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +72,7 @@ def serve_load_requests(requests: DataFrame, archive_dir: str, table_dir: str) -
     smoke_days = F.col("folder").isin([call.folder for call in last_calls if call.smoke])
     if last_calls:
         rows = view_rows(spread_oversized(lines.where(whole_days | (smoke_days & is_smoke_file))))
-        replace_partitions(rows.select(*COLUMNS), table_dir, "view_date")
+        replace_partitions(rows, table_dir, "view_date")
 
     outcome = (
         F.when(F.col("load_date").isNull(), "rejected")

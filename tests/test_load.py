@@ -51,7 +51,7 @@ def site(spark, tmp_path):
 def test_a_load_replaces_its_own_date_only(site):
     for day in (FIRST, SECOND, "2024-03-01"):
         report = site.load(day)
-    assert (report.rows_loaded, report.dates, report.empty_folders) == (3, [FIRST], [])
+    assert (report.rows_loaded, report.dates, report.empty_days) == (3, [FIRST], [])
     assert sorted(report.sample) == sorted(FIRST_ROWS)
     assert_rows(site.rows(), FIRST_ROWS + SECOND_ROWS)
 
@@ -79,7 +79,7 @@ def test_empty_missing_and_unreadable_days_leave_the_table_alone(site, replace_t
     site.add("03/pageviews-20240303-010000.gz").write_bytes(b"")
     for day in ("2024-03-03", "2024-03-04"):
         report = site.load(day, replace_table=replace_table)
-        assert (report.rows_loaded, report.empty_folders) == (0, [day.replace("-", "/")])
+        assert (report.rows_loaded, report.empty_days) == (0, [day.replace("-", "/")])
     site.add_corrupt("01/pageviews-20240301-120000.gz")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         site.load(FIRST, replace_table=replace_table)
@@ -112,11 +112,11 @@ def test_late_files_can_be_reunited_with_their_date(site, caplog):
     site.add("02/pageviews-20240301-230000.gz", "en Late 1 0")
     late_row = (FIRST, "en", "Late", 1)
     for day in (FIRST, SECOND):
-        assert site.load(day, late_days=1).empty_folders == []
+        assert site.load(day, late_days=1).empty_days == []
     assert_rows(site.rows(), [*FIRST_ROWS, late_row, *SECOND_ROWS])
     site.load(SECOND)
     assert_rows(site.rows(), [late_row, *SECOND_ROWS])
-    assert "2024-03-01 now holds only the late files" in caplog.text
+    assert "Late files from other folders have replaced all of 2024/03/01" in caplog.text
 
 
 def test_an_oversized_file_is_written_by_several_tasks(site, monkeypatch):
