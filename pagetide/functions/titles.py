@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-REPLACEMENT_CHARACTER = "�"
+REPLACEMENT_CHARACTER = "\ufffd"
 
 
 def as_requested(title: Column) -> Column:

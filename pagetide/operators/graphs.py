@@ -1,7 +1,7 @@
 """Iterative graph algorithms on DataFrames.
 
 Every pass is stored on shared storage, so plans stay short and a lost executor costs one pass at
-most. Hub nodes are salted in every join.
+most. Joins are salted wherever a sample shows a hub node.
 """
 
 from functools import reduce

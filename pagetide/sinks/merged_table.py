@@ -49,7 +49,11 @@ def summed_by(*keys: str) -> Merge:
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table of `schema` at `path`. An associative `merge` combines its batches; none appends."""
+    """A table of `schema` at `path`.
+
+    `merge` combines the rows of several batches and must be associative. Without one, batches are
+    simply appended.
+    """
 
     spark: SparkSession
     path: str

@@ -27,6 +27,9 @@ def encode_json(rows: DataFrame) -> DataFrame:
 def append_ndjson(events: DataFrame, folder: str, **partitions: Column) -> None:
     """Append `event_json` as UTF-8, one event per line, in subfolders by any `partitions`."""
     lines = events.withColumns(partitions).select(on_one_line(F.col("event_json")), *partitions)
+    if partitions:
+        # Otherwise every task would write a small file into every subfolder.
+        lines = lines.hint("rebalance", *partitions)
     lines.write.mode("append").partitionBy(*partitions).text(folder)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from pagetide import storage
+from pagetide.errors import UnsafeLocationError
 from pagetide.sinks.parquet import read_back
 
 # No event is dropped for being late, so state is kept for good and belongs on disk.
@@ -78,6 +79,9 @@ def _stream_name(spark: SparkSession, job_dir: str) -> str:
     """A name that is made on a job's first run and lives as long as its checkpoint."""
     folder = f"{job_dir}/_checkpoint/name"
     if not storage.list_names(spark, folder):
+        # Batches would count from 0 again, and be mistaken for the ones that are stored.
+        if set(storage.list_names(spark, job_dir)) - {"_checkpoint"}:
+            raise UnsafeLocationError(f"{job_dir} has content but no checkpoint; use a new folder")
         started = datetime.now(timezone.utc)
         storage.make_folder(spark, f"{folder}/{started:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
     return storage.list_names(spark, folder)[0]

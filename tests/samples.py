@@ -104,7 +104,7 @@ def edit_json(title: object, **fields) -> str:
     return json.dumps({"type": "edit", "title": title, **fields})
 
 
-TITLES = ["Hot page"] * 6 + ["Hot_page", "A", "a", "", " A", "Ｚ", "🌋 B", "é", "é", "C", None]
+TITLES = ["Hot page"] * 6 + ["Hot_page", "A", "a", "", " A", "Ｚ", "🌋 B", "é", "e\u0301", "C", None]
 WIKIS = ["enwiki"] * 5 + ["dewiki", "dewiki", "", "../x", None]
 USERS = ["Busy"] * 5 + ["Ada", "Bo", "Cy", "~guest", "🌋", "Ｚ", "", None]
 BROKEN_JSON = [

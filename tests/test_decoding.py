@@ -125,7 +125,7 @@ def defect_in_python(text: str) -> str | None:
 
 @few_examples
 @given(values=made_of(['{"a":1}', "{}", "[", "]", ",", "0", '"', " ", "\n", "NaN", "null", "'"]))
-@example(values=[*samples.BROKEN_JSON, ' \t{"a":1}\r\n', '﻿{"a":1}', '{"a":"\t"}', "1,2"])
+@example(values=[*samples.BROKEN_JSON, ' \t{"a":1}\r\n', '\ufeff{"a":1}', '{"a":"\t"}', "1,2"])
 def test_validity_agrees_with_a_strict_parser(spark, values):
     decoded = decode_json(texts(spark, values), F.col(TEXT))
     assert_rows(decoded.select(TEXT, "defect"), [(v, defect_in_python(v)) for v in values])
@@ -173,7 +173,7 @@ def canonical_in_python(title: str) -> str:
 
 
 @few_examples
-@given(values=made_of(["%", "%20", "%c3", "%A9", "%25", "%EF%BF%BD", "e", "́", "_", " ", "+"]))
-@example(values=["%-0", "%+1", "�%20x", "�%FF", "%ED%A0%80", "%2541", "가"])
+@given(values=made_of(["%", "%20", "%c3", "%A9", "%25", "%EF%BF%BD", "e", "\u0301", "_", " ", "+"]))
+@example(values=["%-0", "%+1", "\ufffd%20x", "\ufffd%FF", "%ED%A0%80", "%2541", "\N{OHM SIGN}"])
 def test_canonical_titles_agree_with_the_standard_library(spark, values):
     assert evaluate(spark, canonical_title, values) == {v: canonical_in_python(v) for v in values}

@@ -1,9 +1,11 @@
 """The stateful streams must not depend on batching, arrival order, restarts or crashes."""
 
 import random
+from pathlib import Path
 
 import pytest
 
+from pagetide.errors import UnsafeLocationError
 from pagetide.plans import live
 from pagetide.sinks import merged_table
 from pagetide.sources.tables import read_tables
@@ -65,6 +67,12 @@ def test_a_long_running_stream_stays_right_across_compactions(inbox, monkeypatch
     assert_matches_sql(result, live.STREAM_EDITOR_SESSIONS_SQL, inbox.data_dir)
 
 
+def test_results_without_their_checkpoint_are_not_built_upon(inbox):
+    Path(inbox.job_dir, "sessions").mkdir(parents=True)
+    with pytest.raises(UnsafeLocationError, match="no checkpoint"):
+        sessions.track_sessions(inbox.stream(), inbox.job_dir)
+
+
 def test_title_counts_publish_their_leaders_after_each_batch(spark, tmp_path, crash):
     inbox = samples.Inbox(spark, tmp_path, "topic_records")
     inbox.deliver(records(*map(edit_json, "AAABBC")), records(*map(edit_json, "CCC"), first=6))

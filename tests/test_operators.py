@@ -78,6 +78,17 @@ def test_a_salted_join_spreads_a_hot_key(spark, settings):
     assert largest_task_share(joined) < 0.25
 
 
+def test_partitioned_rows_are_not_shuffled_again(spark, settings, capsys):
+    settings(UNMERGED_SHUFFLES)
+    rows = spark.range(900).selectExpr("id", "if(id % 10 = 0, id, 0) AS key")
+    with skew.SaltedRows.of(rows, ["key"]).partitioned() as partitioned:
+        joined = partitioned.join(spark.range(900).toDF("key"))
+        assert len(joined.collect()) == 900
+        joined.explain()
+    final_plan = capsys.readouterr().out.split("\n+- == Initial Plan ==")[0]
+    assert final_plan.count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_links_are_followed_through_long_chains_and_hubs(spark):
     chain, leaves = [(n, n - 1) for n in range(300)], [(n, 150) for n in range(1000, 1100)]
     links = literal_table(spark, [*chain, *leaves, (500, None)], "node bigint, next bigint")
