@@ -175,4 +175,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except PagetideError as error:
         print(f"pagetide: {error}", file=sys.stderr)
         return 2
+    except KeyboardInterrupt:
+        print("pagetide: interrupted; run the same command again to continue", file=sys.stderr)
+        return 130
     return 0

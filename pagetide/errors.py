@@ -2,7 +2,7 @@
 
 
 class PagetideError(Exception):
-    """Base class of the errors below."""
+    """A mistake in a job's arguments or input."""
 
 
 class InvalidDateError(PagetideError, ValueError):

@@ -4,11 +4,13 @@ import logging
 from collections.abc import Iterable
 from datetime import date
 from functools import partial
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide import storage, transfer
+from pagetide.errors import PagetideError
 from pagetide.functions import dumps
 from pagetide.sources.tables import literal_table
 
@@ -66,6 +68,8 @@ def fetch_dumps(
     seconds of silence, and a failure stops nothing else. At most `connections` requests are open
     at once, out of consideration for the publisher.
     """
+    if not urlsplit(base_url).scheme:
+        raise PagetideError(f"{base_url!r} is no address; it should start like https://")
     archive_uri = storage.qualified_uri(days.sparkSession, archive_dir)
     # Stored before any download, so that a repeated task cannot see this run's files as old ones.
     manifest = storage.materialize(

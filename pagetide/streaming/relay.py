@@ -47,7 +47,7 @@ def relay_feed(
             rejects = rows.where(outcome.isin(REJECTED)).withColumnRenamed("outcome", "reason")
             set_aside(rejects, job_dir, batch)
         outcomes.update(counts)
+        log.info("After batch %d: %s", batch.number, dict(outcomes))
 
     run_batches(frames.drop(*EVENT_COLUMNS, "defect"), job_dir, handle, every)
-    log.info("Frames of this run by outcome: %s", dict(outcomes))
     return outcomes

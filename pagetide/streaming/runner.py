@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -59,10 +60,12 @@ def _run_query(
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{job_dir}/_checkpoint")
     with _default_settings(spark, STATE_SETTINGS):
         query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    # Another thread waits, because an interrupt would break this one's open call into the JVM.
+    with ThreadPoolExecutor(max_workers=1) as waiting:
+        try:
+            waiting.submit(query.awaitTermination).result()
+        finally:
+            query.stop()
 
 
 def append_to_table(

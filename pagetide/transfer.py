@@ -14,13 +14,14 @@ from itertools import groupby
 from operator import itemgetter
 from pathlib import PurePosixPath
 from typing import BinaryIO
-from urllib.request import urlopen
+from urllib.request import Request, urlopen
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 
+USER_AGENT = "pagetide"
 CHUNK_BYTES = 2**20
 GATHER_BYTES = 2**24
 TRANSFER_ERRORS = (OSError, EOFError, HTTPException, zlib.error)
@@ -75,7 +76,8 @@ def download(url: str, archive_uri: str, file_path: str, timeout: float) -> int:
 
     Counting decompresses the bytes as they pass, so a cut-off or corrupt file never lands.
     """
-    with urlopen(url, timeout=timeout) as response, _atomic_file(archive_uri, file_path) as copy:
+    response = urlopen(Request(url, headers={"User-Agent": USER_AGENT}), timeout=timeout)
+    with response, _atomic_file(archive_uri, file_path) as copy:
         lines = _count_lines(_CopyingReader(response, copy))
         announced = response.headers.get("Content-Length", "")
         if announced.isdigit() and int(announced) != copy.tell():

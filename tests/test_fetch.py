@@ -10,6 +10,7 @@ import pytest
 from pyspark import TaskContext, cloudpickle
 
 from pagetide import transfer
+from pagetide.errors import PagetideError
 from pagetide.jobs.daily_flow import refresh_days
 from pagetide.jobs.fetch import TIMEOUT_SECONDS, calendar, dump_manifest, fetch_dumps
 from pagetide.jobs.run_requests import serve_fetch_requests
@@ -81,7 +82,8 @@ def test_a_silent_or_short_response_fails_cleanly(monkeypatch, tmp_path, respons
 
     monkeypatch.setattr(transfer, "urlopen", urlopen)
     wanted = pa.record_batch({"source_path": ["a.gz"], "file_path": ["day/a.gz"]})
-    (result,) = transfer.download_batches([wanted], "unused", tmp_path.as_uri(), TIMEOUT_SECONDS)
+    base_url = "https://dumps.example"
+    (result,) = transfer.download_batches([wanted], base_url, tmp_path.as_uri(), TIMEOUT_SECONDS)
     assert error in result["error"][0].as_py()
     assert timeouts == [30]
     assert samples.snapshot(tmp_path) == {}
@@ -110,6 +112,11 @@ def test_repeated_tasks_leave_the_same_files_and_report(spark, tmp_path, monkeyp
     assert gzip.decompress(landed) == b"en A 1 0\n" * 4
 
 
+def test_an_address_without_a_scheme_is_refused_at_once(spark, tmp_path):
+    with pytest.raises(PagetideError, match="no address"):
+        fetch_dumps(calendar(spark, [DAY]), "dumps.example/pageviews", str(tmp_path))
+
+
 def test_paths_cannot_leave_the_archive(publisher, tmp_path):
     url = (publisher / "2024" / "2024-03" / name(0)).as_uri()
     with pytest.raises(ValueError, match="inside the archive"):
