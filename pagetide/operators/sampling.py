@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pagetide.operators.ranking import top_per_group
 from pagetide.storage import materialize_measured
 
+OVERSAMPLING = 3.0
+
 
 def _exponential(*entropy: Column) -> Column:
     """A standard exponential variate that depends only on its arguments."""
@@ -57,5 +59,5 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], k: int, seed: int
         return materialize_measured(drawn.select(*rows.columns, weight), F.count("*"))
 
     # The deadline spares sorting the whole table. Should too few rows meet it, all are ranked.
-    sample, drawn_count = draw(3 * k + 30.0)
+    sample, drawn_count = draw(OVERSAMPLING * (k + 10))
     return sample if drawn_count == wanted else draw(math.inf)[0]

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from pagetide.operators import set_joins, skew
+from pagetide.operators import sampling, set_joins, skew
 from pagetide.operators.graphs import connected_components, follow_links
 from pagetide.operators.sampling import stratified_sample
 from pagetide.operators.timeline import Timeline, highest, nearest, number_rows, total
@@ -165,6 +165,13 @@ def test_a_sample_is_exact_in_size_repeatable_and_drawn_from_the_rows(spark):
     assert Counter(stratified_sample(table, ["stratum"], 50, seed=1).collect()) != Counter(sample)
 
 
+def test_a_deadline_that_too_few_rows_meet_does_not_change_the_sample(spark, monkeypatch):
+    table = spark.range(5000).selectExpr("id % 2 AS stratum", "id % 999 AS value")
+    sample = stratified_sample(table, ["stratum"], 40).collect()
+    monkeypatch.setattr(sampling, "OVERSAMPLING", 0.1)
+    assert_rows(stratified_sample(table, ["stratum"], 40), sample)
+
+
 def test_copies_are_as_likely_to_be_drawn_as_unique_rows(spark):
     """In each of 300 strata, 300 of the 1,000 rows are copies of one row."""
     table = spark.range(300_000).selectExpr("id % 300 AS stratum", "greatest(id div 300, 299) AS n")
