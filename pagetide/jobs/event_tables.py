@@ -1,6 +1,6 @@
 """Turns raw events into tables that can be queried, setting aside what cannot be decoded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide import storage
@@ -56,16 +56,21 @@ def write_size_history(events: DataFrame, table_dir: str) -> DataFrame:
     return read_back(history, table_dir)
 
 
-def dead_letters(decoded_records: DataFrame) -> DataFrame:
+def dead_letters(decoded_records: DataFrame, *further: Column) -> DataFrame:
     """The records that hold no event: their position, the reason and the unchanged bytes."""
     return decoded_records.where(F.col("defect").isNotNull()).select(
-        "partition_id", "record_offset", F.col("defect").alias("reason"), "payload"
+        "partition_id", "record_offset", F.col("defect").alias("reason"), "payload", *further
     )
 
 
 def write_dead_letters(records: DataFrame, quarantine_dir: str) -> DataFrame:
-    """Store a topic's undecodable records for repair, and return them as stored."""
-    return store_partitions(dead_letters(decode_records(records)), quarantine_dir, "reason")
+    """Store whole days of a topic's undecodable records for repair, and return the quarantine.
+
+    Letters of other days stay, so they outlast the topic's retention.
+    """
+    day = F.col("appended_at").cast("date").alias("appended_on")
+    letters = dead_letters(decode_records(records), day)
+    return store_partitions(letters, quarantine_dir, "appended_on")
 
 
 def number_edits(records: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def topic_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "topic_records")
     letters = event_tables.write_dead_letters(records, scratch_folder(spark, "dead-letters"))
     size = F.zeroifnull(F.length("payload")).cast("bigint")
-    return letters.withColumn("payload_bytes", size).drop("payload")
+    return letters.withColumn("payload_bytes", size).drop("payload", "appended_on")
 
 
 TOPIC_DEAD_LETTERS_SQL = f"""

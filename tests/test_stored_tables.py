@@ -102,6 +102,14 @@ def test_faulty_dump_lines_are_quarantined_with_their_reasons(spark, tmp_path):
     )
 
 
+def test_dead_letters_of_earlier_days_are_kept(spark, tmp_path):
+    for offset in (0, 5000, 5000):
+        topic = samples.table(spark, "topic_records", samples.records(b"\xff", "{}", first=offset))
+        letters = event_tables.write_dead_letters(topic, str(tmp_path))
+    expected = [(0, offset, "bad_utf8", b"\xff") for offset in (0, 5000)]
+    assert_rows(letters.drop("appended_on"), expected)
+
+
 def test_the_edit_table_and_its_quarantine_can_be_rebuilt(spark, tmp_path):
     meta = {"id": "x", "dt": "2024-03-01T23:59:59Z"}
     lines = [edit_json("A", meta=meta), edit_json("Again", meta=meta), edit_json("B"), "7", "{"]
