@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.storage import cached
+from pagetide import storage
 
 # A smaller slice is not worth a task of its own, and a larger one may not sort in memory.
 MIN_SLICE_ROWS = 50_000
@@ -49,7 +49,7 @@ def find_hot_keys(
     With `order`, also find the sorted `_cuts` at which a key's rows divide evenly.
     """
     spark = rows.sparkSession
-    row_count = rows.count()
+    row_count = storage.row_count(rows)
     cores = spark.sparkContext.defaultParallelism
     slices = max(SLICES_PER_CORE * cores, row_count // MAX_SLICE_ROWS)
     slices = min(slices, row_count // MIN_SLICE_ROWS, MAX_SLICES)
@@ -106,7 +106,7 @@ class SaltedRows:
     def partitioned(self) -> Iterator[SaltedRows]:
         """Cache the rows shuffled and sorted, so that repeated joins move only the other side."""
         rows = spread_evenly(self._rows, self._join_keys).sortWithinPartitions(*self._join_keys)
-        with cached(rows):
+        with storage.cached(rows):
             rows.count()
             yield replace(self, _rows=rows)
 

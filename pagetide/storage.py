@@ -7,12 +7,15 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
 from typing import Any
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from pagetide.errors import MissingInputError, UnsafeLocationError
 
 _table_folder: ContextVar[str | None] = ContextVar("table_folder", default=None)
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -122,10 +125,17 @@ def short_lived_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Da
             _table_folder.reset(token)
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
+def _store_measured(rows: DataFrame, folder: str, measure: Column) -> tuple[DataFrame, Any]:
     path = f"{folder}/table-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    observed = Observation()
+    rows.observe(observed, F.count("*").alias("rows"), measure.alias("value")).write.parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _row_counts[stored] = observed.get["rows"]
+    return stored, observed.get["value"]
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    return _store_measured(rows, folder, F.count("*"))[0]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -137,9 +147,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """`materialize` the rows, and return with them the value of one aggregate over the copy."""
-    stored = materialize(rows)
-    return stored, stored.agg(measure).collect()[0][0]
+    """`materialize` the rows, and return with them one aggregate, taken while they are written."""
+    return _store_measured(rows, _scratch_parent(rows.sparkSession), measure)
+
+
+def row_count(rows: DataFrame) -> int:
+    """The number of rows. That of a materialized table is known without running a job."""
+    return _row_counts[rows] if rows in _row_counts else rows.count()
 
 
 @contextmanager
