@@ -1,15 +1,17 @@
 """Hands texts to Python code through Arrow, a bounded amount at a time."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, islice
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from pagetide.llm.words import or_empty
+from pagetide.operators.skew import spread_evenly
 
 GROUP_BYTES = 2**19
 GROUP_TEXTS = 256
@@ -53,3 +55,36 @@ def map_text_groups(
 def map_texts(function: Callable[[bytes], Any], text: Column | str, result_type: str) -> Column:
     """Like `map_text_groups`, for a function of one text."""
     return map_text_groups(lambda texts: map(function, texts), text, result_type)
+
+
+def _plain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for start in range(0, len(batch), GROUP_TEXTS):
+            yield from zip(*(column.to_pylist() for column in batch.slice(start, GROUP_TEXTS)))
+
+
+def map_sorted_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    function: Callable[[tuple, Iterator[tuple]], Iterable[tuple]],
+    schema: str,
+) -> DataFrame:
+    """The rows that `function` yields for each group, given its key and its other columns in order.
+
+    Groups are streamed. So tiny ones cost no batch each, and none is held unless `function` does.
+    """
+    row_type, width = to_arrow_type(DataType.fromDDL(schema)), len(keys)
+
+    def over_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = (
+            result
+            for key, group in groupby(_plain_rows(batches), lambda row: row[:width])
+            for result in function(key, (row[width:] for row in group))
+        )
+        while some := list(islice(results, GROUP_TEXTS)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
+
+    keys_first = rows.select(*keys, *[name for name in rows.columns if name not in keys])
+    in_order = spread_evenly(keys_first, keys).sortWithinPartitions(*keys, *order)
+    return in_order.mapInArrow(over_groups, schema)

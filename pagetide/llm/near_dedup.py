@@ -12,10 +12,8 @@ documents that could still match another class are then compared in tiles, so no
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 
-import pyarrow as pa
+import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +23,11 @@ from pagetide.llm.batches import map_text_groups, map_texts, utf8
 from pagetide.llm.joins import join_lookup, unpack, with_facts
 from pagetide.operators.graphs import connected_components
 from pagetide.operators.ranking import first_per_group
-from pagetide.operators.skew import spread_evenly
 from pagetide.storage import materialize, materialize_measured, row_count, short_lived_tables
 
 # A block holds about so many shingles. A short text counts as more, to bound its documents too.
 BLOCK_SHINGLES = 300_000
 _LEAST_WEIGHT = 300
-_LINKS_PER_BATCH = 10_000
 _SKETCH = "digest binary, size bigint, buckets array<bigint>"
 
 
@@ -48,7 +44,7 @@ class Similarity:
     bands: int = 32
     band_rows: int = 5
 
-    def tokens(self, text: bytes):
+    def tokens(self, text: bytes) -> np.ndarray:
         return shingle_bag(text, self.shingle_words).tokens()
 
     def sketches(self, texts: list[bytes]) -> Iterator[tuple]:
@@ -64,24 +60,12 @@ class Similarity:
 def _verified_links(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Links `a`-`b` that connect the `label`s of all similar `text`s within each `tile`."""
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members = (
-            [cell.as_py() for cell in row] for batch in batches for row in zip(*batch.columns)
-        )
-        pair = pa.struct({"a": pa.int64(), "b": pa.int64()})
-        links = []
-        for _, tile in groupby(members, itemgetter(0)):
-            labels, texts = zip(*dict.fromkeys((label, text) for _, label, text in tile))
-            tokens = [similarity.tokens(text) for text in texts]
-            links += spanning_links(labels, tokens, similarity.threshold)
-            if len(links) >= _LINKS_PER_BATCH:
-                yield pa.RecordBatch.from_struct_array(pa.array(links, pair))
-                links = []
-        if links:
-            yield pa.RecordBatch.from_struct_array(pa.array(links, pair))
-
-    tiled = spread_evenly(rows.select("tile", "label", utf8("text").alias("text")), ["tile"])
-    return materialize(tiled.sortWithinPartitions("tile").mapInArrow(verify, "a bigint, b bigint"))
+    def verify(_: tuple, members: Iterator[tuple]) -> Iterator[tuple[int, int]]:
+        labels, texts = zip(*dict.fromkeys(members))
+        return spanning_links(labels, list(map(similarity.tokens, texts)), similarity.threshold)
+
+    tiled = rows.select("tile", "label", utf8("text").alias("text"))
+    return materialize(map_sorted_groups(tiled, ["tile"], [], verify, "a bigint, b bigint"))
 
 
 def _weight() -> Column:

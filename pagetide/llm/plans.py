@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.llm.decontamination import with_contamination
+from pagetide.llm.joins import join_lookup
 from pagetide.llm.language import train_language_model, with_language
+from pagetide.llm.licenses import with_licenses
 from pagetide.llm.line_dedup import remove_repeated_chunks
+from pagetide.llm.main_text.extraction import composed_pages, train_extractor, with_main_text
 from pagetide.llm.mixing import train_domain_classifier, with_mixing_rates
 from pagetide.llm.near_dedup import with_duplicate_classes
 from pagetide.llm.neighbours import nearest_neighbours
 from pagetide.llm.quality import QualityModel, quality_score, train_quality_model
-from pagetide.llm.joins import join_lookup
 from pagetide.llm.tables import read_corpus_table
 
 MIN_QUALITY = 0.3
@@ -81,12 +83,58 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_chunks(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without its menus, adverts, comments and markup."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return with_main_text(pages, train_extractor(composed_pages(spark))).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
+    )
+
+
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to use every document so that the smaller languages get more of the tokens."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return with_mixing_rates(docs, train_domain_classifier(docs, "lang")).drop("text")
 
 
+def _listed(labels: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, where the base phrases stand and which licenses it names or quotes."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return with_licenses(docs).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"),
+        F.array_max("phrases.start").alias("last_word"),
+        _listed(F.col("phrases.label")).alias("base_labels"),
+        _listed(F.concat("phrases.label", "licenses.label")).alias("labels"),
+        F.coalesce(F.array_max("licenses.confidence"), F.lit(0.0)).alias("score"),
+    )
+
+
+# States the columns of `document_licenses` that do not depend on the signature rules.
+LICENSE_PHRASES_SQL = f"""
+WITH docs AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
+places AS (
+    SELECT doc_id, i, CASE
+        WHEN words[i + 1 : i + 4] = ['under', 'the', 'mit', 'license'] THEN 'mit'
+        WHEN words[i + 1 : i + 4] = ['apache', 'license', 'version', '2'] THEN 'apache-2'
+        WHEN words[i + 1 : i + 3] = ['cc', 'by', 'nc'] THEN 'cc-by-nc' END AS label
+    FROM (SELECT *, unnest(range(len(words))) AS i FROM docs)),
+found AS (
+    SELECT doc_id, count(*) AS n, min(i) AS first_word, max(i) AS last_word,
+           string_agg(DISTINCT label, ',' ORDER BY label) AS labels
+    FROM places WHERE label IS NOT NULL GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, coalesce(n, 0) AS n_base, first_word, last_word,
+       coalesce(labels, '') AS base_labels
+FROM docs LEFT JOIN found USING (doc_id)
+"""
+
+
 def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
     """The classifier for `docs`, trusting those labelled good. A fifth of all is held out."""
     training = docs.where(~_in_fold(5, 0)).select("doc_id", "text")
