@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm.bag_minhash import ROUNDING, band_hashes, shingle_bag, signatures, spanning_links
-from pagetide.llm.batches import map_text_groups, map_texts, utf8
+from pagetide.llm.batches import map_sorted_groups, map_text_groups, map_texts, utf8
 from pagetide.llm.joins import join_lookup, unpack, with_facts
 from pagetide.operators.graphs import connected_components
 from pagetide.operators.ranking import first_per_group
