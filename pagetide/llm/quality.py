@@ -67,12 +67,13 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * margins))
 
 
-def _minimise(gradient: Callable[[np.ndarray], np.ndarray], weights: np.ndarray) -> np.ndarray:
-    """Full-batch Adam with weight decay on all but the last weight, which is the bias."""
-    mean, square = np.zeros_like(weights), np.zeros_like(weights)
+def _minimise(gradient: Callable[[np.ndarray], np.ndarray], positive: np.ndarray) -> np.ndarray:
+    """Full-batch Adam. All weights but the last, the bias, decay; the more so with few positives."""
+    weights, mean, square = np.zeros((3, positive.shape[1]), np.float32)
+    decay = _WEIGHT_DECAY + 0.5 / len(positive)
     for step in range(1, _STEPS + 1):
         slope = gradient(weights)
-        slope[:-1] += _WEIGHT_DECAY * weights[:-1]
+        slope[:-1] += decay * weights[:-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         spread = np.sqrt(square / (1 - 0.99**step)) + 1e-3
         weights = weights - _STEP_SIZE * mean / (1 - 0.9**step) / spread
@@ -86,7 +87,7 @@ def _tell_apart(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
         towards = _sigmoid(-(positive @ weights)) @ positive / len(positive)
         return _sigmoid(unlabelled @ weights) @ unlabelled / len(unlabelled) - towards
 
-    return _minimise(gradient, np.zeros(positive.shape[1], np.float32))
+    return _minimise(gradient, positive)
 
 
 def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
@@ -125,7 +126,7 @@ def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) ->
             return -negative_slope
         return negative_slope - positive_slope
 
-    return _minimise(gradient, np.zeros(positive.shape[1], np.float32))
+    return _minimise(gradient, positive)
 
 
 def _standardised(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
