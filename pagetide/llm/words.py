@@ -10,7 +10,8 @@ from collections.abc import Iterator
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Listed one by one, which Java compiles to a bit set. Ranges would be tried in turn, far slower.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 WORD = f"[^{_SEPARATORS}]+"
 GAP = f"[{_SEPARATORS}]*"
 
