@@ -15,18 +15,22 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from pagetide.llm.batches import map_texts, utf8
 from pagetide.llm.joins import document_key, join_lookup, unpack, with_facts
 from pagetide.operators.projection import with_computed_once
-from pagetide.operators.ranking import first_per_group
 from pagetide.operators.skew import salted_join
 from pagetide.storage import materialize, short_lived_tables
 
 # The rolling hash is a polynomial modulo a Mersenne prime.
 _BASE, _MODULUS = 1_000_003, 2**61 - 1
 _CHUNKS = "array<struct<start: int, end: int, chunk_hash: bigint>>"
-_EXCERPT = "chunk_hash bigint, start int, end int, body binary, before array<binary>, after array<binary>"
+_EXCERPT = (
+    "chunk_hash bigint, start int, end int, is_first boolean, "
+    "body binary, before array<binary>, after array<binary>"
+)
 _EXCERPTS_PER_BATCH = 2000
 
 
@@ -97,27 +101,25 @@ def _within_reach(lines: list[bytes], outwards: range, reach: int) -> list[bytes
 
 def _excerpts(marked: DataFrame, reach: int) -> DataFrame:
     """The bytes of each text's `chunks`, with the lines before and after them, nearest first."""
+    excerpt_type = to_arrow_type(StructType.fromDDL(_EXCERPT))
 
-    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        context = pa.list_(pa.binary())
-        types = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), context, context]
-        names = ["key", "chunk_hash", "start", "end", "body", "before", "after"]
-
-        def flush(batch: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
-            rows, *columns = zip(*found)
-            found.clear()
-            keys = batch["key"].take(pa.array(rows))
-            return pa.record_batch([keys, *map(pa.array, columns, types)], names)
+    def flush(batch: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
+        rows, excerpts = zip(*found)
+        found.clear()
+        columns = pa.RecordBatch.from_struct_array(pa.array(excerpts, excerpt_type))
+        return columns.add_column(0, "key", batch["key"].take(pa.array(rows)))
 
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for row, (text, chunks) in enumerate(zip(batch["text"], batch["chunks"])):
                 lines = _content_lines(text.as_py())
-                for start, end, chunk_hash in chunks.as_py():
+                for start, end, chunk_hash, is_first in chunks.as_py():
                     before = _within_reach(lines, range(start - 1, -1, -1), reach)
                     after = _within_reach(lines, range(end, len(lines)), reach)
                     body = b"\n".join(lines[start:end])
-                    found.append((row, chunk_hash, start, end, body, before, after))
+                    excerpt = (chunk_hash, start, end, bool(is_first), body, before, after)
+                    found.append((row, excerpt))
                     if len(found) == _EXCERPTS_PER_BATCH:
                         yield flush(batch, found)
             if found:
@@ -142,25 +144,30 @@ def repeated_spans(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFram
         chunks = materialize(
             texts.select(document_key(), F.inline(map_texts(chunking.chunks, "text", _CHUNKS)))
         )
-        repeated = chunks.groupBy("chunk_hash").count().where("count > 1").drop("count")
+        place = F.struct("key", "start")
+        repeated = chunks.groupBy("chunk_hash").agg(F.count("*"), F.min(place))
+        repeated = repeated.toDF("chunk_hash", "count", "first").where("count > 1").drop("count")
+        is_first = (place == F.col("first")).cast("bigint")
         suspects = (
-            join_lookup(chunks, repeated, ["chunk_hash"], "left_semi")
+            join_lookup(chunks, repeated, ["chunk_hash"])
             .groupBy("key")
-            .agg(F.collect_set(F.array("start", "end", "chunk_hash")).alias("chunks"))
+            .agg(F.collect_set(F.array("start", "end", "chunk_hash", is_first)).alias("chunks"))
         )
         marked = with_facts(texts, suspects).where(F.col("chunks").isNotNull())
         marked = marked.select("key", utf8("doc.text").alias("text"), "chunks")
         excerpts = materialize(_excerpts(marked, chunking.reach_bytes))
-        firsts = first_per_group(excerpts, ["chunk_hash"], ["key", "start"]).select(
-            "chunk_hash", F.struct("key", "start", "body", "before", "after").alias("first")
+        # Rows that are equal in id and text are one occurrence.
+        firsts = (
+            excerpts.where("is_first")
+            .select("chunk_hash", F.struct("body", "before", "after").alias("first"))
+            .distinct()
         )
-        is_later = F.struct("key", "start") > F.struct("first.key", "first.start")
         # Written as a range, so that Spark compares the bytes without also shuffling by them.
         same_bytes = F.col("body").between(F.col("first.body"), F.col("first.body"))
         span = F.array(F.col("start") - _equal_lines("before"), F.col("end") + _equal_lines("after"))
         return keep(
-            salted_join(excerpts, firsts, ["chunk_hash"])
-            .where(is_later & same_bytes)
+            salted_join(excerpts.where("not is_first"), firsts, ["chunk_hash"])
+            .where(same_bytes)
             .groupBy("key")
             .agg(F.collect_set(span).alias("spans"))
         )
