@@ -176,8 +176,15 @@ def _links_across_blocks(
     return _verified_links(rows, similarity)
 
 
+def _joined_classes(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The `labels` after further links between classes, of which some were single documents."""
+    merged = connected_components(links)
+    members = join_lookup(labels.where("node > label"), merged.toDF("label", "new"), ["label"], "left")
+    return members.select("node", F.coalesce("new", "label").alias("label")).union(merged)
+
+
 def _class_labels(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The lowest id of its class as `label`, for each `node` that has a near or exact copy."""
+    """The lowest id of its class as `label`, for each `node` but perhaps those lowest ones."""
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna(subset="doc_id")
     with short_lived_tables(docs.sparkSession) as keep:
         sketch = map_text_groups(similarity.sketches, "text", _SKETCH).alias("sketch")
@@ -196,10 +203,7 @@ def _class_labels(docs: DataFrame, similarity: Similarity) -> DataFrame:
         labels = connected_components(links.union(marked.where(is_copy).select("doc_id", "original")))
         if is_crowded:
             links = _links_across_blocks(texts, neighbours.where("blocks > 1"), labels, similarity)
-            if row_count(links):
-                merged = connected_components(links).toDF("label", "merged")
-                labels = join_lookup(labels, merged, ["label"], "left")
-                labels = labels.select("node", F.coalesce("merged", "label").alias("label"))
+            labels = _joined_classes(labels, links)
         return keep(labels)
 
 
