@@ -25,7 +25,8 @@ class BoostedTrees:
         for columns, thresholds, leaves in zip(self.columns, self.thresholds, self.leaves):
             nodes = np.ones(len(features), np.intp)
             for _ in range(len(leaves).bit_length() - 1):
-                nodes += nodes + (cells.take(row_starts + columns.take(nodes)) > thresholds.take(nodes))
+                values = cells.take(row_starts + columns.take(nodes))
+                nodes = 2 * nodes + (values > thresholds.take(nodes))
             total += leaves.take(nodes - len(leaves))
         return total
 

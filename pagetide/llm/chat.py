@@ -92,11 +92,12 @@ class Budget:
             parts += [opening, body, closing]
             length += len(opening) + len(body) + len(closing)
         tokens = 1 + sum(turn.tokens for turn in context + fresh)
-        return fresh[0].position, len(context), "".join(parts), spans, tokens, tokens > self.max_tokens
+        over_budget = tokens > self.max_tokens
+        return fresh[0].position, len(context), "".join(parts), spans, tokens, over_budget
 
 
 def _counted_turns(conversations: DataFrame, count_tokens: Callable[[str], int]) -> DataFrame:
-    """Each turn with its `tokens`, and the `position`, token `offset` and `system` turn before it."""
+    """Each turn with its `tokens`, `position`, token `offset` and the `system` turn before it."""
 
     def turn_tokens(role: pa.Scalar, text: pa.Scalar) -> int:
         controls, texts = split_controls("".join(render_turn(role.as_py(), text.as_py())))
@@ -117,11 +118,10 @@ def _counted_turns(conversations: DataFrame, count_tokens: Callable[[str], int])
     turns = conversations.select("conv_id", "turn", role, text).select(
         "conv_id", order.alias("order"), "role", "text", tokens("role", "text").alias("tokens")
     )
-    return (
-        Timeline.of(turns, ["conv_id"], ["order"])
-        .before(position=total(F.lit(1)), offset=total(F.col("tokens")), system=nearest(_as_system()))
-        .rows
+    timeline = Timeline.of(turns, ["conv_id"], ["order"]).before(
+        position=total(F.lit(1)), offset=total(F.col("tokens")), system=nearest(_as_system())
     )
+    return timeline.rows
 
 
 def _as_system() -> Column:
@@ -184,7 +184,8 @@ def _digest(key: tuple, windows: Iterable[tuple]) -> Iterator[tuple]:
             losses.update(target.encode())
             loss_chars += len(target)
         formatted_chars, n_windows = formatted_chars + len(text), n_windows + 1
-    yield *key, n_turns, turns.hexdigest(), loss_chars, losses.hexdigest(), formatted_chars, n_windows
+    digests = n_turns, turns.hexdigest(), loss_chars, losses.hexdigest()
+    yield *key, *digests, formatted_chars, n_windows
 
 
 def conversation_digests(windows: DataFrame) -> DataFrame:

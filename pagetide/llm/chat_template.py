@@ -8,12 +8,17 @@ its first character. So no text can end its own turn or pose as another speaker.
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 BEGIN = "<s>"
 SYSTEM, ASSISTANT = "system", "assistant"
-_MARKERS = {SYSTEM: ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), ASSISTANT: ("[ANS]", "</s>")}
+_MARKERS = {
+    SYSTEM: ("[SYS]", "[/SYS]"),
+    "user": ("[INST]", "[/INST]"),
+    ASSISTANT: ("[ANS]", "</s>"),
+}
 _ROLE, _SAYS, _ROLE_ENDS = "[ROLE]", "[SAYS]", "[/ROLE]"
-CONTROL_STRINGS = [BEGIN, *(mark for pair in _MARKERS.values() for mark in pair), _ROLE, _SAYS, _ROLE_ENDS]
+CONTROL_STRINGS = [BEGIN, *chain(*_MARKERS.values()), _ROLE, _SAYS, _ROLE_ENDS]
 
 _CONTROL = re.compile(f"({'|'.join(map(re.escape, CONTROL_STRINGS))})")
 _ESCAPED = re.compile(r"\\(.)", re.S)

@@ -5,7 +5,7 @@ so one machine sets each against the rest. Within a family, one machine for each
 learns just what separates those two, and they vote. Prediction is one pass without a shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -139,14 +139,7 @@ def _as_columns(machines: list[np.ndarray]) -> np.ndarray:
     return np.array(machines, np.float32).reshape(-1, 2**HASH_BITS).T.copy()
 
 
-def train_language_model(
-    labelled: DataFrame, max_examples: int = 2_000, families: Mapping[str, str] = FAMILIES
-) -> LanguageModel:
-    """Learn `lang` from `text`, on at most `max_examples` texts spread evenly over the languages.
-
-    Rows without a language or without a letter are ignored. Only the sample's features leave the
-    executors. More than `MAX_LANGUAGES` languages are an error.
-    """
+def _sampled_features(labelled: DataFrame, max_examples: int) -> dict[str, list[Features]]:
     rows = labelled.select(F.col("lang").alias("label"), "text")
     rows = rows.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sample = balanced_sample(rows, label_counts(rows, MAX_LANGUAGES), max_examples)
@@ -162,20 +155,33 @@ def train_language_model(
         by_language.setdefault(language.as_py(), []).extend(
             (row["buckets"].values.to_numpy(), row["values"].values.to_numpy()) for row in vectors
         )
+    return by_language
+
+
+def train_language_model(
+    labelled: DataFrame, max_examples: int = 2_000, families: Mapping[str, str] = FAMILIES
+) -> LanguageModel:
+    """Learn `lang` from `text`, on at most `max_examples` texts spread evenly over the languages.
+
+    Rows without a language or without a letter are ignored. Only the sample's features leave the
+    executors. More than `MAX_LANGUAGES` languages are an error.
+    """
+    examples = _sampled_features(labelled, max_examples)
 
-    def separate(positive: Sequence[str], negative: Sequence[str]) -> np.ndarray:
-        ours, theirs = ([x for name in side for x in by_language[name]] for side in (positive, negative))
-        return fit_svm(ours + theirs, [1] * len(ours) + [-1] * len(theirs))
+    def separate(positive: Collection[str], among: Collection[str]) -> np.ndarray:
+        signs = [1 if name in positive else -1 for name in among for _ in examples[name]]
+        return fit_svm([example for name in among for example in examples[name]], signs)
+
+    def family(languages: list[str]) -> Family:
+        machines = [separate(pair[:1], pair) for pair in combinations(languages, 2)]
+        return Family(languages, _as_columns(machines))
 
     family_of = {code: name for name, codes in families.items() for code in codes.split()}
     members: dict[str, list[str]] = {}
-    for language in by_language:
+    for language in examples:
         members.setdefault(family_of.get(language, language), []).append(language)
-    groups = list(members.values())
-    return LanguageModel(
-        [Family(own, _as_columns([separate([a], [b]) for a, b in combinations(own, 2)])) for own in groups],
-        _as_columns([separate(own, [name for name in by_language if name not in own]) for own in groups]),
-    )
+    family_machines = [separate(own, examples) for own in members.values()]
+    return LanguageModel(list(map(family, members.values())), _as_columns(family_machines))
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -164,12 +164,12 @@ def repeated_spans(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFram
         )
         # Written as a range, so that Spark compares the bytes without also shuffling by them.
         same_bytes = F.col("body").between(F.col("first.body"), F.col("first.body"))
-        span = F.array(F.col("start") - _equal_lines("before"), F.col("end") + _equal_lines("after"))
+        start, end = F.col("start") - _equal_lines("before"), F.col("end") + _equal_lines("after")
         return keep(
             salted_join(excerpts.where("not is_first"), firsts, ["chunk_hash"])
             .where(same_bytes)
             .groupBy("key")
-            .agg(F.collect_set(span).alias("spans"))
+            .agg(F.collect_set(F.array(start, end)).alias("spans"))
         )
 
 

@@ -92,7 +92,7 @@ class _TreeBuilder:
     def text(self, source: str) -> None:
         if self._open[-1][1] is not None:
             if "&" in source:
-                source = html.unescape(_OVERLONG_REFERENCE.sub("�", source))
+                source = html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", source))
             self._runs.append(source)
             self._is_annotated |= self.is_annotating
             if self._link_level:

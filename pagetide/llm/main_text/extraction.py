@@ -1,12 +1,14 @@
 """Learns which DOM nodes hold main text, and extracts that text in one pass without a shuffle."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.llm.batches import map_text_groups, map_texts
 from pagetide.llm.boosting import BoostedTrees, fit_boosted_trees
-from pagetide.llm.main_text.dom import Dom, parse_html
+from pagetide.llm.main_text.dom import parse_html
 from pagetide.llm.main_text.features import node_features
 from pagetide.llm.main_text.layouts import composed_page
 from pagetide.llm.sampling import balanced_sample
@@ -16,18 +18,19 @@ TREES, DEPTH, LEARNING_RATE = 80, 5, 0.25
 
 
 def composed_pages(spark: SparkSession, count: int = 2_000) -> DataFrame:
-    """The `html` of annotated pages in generated layouts, to learn from alone or beside real ones."""
+    """The `html` of annotated pages in generated layouts, to learn from with or without others."""
     seeds = spark.range(count).select(F.col("id").cast("string").alias("seed"))
     html = map_texts(lambda seed: composed_page(int(seed)), "seed", "string")
     return materialize(seeds.select(html.alias("html")))
 
 
-def _examples(page: bytes, most: int) -> np.ndarray:
+def _examples(page: bytes, most: int) -> list[np.ndarray]:
     """Features of at most `most` nodes, each followed by whether it holds any annotated text."""
     dom = parse_html(page.decode(errors="replace"))
     annotated_before = np.searchsorted(dom.annotated, np.arange(len(dom.tags) + 1))
-    rows = np.column_stack([node_features([dom]), annotated_before[dom.ends] > annotated_before[:-1]])
-    return np.random.default_rng(len(page)).permutation(rows)[:most]
+    labels = annotated_before[dom.ends] > annotated_before[:-1]
+    rows = np.column_stack([node_features([dom]), labels])
+    return list(np.random.default_rng(len(page)).permutation(rows)[:most])
 
 
 def train_extractor(
@@ -41,7 +44,7 @@ def train_extractor(
     if not (count := row_count(annotated)):
         raise ValueError("There are no pages to learn from")
     pages = annotated.select(F.lit("page").alias("label"), F.col("html").alias("text"))
-    examples = map_texts(lambda page: list(_examples(page, nodes_per_page)), "text", "array<array<float>>")
+    examples = map_texts(partial(_examples, most=nodes_per_page), "text", "array<array<float>>")
     nodes = (
         balanced_sample(pages, {"page": count}, max_pages)
         .repartition(annotated.sparkSession.sparkContext.defaultParallelism)

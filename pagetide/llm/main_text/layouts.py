@@ -103,7 +103,8 @@ class _Composer:
         return self._part("sidebar", self._maybe(0.6, self._heading) + boxes, always_named)
 
     def _comments(self) -> str:
-        opening = self._pick("div", "li", "article", 'div class="comment"' if self._named else "div")
+        named = 'div class="comment"' if self._named else "div"
+        opening = self._pick("div", "li", "article", named)
         body, words = self._pick("p", "div", 'div class="text"'), self._pick(10, 25, 60)
         is_signed = self._pick(True, True, False)
 
@@ -162,8 +163,8 @@ class _Composer:
         middle = self._maybe(0.96, self._article) + self._maybe(fullness, *after[:inside])
         middle = self._maybe(fullness / 3, self._sidebar, self._menu, self._advert) + middle
         middle = self._pick(middle, middle, _element("div", middle), _element("main", middle))
-        page = self._maybe(fullness + 0.3, *before) + middle + self._maybe(fullness, *after[inside:])
-        page += self._maybe(fullness + 0.4, self._footer)
+        page = self._maybe(fullness + 0.3, *before) + middle
+        page += self._maybe(fullness, *after[inside:]) + self._maybe(fullness + 0.4, self._footer)
         return self._pick(page, page, _element(self._pick(*_WRAPPERS), page))
 
 

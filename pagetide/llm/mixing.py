@@ -47,7 +47,7 @@ def _word_buckets(rows: DataFrame, *columns: Column | str) -> DataFrame:
 def train_domain_classifier(
     labelled: DataFrame, domain: str, max_examples: int = 10_000
 ) -> DomainClassifier:
-    """Learn the column `domain` from `text`, on at most `max_examples` rows spread over the domains.
+    """Learn the column `domain` from `text`, on at most `max_examples` rows, evenly by domain.
 
     Rows without a domain or without words are ignored. More than `MAX_DOMAINS` are an error.
     """
@@ -124,7 +124,7 @@ def fit_rates(
     `max_rate`, starting from equal rates. When documents are weighted by their mass, that gradient
     has a Lipschitz constant of 1, so full steps with momentum converge (Beck and Teboulle, 2009).
     A step is one aggregation; the rates stay on the executors, and are stored every few steps.
-    Targets that cannot be met are approached until the totals move by less than `tolerance`.
+    The fit ends within `tolerance` of the targets or, if they cannot be met, when it stands still.
     """
     start = min(sum(targets) / sum(natural), max_rate) if sum(natural) else 1.0
     rates = posteriors.withColumns(dict.fromkeys(["rate", "previous"], F.lit(float(start))))
@@ -132,7 +132,8 @@ def fit_rates(
     slack = tolerance * sum(targets)
     with short_lived_tables(posteriors.sparkSession) as keep:
         for step in range(max_steps):
-            if math.dist(totals, targets) <= slack or step and math.dist(totals, earlier) < slack / 10:
+            is_stuck = step > 0 and math.dist(totals, earlier) < slack / 10
+            if is_stuck or math.dist(totals, targets) <= slack:
                 break
             momentum = step / (step + 3)
             ahead = [now + momentum * (now - before) for now, before in zip(totals, earlier)]
@@ -184,6 +185,7 @@ def _with_rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture)
         )
         targets = mixture.token_targets(dict(zip(domains, natural)))
         rate = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0)
+        copies = F.floor(rate + uniform_draw("key", F.lit(mixture.seed))).cast("int")
         names = F.lit(domains).cast("array<string>")
         rates = keep(
             fit_rates(posteriors, natural, targets, mixture.max_rate).select(
@@ -191,7 +193,7 @@ def _with_rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture)
                 "n_tokens",
                 F.map_from_arrays(names, "posterior").alias("domains"),
                 rate.alias("rate"),
-                F.floor(rate + uniform_draw("key", F.lit(mixture.seed))).cast("int").alias("copies"),
+                copies.alias("copies"),
             )
         )
     return with_facts(docs, rates)

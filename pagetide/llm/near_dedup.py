@@ -179,7 +179,8 @@ def _links_across_blocks(
 def _joined_classes(labels: DataFrame, links: DataFrame) -> DataFrame:
     """The `labels` after further links between classes, of which some were single documents."""
     merged = connected_components(links)
-    members = join_lookup(labels.where("node > label"), merged.toDF("label", "new"), ["label"], "left")
+    members = labels.where("node > label")
+    members = join_lookup(members, merged.toDF("label", "new"), ["label"], "left")
     return members.select("node", F.coalesce("new", "label").alias("label")).union(merged)
 
 
@@ -199,8 +200,9 @@ def _class_labels(docs: DataFrame, similarity: Similarity) -> DataFrame:
         neighbours, is_crowded = materialize_measured(
             _neighbourhoods(marked.where(~is_copy)), F.max("blocks") > 1
         )
+        copies = marked.where(is_copy).select("doc_id", "original")
         links = _links_within_blocks(texts, neighbours, similarity)
-        labels = connected_components(links.union(marked.where(is_copy).select("doc_id", "original")))
+        labels = connected_components(links.union(copies))
         if is_crowded:
             links = _links_across_blocks(texts, neighbours.where("blocks > 1"), labels, similarity)
             labels = _joined_classes(labels, links)

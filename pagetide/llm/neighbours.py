@@ -81,7 +81,8 @@ def _search_tiles(
             (ids, indexed), (query_ids, asked) = _as_arrays(shard), _as_arrays(block)
             # One more than k, since a query may find itself.
             for query_id, (rows, distances) in zip(query_ids, search(indexed, asked, k + 1)):
-                found += [(query_id, *hit) for hit in zip(ids[rows], distances) if hit[0] != query_id]
+                hits = zip(ids[rows], distances)
+                found += [(query_id, vec_id, score) for vec_id, score in hits if vec_id != query_id]
         hit_type = pa.struct({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
         return pa.Table.from_struct_array(pa.array(found, hit_type))
 
@@ -103,7 +104,7 @@ def _search_tiles(
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 10, forest: Forest = Forest()
 ) -> DataFrame:
-    """The `k` nearest `vectors` found for each of the `queries`; both have `vec_id` and `embedding`.
+    """The `k` nearest `vectors` found for each query; both have `vec_id` and `embedding`.
 
     Returns `query_id`, `rank` from 1, `vec_id` and the exact distance as `score`, with ties to the
     lower id. A query never finds its own id, and finds all other vectors if there are no more than

@@ -25,7 +25,8 @@ class PrefixForest:
         self._vectors = vectors
         self._centre = vectors.mean(axis=0)
         self._random = np.random.default_rng(seed)
-        self._planes = self._random.standard_normal((trees, vectors.shape[1], HASH_BITS), np.float32)
+        shape = trees, vectors.shape[1], HASH_BITS
+        self._planes = self._random.standard_normal(shape, np.float32)
         # Planes that all met in the centre would see only directions, so each is moved off it.
         anchors = vectors[self._random.integers(len(vectors), size=(trees, HASH_BITS))]
         shifts = np.einsum("tdb,tbd->tb", self._planes, anchors - self._centre)
@@ -72,7 +73,9 @@ class PrefixForest:
         met = np.flatnonzero(votes)
         return met[np.argsort(-votes[met], kind="stable")[:budget]]
 
-    def _nearest(self, query: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def _nearest(
+        self, query: np.ndarray, rows: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         distances = np.sqrt(np.square(self._vectors[rows] - query).sum(axis=1))
         best = np.lexsort([rows, distances])[:k]
         return rows[best], distances[best]

@@ -68,7 +68,7 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def _minimise(gradient: Callable[[np.ndarray], np.ndarray], positive: np.ndarray) -> np.ndarray:
-    """Full-batch Adam. All weights but the last, the bias, decay; the more so with few positives."""
+    """Full-batch Adam. All weights but the bias, the last, decay; more so with few positives."""
     weights, mean, square = np.zeros((3, positive.shape[1]), np.float32)
     decay = _WEIGHT_DECAY + 0.5 / len(positive)
     for step in range(1, _STEPS + 1):

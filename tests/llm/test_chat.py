@@ -9,7 +9,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from pagetide.llm.chat import Budget, conversation_digests, format_conversations
-from pagetide.llm.chat_template import CONTROL_STRINGS, read_turns, render_turn, split_controls, unescape
+from pagetide.llm.chat_template import (
+    CONTROL_STRINGS,
+    read_turns,
+    render_turn,
+    split_controls,
+    unescape,
+)
 from pagetide.llm.tokens import TokenCounter
 from pagetide.sources.tables import literal_table
 from tests.comparison import assert_rows
@@ -31,7 +37,13 @@ def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-@given(st.lists(st.tuples(st.sampled_from(["user", "assistant"]) | HOSTILE.map("".join), HOSTILE.map("".join))))
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["user", "assistant"]) | HOSTILE.map("".join), HOSTILE.map("".join)
+        )
+    )
+)
 def test_no_text_or_role_can_break_out_of_its_turn(turns):
     formatted = "".join(part for turn in turns for part in render_turn(*turn))
     assert list(read_turns(formatted)) == turns
@@ -65,7 +77,9 @@ def test_a_hot_conversation_keeps_budget_system_turn_history_and_every_target(
     rng.shuffle(rows)
 
     def tokens(*some) -> int:
-        controls, texts = split_controls("".join(part for turn in some for part in render_turn(*turn)))
+        controls, texts = split_controls(
+            "".join(part for turn in some for part in render_turn(*turn))
+        )
         return len(controls) + len(" ".join(texts).split())
 
     done, targets = 0, []
@@ -106,6 +120,8 @@ def test_tokens_are_counted_with_a_vocabulary_file(spark, tmp_path):
     lines = [b"%s %d" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens)]
     (tmp_path / "ranks").write_bytes(b"\n".join(lines))
     count = TokenCounter(str(tmp_path / "ranks"))
-    assert [count(text) for text in ("", "ab ab c", " ab" * 9000, "a" * 20_000)] == [0, 4, 9000, 20_000]
+    assert [
+        count(text) for text in ("", "ab ab c", " ab" * 9000, "a" * 20_000)
+    ] == [0, 4, 9000, 20_000]
     windows = format_conversations(conversations(spark, [(1, 0, "user", "ab ab c")]), count)
     assert windows.first().n_tokens == 7

@@ -12,7 +12,7 @@ from tests.comparison import assert_rows
 from tests.llm.corpus import documents, plain_words
 
 # Made up: every ASCII character, and letters that a Unicode-aware lowering would change.
-AWKWARD_TEXTS = [None, "", " \n", "".join(map(chr, range(128))), "İÉ ǅ K ΣAς_b 🌋X y"]
+AWKWARD_TEXTS = [None, "", " \n", "".join(map(chr, range(128))), "İÉ ǅ K ΣAς_b 🌋X\u00a0y"]
 
 
 def test_column_expressions_find_the_same_words(spark):

@@ -42,7 +42,11 @@ def model(spark):
 
 
 def test_close_relatives_are_told_apart_within_their_family(spark, model):
-    assert [family.languages for family in model.families] == [["cs", "sk"], ["da", "nb", "sv"], ["el"]]
+    assert [family.languages for family in model.families] == [
+        ["cs", "sk"],
+        ["da", "nb", "sv"],
+        ["el"],
+    ]
     assert [family.pair_weights.shape[1] for family in model.families] == [1, 3, 0]
     rng = random.Random(1)
     unseen = labelled(spark, [(code, text_in(code, rng)) for code in SYLLABLES for _ in range(50)])

@@ -6,7 +6,13 @@ import pytest
 
 from pagetide.llm import plans
 from pagetide.llm.license_rules import TIERS
-from pagetide.llm.licenses import LicenseScanner, Match, parse_rules, resolve_overlaps, with_licenses
+from pagetide.llm.licenses import (
+    LicenseScanner,
+    Match,
+    parse_rules,
+    resolve_overlaps,
+    with_licenses,
+)
 from tests.comparison import assert_rows
 from tests.llm import corpus
 
@@ -66,7 +72,9 @@ def test_odd_rows_long_texts_and_phrases_inside_longer_matches(spark):
     rows = [(1, None), (None, "?"), (2, "é " * 900_000 + "CC-BY-NC-SA")] + [(3, "cc by ncx")] * 2
     result = with_licenses(corpus.with_clashing_columns(corpus.documents(spark, rows)))
     corpus.assert_clashing_columns_survive(result.drop("text"))
-    found = (900_004, [("cc-by-nc", 900_000, 900_003, 1.0)], [("cc-by-nc-sa", 900_000, 900_004, 0.9)])
+    found = (
+        900_004, [("cc-by-nc", 900_000, 900_003, 1.0)], [("cc-by-nc-sa", 900_000, 900_004, 0.9)]
+    )
     assert_rows(
         result.select("doc_id", "n_words", "phrases", "licenses"),
         [(1, 0, [], []), (None, 0, [], []), (2, *found), (3, 3, [], []), (3, 3, [], [])],

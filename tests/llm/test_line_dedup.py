@@ -36,7 +36,12 @@ def test_a_passage_goes_whole_from_all_but_its_first_place(
 ):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(1)
-    passages = [lines(rng, 20, 2, 5), lines(rng, 5, 12, 30), lines(rng, 2, 26, 30), [prose(rng, 51)]]
+    passages = [
+        lines(rng, 20, 2, 5),
+        lines(rng, 5, 12, 30),
+        lines(rng, 2, 26, 30),
+        [prose(rng, 51)],
+    ]
     rows, expected = [], []
     for doc_id in range(120):
         before, after = lines(rng, rng.randint(0, 9)), lines(rng, rng.randint(1, 9))

@@ -32,7 +32,7 @@ SECOND = "Volunteers rebuilt the sluice from old drawings, and the first flour i
 STORY = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>Slowly.</p><p>{SECOND}</p>"
 BLOCKS = [TITLE, FIRST.strip(), "Slowly.", SECOND]
 LINKS = "<ul>" + '<li><a href="/x">Another page</a></li>' * 5 + "</ul>"
-REMARK = "I remember that mill from my childhood, and my uncle, who worked there, would be proud. " * 3
+REMARK = "I remember that mill from my youth, and my uncle, who worked there, would be proud. " * 3
 LAYOUTS = {
     "bare": STORY,
     "semantic": (
@@ -43,7 +43,7 @@ LAYOUTS = {
         f'<div id="cookieNotice">We use cookies, as you might expect.</div><div class="top-menu">'
         f'{LINKS}</div><div class="post">{STORY}</div><div class="sidebar">{REMARK}</div>'
     ),
-    "anonymous": f"<div>{LINKS}</div><div><div>{STORY}</div><div>{LINKS}</div></div><div>© Us</div>",
+    "anonymous": f"<div>{LINKS}</div><div><div>{STORY}</div><div>{LINKS}</div></div><div>©Us</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><a href='/'>Home</a></table>",
     "comments that outweigh the article": (
         f'<article>{STORY}<section id="comments">'
@@ -73,7 +73,7 @@ def model(spark):
         ('<div title="a>b">1 < 2<ul><li>x<li>y</ul>z', ["1 < 2", "x", "y", "z"]),
         ('<p>a<span hidden><span>no</span>no</span>b<svg/><i style="display: none">no', ["ab"]),
         ("<title>no</title><p>a<select><option>no</select></p></div>b<!-- no", ["a", "b"]),
-        ("&#" + "9" * 5000 + ";<a href='", ["�"]),
+        ("&#" + "9" * 5000 + ";<a href='", ["\ufffd"]),
     ],
     ids=range(6),
 )
@@ -81,7 +81,9 @@ def test_blocks_of_broken_markup(page, blocks):
     assert list(filter(None, parse_html(page).texts)) == blocks
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <a/href> </a> <svg> <hr> < ' = x".split())))
+@given(
+    st.lists(st.sampled_from("<p> </p> <div> </div> <li> <a/href> </a> <svg> <hr> < ' = x".split()))
+)
 def test_any_markup_gives_a_tree_whose_features_ignore_other_pages(pieces):
     dom = parse_html("".join(pieces))
     assert all(up < at < dom.ends[at] <= dom.ends[up] for at, up in enumerate(dom.parents) if at)
@@ -94,7 +96,9 @@ def test_decoding_finds_the_best_consistent_choice():
     rng = np.random.default_rng(0)
     for _ in range(100):
         parents, odds = [0, *(rng.integers(node) for node in range(1, 8))], rng.normal(size=8)
-        choices = [c for c in product([0, 1], repeat=8) if all(c[up] >= x for up, x in zip(parents, c))]
+        choices = [
+            c for c in product([0, 1], repeat=8) if all(c[up] >= x for up, x in zip(parents, c))
+        ]
         assert decode(parents, list(odds)) == list(max(choices, key=odds.dot))
 
 
@@ -126,7 +130,14 @@ def test_odd_rows_huge_pages_and_clashing_columns(spark, model):
     corpus.assert_clashing_columns_survive(result)
     assert_rows(
         result.select("page_id", "text"),
-        [(1, ""), (None, ""), (2, ""), (3, story + f"\n\n{SECOND}" * 20_000), (4, story), (4, story)],
+        [
+            (1, ""),
+            (None, ""),
+            (2, ""),
+            (3, story + f"\n\n{SECOND}" * 20_000),
+            (4, story),
+            (4, story),
+        ],
     )
     assert with_main_text(pages.limit(0), model).collect() == []
     with pytest.raises(ValueError, match="no pages"):

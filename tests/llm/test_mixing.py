@@ -63,8 +63,12 @@ def test_targets_out_of_reach_end_at_the_least_squares(spark):
 
     best = np.ones(60)
     for _ in range(20_000):
-        best = np.clip(best - posteriors @ (((best * masses) @ posteriors - targets) / natural), 0, 2)
-    assert loss(fitted(spark, masses, posteriors, targets, 2)) == pytest.approx(loss(best), rel=1e-3)
+        best = np.clip(
+            best - posteriors @ (((best * masses) @ posteriors - targets) / natural), 0, 2
+        )
+    assert loss(
+        fitted(spark, masses, posteriors, targets, 2)
+    ) == pytest.approx(loss(best), rel=1e-3)
 
 
 def test_the_drawn_corpus_has_the_wanted_shares_and_is_repeatable(spark, classifier):

@@ -24,8 +24,12 @@ def brute_force(rows) -> list[tuple[int, int]]:
         for shingle in bags[doc_id]:
             holders[shingle].append(doc_id)
     classes = {doc_id: {doc_id} for doc_id in bags}
-    for a, b in {pair for own in set(map(tuple, holders.values())) for pair in combinations(own, 2)}:
-        if b not in classes[a] and 5 * (bags[a] & bags[b]).total() >= 4 * (bags[a] | bags[b]).total():
+    for a, b in {
+        pair for own in set(map(tuple, holders.values())) for pair in combinations(own, 2)
+    }:
+        if b not in classes[a] and 5 * (
+            bags[a] & bags[b]
+        ).total() >= 4 * (bags[a] | bags[b]).total():
             classes.update(dict.fromkeys(merged := classes[a] | classes[b], merged))
     return [(doc_id, min(own)) for doc_id, own in classes.items()]
 
@@ -64,7 +68,13 @@ def test_a_signature_depends_on_its_own_bag_alone(monkeypatch):
 def test_the_threshold_is_included_counts_matter_and_chains_connect(spark):
     words = prose(random.Random(1), 200).split()
     chant = "tra la li lo lu "
-    rows = [(1, words[:44]), (2, words[:54]), (3, words[:66]), (4, words[100:143]), (5, words[100:154])]
+    rows = [
+        (1, words[:44]),
+        (2, words[:54]),
+        (3, words[:66]),
+        (4, words[100:143]),
+        (5, words[100:154]),
+    ]
     rows = [(doc_id, " ".join(own)) for doc_id, own in rows]
     rows += [(6, chant * 10), (7, chant * 20), (8, chant.upper() * 22)]
     assert_rows(classes_of(spark, rows), zip(range(1, 9), [1, 1, 1, 4, 5, 6, 7, 7]))
@@ -100,7 +110,11 @@ def test_tiles_find_every_link_that_blocks_miss(spark, monkeypatch):
 def test_very_long_texts_are_compared_whole(spark):
     rng = random.Random(4)
     start, end = prose(rng, 200_000), prose(rng, 150_000)
-    rows = [(1, f"{start} {end}"), (2, f"{edited(rng, start, 3000)} {end}"), (3, f"{start} {end[::-1]}")]
+    rows = [
+        (1, f"{start} {end}"),
+        (2, f"{edited(rng, start, 3000)} {end}"),
+        (3, f"{start} {end[::-1]}"),
+    ]
     assert_rows(classes_of(spark, rows), [(1, 1), (2, 1), (3, 3)])
 
 

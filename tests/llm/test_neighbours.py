@@ -41,7 +41,9 @@ def test_recall_order_and_exact_scores_across_shards_and_blocks(spark, shape):
         distances = np.linalg.norm(points - points[query], axis=1)
         own = [row for row in rows if row.query_id == query]
         assert [row["rank"] for row in own] == list(range(1, 11))
-        assert [row.score for row in own] == pytest.approx(distances[[r.vec_id for r in own]], 1e-12)
+        assert [row.score for row in own] == pytest.approx(
+            distances[[r.vec_id for r in own]], 1e-12
+        )
         assert own == sorted(own, key=lambda row: (row.score, row.vec_id))
         distances[query] = math.inf
         hits += len({row.vec_id for row in own} & set(np.argsort(distances, kind="stable")[:10]))
@@ -74,5 +76,6 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
 def test_the_standard_embeddings(spark, data_dir):
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     found = plans.embedding_neighbours(spark, data_dir)
-    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert found.columns == ["query_id", "rank", "vec_id", "score"]
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
     assert measure_recall(found, vectors, vectors.where("vec_id % 100 = 0")) >= 0.9

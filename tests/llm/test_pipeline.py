@@ -42,7 +42,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, data_dir):
     }
     docs = standard.union(as_documents(spark, planted.items()))
     for (_, stage), victim in zip(corpus_pipeline.STAGES, [JUNK, COPY, NEAR_COPY, LEAK]):
-        before, docs = {row.doc_id for row in docs.collect()}, materialize(stage(spark, docs, data_dir))
+        before, docs = {row.doc_id for row in docs.collect()}, materialize(
+            stage(spark, docs, data_dir)
+        )
         after = {row.doc_id: row for row in docs.collect()}
         assert docs.dtypes == standard.dtypes and docs.count() == len(after) > 0.8 * len(before)
         assert (before - after.keys()) & planted.keys() == {victim}
@@ -60,7 +62,9 @@ def test_the_whole_run_lifts_the_smaller_languages(spark, data_dir):
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_copes_with_odd_rows_and_no_rows(spark, data_dir, name, stage):
-    rows = [(None, None, None, None, None), (-1, "", "en", "a", 0)] + [(-2, "Twice.", None, None, 6)] * 2
+    rows = [(None, None, None, None, None), (-1, "", "en", "a", 0)] + [
+        (-2, "Twice.", None, None, 6)
+    ] * 2
     docs = corpus.with_clashing_columns(literal_table(spark, rows, COLUMNS))
     result = stage(spark, docs, data_dir)
     survivors = {"line_dedup": rows, "near_dedup": rows[:3], "decontamination": rows}

@@ -16,7 +16,9 @@ from tests.llm.corpus import documents, prose
 
 
 def good(rng: random.Random) -> str:
-    return " ".join(f"{prose(rng, rng.randint(4, 15)).capitalize()}." for _ in range(rng.randint(4, 20)))
+    return " ".join(
+        f"{prose(rng, rng.randint(4, 15)).capitalize()}." for _ in range(rng.randint(4, 20))
+    )
 
 
 def junk(rng: random.Random) -> str:
@@ -80,7 +82,9 @@ def test_held_out_documents_are_scored_without_their_labels(spark, data_dir, tmp
     assert all(row.predicted == (row.score >= 0.3) and 0 <= row.score <= 1 for row in rows)
     held_out = [row for row in rows if row.held_out]
     for label in (0, 1):
-        assert np.mean([r.predicted == label for r in held_out if truth.get(r.doc_id) == label]) >= 0.9
+        assert np.mean(
+            [r.predicted == label for r in held_out if truth.get(r.doc_id) == label]
+        ) >= 0.9
 
     is_held_out = F.col("doc_id").isin([row.doc_id for row in held_out]).cast("int")
     falsified = labels.withColumn("quality", F.col("quality").bitwiseXOR(is_held_out))
