@@ -15,16 +15,62 @@ from pagetide.functions.dates import strict_instant
 
 EVENT_COLUMNS = ["event_json", "parsed"]
 OBJECT_AS_MAP = "map<string, variant>"
+_ANY_OBJECT = "struct<any_key: variant>"
+
+# Spark's first parser gives up at 1,000 digits or levels of nesting, or strings of 20 million
+# characters. Its second can be told to go further while staying as strict about the syntax. The
+# limit on digits stays, since converting a number takes quadratic time.
+_FIRST_PARSER_LIMIT = 1_000
+_SECOND_PARSER = {
+    "maxNumLen": "1000000",
+    "maxStringLen": str(2**31 - 1),
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+_AT_ANY_DEPTH = {**_SECOND_PARSER, "maxNestingDepth": str(2**31 - 1)}
+_STRING_CHARACTER = r"""(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})"""
+_OVERLONG_KEY = rf'''(?<=[{{,\s])"{_STRING_CHARACTER}{{25000,}}+"(?=\s*+:)'''
+_STANDARD_FIELDS = (
+    "meta struct<id: string, dt: string>, id string, type string, wiki string, title string, "
+    "user string, comment string, length struct<old: bigint, new: bigint>"
+)
+
+
+def _with_short_keys(text: Column) -> Column:
+    """Neither parser takes a key of 50,000 UTF-16 units, so they are shown a stand-in for it."""
+    return F.regexp_replace(text, _OVERLONG_KEY, '"(overlong key)"')
+
+
+def _outline(text: Column, seal: Column) -> Column:
+    """A valid text cut down to the standard fields, for one nested too deeply to be a variant.
+
+    Building a variant recurses, but skipping a value checks its syntax at any depth. Only a single
+    value is valid both in an array and after a key.
+    """
+    framed = F.format_string('{"in": [%1$s], "after": %1$s, "seal": %2$s}', text, seal)
+    is_valid = F.from_json(framed, "seal string", _AT_ANY_DEPTH)["seal"] == seal
+    fields = F.to_json(F.from_json(text, _STANDARD_FIELDS, _AT_ANY_DEPTH))
+    return F.when(is_valid, F.when(text.rlike(r"^\s*\{"), fields).otherwise("[]"))
 
 
 def sealed_parse(text: Column) -> Column:
     """Parse `[text, seal]` into a variant, where the seal is a hash of the text.
 
     Spark's parser stops after the first value and ignores the rest, so on its own it accepts two
-    events glued together. Here the seal comes second only if nothing followed the first value.
+    events glued together. Here the seal comes second only if nothing followed the first value. A
+    rejected text that may merely be too large for that parser is given to the second.
     """
-    seal = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    seal, shortened = F.xxhash64(text).cast("string"), _with_short_keys(text)
+
+    def sealed(value: Column) -> Column:
+        return F.concat(F.lit("["), value, F.lit(","), seal, F.lit("]"))
+
+    retries = [
+        F.from_json(sealed(value), "variant", _SECOND_PARSER)
+        for value in (shortened, _outline(shortened, seal))
+    ]
+    is_large = F.octet_length(text) > _FIRST_PARSER_LIMIT
+    return F.coalesce(F.try_parse_json(sealed(text)), F.when(is_large, F.coalesce(*retries)))
 
 
 def seal_is_intact(parsed: Column, text: Column) -> Column:
@@ -38,8 +84,15 @@ def members(value: Column) -> Column:
 
 
 def variant_type(value: Column) -> Column:
-    """Spark's name for the type of a value, without the types of anything inside it."""
-    return F.substring_index(F.schema_of_variant(value), "<", 1)
+    """Spark's name for the type of a value, without the types of anything inside it.
+
+    Containers are told by a cast. Deriving the schema of a deeply nested one overflows the stack.
+    """
+    return (
+        F.when(value.try_cast(_ANY_OBJECT).isNotNull(), "OBJECT")
+        .when(value.try_cast("array<variant>").isNotNull(), "ARRAY")
+        .otherwise(F.schema_of_variant(value))
+    )
 
 
 def json_type(variant_type: Column) -> Column:
@@ -66,7 +119,7 @@ def field_exists(*path: str) -> Column:
 
 def field_is_object(*path: str) -> Column:
     """Whether the key is there and holds an object."""
-    return field_value(*path, as_type="struct<any_key: variant>").isNotNull()
+    return field_value(*path, as_type=_ANY_OBJECT).isNotNull()
 
 
 def field_members(*path: str) -> Column:
@@ -76,7 +129,8 @@ def field_members(*path: str) -> Column:
 
 def _compact_json(path: tuple[str, ...]) -> Column:
     schema = reduce(lambda inner, key: StructType().add(key, inner), reversed(path), StringType())
-    return reduce(lambda value, key: value.getField(key), path, F.from_json("event_json", schema))
+    event = F.from_json(_with_short_keys(F.col("event_json")), schema, _SECOND_PARSER)
+    return reduce(lambda value, key: value.getField(key), path, event)
 
 
 def field_text(*path: str, if_missing: str | None = None) -> Column:
@@ -85,7 +139,7 @@ def field_text(*path: str, if_missing: str | None = None) -> Column:
     A variant sorts keys and turns 5.0 into 5, so such values are taken from the event's text.
     """
     value = field_value(*path)
-    is_simple = F.schema_of_variant(value).isin("STRING", "BIGINT", "BOOLEAN", "VOID")
+    is_simple = variant_type(value).isin("STRING", "BIGINT", "BOOLEAN", "VOID")
     return (
         F.when(is_simple, field_value(*path, as_type="string"))
         .when(value.isNotNull(), _compact_json(path))
@@ -94,7 +148,7 @@ def field_text(*path: str, if_missing: str | None = None) -> Column:
 
 
 def _field_of_type(type_name: str, path: tuple[str, ...]) -> Column:
-    has_type = F.schema_of_variant(field_value(*path)) == type_name
+    has_type = variant_type(field_value(*path)) == type_name
     return F.when(has_type, field_value(*path, as_type=type_name))
 
 

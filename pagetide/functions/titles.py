@@ -25,9 +25,10 @@ def percent_decode(text: Column) -> Column:
 
 
 def compose_unicode(text: Column) -> Column:
-    """Unicode form NFC, from the ICU library that ships with Spark, so rows stay in the JVM."""
+    """Unicode form NFC. Text beyond ASCII goes to the ICU library that ships with Spark."""
     normalizer = F.lit("com.ibm.icu.text.Normalizer")
-    return F.when(text.isNotNull(), F.java_method(normalizer, F.lit("compose"), text, F.lit(False)))
+    composed = F.java_method(normalizer, F.lit("compose"), text, F.lit(False))
+    return F.when(F.octet_length(text) > F.length(text), composed).otherwise(text)
 
 
 def canonical_title(page_title: Column) -> Column:

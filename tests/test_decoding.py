@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from pagetide.errors import InvalidDateError
 from pagetide.functions import dates, dumps
-from pagetide.functions.json_fields import field_exists, field_integer, field_text
+from pagetide.functions.json_fields import (
+    field_exists,
+    field_integer,
+    field_text,
+    field_value,
+    variant_type,
+)
 from pagetide.functions.titles import canonical_title
 from pagetide.operators.decoding import decode_dump_lines, decode_feed, decode_json, decode_records
 from pagetide.sources.tables import literal_table
@@ -177,3 +183,27 @@ def canonical_in_python(title: str) -> str:
 @example(values=["%-0", "%+1", "\ufffd%20x", "\ufffd%FF", "%ED%A0%80", "%2541", "\N{OHM SIGN}"])
 def test_canonical_titles_agree_with_the_standard_library(spark, values):
     assert evaluate(spark, canonical_title, values) == {v: canonical_in_python(v) for v in values}
+
+
+OVERSIZED = {
+    "number": "9" * 5000,
+    "nested arrays": "[" * 100_000 + "]" * 100_000,
+    "nested objects": '{"a":' * 1000 + "0" + "}" * 1000,
+    "deepest variant": '{"a":' * 997 + "0" + "}" * 997,
+    "key": '{"' + 'k\\"🌋' * 20_000 + '" : 0}',
+    "string": '"' + "s" * 20_000_001 + '"',
+}
+
+
+@pytest.mark.parametrize("kind", OVERSIZED)
+def test_oversized_json_is_valid_and_damage_in_it_is_still_found(spark, kind):
+    def event(title: str) -> str:
+        return f'{{"extra": {OVERSIZED[kind]}, "title": {title}}}'
+
+    damaged = [event("NaN"), event("'A'"), event("1,"), event("1") + "x", event("1")[:-1]]
+    damaged += [event("1") + ",2", event("1") + ',"b":2']
+    decoded = decode_json(texts(spark, [event('"A"'), event("[5.0]"), *damaged]), F.col(TEXT))
+    assert_rows(
+        decoded.select("defect", field_text("title"), variant_type(field_value())),
+        [(None, "A", "OBJECT"), (None, "[5.0]", "OBJECT")] + [("bad_json", None, None)] * 7,
+    )
