@@ -23,10 +23,19 @@ def top_per_group(
     """The first `k` rows of each group, numbered from 1 in the column `name`.
 
     Spark plans this filter as a `WindowGroupLimit` on both sides of the shuffle, so no task sends
-    more than `k` rows of a group, however large the group is.
+    more than `k` rows of a group, however large the group is. It does so only up to some `k`. Above
+    that, each group is first dealt out over all partitions and trimmed in each.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(name, place).where(F.col(name) <= k)
+    settings = rows.sparkSession.conf
+
+    def trimmed(rows: DataFrame, *salt: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys, *salt).orderBy(*order))
+        return rows.withColumn(name, place).where(F.col(name) <= k)
+
+    if k > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salts = int(settings.get("spark.sql.shuffle.partitions"))
+        rows = trimmed(rows, F.pmod(F.xxhash64(F.struct("*").cast("string")), salts))
+    return trimmed(rows)
 
 
 def first_per_group(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:

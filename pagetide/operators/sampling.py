@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.operators.ranking import top_per_group
-from pagetide.storage import materialize_measured
+from pagetide.storage import materialize, materialize_measured
 
-OVERSAMPLING = 3.0
+OVERSAMPLING = 1.5
 
 
 def _exponential(*entropy: Column) -> Column:
@@ -25,31 +25,43 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], k: int, seed: int
     the sample does not depend on how the input is split or ordered. Equal rows are separate
     candidates, yet are never listed out: of `n` copies the first arrives after an exponential
     time of rate `n`, the next after a further one of rate `n - 1`, and only `k` can matter.
+
+    Only rows that arrive by a deadline are ranked. A row that alone would wait m deadlines needs m
+    copies to make it. So rows are first counted in bands of their wait, which are too narrow to
+    fill by chance, and only those of full bands are shuffled. A stratum has logarithmically many.
     """
-    size, copies = F.col("_size"), F.col("_copies")
-    sizes, wanted = materialize_measured(
-        rows.groupBy(*strata).count().select(F.struct(*strata), "count").toDF("_stratum", "_size"),
-        F.zeroifnull(F.sum(F.least(size, F.lit(k)))),
-    )
+    size, copies, band = F.col("_size"), F.col("_copies"), F.col("_band")
     # Hashing skips nulls, so their places are hashed as well.
     fingerprint = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
-    distinct = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .join(sizes, F.struct(*strata) == F.col("_stratum"))
-    )
+    bands_per_e = 2 * OVERSAMPLING * (k + 10)
 
-    def wait(earlier: Column) -> Column:
+    def wait(earlier: Column, copies: Column = copies) -> Column:
         return _exponential(fingerprint, earlier.cast("bigint")) / (copies - earlier)
 
+    lone_wait = F.greatest(wait(F.lit(0), F.lit(1)), F.lit(2.0**-53))
+    banded = rows.withColumns(
+        {"_stratum": F.struct(*strata), "_band": F.floor(F.ln(lone_wait) * bands_per_e)}
+    )
+    counts = materialize(banded.groupBy("_stratum", band).agg(F.count("*").alias("_rows")))
+    sizes, wanted = materialize_measured(
+        counts.groupBy("_stratum").agg(F.sum("_rows").alias("_size")),
+        F.zeroifnull(F.sum(F.least(size, F.lit(k)))),
+    )
+
     def draw(expected_arrivals: float) -> tuple[DataFrame, int]:
         """Rank the rows whose first copy comes by the time that so many arrivals are expected."""
         earlier_copies = F.sequence(F.lit(0), F.col("_copy"))
         arrival = F.aggregate(earlier_copies, F.lit(0.0), lambda time, copy: time + wait(copy))
         deadline = F.when(size > expected_arrivals, -F.log1p(-expected_arrivals / size))
         deadline = deadline.otherwise(math.inf)
+        is_full = F.col("_rows") * deadline >= F.exp((band - 0.5) / bands_per_e)
+        # Stored, so that Spark knows whether they are few enough to broadcast.
+        full_bands = materialize(counts.join(sizes, "_stratum").where(is_full).drop("_rows"))
         candidates = (
-            distinct.where(wait(F.lit(0)) <= deadline)
+            banded.join(full_bands, ["_stratum", "_band"])
+            .groupBy(*rows.columns, size)
+            .agg(F.count("*").alias("_copies"))
+            .where(wait(F.lit(0)) <= deadline)
             .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(k)) - 1)))
             .withColumn("_arrival", arrival)
             .where(F.col("_arrival") <= deadline)
@@ -58,6 +70,10 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], k: int, seed: int
         drawn = top_per_group(candidates, strata, ["_arrival", *rows.columns], k)
         return materialize_measured(drawn.select(*rows.columns, weight), F.count("*"))
 
-    # The deadline spares sorting the whole table. Should too few rows meet it, all are ranked.
-    sample, drawn_count = draw(OVERSAMPLING * (k + 10))
-    return sample if drawn_count == wanted else draw(math.inf)[0]
+    # Should too few rows meet the deadline, it is put off. The sample is the same either way.
+    expected_arrivals = OVERSAMPLING * (k + 10)
+    while True:
+        sample, drawn_count = draw(expected_arrivals)
+        if drawn_count == wanted:
+            return sample
+        expected_arrivals *= 4

@@ -1,6 +1,7 @@
 """The skew-safe operators against their plain, single-task equivalents."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pagetide.operators import sampling, set_joins, skew
 from pagetide.operators.graphs import connected_components, follow_links
+from pagetide.operators.ranking import top_per_group
 from pagetide.operators.sampling import stratified_sample
 from pagetide.operators.timeline import Timeline, highest, nearest, number_rows, total
 from pagetide.sources.tables import literal_table
@@ -178,3 +180,27 @@ def test_copies_are_as_likely_to_be_drawn_as_unique_rows(spark):
     copies = stratified_sample(table, ["stratum"], 20).where("n = 299").count()
     expected, deviation = 6000 * 0.3, (6000 * 0.3 * 0.7) ** 0.5
     assert abs(copies - expected) < 4 * deviation
+
+
+def test_what_a_sample_shuffles_grows_far_slower_than_the_table(spark, monkeypatch):
+    stored, shuffled = [], []
+    materialize = sampling.materialize
+    monkeypatch.setattr(
+        sampling, "materialize", lambda t: stored.append(materialize(t)) or stored[-1]
+    )
+    for size in (20_000, 2_000_000):
+        stratified_sample(spark.range(size).selectExpr("id", "id % 2 AS stratum"), ["stratum"], 100)
+        bands, full_bands = stored[-2:]
+        rows_let_through = bands.join(full_bands, ["_stratum", "_band"]).agg(F.sum("_rows"))
+        shuffled.append(bands.count() + rows_let_through.first()[0])
+    assert shuffled[1] < 2 * shuffled[0] < 12_000
+
+
+def test_a_hot_group_is_spread_even_for_a_large_k(spark, settings, capsys):
+    settings(UNMERGED_SHUFFLES)
+    rows = spark.range(40_000).selectExpr("id", "least(id, 3) AS key")
+    top = top_per_group(rows, ["key"], [F.desc("id")], 5000)
+    top.explain()
+    assert re.findall(r"hashpartitioning\(key#\w+, (\D?)", capsys.readouterr().out) == ["", "_"]
+    hot = [(40_000 - place, 3, place) for place in range(1, 5001)]
+    assert_rows(top, [(0, 0, 1), (1, 1, 1), (2, 2, 1), *hot])
