@@ -13,7 +13,11 @@ def without_section(comment: Column) -> Column:
     return F.regexp_replace(comment, SECTION_MARK, "")
 
 
+def word_sequence(comment: Column) -> Column:
+    """A comment's words in any script, in lower case and in order."""
+    return F.regexp_extract_all(F.lower(F.coalesce(comment, F.lit(""))), F.lit(WORD), 0)
+
+
 def comment_words(comment: Column) -> Column:
-    """A comment's distinct words in any script, in lower case and order of first use."""
-    text = F.lower(F.coalesce(comment, F.lit("")))
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), 0))
+    """A comment's distinct words, in order of first use."""
+    return F.array_distinct(word_sequence(comment))

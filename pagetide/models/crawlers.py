@@ -1,11 +1,16 @@
 """Flags pages whose views look like crawling, to keep them out of trend lists.
 
-People sleep, and come in fits and starts. A crawler asks for about the same number of views in
-every hour. Both are modelled on the logarithm of a page's hourly views, less the page's own mean,
-so that pages of any size are comparable. An hour without a line says nothing, as files go missing.
+People sleep, and a crawler does not. Every page is weighed between two accounts: that its views
+come at one rate around the clock, or that they follow a daily rhythm, be it its audience's or one
+from another time zone. Two things are compared: in which of the hours that have a file the page has
+a line at all, and how its views are spread over those. Few views simply give little evidence.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from collections.abc import Callable
+from operator import mul
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pagetide.analytics.traffic import PAGE
@@ -13,78 +18,126 @@ from pagetide.operators.decoding import hourly_views
 from pagetide.operators.skew import salted_join
 from pagetide.storage import materialize, materialize_measured
 
-# Smaller counts are mostly chance, and show neither a rhythm nor the lack of one.
-MIN_HOURLY_VIEWS = 5
-# Crawling has to explain a page e**4, about 55, times better than reading does.
-MIN_EVIDENCE = 4.0
+# Crawling has to explain a page e**8, about 3,000, times better than reading does.
+MIN_EVIDENCE = 8.0
+# The share of pages that are expected to be read at other hours than the rest of their language.
+OTHER_TIME_ZONES = 0.2
+# In learning what is normal, no page weighs more than one of so many views an hour, and no hour
+# more than a few of its page's. Neither a large crawler nor a news peak can then shape the rhythm.
+FULL_WEIGHT_VIEWS = 10
+PEAK_FACTOR = 4
+# The squared relative scatter of a steady source, beyond that of a Poisson count.
+CRAWLER_DISPERSION = 0.05
 
 
-def _hourly_deviations(dump_lines: DataFrame, sites: DataFrame, min_views: int) -> DataFrame:
-    """Each hour of a page with enough views: its `deviation` from the page's `level`, in logs.
+def _whole_page() -> WindowSpec:
+    """A page has one row for each hour at most, so the calendar bounds this window."""
+    return Window.partitionBy(*reversed(PAGE))
 
-    A page's `audience` is its language, or its project if that has none.
-    """
-    page, log_views = Window.partitionBy(*reversed(PAGE)), F.ln("views")
+
+def _page_hours(dump_lines: DataFrame, sites: DataFrame) -> DataFrame:
+    """Each hour in which a page has `views`. Its `audience` is its language, else its project."""
     return (
         hourly_views(dump_lines)
         .groupBy(*PAGE, "file_hour")
         .agg(F.sum("view_counts").alias("views"))
-        .withColumn("total_views", F.sum("views").over(page))
-        .withColumn("level", F.avg(log_views).over(page))
-        .where(F.col("total_views") >= min_views)
-        .join(sites, "project", "left")
-        .select(
-            *PAGE,
-            F.coalesce("lang_code", "project").alias("audience"),
-            F.hour("file_hour").alias("hour"),
-            "total_views",
-            "level",
-            (log_views - F.col("level")).alias("deviation"),
-        )
+        .withColumn("level", F.avg("views").over(_whole_page()))
+        .join(sites.select("project", "lang_code"), "project", "left")
+        .withColumns({"audience": F.coalesce("lang_code", "project"), "hour": F.hour("file_hour")})
+        .drop("lang_code")
     )
 
 
-def _log_likelihood(observed_variance: Column, expected_variance: Column) -> Column:
-    """Of a page's hours, if they scatter normally with the expected variance."""
-    misfit = F.ln(expected_variance) + observed_variance / expected_variance
-    return -(F.col("hours_seen") - 1) * misfit / 2
+def _rhythms(hours: DataFrame, files_by_hour: list[int]) -> DataFrame:
+    """Each audience's `log_rate` by hour of the day, around 0, and its variance as `swing`."""
+    views, level = F.col("views"), F.col("level")
+    weighed = F.least(views / level, F.lit(PEAK_FACTOR)) * F.least(level, F.lit(FULL_WEIGHT_VIEWS))
+    by_hour = (
+        hours.groupBy("audience", "hour")
+        .agg(F.sum(weighed).alias("views"))
+        .groupBy("audience")
+        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "views"))).alias("views"))
+        .select("*", F.posexplode(F.lit(files_by_hour)).alias("hour", "files"))
+        .where("files > 0")
+    )
+
+    def mean(value: Column) -> Column:
+        share = F.col("files") / sum(files_by_hour)
+        return F.sum(value * share).over(Window.partitionBy("audience"))
+
+    log_rate = F.ln((F.zeroifnull(views[F.col("hour")]) + F.col("files")) / F.col("files"))
+    centred = by_hour.withColumn("log_rate", log_rate - mean(log_rate))
+    return centred.withColumn("swing", mean(F.col("log_rate") ** 2)).drop("views", "files")
+
+
+def _scatter_of_presence(files: int) -> Column:
+    """The variance of a sum over a page's hours, if those were any of the files alike."""
+    return F.count("*") * (files - F.count("*")) / max(files - 1, 1)
+
 
+def _audience_rhythm(files: int, dispersion: float) -> Column:
+    """The log-likelihood ratio of the audience's rhythm against none, for overdispersed counts."""
+    further = F.col("further")
 
-def detect_crawled_pages(dump_lines: DataFrame, sites: DataFrame, min_views: int = 50) -> DataFrame:
-    """Score each page with at least `min_views`, and flag those that are probably crawled.
+    def fit(mean: Column) -> Column:
+        limit = (further + 1 / dispersion) * F.log1p(dispersion * mean)
+        return F.zeroifnull(further * F.ln(mean)) - limit
+
+    by_presence = F.sum("log_rate") - F.max("swing") / 2 * _scatter_of_presence(files)
+    return by_presence + F.sum(fit(F.col("if_read")) - fit(F.col("if_crawled")))
+
+
+def _any_rhythm(files_by_hour: list[int], dispersion: float) -> Column:
+    """The same for a daily wave as deep as the audience's, averaged over the hour of its peak."""
+    files, mean = sum(files_by_hour), F.col("if_crawled")
+    surprise = 1 + (F.col("further") - mean) / (1 + dispersion * mean)
+
+    def along(wave: Callable[[float], float]) -> Column:
+        heights = [wave(hour * math.pi / 12) for hour in range(24)]
+        usual = sum(map(mul, heights, files_by_hour)) / max(files, 1)
+        return F.sum(surprise * (F.lit(heights)[F.col("hour")] - usual))
+
+    by_counts = (F.count("*") - 1) * F.max(mean / (1 + dispersion * mean))
+    strength = 2 * F.max("swing") * (along(math.cos) ** 2 + along(math.sin) ** 2)
+    # Close to the logarithm of the Bessel function I0, at the root of the strength.
+    log_bessel = F.sqrt(1 + strength) - 1 - F.log1p(strength) / 4
+    return log_bessel - F.max("swing") / 2 * (_scatter_of_presence(files) + by_counts)
+
+
+def detect_crawled_pages(dump_lines: DataFrame, sites: DataFrame) -> DataFrame:
+    """Score every viewed page, and flag those that are probably crawled.
 
     From all pages together it learns each audience's daily rhythm, and how far readers stray from
     it. `evidence` is the log-likelihood ratio of steady traffic against that rhythm.
     """
-    hours = materialize(_hourly_deviations(dump_lines, sites, min_views))
-    deviation, is_telling = F.col("deviation"), F.exp("level") >= MIN_HOURLY_VIEWS
-    usual = F.avg(deviation).alias("usual")
-    rhythms = hours.where(is_telling).groupBy("audience", "hour").agg(usual)
-    pages, reader_variance = materialize_measured(
-        salted_join(hours, rhythms, ["audience", "hour"], "left")
-        .groupBy(*PAGE, "audience", "total_views", "level")
-        .agg(
-            F.count("*").alias("hours_seen"),
-            F.var_samp(deviation).alias("off_flat"),
-            F.var_samp(deviation - F.col("usual")).alias("off_rhythm"),
+    hours, file_hours = materialize_measured(
+        _page_hours(dump_lines, sites), F.collect_set("file_hour")
+    )
+    files_by_hour = [sum(file.hour == hour for file in file_hours) for hour in range(24)]
+    rhythms = materialize(_rhythms(hours, files_by_hour))
+
+    # A line has one view at least, so only the further ones say more than that it is there.
+    hours = hours.withColumns({"further": F.col("views") - 1.0, "if_crawled": F.col("level") - 1})
+    further, if_crawled, if_read = map(F.col, ["further", "if_crawled", "if_read"])
+    rate, weight = F.exp("log_rate"), F.least(if_read, F.lit(FULL_WEIGHT_VIEWS)) ** 2
+    excess_scatter = F.try_divide((further - if_read) ** 2 - further, if_read**2)
+    hours, scatter = materialize_measured(
+        salted_join(hours, rhythms, ["audience", "hour"]).withColumn(
+            "if_read", if_crawled * rate / F.avg(rate).over(_whole_page())
         ),
-        F.zeroifnull(F.avg(F.when(is_telling, F.col("off_rhythm")))),
+        F.try_divide(F.sum(weight * F.least(excess_scatter, F.lit(PEAK_FACTOR))), F.sum(weight)),
     )
+    dispersion = max(scatter or 0, CRAWLER_DISPERSION)
 
-    # Even a perfectly steady source scatters like a Poisson count.
-    by_chance = F.exp(-F.col("level"))
-    if_read = F.greatest(by_chance, F.lit(reader_variance))
-    if_crawled = F.least(F.greatest("off_flat", by_chance), if_read)
-    crawled = _log_likelihood(F.col("off_flat"), if_crawled)
-    read = _log_likelihood(F.col("off_rhythm"), if_read)
-    evidence = F.zeroifnull(F.when(is_telling, crawled - read))
-    # A news peak fits neither explanation, so fitting one of them less badly is not enough.
-    is_steady = F.zeroifnull("off_flat") <= 2 * if_read
-    return pages.select(
-        *PAGE,
-        "audience",
-        "total_views",
-        "hours_seen",
+    usual = math.log(1 - OTHER_TIME_ZONES) + _audience_rhythm(len(file_hours), dispersion)
+    other = math.log(OTHER_TIME_ZONES) + _any_rhythm(files_by_hour, dispersion)
+    evidence = -F.greatest(usual, other) - F.log1p(F.exp(-F.abs(usual - other)))
+    # A news peak fits neither account, so fitting one of them less badly is not enough.
+    level = F.max("level")
+    is_steady = F.zeroifnull(F.var_samp("views")) <= 2 * level * (1 + CRAWLER_DISPERSION * level)
+    return hours.groupBy(*PAGE, "audience").agg(
+        F.sum("views").alias("total_views"),
+        F.count("*").alias("hours_seen"),
         evidence.alias("evidence"),
         (is_steady & (evidence >= MIN_EVIDENCE)).alias("is_automated"),
     )

@@ -9,7 +9,7 @@ everything is tied to nothing, and it handles all languages in one job.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetide.functions.comments import comment_words, without_section
+from pagetide.functions.comments import comment_words, without_section, word_sequence
 from pagetide.functions.dates import week_start
 from pagetide.operators import changes
 from pagetide.operators.graphs import follow_links
@@ -21,10 +21,12 @@ from pagetide.storage import materialize
 # if chance would hardly produce one such pair among all those of their language.
 MIN_TOGETHER = 2
 MIN_LIFT = 3.0
-MIN_TOPIC_WORDS = 2
 KEYWORDS = 6
-# A topic is rising if its share grew by more than two standard errors.
-RISING_SCORE = 2.0
+# A topic is rising if its share grew by more than three standard errors. Many topics and weeks are
+# tested at once, so that two would often be reached by chance.
+RISING_SCORE = 3.0
+UNKNOWN_LANGUAGE = "und"
+UNASSIGNED = "(unassigned)"
 
 WORD = ["lang_code", "word"]
 TOPIC = ["lang_code", "topic"]
@@ -35,13 +37,15 @@ def tokenized_comments(events: DataFrame, sites: DataFrame) -> DataFrame:
     languages = sites.groupBy("wiki").agg(F.min("lang_code").alias("lang_code")).dropna()
     return (
         changes.human_edits(events, "edit_comment", "event_time")
-        .join(languages, "wiki")
+        .where(F.trim("edit_comment") != "")
+        .join(languages, "wiki", "left")
+        .fillna({"lang_code": UNKNOWN_LANGUAGE})
         .select(
             "seq",
             "lang_code",
             week_start(F.col("event_time")).alias("week"),
             comment_words(F.col("edit_comment")).alias("words"),
-            comment_words(without_section(F.col("edit_comment"))).alias("written"),
+            word_sequence(without_section(F.col("edit_comment"))).alias("written"),
         )
     )
 
@@ -89,32 +93,69 @@ def learn_topics(comments: DataFrame) -> DataFrame:
     return heads.join(counted, WORD)
 
 
+def _topic_words(comments: DataFrame) -> DataFrame:
+    """Each word's `topic`, its `uses`, and the `weight` of its vote for that topic.
+
+    A word that is tied to no other is a topic if people write it on its own, like "typo", and else
+    a filler. Its vote counts for less, since it may go with anything.
+    """
+    learned = materialize(learn_topics(comments))
+    followed = learned.where(F.col("word") != F.col("topic")).select(*TOPIC).distinct()
+    tied = materialize(salted_join(learned, followed, TOPIC, "left_semi"))
+    alone = (
+        comments.where(F.size(F.array_distinct("written")) == 1)
+        .groupBy("lang_code", F.col("written")[0].alias("word"))
+        .agg(F.count("*").alias("uses"))
+        .where(F.col("uses") >= MIN_TOGETHER)
+        .join(tied, WORD, "left_anti")
+        .withColumns({"topic": F.col("word"), "weight": F.lit(1)})
+    )
+    return tied.withColumn("weight", F.lit(2)).unionByName(alone)
+
+
 def _keywords(vocabulary: DataFrame) -> DataFrame:
-    """The commonest words of each topic. A word on its own is no topic."""
+    """The commonest words of each topic."""
     ranked_words = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return (
         top_per_group(vocabulary, TOPIC, [F.desc("uses"), "word"], KEYWORDS)
         .groupBy(*TOPIC)
-        .agg(ranked_words.alias("words"))
-        .where(F.size("words") >= MIN_TOPIC_WORDS)
-        .select(*TOPIC, F.array_join("words", " ").alias("keywords"))
+        .agg(F.array_join(ranked_words, " ").alias("keywords"))
     )
 
 
 def _weekly_comments(comments: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Count the comments by week and by the topic that most of their words belong to."""
-    mentions = comments.select("seq", "lang_code", "week", F.explode("words").alias("word"))
+    """Count all comments by week and by the topic that their words vote for, if any."""
+    mentions = comments.select("seq", "lang_code", "week", F.explode_outer("words").alias("word"))
     return (
-        salted_join(mentions, vocabulary, WORD)
+        salted_join(mentions, vocabulary, WORD, "left")
+        .fillna({"topic": UNASSIGNED, "weight": 0})
         .groupBy("seq", "week", *TOPIC)
-        .agg(F.count("*").alias("words"))
+        .agg(F.sum("weight").alias("votes"))
         .groupBy("seq", "week", "lang_code")
-        .agg(F.max_by("topic", F.struct("words", "topic")).alias("topic"))
+        .agg(F.max_by("topic", F.struct("votes", "topic")).alias("topic"))
         .groupBy(*TOPIC, "week")
         .agg(F.count("*").alias("comments"))
     )
 
 
+def _with_quiet_weeks(weekly: DataFrame) -> DataFrame:
+    """A row for every topic in every week of its language, with that week's `total` of comments."""
+    totals = weekly.groupBy("lang_code", "week").agg(F.sum("comments").alias("total"))
+    calendars = (
+        totals.withColumn("total_before", _week_before("total", "lang_code"))
+        .groupBy("lang_code")
+        .agg(F.collect_list(F.struct("week", "total", "total_before")).alias("weeks"))
+    )
+    counts = F.sort_array(F.collect_list(F.struct("week", "comments"))).alias("counts")
+    topics = materialize(weekly.groupBy(*TOPIC).agg(counts))
+    return (
+        salted_join(topics, calendars, ["lang_code"])
+        .select(*TOPIC, "counts", F.inline("weeks"))
+        .withColumn("comments", F.zeroifnull(F.map_from_entries("counts")[F.col("week")]))
+        .drop("counts")
+    )
+
+
 def _week_before(column: str, *keys: str) -> Column:
     weeks = Window.partitionBy(*keys).orderBy(F.unix_date("week"))
     return F.sum(column).over(weeks.rangeBetween(-7, -7))
@@ -123,31 +164,27 @@ def _week_before(column: str, *keys: str) -> Column:
 def topic_trends(events: DataFrame, sites: DataFrame) -> DataFrame:
     """Each topic's keywords, its share of a language's comments per week, and whether it rose.
 
-    `share_change` compares with the calendar week before, and is null if the language had no
-    comments on any topic then.
+    Every comment that a person wrote counts once: under `UNASSIGNED` if it has no topic, and under
+    `UNKNOWN_LANGUAGE` if its wiki has no language. `share_change` compares with the calendar week
+    before, and is null if the language had no comments then.
     """
     comments = materialize(tokenized_comments(events, sites))
-    vocabulary = materialize(learn_topics(comments))
-    topics = materialize(_keywords(vocabulary))
-    weekly = materialize(_weekly_comments(comments, vocabulary.join(topics, TOPIC, "left_semi")))
+    vocabulary = materialize(_topic_words(comments))
+    weekly = _with_quiet_weeks(materialize(_weekly_comments(comments, vocabulary)))
 
-    totals = weekly.groupBy("lang_code", "week").agg(F.sum("comments").alias("total"))
-    totals = totals.withColumn("total_before", _week_before("total", "lang_code"))
     now, before = F.col("comments"), F.zeroifnull(_week_before("comments", *TOPIC))
     total, total_before = F.col("total"), F.col("total_before")
     pooled = (now + before) / (total + total_before)
     standard_error = F.sqrt(pooled * (1 - pooled) * (1 / total + 1 / total_before))
     change = now / total - before / total_before
-    return (
-        weekly.join(totals, ["lang_code", "week"])
-        .join(topics, TOPIC)
-        .select(
-            *TOPIC,
-            "keywords",
-            "week",
-            "comments",
-            (now / total).alias("share"),
-            change.alias("share_change"),
-            (change > RISING_SCORE * standard_error).eqNullSafe(True).alias("is_rising"),
-        )
+    # Half a comment is taken off either week, or a handful would pass for a trend.
+    is_rising = change - (1 / total + 1 / total_before) / 2 > RISING_SCORE * standard_error
+    return weekly.join(_keywords(vocabulary), TOPIC, "left").select(
+        *TOPIC,
+        "keywords",
+        "week",
+        "comments",
+        (now / total).alias("share"),
+        change.alias("share_change"),
+        (is_rising & (F.col("topic") != UNASSIGNED)).eqNullSafe(True).alias("is_rising"),
     )

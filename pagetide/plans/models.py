@@ -40,7 +40,7 @@ def page_rhythm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def automated_traffic_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each well-read page's hourly views look like crawling, and on what evidence."""
+    """Whether each page's hourly views look like crawling, and on what evidence."""
     return crawlers.detect_crawled_pages(*read_tables(spark, data_dir, "dump_lines", "wiki_sites"))
 
 

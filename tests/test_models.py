@@ -166,7 +166,7 @@ def test_rhythm_clusters_are_tight(spark, data_dir):
 
 def dump_lines(spark, hourly_views: dict[str, list[int]]):
     lines = [
-        (f"pageviews-20240301-{hour:02}0000.gz", f"{page} {views} 0")
+        (f"pageviews-2024030{1 + hour // 24}-{hour % 24:02}0000.gz", f"{page} {views} 0")
         for page, hours in hourly_views.items()
         for hour, views in enumerate(hours)
     ]
@@ -193,6 +193,48 @@ def test_crawled_pages_are_told_from_audiences_in_two_time_zones(spark):
     assert {row[:2] for row in flagged.collect()} == {("en", "Crawled"), ("unlisted", "Crawled")}
 
 
+def test_every_page_is_scored_and_slow_crawlers_are_flagged(spark):
+    rng = np.random.default_rng(1)
+    daytime = 1 + 0.85 * np.sin(np.arange(96) / 24 * 2 * np.pi)
+    pages = {f"en Read_{n}": rng.poisson(0.05 * 1.1**n * daytime) for n in range(80)}
+    pages["en Slow"], pages["en Sparse"] = rng.poisson(2, 96), [0, 1] * 48
+    pages["en Once"] = [0] * 6 + [1]
+    rows = crawlers.detect_crawled_pages(
+        dump_lines(spark, pages), samples.table(spark, "wiki_sites", [])
+    )
+    rows = {row.page_title: row for row in rows.collect()}
+    assert len(rows) == len(pages) and all(row.evidence != 0 for row in rows.values())
+    assert {title for title, row in rows.items() if row.is_automated} == {"Slow", "Sparse"}
+    assert rows["Read_79"].evidence < -100 and -1.5 < rows["Once"].evidence < 0
+
+
+def test_every_comment_counts_and_a_vanished_topic_shows_zero(spark):
+    # Made-up comments, by wiki and week.
+    said = [("enwiki", 0, text) for text in ["typo", "Typo!", "a typo typo", "?", "odd words", " "]]
+    said += [("enwiki", 1, "once"), ("nowiki", 0, "typo"), (None, 0, "typo")]
+    rows = [
+        event(n, week * 7 * 1440, wiki=w, edit_comment=c) for n, (w, week, c) in enumerate(said)
+    ]
+    sites = samples.table(spark, "wiki_sites", [("en", "enwiki", "en", "wiki", False)])
+    trends = topics.topic_trends(samples.table(spark, "change_events", rows), sites)
+    assert_rows(
+        trends.select("lang_code", "topic", F.day("week"), "comments", "share", "is_rising"),
+        [
+            ("en", "typo", 19, 3, 0.6, False),
+            ("en", "typo", 26, 0, 0.0, False),
+            ("en", "(unassigned)", 19, 2, 0.4, False),
+            ("en", "(unassigned)", 26, 1, 1.0, False),
+            ("und", "typo", 19, 2, 1.0, False),
+        ],
+    )
+
+
+def test_a_repeated_word_invents_no_neighbours(spark):
+    events = samples.table(spark, "change_events", [event(1, edit_comment="aa bb aa cc")])
+    comments = topics.tokenized_comments(events, samples.table(spark, "wiki_sites", []))
+    assert comments.first().written == ["aa", "bb", "aa", "cc"]
+
+
 def test_planted_topics_are_found_per_language_and_the_growing_one_rises(spark, small_slices):
     # Made-up comments: six subjects, mixed with filler words that go with all of them.
     subjects = ["goal match league coach", "lava crater ash magma", "vote party seat poll"]
