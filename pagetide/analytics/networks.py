@@ -27,16 +27,21 @@ class EditGraph:
     links: DataFrame
 
 
-def edit_graph(events: DataFrame, *, editors_per_wiki: bool = False) -> EditGraph:
-    """Build the graph. With `editors_per_wiki`, an account is a separate editor in each wiki."""
-    editor = ["wiki", "user_name"] if editors_per_wiki else ["user_name"]
+def _touches(events: DataFrame, editor: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The `seq` at which each editor first edited each page, and each editor's `editor_id`."""
     touches = materialize(
         changes.human_edits(events, *WIKI_PAGE, "user_name")
         .groupBy(*WIKI_PAGE, "user_name")
         .agg(F.min("seq").alias("seq"))
     )
+    return touches, materialize(touches.groupBy(*editor).agg(F.min("seq").alias("editor_id")))
+
+
+def edit_graph(events: DataFrame, *, editors_per_wiki: bool = False) -> EditGraph:
+    """Build the graph. With `editors_per_wiki`, an account is a separate editor in each wiki."""
+    editor = ["wiki", "user_name"] if editors_per_wiki else ["user_name"]
+    touches, editors = _touches(events, editor)
     first_edit = F.min("seq")
-    editors = materialize(touches.groupBy(*editor).agg(first_edit.alias("editor_id")))
     pages = materialize(
         touches.groupBy(*WIKI_PAGE).agg(first_edit.alias("page_id"), F.count("*").alias("editors"))
     )
@@ -89,13 +94,14 @@ def editor_groups(events: DataFrame) -> DataFrame:
 
     A page ties its editors to one of them, its anchor, instead of pairing them all with each other.
     """
-    graph = edit_graph(events)
-    anchors = materialize(graph.links.groupBy("page_id").agg(F.min("editor_id").alias("anchor")))
-    ties = salted_join(graph.links, anchors, ["page_id"]).select("editor_id", "anchor")
+    touches, editors = _touches(events, ["user_name"])
+    links = materialize(salted_join(touches, editors, ["user_name"]).drop("user_name", "seq"))
+    anchors = materialize(links.groupBy(*WIKI_PAGE).agg(F.min("editor_id").alias("anchor")))
+    ties = salted_join(links, anchors, WIKI_PAGE).select("editor_id", "anchor")
     labels = connected_components(ties.toDF("a", "b")).toDF("editor_id", "label")
     anchored = anchors.groupBy(F.col("anchor").alias("editor_id")).count()
     members = materialize(
-        graph.editors.join(labels, "editor_id", "left")
+        editors.join(labels, "editor_id", "left")
         .join(anchored, "editor_id", "left")
         .select("user_name", F.coalesce("label", "editor_id").alias("label"), "count")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.operators.skew import SaltedRows, salted_join
-from pagetide.storage import materialize, materialize_measured, short_lived_tables
+from pagetide.storage import materialize, materialize_measured, row_count, short_lived_tables
 
 JUMPS_PER_PASS = 3
 
@@ -94,7 +94,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     contractions = []
     with short_lived_tables(edges.sparkSession) as keep:
-        while not (edges := materialize(_simple_edges(edges))).isEmpty():
+        while row_count(edges := materialize(_simple_edges(edges))):
             contractions.append(_downhill_labels(edges))
             edges = _relabel(edges, contractions[-1], "a", "b")
         labels = edges.toDF("node", "label")
