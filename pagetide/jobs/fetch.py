@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pagetide import storage, transfer
 from pagetide.errors import PagetideError
 from pagetide.functions import dumps
-from pagetide.sources.tables import literal_table
+from pagetide.sources.tables import empty_table, literal_table
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +21,10 @@ FETCH_LAG_DAYS = 1
 TIMEOUT_SECONDS = 30
 CONNECTIONS = 8
 
+# Failed downloads are kept in this table inside the archive.
+FAILURES_FOLDER = "_failed_downloads"
+FAILURES = "failed_at timestamp, address string, file_path string, reason string, error string"
+
 
 def calendar(spark: SparkSession, days: Iterable[date]) -> DataFrame:
     """The given days as a table with the column `dump_date`."""
@@ -53,47 +57,70 @@ def landed_files(days: DataFrame, archive_dir: str) -> DataFrame:
     return folders.dropna().distinct().mapInArrow(listing, "file_path string, size_bytes bigint")
 
 
-def fetch_dumps(
-    days: DataFrame,
+def check_address(base_url: str) -> None:
+    if not urlsplit(base_url).scheme:
+        raise PagetideError(f"{base_url!r} is no address; it should start like https://")
+
+
+def download_files(
+    files: DataFrame,
     base_url: str,
     archive_dir: str,
     *,
     connections: int = CONNECTIONS,
     timeout: float = TIMEOUT_SECONDS,
 ) -> DataFrame:
+    """Download each `source_path` to its `file_path`, and return the rows with what happened.
+
+    A file that arrived has its `line_count`. Any other has an `error` and its `reason` (not_found,
+    damaged_copy or request_failed), which `failed_downloads` keeps. A request is given up after
+    `timeout` seconds of silence, and a failure stops nothing else. At most `connections` requests
+    are open at once, out of consideration for the publisher.
+    """
+    base_url = base_url.rstrip("/")
+    archive_uri = storage.qualified_uri(files.sparkSession, archive_dir)
+    download = partial(
+        transfer.download_batches, base_url=base_url, archive_uri=archive_uri, timeout=timeout
+    )
+    attempts = files.repartition(connections).mapInArrow(
+        download, f"{files.schema.toDDL()}, line_count bigint, reason string, error string"
+    )
+    attempts, failures = storage.materialize_measured(attempts, F.count("error"))
+    if failures:
+        address = F.concat(F.lit(f"{base_url}/"), "source_path").alias("address")
+        failed = attempts.where("error IS NOT NULL").select(
+            F.current_timestamp().alias("failed_at"), address, "file_path", "reason", "error"
+        )
+        failed.hint("rebalance").write.mode("append").parquet(f"{archive_dir}/{FAILURES_FOLDER}")
+        log.warning("%d downloads failed; see %s/%s", failures, archive_dir, FAILURES_FOLDER)
+    return attempts
+
+
+def failed_downloads(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Every download into the archive that has ever failed: when, from where and why."""
+    if not storage.exists(spark, f"{archive_dir}/{FAILURES_FOLDER}"):
+        return empty_table(spark, FAILURES)
+    return spark.read.schema(FAILURES).parquet(f"{archive_dir}/{FAILURES_FOLDER}/*.parquet")
+
+
+def fetch_dumps(days: DataFrame, base_url: str, archive_dir: str, **options) -> DataFrame:
     """Fetch the files that the archive lacks for each `dump_date`, and return what happened.
 
     The result is the manifest with an `outcome` (skipped, fetched or failed), the `line_count` of
-    each fetched file and the `error` of each failed one. A request is given up after `timeout`
-    seconds of silence, and a failure stops nothing else. At most `connections` requests are open
-    at once, out of consideration for the publisher.
+    each fetched file and the `error` of each failed one. `options` are those of `download_files`.
     """
-    if not urlsplit(base_url).scheme:
-        raise PagetideError(f"{base_url!r} is no address; it should start like https://")
-    archive_uri = storage.qualified_uri(days.sparkSession, archive_dir)
+    check_address(base_url)
     # Stored before any download, so that a repeated task cannot see this run's files as old ones.
     manifest = storage.materialize(
         dump_manifest(days).join(landed_files(days, archive_dir), "file_path", "left")
     )
     is_missing = F.col("size_bytes").isNull()
-    download = partial(
-        transfer.download_batches,
-        base_url=base_url.rstrip("/"),
-        archive_uri=archive_uri,
-        timeout=timeout,
-    )
     missing = manifest.where(is_missing).drop("size_bytes")
-    attempts = missing.repartition(connections).mapInArrow(
-        download, f"{missing.schema.toDDL()}, line_count bigint, error string"
-    )
-    attempts, failures = storage.materialize_measured(attempts, F.count("error"))
-    if failures:
-        log.warning("%d dump files could not be fetched from %s", failures, base_url)
-
     outcome = F.when(F.col("error").isNull(), "fetched").otherwise("failed")
     skipped = manifest.where(~is_missing).withColumn("outcome", F.lit("skipped"))
     return (
-        attempts.withColumn("outcome", outcome)
+        download_files(missing, base_url, archive_dir, **options)
+        .withColumn("outcome", outcome)
         .unionByName(skipped, allowMissingColumns=True)
         .select(*missing.columns, "outcome", "line_count", "error")
     )

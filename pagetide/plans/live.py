@@ -10,7 +10,13 @@ from pagetide.plans.sql_parts import (
     member,
     text,
 )
-from pagetide.sources.tables import read_tables, stream_table
+from pagetide.sources.tables import (
+    BATCH_BYTES,
+    read_table,
+    read_tables,
+    stream_in_order,
+    stream_table,
+)
 from pagetide.storage import scratch_folder
 from pagetide.streaming import bursts, counters, dedup, followups, page_state, sessions, watchlist
 
@@ -60,9 +66,13 @@ QUALIFY place <= 10
 """
 
 
-def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event stream without repeated deliveries."""
-    events = stream_table(spark, data_dir, "change_events", batch_bytes=None)
+def stream_event_dedup(
+    spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The event stream, replayed in order of arrival, without repeated deliveries."""
+    stored = read_table(spark, data_dir, "change_events")
+    needed = stored.select("seq", "meta", "change_type", "wiki", "title")
+    events = stream_in_order(needed, "seq", batch_bytes)
     return dedup.deduplicate_events(events, scratch_folder(spark, "dedup"))
 
 
@@ -94,9 +104,11 @@ FROM numbered GROUP BY user_name, session_no
 """
 
 
-def stream_edit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_edit_bursts(
+    spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """An alert, at most once an hour, for each page with five edits in ten minutes."""
-    events = stream_table(spark, data_dir, "change_events", batch_bytes=None)
+    events = stream_table(spark, data_dir, "change_events", batch_bytes)
     return bursts.detect_bursts(events, scratch_folder(spark, "bursts"))
 
 
@@ -133,9 +145,11 @@ QUALIFY row_number() OVER (PARTITION BY wiki, title ORDER BY meta.dt DESC, seq D
 """
 
 
-def stream_new_page_followups(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_page_followups(
+    spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Every new page, with the edits that others made to it in its first hour."""
-    events = stream_table(spark, data_dir, "change_events", batch_bytes=None)
+    events = stream_table(spark, data_dir, "change_events", batch_bytes)
     return followups.track_followups(events, scratch_folder(spark, "followups"))
 
 

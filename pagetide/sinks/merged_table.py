@@ -21,6 +21,8 @@ Merge = Callable[[DataFrame], DataFrame]
 
 FOLDERS_PER_MERGE = 16
 MERGE_LEVELS = 6
+# A reader of sorted files skips or reads so many rows at a time.
+SORTED_PAGE_ROWS = 2_000
 
 
 def _spans() -> list[int]:
@@ -52,13 +54,14 @@ class MergedTable:
     """A table of `schema` at `path`.
 
     `merge` combines the rows of several batches and must be associative. Without one, batches are
-    simply appended.
+    simply appended. Files are sorted by `sort_by`, so that filters on those columns skip most rows.
     """
 
     spark: SparkSession
     path: str
     schema: str
     merge: Merge | None = None
+    sort_by: tuple[str, ...] = ()
 
     def add(self, changes: DataFrame, batch_no: int) -> DataFrame:
         """Store a batch that is already merged within itself, and return it as stored.
@@ -77,6 +80,11 @@ class MergedTable:
     def has_batch(self, batch_no: int) -> bool:
         return self._exists(batch_no, span=1)
 
+    def next_batch(self) -> int:
+        """The number that the next batch gets."""
+        folders = self._cover(0, math.inf)
+        return int(folders[-1].rpartition("-")[2]) + 1 if folders else 0
+
     def read(self, before: float = math.inf) -> DataFrame:
         """The table now, or as it was `before` a batch."""
         return self._read_merged(self._cover(0, before))
@@ -86,8 +94,12 @@ class MergedTable:
 
     def _publish(self, rows: DataFrame, first: int, span: int) -> None:
         typed = rows.to(StructType.fromDDL(self.schema))
-        stamped = typed.withColumn("batch_no", F.lit(first).cast("bigint"))
-        storage.publish_once(self.spark, self.path, _folder(first, span), stamped.write.parquet)
+        stamped, options = typed.withColumn("batch_no", F.lit(first).cast("bigint")), {}
+        if self.sort_by:
+            stamped = stamped.hint("rebalance", self.sort_by[0]).sortWithinPartitions(*self.sort_by)
+            options = {"parquet.page.row.count.limit": SORTED_PAGE_ROWS}
+        write = stamped.write.options(**options).parquet
+        storage.publish_once(self.spark, self.path, _folder(first, span), write)
 
     def _cover(self, first: int, stop: float) -> list[str]:
         """The fewest folders that hold the batches from `first` up to `stop`, without a listing."""

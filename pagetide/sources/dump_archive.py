@@ -1,7 +1,10 @@
 """The archive of hourly gzip dump files, with one folder per day."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from fnmatch import fnmatchcase
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +12,8 @@ from pyspark.sql import functions as F
 from pagetide import storage
 from pagetide.functions import dumps
 from pagetide.operators.decoding import decode_dump_lines
-from pagetide.sources.tables import ANY_FILE_AGE, empty_table
+from pagetide.sources import gzip_files
+from pagetide.sources.tables import ANY_FILE_AGE, empty_table, literal_table
 
 LINES_SCHEMA = "folder string, file_name string, is_oversized boolean, line_text string"
 # A file is oversized if it is twice one core's share of a load: never if small, always if large.
@@ -24,15 +28,9 @@ def _unescaped(name: Column) -> Column:
     return F.when(name.contains("%"), decoded).otherwise(name)
 
 
-def _as_dump_lines(text: DataFrame, oversized_bytes: int) -> DataFrame:
-    """Describe each line's file; `folder` is its last three folders. Filters on it skip files."""
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -4), "/", 3)
-    return text.select(
-        folder.alias("folder"),
-        _unescaped(F.col("_metadata.file_name")).alias("file_name"),
-        (F.col("_metadata.file_size") > oversized_bytes).alias("is_oversized"),
-        F.col("value").alias("line_text"),
-    )
+def _day_folder(path: Column) -> Column:
+    """The last three folders of a path."""
+    return F.substring_index(F.substring_index(path, "/", -4), "/", 3)
 
 
 def spread_oversized(lines: DataFrame) -> DataFrame:
@@ -63,6 +61,40 @@ def day_folders(spark: SparkSession, archive_dir: str) -> list[str]:
     ]
 
 
+def read_dump_files(spark: SparkSession, archive_dir: str, sizes: Mapping[str, int]) -> DataFrame:
+    """The unchanged lines of the files whose paths in the archive and sizes are given.
+
+    Spark's text reader takes all the files that it can, and skips those that a filter on `folder`
+    or `file_name` rules out. The few others are streamed by Python tasks.
+    """
+    archive_uri = storage.qualified_uri(spark, archive_dir)
+    cores = spark.sparkContext.defaultParallelism
+    oversized_bytes = min(max(2 * sum(sizes.values()) // cores, SMALL_FILE_BYTES), LARGE_FILE_BYTES)
+    lines = empty_table(spark, LINES_SCHEMA)
+    unusual = gzip_files.unusual_files(archive_uri, list(sizes))
+    if usual := sorted(sizes.keys() - unusual):
+        paths = [storage.without_globbing(f"{archive_dir}/{path}") for path in usual]
+        text = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False).text(paths)
+        lines = lines.union(
+            text.select(
+                _day_folder(F.col("_metadata.file_path")),
+                _unescaped(F.col("_metadata.file_name")),
+                F.col("_metadata.file_size") > oversized_bytes,
+                "value",
+            )
+        )
+    if unusual:
+        rows = [(path, sizes[path] > oversized_bytes) for path in sorted(unusual)]
+        files = literal_table(spark, rows, "file_path string, is_oversized boolean")
+        text = files.repartition(len(rows)).mapInArrow(
+            partial(gzip_files.read_lines, root_uri=archive_uri),
+            f"{files.schema.toDDL()}, value binary",
+        )
+        place = _day_folder(F.col("file_path")), dumps.base_name(F.col("file_path"))
+        lines = lines.union(text.select(*place, "is_oversized", F.col("value").cast("string")))
+    return lines
+
+
 def read_dump_lines(
     spark: SparkSession,
     archive_dir: str,
@@ -74,18 +106,13 @@ def read_dump_lines(
     Only those folders are listed, and a missing one has no lines. With `hour`, no file of another
     hour is opened.
     """
-    paths = [archive_dir] if folders is None else [f"{archive_dir}/{f}" for f in set(folders)]
-    paths = sorted(path for path in paths if storage.exists(spark, path))
-    if not paths:
-        return empty_table(spark, LINES_SCHEMA)
-    reader = spark.read.options(
-        recursiveFileLookup=True, pathGlobFilter=dumps.name_glob(hour), ignoreCorruptFiles=False
-    )
-    total_bytes = sum(storage.size_in_bytes(spark, path) for path in paths)
-    fair_share = total_bytes // spark.sparkContext.defaultParallelism
-    oversized_bytes = min(max(2 * fair_share, SMALL_FILE_BYTES), LARGE_FILE_BYTES)
-    lines = _as_dump_lines(reader.text(paths), oversized_bytes)
-    return lines if folders is None else lines.where(F.col("folder").isin(*folders))
+    entries = gzip_files.list_entries(storage.qualified_uri(spark, archive_dir), folders)
+    sizes = {
+        path: entry.size
+        for path, entry in entries.items()
+        if entry.is_file and fnmatchcase(entry.base_name, dumps.name_glob(hour))
+    }
+    return read_dump_files(spark, archive_dir, sizes)
 
 
 def scan_dumps(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -98,12 +125,30 @@ def scan_dumps(spark: SparkSession, archive_dir: str) -> DataFrame:
     )
 
 
-def stream_dump_lines(spark: SparkSession, archive_dir: str, files_per_batch: int) -> DataFrame:
-    """The lines of hourly files as they land anywhere in the archive, however old they look."""
-    reader = spark.readStream.options(
+def stream_dump_files(spark: SparkSession, archive_dir: str, files_per_batch: int) -> DataFrame:
+    """The path and size of hourly files as they land anywhere in the archive, however old.
+
+    Spark does not look into folders such as `_old` unless they are named to it. Those that exist
+    when the stream starts are, and so a later one is read from the next start on.
+    """
+    storage.require(spark, archive_dir, "dump archive")
+    archive_uri = storage.qualified_uri(spark, archive_dir)
+    hidden = [
+        f"/{path}"
+        for path, entry in gzip_files.list_entries(archive_uri, None).items()
+        if not entry.is_file and entry.base_name.startswith(gzip_files.HIDDEN)
+    ]
+    root = unquote(archive_uri).replace(":///", ":/", 1)
+    parent, _, name = storage.without_globbing(root).rpartition("/")
+    roots = [(name + storage.without_globbing(path)).replace(",", r"\,") for path in ["", *hidden]]
+    files = spark.readStream.load(
+        f"{parent}/{{{','.join(roots)}}}",
+        "binaryFile",
+        "path string, modificationTime timestamp, length bigint, content binary",
         recursiveFileLookup=True,
         pathGlobFilter=dumps.NAME_GLOB,
         maxFilesPerTrigger=files_per_batch,
         maxFileAge=ANY_FILE_AGE,
     )
-    return _as_dump_lines(reader.text(archive_dir), LARGE_FILE_BYTES)
+    is_hourly = dumps.hour_in_name(dumps.base_name(F.col("path"))).isNotNull()
+    return files.where(is_hourly).select(F.substr("path", F.lit(len(root) + 2)), "length")

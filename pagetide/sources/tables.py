@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from pagetide import storage
@@ -33,6 +34,10 @@ SCHEMAS = {
         "new_bytes bigint, parent_rev_id bigint, rev_id bigint, log_action string, "
         "move_target string"
     ),
+    "dead_letter_repairs": (
+        "repair_id bigint, submitted_at timestamp_ntz, partition_id bigint, record_offset bigint, "
+        "payload binary"
+    ),
 }
 
 BATCH_BYTES = 64 * 2**30
@@ -51,22 +56,36 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def file_stream(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader that takes files of any age, oldest first, up to `batch_bytes` per micro-batch."""
+    return spark.readStream.options(maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=batch_bytes)
+
+
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Follow a table as a stream of its files, at most `batch_bytes` of them per micro-batch.
-
-    Files are taken by age, which says nothing about their rows. A job that needs its rows in order,
-    or that would keep revising its results without, passes None and gets the backlog as one batch.
-    """
+    """Follow a table as a `file_stream`. A file's age says nothing about the order of its rows."""
     storage.require(spark, f"{data_dir}/{name}.parquet", f"table {name}")
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    reader = file_stream(spark, batch_bytes).schema(SCHEMAS[name])
     # A file stream refuses a plain file, but follows a glob that matches a file or a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def stream_in_order(rows: DataFrame, order: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Replay stored rows as a stream whose micro-batches are ascending ranges of a column.
+
+    The ranges are written as files, each dated a second after the one before.
+    """
+    spark = rows.sparkSession
+    folder = storage.scratch_folder(spark, "ranges")
+    writer = rows.repartitionByRange(order).write.option("maxRecordsPerFile", 0)
+    writer.mode("append").parquet(folder)
+    for name in storage.list_names(spark, folder):
+        if name.startswith("part-"):
+            storage.set_modified(spark, f"{folder}/{name}", int(name.split("-")[1]) + 1)
+    return file_stream(spark, batch_bytes).schema(rows.schema).parquet(folder)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few rows as part of the query plan, so that no Python worker starts to read them."""
     columns = StructType.fromDDL(schema)

@@ -1,9 +1,10 @@
 """Folders on the shared file system: listing, atomic publishing and intermediate tables."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import partial
 from typing import Any
@@ -46,9 +47,39 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString().rstrip("/")
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+def plain_path(location: str) -> str:
+    """A location without its scheme and host."""
+    return re.sub(r"^[\w+.-]+:(//[^/]*)?", "", location)
+
+
+def without_globbing(path: str) -> str:
+    """The path as a pattern that matches only itself, since Spark's readers take patterns."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    filesystem, location = _locate(spark, target)
+    filesystem.mkdirs(location.getParent())
+    if not filesystem.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def set_modified(spark: SparkSession, path: str, epoch_seconds: int) -> None:
+    filesystem, location = _locate(spark, path)
+    filesystem.setTimes(location, epoch_seconds * 1000, -1)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
     filesystem, location = _locate(spark, path)
-    return filesystem.getContentSummary(location).getLength()
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -60,7 +91,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 @contextmanager
-def _own_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+def own_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
     """A new, uniquely named folder that is removed again when the block ends."""
     path = make_folder(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
     try:
@@ -80,7 +111,7 @@ def publish_once(spark: SparkSession, parent: str, name: str, write: Callable[[s
     filesystem, target = _locate(spark, f"{parent}/{name}")
     if filesystem.exists(target):
         return False
-    with _own_folder(spark, parent, "_staging") as staging:
+    with own_folder(spark, parent, "_staging") as staging:
         write(f"{staging}/{name}")
         _, finished = _locate(spark, f"{staging}/{name}")
         # Renaming onto a folder that has appeared meanwhile would move this one inside it.
@@ -117,7 +148,7 @@ def short_lived_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Da
     streaming jobs use this so that their steps do not pile up in the checkpoint folder.
     """
     outer = _scratch_parent(spark)
-    with _own_folder(spark, outer, "steps") as folder:
+    with own_folder(spark, outer, "steps") as folder:
         token = _table_folder.set(folder)
         try:
             yield partial(_store, folder=outer)

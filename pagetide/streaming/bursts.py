@@ -17,13 +17,14 @@ from pagetide.operators.graphs import follow_links
 from pagetide.operators.skew import salted_join
 from pagetide.operators.timeline import Timeline, nearest, total
 from pagetide.sinks.merged_table import MergedTable, newest_by
-from pagetide.storage import materialize, materialize_measured
+from pagetide.storage import materialize
+from pagetide.streaming.history import FOREVER, LAYOUT, Periods, page_bucket
 from pagetide.streaming.runner import MicroBatch, run_batches
 
 # A moment is one page at one event time, `at`, in microseconds. Its lowest seq identifies it.
-MOMENTS = "wiki string, title string, at bigint, edits bigint, moment_id bigint"
+MOMENTS = "wiki string, title string, at bigint, edits bigint, moment_id bigint, bucket int"
 # A withdrawn alert has no `recent_edits`.
-ALERTS = "wiki string, title string, at bigint, recent_edits bigint"
+ALERTS = "wiki string, title string, at bigint, recent_edits bigint, bucket int"
 MOMENT = [*WIKI_PAGE, "at"]
 
 
@@ -45,7 +46,7 @@ class BurstRule:
 
 
 def _merge_moments(moments: DataFrame) -> DataFrame:
-    return moments.groupBy(*MOMENT).agg(
+    return moments.groupBy("bucket", *MOMENT).agg(
         F.sum("edits").alias("edits"), F.min("moment_id").alias("moment_id")
     )
 
@@ -106,25 +107,26 @@ def _revised_alerts(
 ) -> DataFrame:
     """The alerts to add, change or withdraw now that some of the `moments` have `arrived`."""
     at, since = F.col("at"), F.col("since")
-    pages, earliest = materialize_measured(
-        arrived.groupBy(*WIKI_PAGE).agg(F.min(at).alias("since")), F.min(since)
+    first = F.min(at) - max(rule.window, rule.quiet)
+    periods = Periods(
+        arrived.groupBy(*WIKI_PAGE).agg(
+            F.min(at).alias("since"), first.alias("first"), F.lit(FOREVER).alias("last")
+        )
     )
-    if earliest is None:
-        return alerts.limit(0)
-    # The literal bounds let the scans skip all files that are older than this batch.
-    standing = materialize(alerts.where(at > earliest - rule.quiet).dropna().join(pages, WIKI_PAGE))
+    standing = periods.select(alerts.dropna())
     settled = standing.where(at < since).groupBy(*WIKI_PAGE).agg(F.max(at).alias("last_alert"))
-    pages = pages.join(settled, WIKI_PAGE, "left").select(
-        *WIKI_PAGE, F.greatest(since, F.col("last_alert") + rule.quiet).alias("since")
+    busy = materialize(_busy_moments(periods.select(moments), rule))
+    busy = (
+        salted_join(busy, settled, WIKI_PAGE, "left")
+        .where(at >= F.greatest(since, F.col("last_alert") + rule.quiet))
+        .drop("since", "last_alert")
     )
-    nearby = salted_join(moments.where(at > earliest - rule.window), pages, WIKI_PAGE)
-    busy = _busy_moments(nearby.where(at > since - rule.window), rule).where(at >= since)
     reopened = standing.where(at >= since).select(*MOMENT)
     return _space_out(busy, rule.quiet).join(reopened, MOMENT, "full")
 
 
 def _alerts_table(spark: SparkSession, job_dir: str) -> MergedTable:
-    return MergedTable(spark, f"{job_dir}/alerts", ALERTS, newest_by(*MOMENT))
+    return MergedTable(spark, f"{job_dir}/alerts", ALERTS, newest_by("bucket", *MOMENT), LAYOUT)
 
 
 def read_alerts(spark: SparkSession, job_dir: str) -> DataFrame:
@@ -139,7 +141,7 @@ def detect_bursts(
 ) -> DataFrame:
     """Keep the table of alerts current from a stream of events, and return it."""
     spark = events.sparkSession
-    moments = MergedTable(spark, f"{job_dir}/moments", MOMENTS, _merge_moments)
+    moments = MergedTable(spark, f"{job_dir}/moments", MOMENTS, _merge_moments, LAYOUT)
     alerts = _alerts_table(spark, job_dir)
 
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
@@ -148,13 +150,14 @@ def detect_bursts(
             revised = _space_out(_busy_moments(arrived, rule), rule.quiet)
         else:
             revised = _revised_alerts(arrived, moments.read(), alerts.read(batch.number), rule)
-        alerts.add(revised, batch.number)
+        alerts.add(revised.select("*", page_bucket()), batch.number)
 
     edits = changes.edits(events, *WIKI_PAGE, "event_time").select(
         *WIKI_PAGE,
         epoch_micros(F.col("event_time")).alias("at"),
         F.lit(1).alias("edits"),
         F.col("seq").alias("moment_id"),
+        page_bucket(),
     )
     run_batches(edits, job_dir, handle, every)
     return read_alerts(spark, job_dir)

@@ -18,27 +18,29 @@ def passed_events_table(spark: SparkSession, job_dir: str) -> MergedTable:
     return MergedTable(spark, f"{job_dir}/events", PASSED_EVENTS)
 
 
+def _first_deliveries(batch: DataFrame) -> DataFrame:
+    """An id is new if all the `deliveries` that it has ever had are among this batch's events."""
+    own_group = F.when(F.isnull("event_id"), F.col("event.seq"))
+    is_known = F.max("deliveries") > F.count("event")
+    return (
+        batch.groupBy("event_id", own_group)
+        .agg(F.min("event").alias("event"), is_known.alias("is_known"))
+        .where(~F.col("is_known").eqNullSafe(True))
+        .select("event.*")
+    )
+
+
 def deduplicate_events(events: DataFrame, job_dir: str, *, every: str | None = None) -> DataFrame:
     """Append the first delivery of each event id, and every event without an id, to a table.
 
     The first delivery is the lowest `seq` of the first batch that has the id. `dropDuplicates`
-    would keep an arbitrary one and send all copies to one task, so this is an aggregation instead:
-    an id is new if the batch that it was first seen in is also the last.
+    would keep an arbitrary one and send all copies to one task, so the state is an aggregation
+    instead, which holds just a count for each id.
     """
-    events = changes.having(events).select(
-        "seq", "event_id", "event_time", "change_type", "wiki", "title"
-    )
-    has_id = F.col("event_id").isNotNull()
-    # In a stream this is the time of the micro-batch, which a replay reads from the checkpoint.
-    batch_time = F.current_timestamp().alias("batch_time")
-    first_deliveries = (
-        events.where(has_id)
-        .select(batch_time, "*")
-        .groupBy("event_id")
-        .agg(F.min(F.struct("*")).alias("first"), F.max("batch_time").alias("last_batch_time"))
-        .where(F.col("first.batch_time") == F.col("last_batch_time"))
-        .select("first.*")
-        .drop("batch_time")
-    )
-    passed = first_deliveries.union(events.where(~has_id))
-    return upsert_stream(passed, passed_events_table(events.sparkSession, job_dir), job_dir, every)
+    event = F.struct("seq", "event_id", "event_time", "change_type", "wiki", "title")
+    events = changes.having(events).select("event_id", event.alias("event"))
+    identified = events.dropna(subset="event_id")
+    counts = identified.groupBy("event_id").agg(F.count("*").alias("deliveries"))
+    both = events.unionByName(counts, allowMissingColumns=True)
+    table = passed_events_table(events.sparkSession, job_dir)
+    return upsert_stream(both, table, job_dir, every, prepare=_first_deliveries)

@@ -3,13 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide import storage
 from pagetide.functions import dumps
 from pagetide.operators.decoding import decode_dump_lines
 from pagetide.operators.projection import with_computed_once
-from pagetide.sources.dump_archive import spread_oversized, stream_dump_lines
-from pagetide.streaming.runner import append_to_table
+from pagetide.sources.dump_archive import read_dump_files, spread_oversized, stream_dump_files
+from pagetide.streaming.runner import MicroBatch, run_batches
 
 FILES_PER_BATCH = 4096
+VIEWS = "view_date date, view_hour int, project string, page_title string, view_counts bigint"
+
+
+def _view_rows(lines: DataFrame) -> DataFrame:
+    timed = with_computed_once(lines, file_hour=dumps.hour_in_name(F.col("file_name")))
+    return decode_dump_lines(timed).select(
+        F.col("file_hour").cast("date").alias("view_date"),
+        F.hour("file_hour").alias("view_hour"),
+        "project",
+        "page_title",
+        "view_counts",
+    )
 
 
 def ingest_dumps(
@@ -22,16 +35,16 @@ def ingest_dumps(
 ) -> DataFrame:
     """Append each regularly named file exactly once to the table `job_dir/views`, and return it.
 
-    Date and hour come from the file's name, so a file may land late and in any folder.
+    Date and hour come from the file's name, so a file may land late and in any folder. The table is
+    partitioned by batch, which appears whole or not at all, and within that by `view_date`.
     """
-    name, file_hour = F.col("file_name"), F.col("file_hour")
-    lines = spread_oversized(stream_dump_lines(spark, archive_dir, files_per_batch))
-    timed = with_computed_once(lines, file_hour=dumps.hour_in_name(name))
-    rows = decode_dump_lines(timed.where(file_hour.isNotNull())).select(
-        file_hour.cast("date").alias("view_date"),
-        F.hour(file_hour).alias("view_hour"),
-        "project",
-        "page_title",
-        "view_counts",
-    )
-    return append_to_table(rows, job_dir, "views", "view_date", every=every)
+    table_dir = f"{job_dir}/views"
+
+    def load(files: DataFrame, batch: MicroBatch) -> None:
+        lines = read_dump_files(spark, archive_dir, dict(files.collect()))
+        writer = _view_rows(spread_oversized(lines)).write.partitionBy("view_date")
+        storage.publish_once(spark, table_dir, f"batch={batch.name}", writer.parquet)
+
+    run_batches(stream_dump_files(spark, archive_dir, files_per_batch), job_dir, load, every)
+    stored = spark.read.schema(VIEWS).parquet(storage.make_folder(spark, table_dir))
+    return stored.select("view_date", "view_hour", "project", "page_title", "view_counts")

@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from pagetide.functions.dates import MINUTE_MICROS, epoch_micros, from_epoch_micros
 from pagetide.operators import changes
 from pagetide.operators.changes import WIKI_PAGE
-from pagetide.operators.skew import salted_join
 from pagetide.operators.timeline import Timeline, nearest, total
 from pagetide.sinks.merged_table import MergedTable, newest_by
-from pagetide.storage import materialize, materialize_measured
+from pagetide.storage import materialize
+from pagetide.streaming.history import LAYOUT, Periods, page_bucket
 from pagetide.streaming.runner import MicroBatch, run_batches
 
 # `at` is the event time in microseconds.
-ACTIONS = "seq bigint, wiki string, title string, user_name string, at bigint, creates boolean"
+ACTIONS = (
+    "seq bigint, wiki string, title string, user_name string, at bigint, creates boolean, "
+    "bucket int"
+)
 NEW_PAGES = (
     "seq bigint, wiki string, title string, created_at timestamp_ntz, followups bigint, "
     "first_followup_at timestamp_ntz"
@@ -28,19 +31,8 @@ OPENS, EDIT, CLOSES = -1, 0, 1
 
 def _near(actions: DataFrame, others: DataFrame, before: int, after: int) -> DataFrame:
     """The actions from `before` the first to `after` the last of the `others` on their page."""
-    spans, (first, last) = materialize_measured(
-        others.groupBy(*WIKI_PAGE).agg(
-            (F.min("at") - before).alias("first"), (F.max("at") + after).alias("last")
-        ),
-        F.struct(F.min("first"), F.max("last")),
-    )
-    # The literal bounds let the scan skip all files outside the period.
-    recent = actions.where(F.col("at").between(F.lit(first), F.lit(last)))
-    return (
-        salted_join(recent, spans, WIKI_PAGE)
-        .where(F.col("at").between(F.col("first"), F.col("last")))
-        .select(*actions.columns)
-    )
+    first, last = (F.min("at") - before).alias("first"), (F.max("at") + after).alias("last")
+    return Periods(others.groupBy(*WIKI_PAGE).agg(first, last)).select(actions)
 
 
 def match_followups(creations: DataFrame, edits: DataFrame, period: int) -> DataFrame:
@@ -93,15 +85,13 @@ def track_followups(
     """Keep the table of new pages and their follow-ups current from a stream, and return it."""
     spark = events.sparkSession
     period = period_minutes * MINUTE_MICROS
-    history = MergedTable(spark, f"{job_dir}/actions", ACTIONS)
+    history = MergedTable(spark, f"{job_dir}/actions", ACTIONS, sort_by=LAYOUT)
     new_pages = new_pages_table(spark, job_dir)
 
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
         arrived = history.add(rows, batch.number)
         known = history.read()
-        creations = known.where("creates")
-        if batch.number > 0:
-            creations = materialize(_near(creations, arrived, before=period, after=0))
+        creations = materialize(_near(known.where("creates"), arrived, before=period, after=0))
         edits = _near(known.where(~F.col("creates")), creations, before=0, after=period)
         new_pages.add(match_followups(creations, edits, period), batch.number)
 
@@ -114,6 +104,7 @@ def track_followups(
             "user_name",
             epoch_micros(F.col("event_time")).alias("at"),
             (F.col("change_type") == "new").alias("creates"),
+            page_bucket(),
         )
     )
     run_batches(actions, job_dir, handle, every)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pagetide import storage
 from pagetide.functions.dates import from_epoch_micros
 from pagetide.sinks.text import row_in_task
-from pagetide.sources.tables import BATCH_BYTES, SCHEMAS
+from pagetide.sources.tables import BATCH_BYTES, SCHEMAS, file_stream
 from pagetide.streaming.runner import MicroBatch, append_to_table
 
 # Every in-sync replica must acknowledge a record; a send is retried three times, a second apart.
@@ -51,7 +51,7 @@ class FolderTopic:
         storage.publish_once(records.sparkSession, self.path, batch.name, positioned.write.parquet)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        return self._open(spark, spark.readStream.option("maxBytesPerTrigger", self.batch_bytes))
+        return self._open(spark, file_stream(spark, self.batch_bytes))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records so far, as a table."""

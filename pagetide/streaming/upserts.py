@@ -14,17 +14,19 @@ def upsert_stream(
     job_dir: str,
     every: str | None = None,
     after_batch: Callable[[DataFrame, int], object] | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Add each batch of changed rows to `table`, and return the table when the stream ends.
 
-    `after_batch` receives the stored changes and the batch's number, to maintain further tables.
+    `prepare` turns a batch into the rows to store. `after_batch` receives those as stored, with the
+    batch's number, to maintain further tables.
     """
 
     def handle(changed: DataFrame, batch: MicroBatch) -> None:
         if table.has_batch(batch.number):
             # The rows are stored already, but Spark commits its state only if they are computed.
             changed.write.format("noop").mode("append").save()
-        stored = table.add(changed, batch.number)
+        stored = table.add(prepare(changed), batch.number)
         if after_batch:
             after_batch(stored, batch.number)
 

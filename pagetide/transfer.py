@@ -7,13 +7,14 @@ import gzip
 import sys
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, suppress
-from http.client import HTTPException
+from http.client import HTTPException, IncompleteRead
 from itertools import groupby
 from operator import itemgetter
 from pathlib import PurePosixPath
 from typing import BinaryIO
+from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
@@ -24,21 +25,24 @@ from pyspark import cloudpickle
 USER_AGENT = "pagetide"
 CHUNK_BYTES = 2**20
 GATHER_BYTES = 2**24
-TRANSFER_ERRORS = (OSError, EOFError, HTTPException, zlib.error)
+GZIP_MAGIC = b"\x1f\x8b"
+DAMAGE_ERRORS = (gzip.BadGzipFile, EOFError, zlib.error, IncompleteRead)
+TRANSFER_ERRORS = (*DAMAGE_ERRORS, OSError, HTTPException)
 
 
-def _resolve(root_uri: str, relative: str) -> tuple[fs.FileSystem, str]:
-    parts = PurePosixPath(relative)
-    if parts.is_absolute() or ".." in parts.parts:
+def resolve(root_uri: str, relative: str = "") -> tuple[fs.FileSystem, str]:
+    """The file system of a folder, and the path in it of the folder or of something inside."""
+    inside = PurePosixPath(relative)
+    if inside.is_absolute() or ".." in inside.parts:
         raise ValueError(f"{relative!r} is not a path inside the archive")
     filesystem, root = fs.FileSystem.from_uri(root_uri.replace("s3a://", "s3://", 1))
-    return filesystem, f"{root}/{parts}"
+    return filesystem, "/".join([root, *inside.parts])
 
 
 @contextmanager
 def _atomic_file(root_uri: str, relative: str) -> Iterator[BinaryIO]:
     """Write under a name unique to this attempt, and take the final name only on success."""
-    filesystem, path = _resolve(root_uri, relative)
+    filesystem, path = resolve(root_uri, relative)
     filesystem.create_dir(path.rpartition("/")[0])
     attempt = f"{path}.{uuid.uuid4().hex}.tmp"
     try:
@@ -82,25 +86,72 @@ def download(url: str, archive_uri: str, file_path: str, timeout: float) -> int:
         announced = response.headers.get("Content-Length", "")
         if announced.isdigit() and int(announced) != copy.tell():
             raise EOFError(f"Received {copy.tell()} of {announced} bytes")
+        if not copy.tell():
+            raise EOFError("Received no bytes")
     return lines
 
 
+def _failure_reason(failure: Exception) -> str:
+    is_gone = isinstance(failure, HTTPError) and failure.code in (404, 410)
+    if is_gone or isinstance(getattr(failure, "reason", None), FileNotFoundError):
+        return "not_found"
+    return "damaged_copy" if isinstance(failure, DAMAGE_ERRORS) else "request_failed"
+
+
 def download_batches(
     batches: Iterable[pa.RecordBatch], base_url: str, archive_uri: str, timeout: float
 ) -> Iterator[pa.RecordBatch]:
-    """Download each `source_path` to its `file_path`, adding `line_count` or else `error`."""
-    for batch in batches:
-        line_counts, errors = [], []
-        for file in batch.to_pylist():
-            url, lines, error = f"{base_url}/{file['source_path']}", None, None
+    """Download each `source_path` to its `file_path`; add `line_count`, or `reason` and `error`."""
+    added = {"line_count": pa.int64(), "reason": pa.string(), "error": pa.string()}
+
+    def attempt(file: dict) -> tuple:
+        url = f"{base_url}/{file['source_path']}"
+        try:
+            return download(url, archive_uri, file["file_path"], timeout), None, None
+        except TRANSFER_ERRORS as failure:
+            return None, _failure_reason(failure), f"{type(failure).__name__}: {failure}"
+
+    return (_with_results(batch, attempt, added) for batch in batches)
+
+
+def _with_results(
+    batch: pa.RecordBatch, work: Callable[[dict], tuple], added: dict[str, pa.DataType]
+) -> pa.RecordBatch:
+    results = pa.array(list(map(work, batch.to_pylist())), pa.struct(added))
+    return pa.record_batch(batch.columns + results.flatten(), [*batch.schema.names, *added])
+
+
+def inspect_files(batches: Iterable[pa.RecordBatch], archive_uri: str) -> Iterator[pa.RecordBatch]:
+    """Add the state that each `file_path` is `found` in, and its `line_count` if that is sound."""
+
+    def inspect(file: dict) -> tuple:
+        filesystem, path = resolve(archive_uri, file["file_path"])
+        if not filesystem.get_file_info(path).is_file:
+            return "missing", None
+        with filesystem.open_input_file(path) as content:
+            start = content.read_at(len(GZIP_MAGIC), 0)
+            if not start or not GZIP_MAGIC.startswith(start):
+                return "not_gzip" if start else "empty", None
             try:
-                lines = download(url, archive_uri, file["file_path"], timeout)
-            except TRANSFER_ERRORS as failure:
-                error = f"{type(failure).__name__}: {failure}"
-            line_counts.append(lines)
-            errors.append(error)
-        counted = batch.append_column("line_count", pa.array(line_counts, pa.int64()))
-        yield counted.append_column("error", pa.array(errors, pa.string()))
+                content.seek(0)
+                return "sound", _count_lines(content)
+            except DAMAGE_ERRORS:
+                return "cut_off", None
+
+    added = {"found": pa.string(), "line_count": pa.int64()}
+    return (_with_results(batch, inspect, added) for batch in batches)
+
+
+def set_aside_files(
+    batches: Iterable[pa.RecordBatch], archive_uri: str
+) -> Iterator[pa.RecordBatch]:
+    """Give each `file_path` that is still there a name that no load reads."""
+    for batch in batches:
+        for file_path in batch["file_path"].to_pylist():
+            filesystem, path = resolve(archive_uri, file_path)
+            with suppress(FileNotFoundError):
+                filesystem.move(path, f"{path}.{uuid.uuid4().hex}.damaged")
+        yield batch
 
 
 def list_folders(batches: Iterable[pa.RecordBatch], archive_uri: str) -> Iterator[pa.RecordBatch]:
@@ -108,7 +159,7 @@ def list_folders(batches: Iterable[pa.RecordBatch], archive_uri: str) -> Iterato
     schema = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64()})
     for batch in batches:
         for folder in batch["folder"].to_pylist():
-            filesystem, path = _resolve(archive_uri, folder)
+            filesystem, path = resolve(archive_uri, folder)
             files = [
                 {"file_path": f"{folder}/{entry.base_name}", "size_bytes": entry.size}
                 for entry in filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))

@@ -7,9 +7,20 @@ import pytest
 
 from pagetide.errors import UnsafeLocationError
 from pagetide.plans import live
+from pagetide.plans.catalog import sql_of
 from pagetide.sinks import merged_table
-from pagetide.sources.tables import read_tables
-from pagetide.streaming import bursts, counters, dedup, followups, page_state, sessions, watchlist
+from pagetide.sinks.merged_table import MergedTable
+from pagetide.sources.tables import literal_table, read_tables
+from pagetide.streaming import (
+    bursts,
+    counters,
+    dedup,
+    followups,
+    history,
+    page_state,
+    sessions,
+    watchlist,
+)
 from pagetide.streaming.rejects import read_rejects
 from tests import samples
 from tests.comparison import assert_matches_sql, assert_rows
@@ -58,6 +69,47 @@ def test_disorder_restarts_and_crashes_change_nothing(inbox, crash, small_slices
     assert_matches_sql(result, sql, inbox.data_dir)
 
 
+@pytest.mark.parametrize(
+    "plan", [live.stream_event_dedup, live.stream_edit_bursts, live.stream_new_page_followups]
+)
+def test_many_shuffled_files_in_bounded_batches_give_the_same_result(spark, inbox, settings, plan):
+    settings(
+        {"spark.sql.adaptive.coalescePartitions.enabled": str(plan is not live.stream_event_dedup)}
+    )
+    events = samples.awkward_events(random.Random(3), 1200)
+    inbox.deliver(events[:400], events[400:800], events[800:])
+    assert_matches_sql(plan(spark, inbox.data_dir, batch_bytes=1), sql_of(plan), inbox.data_dir)
+
+
+def test_a_repeat_never_passes_even_if_it_overtakes_the_original(inbox):
+    inbox.deliver(
+        [event(9, event_id="x"), event(8, event_id="x")], [event(1, event_id="x"), event(2)]
+    )
+    assert_rows(dedup.deduplicate_events(inbox.stream(), inbox.job_dir).select("seq"), [(8,), (2,)])
+
+
+def test_one_late_event_does_not_rescan_the_history_of_other_pages(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), followups.ACTIONS, sort_by=history.LAYOUT)
+    hour = 3_600_000_000
+    actions = spark.range(1_000_000).selectExpr(
+        "id AS seq", "'enwiki' AS wiki", "string(id % 500) AS title", f"id div 500 * {hour} AS at"
+    )
+    table.add(actions.select("*", history.page_bucket()), 0)
+    late_and_punctual = [
+        ("enwiki", "7", 0, history.FOREVER),
+        ("enwiki", "8", 1999 * hour, history.FOREVER),
+    ]
+    periods = history.Periods(
+        literal_table(spark, late_and_punctual, "wiki string, title string, first long, last long")
+    )
+    assert periods.select(table.read()).count() == 2001
+
+    touched = table.read().where(periods.touched)
+    touched.collect()
+    scan = touched._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 20_000
+
+
 def test_a_long_running_stream_stays_right_across_compactions(inbox, monkeypatch):
     monkeypatch.setattr(merged_table, "FOLDERS_PER_MERGE", 3)
     events = samples.awkward_events(random.Random(2), 440)
