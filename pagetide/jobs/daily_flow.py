@@ -9,17 +9,24 @@ from pyspark.sql import functions as F
 from pagetide import storage
 from pagetide.jobs.audit import audit_dates
 from pagetide.jobs.fetch import calendar, fetch_dumps
-from pagetide.jobs.load import load_days
+from pagetide.jobs.load import LATE_DAYS, load_days
 from pagetide.sources.view_table import read_views
 
 
 def refresh_days(
-    spark: SparkSession, base_url: str, archive_dir: str, table_dir: str, days: Sequence[date]
+    spark: SparkSession,
+    base_url: str,
+    archive_dir: str,
+    table_dir: str,
+    days: Sequence[date],
+    late_days: int = LATE_DAYS,
 ) -> DataFrame:
     """Bring the archive and the table up to date for `days`, and return one summary per day.
 
-    Files that cannot be fetched and days without data stop nothing. Files from an earlier attempt
-    count as fetched and are not requested again, so a rerun gives the same summary.
+    Files that cannot be fetched and days without data stop nothing; `fetch.failed_downloads` says
+    which and why. Files from an earlier attempt count as fetched and are not requested again, so a
+    rerun gives the same summary. A day's files are also sought in the next `late_days` folders, and
+    no other date of the table is changed.
     """
     failed = F.col("outcome") == "failed"
     files = (
@@ -30,6 +37,6 @@ def refresh_days(
             F.count_if(failed).cast("int").alias("files_failed"),
         )
     )
-    load_days(spark, archive_dir, storage.make_folder(spark, table_dir), days)
+    load_days(spark, archive_dir, storage.make_folder(spark, table_dir), days, late_days=late_days)
     audits = audit_dates(read_views(spark, table_dir).where(F.col("view_date").isin(*days)))
     return files.join(audits, "view_date", "left").fillna(0)

@@ -9,7 +9,7 @@ from pagetide.functions.json_fields import field_instant, field_integer, field_t
 from pagetide.operators.decoding import decode_archive, decode_records, topic_edits
 from pagetide.operators.ranking import first_deliveries
 from pagetide.operators.timeline import number_rows
-from pagetide.sinks.parquet import read_back, store_partitions
+from pagetide.sinks.parquet import read_back, store_table
 
 # What the progress log shows in place of a key that an event lacks.
 NOT_AVAILABLE = "N/A"
@@ -41,12 +41,12 @@ def write_edit_table(archive_lines: DataFrame, table_dir: str, quarantine_dir: s
     with storage.short_lived_tables(archive_lines.sparkSession):
         typed = storage.materialize(typed)
         rejects = typed.where(is_defective).select("line_seq", "line_text", "defect")
-        store_partitions(rejects.withColumnRenamed("defect", "reason"), quarantine_dir, "reason")
+        store_table(rejects.withColumnRenamed("defect", "reason"), quarantine_dir, "reason")
 
         edits = typed.where(~is_defective).drop("defect", "line_text")
         edits = first_deliveries(edits, "event_id", "line_seq")
         edits = edits.withColumn("event_date", F.col("event_time").cast("date"))
-        return store_partitions(edits, table_dir, "event_date")
+        return store_table(edits, table_dir, "event_date")
 
 
 def write_size_history(events: DataFrame, table_dir: str) -> DataFrame:
@@ -64,13 +64,20 @@ def dead_letters(decoded_records: DataFrame, *further: Column) -> DataFrame:
 
 
 def write_dead_letters(records: DataFrame, quarantine_dir: str) -> DataFrame:
-    """Store whole days of a topic's undecodable records for repair, and return the quarantine.
+    """Add a topic's undecodable records to the quarantine, once each, and return the quarantine.
 
-    Letters of other days stay, so they outlast the topic's retention.
+    Letters are only ever added, so they outlast the topic's retention.
     """
+    spark, position = records.sparkSession, ["appended_on", "partition_id", "record_offset"]
     day = F.col("appended_at").cast("date").alias("appended_on")
     letters = dead_letters(decode_records(records), day)
-    return store_partitions(letters, quarantine_dir, "appended_on")
+    with storage.short_lived_tables(spark):
+        found, days = storage.materialize_measured(letters, F.collect_set("appended_on"))
+        stored = read_back(letters, storage.make_folder(spark, quarantine_dir))
+        fresh = found.join(stored.where(F.col("appended_on").isin(days)), position, "left_anti")
+        writer = fresh.hint("rebalance", "appended_on").write.mode("append")
+        writer.parquet(quarantine_dir, partitionBy="appended_on")
+    return read_back(letters, quarantine_dir)
 
 
 def number_edits(records: DataFrame) -> DataFrame:

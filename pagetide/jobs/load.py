@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 # By default a day is loaded two days later, and a smoke load reads hour 10 alone.
 LOAD_LAG_DAYS = 2
 SMOKE_HOUR = 10
+# By the time a day is loaded, its late files can have landed in so many later folders.
+LATE_DAYS = LOAD_LAG_DAYS
 SAMPLE_ROWS = 10
 
 
@@ -54,6 +56,15 @@ def _write(rows: DataFrame, table_dir: str, replace_table: bool) -> tuple[int, l
     return seen.get["rows"], sorted(seen.get["dates"])
 
 
+def _warn_of_strays(lines: DataFrame, dates: Sequence[date]) -> None:
+    """Name the files that lie in the folders of `dates`, but belong to none of them."""
+    in_own_folders = F.col("folder").isin(*map(dumps.day_folder, dates))
+    belongs = dumps.date_in_name(F.col("file_name")).isin(*dates).eqNullSafe(True)
+    strays = lines.where(in_own_folders & ~belongs).select("file_name").distinct()
+    if names := sorted(name for (name,) in strays.take(SAMPLE_ROWS)):
+        log.warning("Left out files of other dates or of none, such as %s", ", ".join(names))
+
+
 def load_folders(
     spark: SparkSession,
     archive_dir: str,
@@ -80,6 +91,7 @@ def load_folders(
         parquet.replace_partitions(undated, quarantine_dir, "folder")
         lines = lines.where(file_date.isNotNull())
     if dates is not None:
+        _warn_of_strays(lines, dates)
         lines = lines.where(file_date.isin(*dates))
 
     row_count, loaded_dates = 0, []

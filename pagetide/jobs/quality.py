@@ -6,12 +6,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetide import storage
 from pagetide.analytics.traffic import PAGE_DAY, usable_views
 from pagetide.functions import dumps
 from pagetide.jobs.fetch import calendar, dump_manifest
 from pagetide.operators.decoding import hourly_views
 from pagetide.operators.projection import with_computed_once
-from pagetide.sinks.parquet import store_partitions
+from pagetide.sinks.parquet import empty_partition, read_back, store_partitions
 from pagetide.storage import materialize_measured
 
 # Each fault that a line can have, and the column that counts it.
@@ -44,18 +45,36 @@ def faulty_lines(dump_lines: DataFrame) -> DataFrame:
     return faulty.select("file_path", "line_text", reasons.alias("reasons"))
 
 
+def _quarantine_faults(dump_lines: DataFrame, files: DataFrame, quarantine_dir: str) -> None:
+    """Replace what the quarantine holds of the `files`, and keep the lines of all other files."""
+    spark, day = files.sparkSession, F.col("file_date")
+    file_date = dumps.date_in_name(dumps.base_name(F.col("file_path"))).alias("file_date")
+    faulty = faulty_lines(dump_lines).select("*", file_date)
+    dates = {row.file_date for row in files.select(file_date).distinct().collect()}
+    stored = read_back(faulty, storage.make_folder(spark, quarantine_dir))
+    beside = stored.where(day.isin(*dates) | (day.isNull() & F.lit(None in dates)))
+    with storage.short_lived_tables(spark):
+        rows, filled = materialize_measured(
+            faulty.unionByName(beside.join(files, "file_path", "left_anti")),
+            F.collect_set(F.struct(day)),
+        )
+        store_partitions(rows, quarantine_dir, "file_date")
+    for emptied in dates - {row.file_date for row in filled}:
+        empty_partition(faulty, quarantine_dir, "file_date", emptied)
+
+
 def grade_dump_files(dump_lines: DataFrame, quarantine_dir: str) -> DataFrame:
-    """Count each file's blank, faulty and repeated lines, and quarantine the faulty by date."""
-    file_date = dumps.date_in_name(dumps.base_name(F.col("file_path")))
-    faulty = faulty_lines(dump_lines).withColumn("file_date", file_date)
-    store_partitions(faulty, quarantine_dir, "file_date")
+    """Count each file's blank, faulty and repeated lines, and quarantine the faulty.
+
+    Grading a file again replaces its own quarantined lines, and no other file's.
+    """
     copies, is_blank = F.col("copies"), dumps.is_blank(F.col("line_text"))
 
     def count_where(condition: Column, lines: Column = copies) -> Column:
         return F.sum(F.when(condition, lines).otherwise(0))
 
     distinct = dump_lines.groupBy("file_path", "line_text").agg(F.count("*").alias("copies"))
-    return (
+    grades = storage.materialize(
         _with_faults(distinct)
         .groupBy("file_path")
         .agg(
@@ -66,6 +85,8 @@ def grade_dump_files(dump_lines: DataFrame, quarantine_dir: str) -> DataFrame:
             count_where(~is_blank, copies - 1).alias("repeated_lines"),
         )
     )
+    _quarantine_faults(dump_lines, grades.select("file_path"), quarantine_dir)
+    return grades
 
 
 def check_completeness(landed: DataFrame, views: DataFrame, days: Sequence[date]) -> DataFrame:

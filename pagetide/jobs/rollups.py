@@ -1,18 +1,15 @@
 """Smaller tables derived from the hourly rows, for reports that should not scan those."""
 
 import logging
-import re
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide import storage
 from pagetide.analytics.traffic import PAGE, PAGE_DAY, usable_views, views_by_hour
 from pagetide.operators.decoding import hourly_views
+from pagetide.sinks.merged_table import MergedTable
 from pagetide.sinks.parquet import store_partitions
-from pagetide.sources.tables import empty_table, literal_table
 
 log = logging.getLogger(__name__)
 
@@ -44,68 +41,62 @@ def write_hourly_series(dump_lines: DataFrame, table_dir: str) -> DataFrame:
     return store_partitions(series, table_dir, "view_date")
 
 
-@dataclass(frozen=True)
+def _add_up_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*PAGE, "merged_date").agg(
+        F.sum("total_views").alias("total_views"),
+        F.sum("active_days").alias("active_days"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+    )
+
+
 class PageTotals:
     """All-time totals per page, kept up to date by merging in whole days.
 
-    Each merge publishes a new version that holds both the totals and the list of their dates, so
-    the two always agree and a merge that stops leaves the previous version in place.
+    A merge stores only its own days' totals, which readers add to the earlier ones. In the same
+    step it stores one row for each `merged_date`, so that totals and dates always agree and a merge
+    that stops leaves the previous totals in place.
     """
 
-    spark: SparkSession
-    path: str
-
-    TOTALS_SCHEMA = (
-        "project string, page_title string, total_views bigint, active_days bigint, "
-        "first_date date, last_date date"
+    _SCHEMA = (
+        "project string, page_title string, merged_date date, total_views bigint, "
+        "active_days bigint, first_date date, last_date date"
     )
-    DATES_SCHEMA = "view_date date"
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = MergedTable(spark, path, self._SCHEMA, _add_up_totals)
 
     def read(self) -> DataFrame:
-        return self._read_latest("totals", self.TOTALS_SCHEMA)
+        return self._table.read().where("merged_date IS NULL").drop("merged_date")
 
     def merged_dates(self) -> list[date]:
-        return sorted(day for (day,) in self._read_latest("dates", self.DATES_SCHEMA).collect())
+        return self._dates_in(self._table.read())
 
     def merge(self, views: DataFrame) -> list[date]:
         """Add the dates in `views` that have not been merged before, and return them."""
-        known = self.merged_dates()
-        fresh = usable_views(views).where(~F.col("view_date").isin(known))
-        added = sorted(day for (day,) in fresh.select("view_date").distinct().collect())
-        if not added:
-            return added
-        days = fresh.groupBy(*PAGE_DAY).agg(F.sum("view_counts").alias("views"))
-        additions = days.select(*PAGE, "views", F.lit(1), "view_date", "view_date")
+        number, day = self._table.next_batch(), F.col("view_date")
+        fresh = usable_views(views).where(~day.isin(self.merged_dates()))
+        if fresh.isEmpty():
+            return []
         totals = (
-            self.read()
-            .union(additions)
-            .groupBy(*PAGE)
+            fresh.groupBy(*PAGE_DAY)
+            .agg(F.sum("view_counts").alias("views"))
+            .withColumn("merged_date", day)
+            .groupingSets([PAGE, ["merged_date"]], *PAGE, "merged_date")
             .agg(
-                F.sum("total_views").alias("total_views"),
-                F.sum("active_days").alias("active_days"),
-                F.min("first_date").alias("first_date"),
-                F.max("last_date").alias("last_date"),
+                F.sum("views").alias("total_views"),
+                F.count("*").alias("active_days"),
+                F.min(day).alias("first_date"),
+                F.max(day).alias("last_date"),
             )
         )
-        dates = literal_table(self.spark, [(day,) for day in known + added], self.DATES_SCHEMA)
-
-        def write(folder: str) -> None:
-            totals.write.parquet(f"{folder}/totals")
-            dates.hint("rebalance").write.parquet(f"{folder}/dates")
-
-        version = f"version-{self._latest_version() + 1:06d}"
-        if not storage.publish_once(self.spark, self.path, version, write):
-            raise FileExistsError(f"Another merge has published {self.path}/{version}")
-        log.info("Merged %d dates into %s/%s", len(added), self.path, version)
+        if self._table.has_batch(number):
+            raise FileExistsError(f"Another merge has just changed {self._table.path}")
+        added = self._dates_in(self._table.add(totals, number))
+        log.info("Merged %d dates into %s", len(added), self._table.path)
         return added
 
-    def _latest_version(self) -> int:
-        names = storage.list_names(self.spark, self.path)
-        matches = filter(None, (re.fullmatch(r"version-(\d+)", name) for name in names))
-        return max((int(match[1]) for match in matches), default=0)
-
-    def _read_latest(self, part: str, schema: str) -> DataFrame:
-        version = self._latest_version()
-        if not version:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path}/version-{version:06d}/{part}")
+    @staticmethod
+    def _dates_in(rows: DataFrame) -> list[date]:
+        dates = rows.where("merged_date IS NOT NULL").select("merged_date")
+        return sorted(day for (day,) in dates.collect())

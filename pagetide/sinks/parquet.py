@@ -1,10 +1,15 @@
 """Parquet tables that a rerun replaces instead of adding to."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from pagetide import storage
 from pagetide.errors import UnsafeLocationError
 
+# What Spark calls the partition of the rows without a value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def replace_partitions(rows: DataFrame, table_dir: str, partition_by: str) -> None:
     """Replace the partitions that `rows` fall in, once all tasks have succeeded. Keep the rest."""
@@ -21,6 +26,13 @@ def store_partitions(rows: DataFrame, table_dir: str, partition_by: str) -> Data
     return read_back(rows, table_dir)
 
 
+def empty_partition(like: DataFrame, table_dir: str, partition_by: str, day: date | None) -> None:
+    """Replace one date's partition with no rows, which `replace_partitions` cannot express."""
+    folder = f"{table_dir}/{partition_by}={day or NULL_PARTITION}"
+    if storage.exists(like.sparkSession, folder):
+        like.drop(partition_by).limit(0).write.mode("overwrite").parquet(folder)
+
+
 def replace_table(rows: DataFrame, table_dir: str, partition_by: str) -> None:
     """Make `rows` the whole content of a table.
 
@@ -38,6 +50,12 @@ def replace_table(rows: DataFrame, table_dir: str, partition_by: str) -> None:
     writer.parquet(table_dir, partitionBy=partition_by)
 
 
+def store_table(rows: DataFrame, table_dir: str, partition_by: str) -> DataFrame:
+    """`replace_table` with few, evenly sized files, returning the table as stored."""
+    replace_table(rows.hint("rebalance", partition_by), table_dir, partition_by)
+    return read_back(rows, table_dir)
+
+
 def read_back(written: DataFrame, table_dir: str) -> DataFrame:
     """The stored table, with the types and column order of the rows that were written to it."""
     stored = written.sparkSession.read.schema(written.schema).parquet(table_dir)

@@ -114,11 +114,30 @@ def test_late_files_can_be_reunited_with_their_date(site, caplog):
     for day in (FIRST, SECOND):
         assert site.load(day, late_days=1).empty_days == []
     assert_rows(site.rows(), [*FIRST_ROWS, late_row, *SECOND_ROWS])
+    assert "Left out files of other dates or of none, such as pageviews-20240301-23" in caplog.text
     site.load(SECOND)
     assert_rows(site.rows(), [late_row, *SECOND_ROWS])
     assert "Late files from other folders have replaced all of 2024/03/01" in caplog.text
 
 
+def test_hidden_names_and_byte_order_marks_load_unchanged(spark, site, tmp_path):
+    site.add("03/_20240303.gz", "en Underscore 1 0\r", "en Again 1 0")
+    site.add("03/.20240303.gz", "en Dot 1 0")
+    site.add("03/pageviews-20240303-100000.gz", "\ufeffen Marked 1 0")
+    site.add("03/_old/pageviews-20240303-110000.gz", "en Old 1 0")
+    hidden, marked = [
+        ("en", title) for title in ("Underscore", "Again", "Dot")
+    ], ("\ufeffen", "Marked")
+    page = ["project", "page_title"]
+
+    site.load("2024-03-03")
+    assert_rows(site.rows().select(*page), [*hidden, marked])
+    scanned = dump_archive.scan_dumps(spark, str(site.archive)).where("file_name LIKE '%0303%'")
+    assert_rows(scanned.select(*page), [*hidden, marked, ("en", "Old")])
+    ingested = ingest_dumps(spark, str(site.archive), str(tmp_path / "job"))
+    assert_rows(ingested.where("day(view_date) = 3").select(*page), [marked, ("en", "Old")])
+
+
 def test_an_oversized_file_is_written_by_several_tasks(site, monkeypatch):
     monkeypatch.setattr(dump_archive, "LARGE_FILE_BYTES", 200)
     site.add("03/pageviews-20240303-000000.gz", *[f"en P{n} {n} 0" for n in range(50_000)])
