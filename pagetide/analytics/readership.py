@@ -17,7 +17,7 @@ VIEWED_PAGE = ["wiki", "page_title"]
 NEIGHBOURING_DAYS = {"views_before": -1, "views_on": 0, "views_after": 1}
 
 
-def _with_wiki(views: DataFrame, sites: DataFrame) -> DataFrame:
+def with_wiki(views: DataFrame, sites: DataFrame) -> DataFrame:
     """Spark broadcasts `sites` after checking its size, and otherwise splits skewed projects."""
     return views.join(sites.select("project", "wiki").dropna(), "project")
 
@@ -29,7 +29,7 @@ def _most_viewed(totals: DataFrame, k: int) -> DataFrame:
 
 def most_viewed_pages(views: DataFrame, sites: DataFrame, k: int) -> DataFrame:
     """Each wiki's `k` most viewed pages over all dates; ties go to the lower title."""
-    return _most_viewed(total_views_by(_with_wiki(views, sites), *VIEWED_PAGE), k)
+    return _most_viewed(total_views_by(with_wiki(views, sites), *VIEWED_PAGE), k)
 
 
 def most_viewed_unedited(
@@ -39,13 +39,13 @@ def most_viewed_unedited(
     edited = changes.edits(events, *WIKI_PAGE).select(
         "wiki", as_requested(F.col("title")).alias("page_title")
     )
-    totals = total_views_by(_with_wiki(views, sites), *VIEWED_PAGE)
+    totals = total_views_by(with_wiki(views, sites), *VIEWED_PAGE)
     return _most_viewed(totals.join(edited.distinct(), VIEWED_PAGE, "left_anti"), k)
 
 
 def views_around_edits(events: DataFrame, views: DataFrame, sites: DataFrame) -> DataFrame:
     """Each page's edits on a day, beside its views on the day before, that day and the next."""
-    daily_views = total_views_by(_with_wiki(views, sites), *VIEWED_PAGE, "view_date")
+    daily_views = total_views_by(with_wiki(views, sites), *VIEWED_PAGE, "view_date")
     offset = F.col("offset")
     return (
         changes.edits(events, *WIKI_PAGE, "event_time")
@@ -82,7 +82,7 @@ def views_per_revision(archive: DataFrame, dump_lines: DataFrame, sites: DataFra
         "wiki", as_requested(F.col("title")).alias("page_title"), first_full_hour.alias("file_hour")
     ).agg(F.max(F.struct("edited_at", "line_seq", "title")).alias("edit"))
     viewed = (
-        _with_wiki(hourly_views(dump_lines), sites)
+        with_wiki(hourly_views(dump_lines), sites)
         .groupBy(*VIEWED_PAGE, "file_hour")
         .agg(F.sum("view_counts").alias("views"))
     )

@@ -9,19 +9,21 @@ import sys
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.errors import PagetideError
 from pagetide.functions.dates import day_range, resolve_day
-from pagetide.jobs import audit, daily_flow, edit_report, fetch, load
+from pagetide.jobs import audit, compaction, daily_flow, edit_report, fetch, load, repair
 from pagetide.plans.catalog import all_plans
 from pagetide.session import build_session
-from pagetide.sources.text import read_archive, stream_captures
-from pagetide.storage import short_lived_tables
+from pagetide.sources.edit_archive import read_archive
+from pagetide.sources.text import stream_captures
+from pagetide.storage import require, short_lived_tables
 from pagetide.streaming.archiver import archive_edits
 from pagetide.streaming.relay import relay_feed
+from pagetide.streaming.replay import replay_repairs
 from pagetide.streaming.topics import FolderTopic, KafkaTopic, Topic
-from pagetide.streaming.writers import CsvWriter, NdjsonWriter
+from pagetide.streaming.writers import CsvWriter, EventWriter, NdjsonWriter
 
 
 def _days(args: argparse.Namespace) -> list[date]:
@@ -35,11 +37,28 @@ def _topic(args: argparse.Namespace) -> Topic:
     return FolderTopic(args.topic)
 
 
+def _writer(args: argparse.Namespace) -> EventWriter:
+    return CsvWriter(args.output, args.csv) if args.csv else NdjsonWriter(args.output)
+
+
+def _show_files(files: DataFrame, group: str, error: str, days: int) -> None:
+    files.groupBy(group, "outcome").count().sort(group, "outcome").show(24 * days)
+    for path, reason in files.select("file_path", error).dropna().sort("file_path").collect():
+        print(f"Failed: {path}: {reason}")
+
+
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch hourly dump files into the archive; by default yesterday's."""
     days = fetch.calendar(spark, args.days)
     files = fetch.fetch_dumps(days, args.base_url, args.archive, connections=args.connections)
-    files.groupBy("dump_date", "outcome").count().sort("dump_date").show(3 * len(args.days))
+    _show_files(files, "dump_date", "error", len(args.days))
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Download missing and damaged dump files again; by default yesterday's."""
+    days = fetch.calendar(spark, args.days)
+    files = repair.repair_archive(days, args.base_url, args.archive, connections=args.connections)
+    _show_files(files, "found", "error_text", len(args.days))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -49,7 +68,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
         args.archive,
         args.table,
         args.days,
-        late_days=args.late_days,
+        late_days=None if args.by_folder else args.late_days,
         hour=args.hour,
         project=args.project,
         replace_table=args.replace_table,
@@ -60,7 +79,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch, load and audit in one run; by default for two days ago."""
-    summary = daily_flow.refresh_days(spark, args.base_url, args.archive, args.table, args.days)
+    folders = args.archive, args.table
+    summary = daily_flow.refresh_days(spark, args.base_url, *folders, args.days, args.late_days)
     summary.sort("view_date").show(len(args.days), truncate=False)
 
 
@@ -80,16 +100,33 @@ def _relay(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the topic's edits to an archive of JSON lines, or to a CSV export."""
-    writer = CsvWriter(args.output, args.csv) if args.csv else NdjsonWriter(args.output)
-    run = archive_edits(_topic(args).subscribe(spark), writer, args.job_dir, every=args.every)
+    records = _topic(args).subscribe(spark)
+    run = archive_edits(records, _writer(args), args.job_dir, every=args.every)
     print(f"Archived {run.edits_written} edits of {run.records_read} records")
 
 
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the repaired edits among the archiver's dead letters, each exactly once."""
+    require(spark, args.repairs, "table of repairs")
+    settled = replay_repairs(spark.read.parquet(args.repairs), _writer(args), args.job_dir)
+    print(f"Settled {settled} dead letters")
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of an archive into large ones, keeping the order of its lines."""
+    done = compaction.compact_archive(spark, args.edits, args.target_bytes)
+    print(f"Merged {done.files_replaced} files into {done.files_written}")
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the most edited titles of an archive."""
-    report = edit_report.most_edited_titles(read_archive(spark, args.edits), args.top)
-    for row in sorted(report.collect()):
+    lines = read_archive(spark, args.edits)
+    counts = edit_report.count_titles(lines)
+    print(f"Read {counts.total_events} events and skipped {counts.malformed_lines} malformed lines")
+    for row in sorted(counts.top(args.top).collect()):
         print(row.report_line or f"{row.place:2}. {row.edits} edits have a null title")
+    if args.skipped:
+        edit_report.malformed_lines(lines).select("line_text").write.text(args.skipped)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -130,17 +167,25 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     publisher, table = "address under which the dumps are served", "folder of the page-view table"
-    sub = daily(_fetch, fetch.FETCH_LAG_DAYS, base_url=publisher)
-    sub.add_argument("--connections", type=int, default=fetch.CONNECTIONS, help="requests at once")
+    for run in (_fetch, _repair):
+        sub = daily(run, fetch.FETCH_LAG_DAYS, base_url=publisher)
+        sub.add_argument("--connections", type=int, default=fetch.CONNECTIONS, help="open at once")
 
+    late = {"type": int, "default": load.LATE_DAYS, "help": "later folders to seek files in"}
     sub = daily(_load, load.LOAD_LAG_DAYS, table=table)
     sub.add_argument("--hour", type=int, nargs="?", const=load.SMOKE_HOUR, help="one hour only")
     sub.add_argument("--project", help="one project only")
-    sub.add_argument("--late-days", type=int, help="also seek a day's files in later folders")
+    sub.add_argument("--late-days", **late)
+    sub.add_argument(
+        "--by-folder",
+        action="store_true",
+        help="load whatever lies in the day's folder; a late file then replaces its whole date",
+    )
     sub.add_argument("--quarantine", help="folder for the lines of files without a date")
     sub.add_argument("--replace-table", action="store_true", help="drop all other dates")
 
-    daily(_refresh, load.LOAD_LAG_DAYS, base_url=publisher, table=table)
+    sub = daily(_refresh, load.LOAD_LAG_DAYS, base_url=publisher, table=table)
+    sub.add_argument("--late-days", **late)
 
     sub = command(_audit, table=table)
     sub.add_argument("--date", help="one date only, as YYYY-MM-DD")
@@ -149,11 +194,17 @@ def _parser() -> argparse.ArgumentParser:
     sub = streaming(_relay, captures="folder of captured feed text")
     sub.add_argument("--wiki", help="one wiki only")
 
-    sub = streaming(_archive, output="folder of the archive or export")
-    sub.add_argument("--csv", nargs="+", metavar="FIELD", help="write these fields as CSV")
+    output, repairs = "folder of the archive or export", "Parquet table of repairs"
+    replay = command(_replay, repairs=repairs, output=output, job_dir="the archiver's job folder")
+    for sub in (streaming(_archive, output=output), replay):
+        sub.add_argument("--csv", nargs="+", metavar="FIELD", help="write these fields as CSV")
+
+    sub = command(_compact, edits="folder of JSON lines")
+    sub.add_argument("--target-bytes", type=int, default=compaction.TARGET_BYTES, help="per file")
 
     sub = command(_report, edits="file or folder of JSON lines")
     sub.add_argument("--top", type=int, default=edit_report.REPORT_SIZE, help="titles to list")
+    sub.add_argument("--skipped", help="a new folder for the malformed lines")
 
     sub = command(_query, data="folder of the standard tables")
     sub.add_argument("name", choices=sorted(all_plans()), metavar="NAME", help="%(choices)s")

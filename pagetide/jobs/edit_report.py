@@ -1,6 +1,7 @@
 """The most edited titles of an edit archive."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,14 +31,31 @@ def malformed_lines(archive_lines: DataFrame) -> DataFrame:
     return lines.where(F.col("defect") == "bad_json").select(*archive_lines.columns)
 
 
-def most_edited_titles(
-    archive_lines: DataFrame, size: int = REPORT_SIZE, *, ordered: bool = True
-) -> DataFrame:
-    """Rank titles by their events, across wikis, reading and parsing the archive once.
+@dataclass(frozen=True)
+class TitleCounts:
+    """The `edits` of each `title` of an archive, and how many of its lines were valid or not."""
+
+    titles: DataFrame
+    total_events: int
+    malformed_lines: int
+
+    def top(self, size: int = REPORT_SIZE) -> DataFrame:
+        is_ordered = "first_seen" in self.titles.columns
+        tie_break = F.asc("first_seen") if is_ordered else F.asc_nulls_last("title")
+        return top_rows(self.titles, [F.desc("edits"), tie_break], size).select(
+            "place",
+            "title",
+            "edits",
+            report_line(F.col("place"), F.col("title"), F.col("edits")).alias("report_line"),
+            F.lit(self.total_events).cast("bigint").alias("total_events"),
+        )
+
+
+def count_titles(archive_lines: DataFrame, *, ordered: bool = True) -> TitleCounts:
+    """Count the events of each title, across wikis, reading and parsing the archive once.
 
-    Every event with a `title` key counts, and a JSON null is a title of its own. Ties go to the
-    title seen first, or to the lower title if the archive is not `ordered`. `total_events` counts
-    all valid lines, titled or not. Malformed lines are counted, logged and skipped.
+    Every event with a `title` key counts, and a JSON null is a title of its own. Malformed lines
+    are counted, logged and skipped.
     """
     first_seen = [F.min("line_seq").alias("first_seen")] if ordered else []
     groups = (
@@ -56,12 +74,14 @@ def most_edited_titles(
     groups, lines = materialize_measured(groups, line_counts)
     if lines["malformed"]:
         log.warning("Skipped %d malformed lines of the edit archive", lines["malformed"])
+    return TitleCounts(groups.where("has_title"), lines["valid"], lines["malformed"])
 
-    tie_break = F.asc("first_seen") if ordered else F.asc_nulls_last("title")
-    return top_rows(groups.where("has_title"), [F.desc("edits"), tie_break], size).select(
-        "place",
-        "title",
-        "edits",
-        report_line(F.col("place"), F.col("title"), F.col("edits")).alias("report_line"),
-        F.lit(lines["valid"]).cast("bigint").alias("total_events"),
-    )
+
+def most_edited_titles(
+    archive_lines: DataFrame, size: int = REPORT_SIZE, *, ordered: bool = True
+) -> DataFrame:
+    """Rank the titles of `count_titles`, beside the `total_events` of all valid lines.
+
+    Ties go to the title seen first, or to the lower title if the archive is not `ordered`.
+    """
+    return count_titles(archive_lines, ordered=ordered).top(size)

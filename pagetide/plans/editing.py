@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetide.analytics import editing, readership
+from pagetide.analytics import categories, editing, readership
 from pagetide.jobs.event_tables import write_size_history
 from pagetide.plans.sql_parts import (
     ARCHIVE_EDITS_SQL,
@@ -193,3 +193,30 @@ SELECT line_seq, wiki, title, edited_at, sum(view_counts)::BIGINT AS total_views
        count(DISTINCT file_hour) AS hours_seen
 FROM credited GROUP BY ALL
 """
+
+
+def category_daily_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's daily views, over the pages that it held on that day."""
+    tables = read_tables(spark, data_dir, "change_events", "pageviews", "wiki_sites")
+    return categories.category_views(*tables)
+
+
+CATEGORY_DAILY_VIEWS_SQL = rf"""
+WITH filings AS (
+    SELECT wiki, title AS category, event_time, seq, edit_comment LIKE '%filed here' AS filed,
+           replace(regexp_extract(edit_comment, '(?s)^\[\[(.+)\]\] (filed here|taken out)$', 1),
+                   ' ', '_') AS page_title
+    FROM {events_where("change_type = 'categorize'", "wiki", "title", "event_time")}
+), daily AS (
+    SELECT wiki, page_title, view_date, sum(view_counts) AS views
+    FROM {USABLE_VIEWS_SQL} JOIN wiki_sites USING (project) GROUP BY ALL
+), members AS (
+    SELECT wiki, category, page_title, view_date
+    FROM filings JOIN (SELECT DISTINCT view_date FROM daily) ON event_time::DATE <= view_date
+    WHERE page_title <> '' GROUP BY ALL HAVING last(filed ORDER BY event_time, seq)
+)
+SELECT wiki, category, view_date, count(*) AS member_pages, count(views) AS viewed_pages,
+       sum(views)::BIGINT AS total_views
+FROM members LEFT JOIN daily USING (wiki, page_title, view_date)
+GROUP BY ALL HAVING viewed_pages > 0
+"""

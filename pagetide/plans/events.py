@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from pagetide.analytics import delivery
 from pagetide.functions.json_fields import field_integer, field_members, field_string
-from pagetide.jobs import edit_report, event_tables
+from pagetide.jobs import compaction, edit_report, event_tables
 from pagetide.operators.decoding import decode_archive
+from pagetide.operators.timeline import number_rows
 from pagetide.plans.sql_parts import (
     ARCHIVE_EDITS_SQL,
     ARCHIVE_EVENTS_SQL,
@@ -18,9 +19,9 @@ from pagetide.plans.sql_parts import (
     string,
     text,
 )
-from pagetide.sinks.text import append_ndjson, encode_json
+from pagetide.sinks.text import append_ndjson, encode_json, write_line_files
+from pagetide.sources.edit_archive import read_archive, read_archive_files
 from pagetide.sources.tables import read_table
-from pagetide.sources.text import read_archive
 from pagetide.storage import scratch_folder
 
 
@@ -52,6 +53,19 @@ SELECT line_seq, line_text FROM {ARCHIVE_EVENTS_SQL} WHERE event IS NULL
 """
 
 
+def compact_edit_archive(
+    spark: SparkSession, data_dir: str, target_bytes: int = 262_144, lines_per_file: int = 150
+) -> DataFrame:
+    """The archive's numbered lines and files, after merging the small files it is stored in."""
+    folder = scratch_folder(spark, "edits")
+    lines = number_rows(read_table(spark, data_dir, "archive_lines"), [], ["line_seq"], "line_no")
+    small_file = F.format_string("%012d.jsonl", F.floor(F.col("line_no") / lines_per_file))
+    write_line_files(lines, folder, small_file)
+    compaction.compact_archive(spark, folder, target_bytes)
+    merged = number_rows(read_archive_files(spark, folder), [], ["line_seq"], "line_no")
+    return merged.select("line_no", (F.col("file_no") + 1).alias("file_no"), "line_text")
+
+
 def topic_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic records that hold no event, as quarantined for repair."""
     records = read_table(spark, data_dir, "topic_records")

@@ -14,8 +14,9 @@ from pagetide.plans.sql_parts import (
     member,
     text,
 )
+from pagetide.sources.edit_archive import read_archive
 from pagetide.sources.tables import literal_table, read_table, read_tables, stream_table
-from pagetide.sources.text import read_archive, read_csv_export
+from pagetide.sources.text import read_csv_export
 from pagetide.storage import scratch_folder
 from pagetide.streaming.archiver import archive_edits
 from pagetide.streaming.event_flow import report_from_feed

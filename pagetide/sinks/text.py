@@ -3,19 +3,22 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagetide import storage
 from pagetide.functions.json_fields import field_text, on_one_line
 
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 CSV_RECORD_END = "\r\n"
 CSV_SPECIAL = '[,"\r\n]'
+BYTE_ORDER_MARK = "\ufeff"
+ROW_BITS = 33
 
 
 def row_in_task() -> Column:
     """Numbers the rows of each task from 0."""
-    return F.monotonically_increasing_id() % 2**33
+    return F.monotonically_increasing_id() % 2**ROW_BITS
 
 
 def encode_json(rows: DataFrame) -> DataFrame:
@@ -33,6 +36,22 @@ def append_ndjson(events: DataFrame, folder: str, **partitions: Column) -> None:
     lines.write.mode("append").partitionBy(*partitions).text(folder)
 
 
+def write_line_files(lines: DataFrame, folder: str, file_name: Column) -> None:
+    """Write each `line_text` to the file of that name in a new folder, in order of `line_seq`."""
+    spark, text = lines.sparkSession, F.col("line_text")
+    # Readers drop a mark at the start of a file, so a first line that has its own gets another.
+    is_first = F.row_number().over(Window.partitionBy("file").orderBy("line_seq")) == 1
+    mark = F.when(is_first & text.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
+    named = lines.withColumn("file", file_name).withColumn("line_text", F.concat(mark, text))
+    in_order = named.sortWithinPartitions("file", "line_seq").select("file", text)
+    with storage.own_folder(spark, folder, "_parts") as parts:
+        in_order.write.mode("append").option("maxRecordsPerFile", 0).partitionBy("file").text(parts)
+        for part in storage.list_names(spark, parts):
+            if name := part.partition("file=")[2]:
+                (written,) = storage.list_names(spark, f"{parts}/{part}")
+                storage.move(spark, f"{parts}/{part}/{written}", f"{folder}/{name}")
+
+
 def _csv_name(name: str) -> str:
     return '"' + name.replace('"', '""') + '"' if re.search(CSV_SPECIAL, name) else name
 

@@ -1,29 +1,12 @@
-"""Text files of events: edit archives, CSV exports and captures of the change feed."""
+"""Text files of events: CSV exports and captures of the change feed."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pagetide import storage
-from pagetide.sources.tables import ANY_FILE_AGE, BATCH_BYTES
-
-
-def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """The lines of a newline-delimited JSON file, or of all such files below a folder.
-
-    `line_seq` sorts them by file path and then by their place in the file. The archiver names its
-    folders so that this is the order in which its batches arrived.
-    """
-    storage.require(spark, archive_dir, "edit archive")
-    line_seq = F.struct(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("row"),
-    )
-    lines = spark.read.option("recursiveFileLookup", True).text(archive_dir)
-    return lines.select(line_seq.alias("line_seq"), F.col("value").alias("line_text"))
+from pagetide.sources.tables import file_stream
 
 
 def read_csv_export(spark: SparkSession, export_dir: str, header: Sequence[str]) -> DataFrame:
@@ -43,5 +26,5 @@ def stream_captures(spark: SparkSession, capture_dir: str) -> DataFrame:
     file into the folder when it is complete.
     """
     storage.require(spark, capture_dir, "folder of feed captures")
-    reader = spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge=ANY_FILE_AGE)
+    reader = file_stream(spark)
     return reader.text(capture_dir, wholetext=True, recursiveFileLookup=True).toDF("feed_text")

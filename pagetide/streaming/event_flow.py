@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagetide import storage
 from pagetide.jobs.edit_report import most_edited_titles
-from pagetide.sources.text import read_archive
+from pagetide.sources.edit_archive import read_archive
 from pagetide.streaming.archiver import archive_edits
 from pagetide.streaming.relay import relay_feed
 from pagetide.streaming.topics import FolderTopic

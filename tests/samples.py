@@ -141,6 +141,24 @@ def awkward_events(rng: random.Random, count: int) -> list[tuple]:
     return rows
 
 
+def _awkward_filings(rng: random.Random, count: int) -> list[tuple]:
+    pick, endings = rng.choice, ["filed here"] * 3 + ["taken out"] * 2 + [
+        "filed here\n",
+        "Filed here",
+    ]
+    return [
+        event(
+            10**6 + n,
+            pick([-30_000, -20_000, -9000, 0, 7000, None]),
+            change_type="categorize",
+            wiki=pick(WIKIS),
+            title=pick(["Tides", "Mills", None]),
+            edit_comment=f"[[{pick([*TITLES, 'a]] filed here', chr(10)])}]] {pick(endings)}",
+        )
+        for n in range(count)
+    ]
+
+
 def awkward_json(rng: random.Random, indent: int | None = None) -> str:
     pick = rng.choice
     if rng.random() < 0.2:
@@ -204,6 +222,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "2024/03/01/nested/pageviews-20240301-100000.gz",
         "12345678/a=b/pageviews-latest.gz",
         "pageviews-20240310-020000.gz",
+        "2024/03/01/_20240301 [1].gz",
+        "2024/03/02/.{a,b}.gz",
+        "2024/03/02/[a]*.gz",
+        "_old,1/.older/pageviews-20240311-020000.gz",
     ]
     counts = ["1", "2", "3", "+4", "007", "0", "-1", str(2**33), "1.5", "x", "9" * 20, "5\t"]
 
@@ -221,7 +243,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
             for _ in range(1500)
         ],
         "dump_lines": [(pick(files), dump_line()) for _ in range(900)]
-        + [("2024/03/04/pageviews-20240304-000000.gz", " ")],
+        + [("2024/03/04/pageviews-20240304-000000.gz", " ")]
+        + [("2024/03/01/pageviews-20240301-080000.gz", "\ufeffen A 1 0")] * 2,
         "landed_files": [(files[0], 0, START), (files[1], 9, START), (f"{files[2]}.tmp", 9, START)],
         "run_requests": [
             (n, pick(["fetch", "load"]), pick(arguments), pick([True, False, None]), today)
@@ -234,7 +257,13 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
             ("lost", None, "xx", None, False),
         ],
         "feed_captures": [(n, at(n), _capture(rng)) for n in range(80)],
-        "topic_records": awkward_records(rng, 300),
+        "topic_records": (topic := awkward_records(rng, 300)),
         "archive_lines": [(seq, awkward_json(rng)) for seq in rng.sample(range(10**6), 300)],
-        "change_events": awkward_events(rng, 1500),
+        "change_events": awkward_events(rng, 1500) + _awkward_filings(rng, 200),
+        "dead_letter_repairs": [
+            (n, at(pick([0, 0, 1, 20_000])), pick([partition, partition, None]), offset, payload)
+            for n, ((partition, offset, _, _), (*_, payload)) in enumerate(
+                zip(rng.choices(topic, k=400), awkward_records(rng, 400))
+            )
+        ],
     }

@@ -24,7 +24,10 @@ def test_fetch_load_and_audit(run, tmp_path):
     table, shared = f"--table={tmp_path}/views", tmp_path / "shared.args"
     shared.write_text(f"{archive}\n{table}\n--today=2024-03-03")
 
-    assert "fetched|    2" in run("fetch", site, archive, "--today=2024-03-02")
+    fetched = run("fetch", site, archive, "--today=2024-03-02")
+    assert "fetched|    2" in fetched
+    assert "Failed: 2024/03/01/pageviews-20240301-230000.gz: URLError" in fetched
+    assert "sound|   kept|    2" in run("repair", site, archive, "--date=2024-03-01")
     assert "Loaded 1 rows" in run("load", f"@{shared}", "--hour")
     assert "Loaded 2 rows" in run("load", f"@{shared}", "--date=2024-02-28", "--until=2024-03-02")
     assert "|2024-03-01|2 " in run("refresh", site, f"@{shared}")
@@ -54,3 +57,31 @@ def test_mistakes_are_explained_without_a_traceback(run, tmp_path):
     arguments = ["--archive", tmp_path, "--table", tmp_path, "--date", "2024-02-30"]
     assert "not a real date" in run("load", *arguments, status=2)
     assert "no edit archive" in run("report", "--edits", tmp_path / "absent", status=2)
+
+
+@pytest.mark.parametrize("command", [["load"], ["refresh", "--base-url=file:///offline"]])
+def test_by_default_a_late_file_does_not_replace_its_earlier_date(spark, run, tmp_path, command):
+    for path in (
+        "02/pageviews-20240302-00", "03/pageviews-20240302-23", "03/pageviews-20240303-00"
+    ):
+        samples.write_gzip(tmp_path / "archive/2024/03" / f"{path}0000.gz", "en A 1 0")
+    for day in ("2024-03-02", "2024-03-03"):
+        run(*command, f"--archive={tmp_path}/archive", f"--table={tmp_path}/views", f"--date={day}")
+    days = spark.read.parquet(f"{tmp_path}/views").selectExpr("day(view_date)")
+    assert sorted(days.collect()) == [(2,), (2,), (3,)]
+
+
+def test_replay_compact_and_list_skipped_lines(spark, run, tmp_path):
+    samples.write_rows(tmp_path / "topic/0.parquet", "topic_records", samples.records("{"))
+    repair = (1, samples.START, 0, 0, edit_json("Mended").encode())
+    samples.write_rows(tmp_path / "repairs.parquet", "dead_letter_repairs", [repair])
+    edits, job = tmp_path / "edits", f"--job-dir={tmp_path}/archiver"
+    run("archive", f"--topic={tmp_path}/topic", "--output", edits, job)
+    assert "Settled 1 " in run(
+        "replay", f"--repairs={tmp_path}/repairs.parquet", "--output", edits, job
+    )
+    (edits / "older.jsonl").write_text("{cut off\n{}\n")
+    assert "Merged 2 files into 1" in run("compact", "--edits", edits)
+    report = run("report", "--edits", edits, "--skipped", tmp_path / "skipped")
+    assert "Read 2 events and skipped 1 malformed lines\n 1. Mended" in report
+    assert spark.read.text(f"{tmp_path}/skipped").collect() == [("{cut off",)]

@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
-from pagetide.sources.text import read_archive, read_csv_export
+from pagetide.sources.edit_archive import read_archive
+from pagetide.sources.text import read_csv_export
 from pagetide.streaming.archiver import ArchiveRun, archive_edits
 from pagetide.streaming.event_flow import report_from_feed
 from pagetide.streaming.rejects import read_rejects
@@ -216,3 +217,14 @@ def test_kafka_records_are_read_from_the_earliest_offset(spark, monkeypatch):
     assert_rows(consumed, [(3, 7, datetime(1970, 1, 1, 0, 1), b"1")])
     wanted = {"subscribe": "changes", "startingOffsets": "earliest", "kafka.group.id": "archivers"}
     assert wanted.items() <= seen.items()
+
+
+def test_a_topic_file_that_looks_very_old_is_consumed_once(spark, tmp_path):
+    topic, writer = FolderTopic(f"{tmp_path}/topic"), NdjsonWriter(f"{tmp_path}/edits")
+    for offset, age in enumerate([0, 400]):
+        file = Path(topic.path, f"{offset}.parquet")
+        samples.write_rows(file, "topic_records", records(edit_json(age), first=offset))
+        samples.set_age(file, days=age)
+        runs = [archive_edits(topic.subscribe(spark), writer, f"{tmp_path}/job") for _ in range(2)]
+        assert [run.records_read for run in runs] == [1, 0]
+    assert archived(spark, writer.path) == [edit_json(0), edit_json(400)]

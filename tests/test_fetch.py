@@ -12,7 +12,15 @@ from pyspark import TaskContext, cloudpickle
 from pagetide import transfer
 from pagetide.errors import PagetideError
 from pagetide.jobs.daily_flow import refresh_days
-from pagetide.jobs.fetch import TIMEOUT_SECONDS, calendar, dump_manifest, fetch_dumps
+from pagetide.jobs.fetch import (
+    TIMEOUT_SECONDS,
+    calendar,
+    dump_manifest,
+    failed_downloads,
+    fetch_dumps,
+)
+from pagetide.jobs.load import load_day
+from pagetide.jobs.repair import repair_archive
 from pagetide.jobs.run_requests import serve_fetch_requests
 from pagetide.sinks.dump_files import write_dump_files
 from tests import samples
@@ -108,7 +116,7 @@ def test_repeated_tasks_leave_the_same_files_and_report(spark, tmp_path, monkeyp
     write_dump_files(lines, str(tmp_path / "site"))
     files = fetch_dumps(calendar(spark, [DAY]), (tmp_path / "site").as_uri(), f"{tmp_path}/archive")
     assert_rows(files.where("error IS NULL").select("outcome", "line_count"), [("fetched", 4)])
-    (landed,) = samples.snapshot(tmp_path / "archive").values()
+    (landed,) = samples.snapshot(tmp_path / "archive" / "2024").values()
     assert gzip.decompress(landed) == b"en A 1 0\n" * 4
 
 
@@ -138,3 +146,51 @@ def test_the_daily_flow_can_be_repeated(spark, publisher, tmp_path):
     expected = [(DAY, 2, 22, 3, 1, 0, "en", 2), (days[1], 0, 24, 0, 0, 0, None, 0)]
     assert_rows(refresh_days(spark, publisher.as_uri(), *folders, days), expected)
     assert_rows(refresh_days(spark, (tmp_path / "offline").as_uri(), *folders, days), expected)
+
+
+def test_a_repair_judges_by_content_and_keeps_what_failed(spark, tmp_path):
+    month, archive = tmp_path / "site" / "2024" / "2024-03", tmp_path / "archive"
+    folder, whole = archive / "2024" / "03" / "01", gzip.compress(b"en A 1 0\n\nen B 2 0")
+    bad_checksum = whole[:-8] + bytes(4) + whole[-4:]
+    landed = [
+        whole,
+        b"",
+        b"busy",
+        whole[:1],
+        whole[:-1],
+        bad_checksum,
+        whole[:20],
+        b"busy",
+        b"busy",
+    ]
+    served = [b"never asked for", *[whole] * 5, whole[:20], b""]
+    for place, contents in [(folder, landed), (month, served)]:
+        place.mkdir(parents=True)
+        for hour, content in enumerate(contents):
+            (place / name(hour)).write_bytes(content)
+
+    def repair():
+        files = repair_archive(calendar(spark, [DAY]), (tmp_path / "site").as_uri(), str(archive))
+        rows = sorted(files.collect())
+        assert all(bool(row.error_text) == (row.outcome == "failed") for row in rows)
+        return [(row.found, row.outcome, row.reason, row.line_count) for row in rows]
+
+    kept, unserved = ("sound", "kept", None, 3), [("missing", "failed", "not_found", None)] * 15
+    assert repair() == [
+        kept,
+        *[(found, "repaired", None, 3) for found in ["empty", "not_gzip", *["cut_off"] * 3]],
+        ("cut_off", "failed", "damaged_copy", None),
+        ("not_gzip", "failed", "damaged_copy", None),
+        ("not_gzip", "failed", "not_found", None),
+        *unserved,
+    ]
+    assert sorted(file.read_bytes() for file in folder.glob("*.damaged")) == sorted(landed[1:])
+    assert load_day(spark, str(archive), f"{tmp_path}/views", DAY).rows_loaded == 12
+
+    for hour in (6, 7, 8):
+        (month / name(hour)).write_bytes(whole)
+    assert repair() == [kept] * 6 + [("missing", "repaired", None, 3)] * 3 + unserved
+    failures = failed_downloads(spark, str(archive))
+    assert failures.count() == 18 + 15
+    damaged = failures.where("reason = 'damaged_copy'").select("address")
+    assert_rows(damaged, [((month / name(hour)).as_uri(),) for hour in (6, 7)])

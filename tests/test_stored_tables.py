@@ -8,13 +8,13 @@ import pytest
 
 from pagetide import storage
 from pagetide.errors import MissingInputError, UnsafeLocationError
-from pagetide.jobs import event_tables, quality, rollups
+from pagetide.jobs import edit_report, event_tables, quality, rollups
 from pagetide.jobs.edit_report import most_edited_titles
 from pagetide.sinks import merged_table
 from pagetide.sinks.merged_table import MergedTable, newest_by, summed_by
 from pagetide.sinks.parquet import replace_table
+from pagetide.sources.edit_archive import read_archive
 from pagetide.sources.tables import literal_table
-from pagetide.sources.text import read_archive
 from tests import samples
 from tests.comparison import assert_rows
 from tests.samples import edit_json
@@ -84,6 +84,20 @@ def test_page_totals_merge_each_date_once_and_survive_a_crash(spark, tmp_path, c
     assert_rows(totals.read(), expected)
 
 
+def test_merging_a_day_writes_only_that_days_pages(spark, tmp_path):
+    totals = rollups.PageTotals(spark, str(tmp_path))
+    totals.merge(
+        samples.table(spark, "pageviews", [(MONDAY, "en", f"P{n}", 1) for n in range(999)])
+    )
+    earlier = samples.snapshot(tmp_path)
+    totals.merge(samples.table(spark, "pageviews", [(TUESDAY, "en", "P7", 1)]))
+    added = [
+        path for path in samples.snapshot(tmp_path).keys() - earlier if path.endswith(".parquet")
+    ]
+    assert spark.read.parquet(*[f"{tmp_path}/{path}" for path in added]).count() == 2
+    assert_rows(totals.read().where("active_days = 2"), [("en", "P7", 2, 2, MONDAY, TUESDAY)])
+
+
 def test_a_second_compaction_replaces_its_dates(spark, tmp_path):
     rows = [(MONDAY, "en", "A", 2), (None, None, None, None)]
     for views in (rows + [(TUESDAY, "en", "A", 1)], rows * 2):
@@ -102,11 +116,24 @@ def test_faulty_dump_lines_are_quarantined_with_their_reasons(spark, tmp_path):
     )
 
 
-def test_dead_letters_of_earlier_days_are_kept(spark, tmp_path):
-    for offset in (0, 5000, 5000):
+@pytest.mark.parametrize("name", ["pageviews-20240301-{}0000.gz", "undated-{}.gz"])
+def test_grading_a_file_replaces_its_own_faults_only(spark, tmp_path, name):
+    def grade(hour: int, line: str) -> list[str]:
+        lines = samples.table(spark, "dump_lines", [(name.format(hour), line)])
+        quality.grade_dump_files(lines, str(tmp_path))
+        return sorted(row.line_text for row in spark.read.parquet(str(tmp_path)).collect())
+
+    assert grade(10, "early") == ["early"]
+    assert grade(11, "late") == grade(11, "late") == ["early", "late"]
+    assert grade(10, "en Repaired 1 0") == ["late"]
+    assert grade(11, "en Repaired 1 0") == []
+
+
+def test_dead_letters_of_earlier_runs_are_kept_once_even_within_a_day(spark, tmp_path):
+    for offset in (0, 10, 5000, 5000):
         topic = samples.table(spark, "topic_records", samples.records(b"\xff", "{}", first=offset))
         letters = event_tables.write_dead_letters(topic, str(tmp_path))
-    expected = [(0, offset, "bad_utf8", b"\xff") for offset in (0, 5000)]
+    expected = [(0, offset, "bad_utf8", b"\xff") for offset in (0, 10, 5000)]
     assert_rows(letters.drop("appended_on"), expected)
 
 
@@ -121,6 +148,11 @@ def test_the_edit_table_and_its_quarantine_can_be_rebuilt(spark, tmp_path):
     quarantined = spark.read.parquet(f"{tmp_path}/bad")
     assert_rows(quarantined, [(3, "7", "not_object"), (4, "{", "bad_json")])
 
+    repaired = samples.table(spark, "archive_lines", enumerate([edit_json("B"), edit_json("C")]))
+    edits = event_tables.write_edit_table(repaired, f"{tmp_path}/edits", f"{tmp_path}/bad")
+    assert_rows(edits.select("title"), [("B",), ("C",)])
+    assert not list((tmp_path / "bad").rglob("*.parquet"))
+
 
 def test_the_report_breaks_ties_by_file_order_across_splits(spark, tmp_path, settings, caplog):
     settings({"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "1"})
@@ -132,6 +164,19 @@ def test_the_report_breaks_ties_by_file_order_across_splits(spark, tmp_path, set
     assert "Skipped 1 malformed lines" in caplog.text
 
 
+def test_the_report_on_real_files_sorts_no_lines(spark, tmp_path, monkeypatch, capsys):
+    def explained(rows, measure):
+        rows.explain()
+        return storage.materialize_measured(rows, measure)
+
+    monkeypatch.setattr(edit_report, "materialize_measured", explained)
+    (tmp_path / "edits.jsonl").write_text("\n".join(map(edit_json, "BAAB")))
+    report = most_edited_titles(read_archive(spark, f"{tmp_path}/edits.jsonl"))
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Sort" not in plan
+    assert_rows(report.select("place", "title"), [(1, "B"), (2, "A")])
+
+
 def test_a_missing_archive_is_reported(spark, tmp_path):
     with pytest.raises(MissingInputError, match="no edit archive"):
         read_archive(spark, str(tmp_path / "absent"))
