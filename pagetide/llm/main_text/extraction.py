@@ -14,10 +14,10 @@ from pagetide.llm.main_text.layouts import composed_page
 from pagetide.llm.sampling import balanced_sample
 from pagetide.storage import materialize, row_count
 
-TREES, DEPTH, LEARNING_RATE = 80, 5, 0.25
+TREES, DEPTH, LEARNING_RATE = 120, 5, 0.2
 
 
-def composed_pages(spark: SparkSession, count: int = 2_000) -> DataFrame:
+def composed_pages(spark: SparkSession, count: int = 3_000) -> DataFrame:
     """The `html` of annotated pages in generated layouts, to learn from with or without others."""
     seeds = spark.range(count).select(F.col("id").cast("string").alias("seed"))
     html = map_texts(lambda seed: composed_page(int(seed)), "seed", "string")
@@ -34,7 +34,7 @@ def _examples(page: bytes, most: int) -> list[np.ndarray]:
 
 
 def train_extractor(
-    annotated: DataFrame, max_pages: int = 2_000, nodes_per_page: int = 32
+    annotated: DataFrame, max_pages: int = 3_000, nodes_per_page: int = 24
 ) -> BoostedTrees:
     """Learn from `html` whose main text stands between `dom.MAIN_STARTS` and `dom.MAIN_ENDS`.
 

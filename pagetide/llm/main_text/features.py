@@ -134,6 +134,8 @@ def node_features(doms: Sequence[Dom]) -> np.ndarray:
         ancestry += [plain_prose[node] / np.maximum(plain_prose[tree.roots], 1), long_share[node]]
     siblings = [tree.beside(values)[widest] for values in (ones, is_paragraph, is_title, cues > 1)]
     siblings += [chars / np.maximum(chars[group], 1), tree.beside(blocks > 1)[widest[group]]]
+    siblings += [tree.beside(blocks > 1)[widest[tree.closest(blocks > 1)]], depth - depth[branch]]
     page = [tree.before(is_title), tree.before(own_prose) / np.maximum(prose[tree.roots], 1)]
     page += [titles[tree.roots], landmarks[tree.roots], tree.below(cues == 1)[tree.roots]]
+    page += [tree.below(own_prose * (titles[article] > 0) * is_article[article])[tree.roots]]
     return np.array([*subtree, *naming, *ancestry, *siblings, *page], np.float32).T.copy()

@@ -32,7 +32,8 @@ class _Composer:
     def __init__(self, seed: int) -> None:
         self._random = random.Random(seed)
         self._semantic = self._pick(0, 0, 0.6, 1, 1)
-        self._named = self._pick(0, 0.7, 1, 1, 1, 1)
+        self._named = self._pick(0, 0, 0.6, 1, 1, 1)
+        self._boxes = self._pick(*[["div", "div", "div", "section"]] * 7, ["td"])
         self._paragraph_words = self._pick(4, 12, 30, 30, 60, 60, 120)
         self._punctuation = self._pick(0, 0.1, 0.1, 0.2, 0.3)
 
@@ -68,9 +69,10 @@ class _Composer:
 
     def _part(self, role: str, inner: str, always_named: bool = False) -> str:
         """Wrap a part in a tag that tells its role, or one with a name that does, or neither."""
-        tag, name = self._pick("div", "div", "div", "section"), ""
+        tag, name = self._pick(*self._boxes), ""
         if role in _SEMANTIC_TAGS and self._random.random() < self._semantic:
             tag = self._pick(*_SEMANTIC_TAGS[role])
+            name = self._pick("", "", "", ' class="post"', ' class="post tag-social has-comments"')
         elif always_named or self._random.random() < self._named:
             suffix = self._pick("", "", "", "-box", "-area", "-content", "-text", " main")
             name = f' {self._pick("class", "id")}="{self._pick(*CUES[role].split())}{suffix}"'
@@ -105,16 +107,16 @@ class _Composer:
     def _comments(self) -> str:
         named = 'div class="comment"' if self._named else "div"
         opening = self._pick("div", "li", "article", named)
-        body, words = self._pick("p", "div", 'div class="text"'), self._pick(10, 25, 60)
-        is_signed = self._pick(True, True, False)
+        body, words = self._pick("p", "div", 'div class="text"'), self._pick(10, 30, 80)
+        signature = self._pick("div", "span", None)
 
         def comment() -> str:
-            author = _element("div", self._line(2, 0.5)) if is_signed else ""
+            author = _element(signature, self._line(2, 0.3)) if signature else ""
             reply = self._maybe(0.3, self._link)
             return _element(opening, author + _element(body, self._words(words)) + reply)
 
         inner = self._maybe(0.6, self._heading) + self._several(1, 7, comment)
-        return self._part("comments", inner + self._maybe(0.3, self._form), not is_signed)
+        return self._part("comments", inner + self._maybe(0.3, self._form), not signature)
 
     def _body(self) -> str:
         tag = self._pick("p", "p", "p", "p", "p", "div")
