@@ -2,8 +2,8 @@
 
 Prefix sums of the turns' tokens choose each window. A window that continues a conversation repeats
 its system turn and a little history, and leaves them out of the loss, so that every answer is
-learned exactly once. The prefix sums also cut very long conversations into segments that are
-windowed independently, so none has to fit one task.
+learned exactly once. A very long conversation is cut into segments that are windowed
+independently, so none has to fit one task. The texts of all others are shuffled once.
 """
 
 import hashlib
@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from itertools import accumulate, islice
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +26,12 @@ from pagetide.llm.chat_template import (
     split_controls,
     unescape,
 )
+from pagetide.llm.joins import join_lookup
 from pagetide.llm.words import or_empty
 from pagetide.operators.timeline import Timeline, nearest, total
 
+# The parts of a segment, in order.
+_SYSTEM_TURN, _HISTORY, _OWN = range(3)
 _WINDOW = (
     "first_turn bigint, context_turns int, text string, "
     "loss_spans array<struct<start: int, end: int>>, n_tokens bigint, over_budget boolean"
@@ -41,9 +43,8 @@ _DIGEST = (
 
 
 class Turn(NamedTuple):
-    """A turn at `position` in its conversation. One that is not `own` only gives context."""
+    """A turn of a segment. One that is not the segment's `own` only gives context."""
 
-    position: int
     own: bool
     role: str
     text: str
@@ -54,19 +55,24 @@ class Turn(NamedTuple):
 class Budget:
     """A window has `max_tokens`, of which at most `history_turns` and `history_tokens` repeat.
 
-    A window also ends after every `segment_tokens` of a conversation.
+    A window also ends after every `segment_turns` of a conversation.
     """
 
     max_tokens: int = 2_048
     history_turns: int = 2
     history_tokens: int = 512
-    segment_tokens: int = 131_072
+    segment_turns: int = 1_024
 
-    def windows(self, turns: list[Turn]) -> Iterator[tuple]:
+    def __post_init__(self) -> None:
+        if self.history_turns > self.segment_turns:
+            raise ValueError("The history cannot be longer than a segment")
+
+    def windows(self, segment: int, turns: list[Turn]) -> Iterator[tuple]:
         """The windows of one segment, whose `turns` begin with those that only give context."""
         sums = [0, *accumulate(turn.tokens for turn in turns)]
         system_places = [at for at, turn in enumerate(turns) if turn.role == SYSTEM]
         start = sum(not turn.own for turn in turns)
+        position = segment * self.segment_turns - start
         while start < len(turns):
             in_force = bisect_right(system_places, start)
             system_at = system_places[in_force - 1] if in_force else -1
@@ -80,7 +86,7 @@ class Budget:
                 # Ending on an answer keeps the next question in the window that answers it.
                 answered = (at for at in range(end, start, -1) if turns[at - 1].role == ASSISTANT)
                 end = next(answered, end)
-            yield self._render(system + turns[since:start], turns[start:end])
+            yield position + start, *self._render(system + turns[since:start], turns[start:end])
             start = end
 
     def _render(self, context: list[Turn], fresh: list[Turn]) -> tuple:
@@ -92,62 +98,43 @@ class Budget:
             parts += [opening, body, closing]
             length += len(opening) + len(body) + len(closing)
         tokens = 1 + sum(turn.tokens for turn in context + fresh)
-        over_budget = tokens > self.max_tokens
-        return fresh[0].position, len(context), "".join(parts), spans, tokens, over_budget
-
+        return len(context), "".join(parts), spans, tokens, tokens > self.max_tokens
 
-def _counted_turns(conversations: DataFrame, count_tokens: Callable[[str], int]) -> DataFrame:
-    """Each turn with its `tokens`, `position`, token `offset` and the `system` turn before it."""
 
-    def turn_tokens(role: pa.Scalar, text: pa.Scalar) -> int:
-        controls, texts = split_controls("".join(render_turn(role.as_py(), text.as_py())))
-        return len(controls) + sum(map(count_tokens, texts))
+def _placed(segment: Column, part: int, said: Column) -> Column:
+    return F.struct(segment.alias("segment"), F.lit(part).alias("part"), said.alias("said"))
 
-    @F.arrow_udf("bigint")
-    def tokens(roles: pa.Array, texts: pa.Array) -> pa.Array:
-        return pa.array(list(map(turn_tokens, roles, texts)), pa.int64())
 
-    role, text = (F.make_valid_utf8(or_empty(name)).alias(name) for name in ("role", "text"))
-    order = F.struct(
-        F.isnull("turn").alias("unnumbered"),
-        "turn",
-        "role",
-        F.substring("text", 1, 16).alias("opening"),
-        F.xxhash64("text").alias("text_hash"),
-    )
-    turns = conversations.select("conv_id", "turn", role, text).select(
-        "conv_id", order.alias("order"), "role", "text", tokens("role", "text").alias("tokens")
-    )
-    timeline = Timeline.of(turns, ["conv_id"], ["order"]).before(
-        position=total(F.lit(1)), offset=total(F.col("tokens")), system=nearest(_as_system())
+def _cut_into_segments(turns: DataFrame, budget: Budget) -> DataFrame:
+    """The last turns of a segment also go to the next one, and so does the system turn in force."""
+    said, size = F.col("said"), budget.segment_turns
+    own_system = F.when(said["role"] == SYSTEM, said)
+    timeline = Timeline.of(turns, ["conv_id"], ["order"])
+    numbered = timeline.before(position=total(F.lit(1)), system=nearest(own_system)).rows
+    segment, to_go = F.floor(F.col("position") / size), size - F.col("position") % size
+    system = F.coalesce(own_system, "system")
+    copies = F.array(
+        _placed(segment, _OWN, said),
+        F.when(to_go <= budget.history_turns, _placed(segment + 1, _HISTORY, said)),
+        F.when((to_go == 1) & system.isNotNull(), _placed(segment + 1, _SYSTEM_TURN, system)),
     )
-    return timeline.rows
-
+    return numbered.select("conv_id", "order", F.inline(F.array_compact(copies)))
 
-def _as_system() -> Column:
-    return F.when(F.col("role") == SYSTEM, F.struct("role", "text", "tokens"))
 
-
-def _segments(turns: DataFrame, budget: Budget) -> DataFrame:
-    """The turns by `segment`. The last turns of one also go to the next, with the system turn."""
-    start, size = F.col("offset"), budget.segment_tokens
-    segment, following = F.floor(start / size), F.floor((start + F.col("tokens")) / size)
-    said, system = F.struct("role", "text", "tokens"), F.coalesce(_as_system(), "system")
-
-    def placed(where: Column, position: Column, own: bool, turn: Column) -> Column:
-        fields = {"segment": where, "position": position, "own": F.lit(own), "said": turn}
-        return F.struct(*[value.alias(name) for name, value in fields.items()])
-
-    is_recent = start + budget.history_tokens >= (segment + 1) * size
-    hands_over = (following > segment) & system.isNotNull()
-    copies = F.array(
-        placed(segment, F.col("position"), True, said),
-        F.when(is_recent, placed(segment + 1, F.col("position"), False, said)),
-        F.when(hands_over, placed(following, F.lit(-1).cast("bigint"), False, system)),
-    )
-    return turns.select("conv_id", F.inline(F.array_compact(copies))).select(
-        "conv_id", "segment", "position", "own", "said.*"
+def _segments(conversations: DataFrame, budget: Budget) -> DataFrame:
+    """What is `said` in each `segment` of each conversation, to be sorted by `part` and `order`."""
+    role, text = (F.make_valid_utf8(or_empty(name)).alias(name) for name in ("role", "text"))
+    order = F.struct(F.isnull("turn"), "turn", role, F.substring(text, 1, 16), F.xxhash64(text))
+    key = F.struct("conv_id").alias("key")
+    turns = conversations.select(key, order.alias("order"), F.struct(role, text).alias("said"))
+    long_ones = conversations.groupBy(key).count().where(F.col("count") > budget.segment_turns)
+    turns = join_lookup(turns, long_ones, ["key"], "left")
+    short, long = (
+        turns.where(F.isnull("count") == is_short).select("key.conv_id", "order", "said")
+        for is_short in (True, False)
     )
+    whole = short.select("conv_id", "order", F.lit(0), F.lit(_OWN), "said")
+    return _cut_into_segments(long, budget).union(whole)
 
 
 def format_conversations(
@@ -164,12 +151,18 @@ def format_conversations(
     repeated turns. A null role or text is empty, and the rows without an id are one conversation.
     """
 
+    def counted(part: int, role: str, text: str) -> Turn:
+        controls, texts = split_controls("".join(render_turn(role, text)))
+        return Turn(part == _OWN, role, text, len(controls) + sum(map(count_tokens, texts)))
+
     def windows(key: tuple, rows: Iterable[tuple]) -> Iterator[tuple]:
-        return ((key[0], *window) for window in budget.windows([Turn(*row) for row in rows]))
+        conv_id, segment = key
+        turns = [counted(part, **said) for _, part, said in rows]
+        return ((conv_id, *window) for window in budget.windows(segment, turns))
 
-    segments = _segments(_counted_turns(conversations, count_tokens), budget)
+    segments = _segments(conversations, budget)
     schema = f"conv_id {dict(segments.dtypes)['conv_id']}, {_WINDOW}"
-    return map_sorted_groups(segments, ["conv_id", "segment"], ["position"], windows, schema)
+    return map_sorted_groups(segments, ["conv_id", "segment"], ["part", "order"], windows, schema)
 
 
 def _digest(key: tuple, windows: Iterable[tuple]) -> Iterator[tuple]:

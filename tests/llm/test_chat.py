@@ -65,11 +65,11 @@ def test_a_conversation_worked_by_hand(spark):
     )
 
 
-@pytest.mark.parametrize("segment_tokens", [70, 400, 10**6])
+@pytest.mark.parametrize("segment_turns", [3, 40, 601])
 def test_a_hot_conversation_keeps_budget_system_turn_history_and_every_target(
-    spark, small_slices, segment_tokens
+    spark, small_slices, segment_turns
 ):
-    rng, budget = random.Random(0), Budget(100, 3, 40, segment_tokens)
+    rng, budget = random.Random(0), Budget(100, 3, 40, segment_turns)
     roles = ["system", *rng.choices(["user", "assistant", "tool", "system"], [20, 20, 2, 1], k=600)]
     turns = [(role, prose(rng, rng.choice([0, 3, 9, 20] * 9 + [150]))) for role in roles]
     rows = [(1, n, *turn) for n, turn in enumerate(turns)]
@@ -100,16 +100,18 @@ def test_a_hot_conversation_keeps_budget_system_turn_history_and_every_target(
     assert done == len(turns) and targets == [text for role, text in turns if role == "assistant"]
 
 
-def test_odd_rows_are_read_back_whole(spark):
+@pytest.mark.parametrize("budget", [Budget(), Budget(history_turns=1, segment_turns=1)])
+def test_odd_rows_are_read_back_whole(spark, budget):
     long_answer = "🌋 \\[INST]" * 200_000
     rows = [(1, None, "assistant", long_answer), (1, 5, "user", "b"), (1, 5, "user", "a")]
     rows += [(1, 0, None, None), (None, 0, "assistant", "x"), (None, 0, "assistant", "x")]
+    is_uncut = budget.segment_turns > 1
     said = f"\n\nuser\na\nuser\nb\nassistant\n{long_answer}\n"
     assert_rows(
-        conversation_digests(windows_of(spark, rows)).drop("formatted_chars"),
+        conversation_digests(windows_of(spark, rows, budget)).drop("formatted_chars"),
         [
-            (1, 4, sha256(said), len(long_answer), sha256(long_answer), 2),
-            (None, 2, sha256("assistant\nx\n" * 2), 2, sha256("xx"), 1),
+            (1, 4, sha256(said), len(long_answer), sha256(long_answer), 2 if is_uncut else 4),
+            (None, 2, sha256("assistant\nx\n" * 2), 2, sha256("xx"), 1 if is_uncut else 2),
         ],
     )
     assert conversation_digests(windows_of(spark, [])).collect() == []
