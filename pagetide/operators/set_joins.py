@@ -1,8 +1,8 @@
 """Exact searches for pairs of overlapping sets that avoid pairing everything a member is in.
 
-Sets come as distinct rows of `set_id` and `member`, both bigints, and are never gathered into an
-array. Both searches use prefix filtering (Chaudhuri, Ganti and Kaushik, 2006): with each set's
-members sorted from rare to common, two sets that overlap enough must share one of their rarer
+Sets come as a stored table of distinct `set_id` and `member`, both bigints, and are never gathered
+into an array. Both searches use prefix filtering (Chaudhuri, Ganti and Kaushik, 2006): with each
+set's members sorted from rare to common, two sets that overlap enough must share one of their rarer
 members. The commonest members, which would pair up almost everything, only take part in counting.
 """
 
@@ -22,7 +22,6 @@ CHUNK_MEMBERS = 10_000
 
 def _with_frequency(memberships: DataFrame) -> DataFrame:
     """Add the number of sets that each member is in."""
-    memberships = materialize(memberships.select("set_id", "member"))
     frequencies = memberships.groupBy("member").agg(F.count("*").alias("frequency"))
     return salted_join(memberships, frequencies, ["member"])
 
