@@ -41,7 +41,7 @@ def _run_processes(
 
     A process covers `widths` weight levels and has that rate. Each of its points descends by random
     bits to one level, and counts if that is among the lowest `room`. A point is stored as its time
-    above its identity, so that one minimum finds both. Every round draws twice as many points.
+    above its identity, so that one minimum finds both. Every pass draws twice as many points.
     """
     size = lowest.shape[1]
     clocks, drawn = np.zeros(len(seeds), np.float32), 0

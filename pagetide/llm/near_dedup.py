@@ -19,15 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm.bag_minhash import ROUNDING, band_hashes, shingle_bag, signatures, spanning_links
-from pagetide.llm.batches import map_sorted_groups, map_text_groups, map_texts, utf8
+from pagetide.llm.batches import map_sorted_groups, map_text_groups, utf8
 from pagetide.llm.joins import join_lookup, unpack, with_facts
+from pagetide.llm.private_tokens import private_token_counts
 from pagetide.operators.graphs import connected_components
 from pagetide.operators.ranking import first_per_group
 from pagetide.storage import materialize, materialize_measured, row_count, short_lived_tables
 
-# A block holds about so many shingles. A short text counts as more, to bound its documents too.
+# A block holds about so many shingles or documents, whichever is reached first.
 BLOCK_SHINGLES = 300_000
-_LEAST_WEIGHT = 300
+BLOCK_DOCUMENTS = 256
 _SKETCH = "digest binary, size bigint, buckets array<bigint>"
 
 
@@ -70,7 +71,7 @@ def _verified_links(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _weight() -> Column:
     """A document's share of a block. One that is longer than a block has it to itself."""
-    return F.least(F.greatest("size", F.lit(_LEAST_WEIGHT)) / BLOCK_SHINGLES, F.lit(1.0))
+    return F.greatest(F.least(F.col("size") / BLOCK_SHINGLES, F.lit(1)), F.lit(1 / BLOCK_DOCUMENTS))
 
 
 def _neighbourhoods(originals: DataFrame) -> DataFrame:
@@ -83,69 +84,71 @@ def _neighbourhoods(originals: DataFrame) -> DataFrame:
         .drop("highest")
     )
     neighbours = materialize(join_lookup(members, hubs, ["bucket"]).drop("bucket").distinct())
-    blocks = neighbours.groupBy("hub").agg(F.ceil(F.sum(_weight())).alias("blocks"))
-    return join_lookup(neighbours, blocks, ["hub"])
+    blocks = F.ceil(F.sum(_weight())).alias("blocks")
+    return join_lookup(neighbours, neighbours.groupBy("hub").agg(blocks), ["hub"])
 
 
-def _texts_in_tiles(texts: DataFrame, placed: DataFrame) -> DataFrame:
-    """Fetch the text of each `doc_id` once, and repeat it for every row that `placed` has of it."""
+def _with_places(texts: DataFrame, placed: DataFrame) -> DataFrame:
+    """The text of each `doc_id` of `placed`, fetched once, with its other columns as `places`."""
     place = F.struct(*[name for name in placed.columns if name != "doc_id"])
     places = placed.groupBy("doc_id").agg(F.collect_set(place).alias("places"))
-    return join_lookup(texts, places, ["doc_id"]).select("doc_id", "text", F.inline("places"))
+    return join_lookup(texts.select("doc_id", "text"), places, ["doc_id"])
 
 
-def _links_within_blocks(
-    texts: DataFrame, neighbours: DataFrame, similarity: Similarity
-) -> DataFrame:
+def _dealt_candidates(texts: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """The stored texts of all neighbours, with the blocks that each is dealt to."""
     deals = F.sequence(F.lit(0), F.least(F.col("blocks") - 1, F.lit(1)))
     block = F.pmod(F.xxhash64("doc_id", "hub", "deal"), "blocks")
     dealt = neighbours.withColumn("deal", F.explode(deals))
     placed = dealt.select("doc_id", F.xxhash64("hub", "deal", block).alias("tile"))
-    rows = _texts_in_tiles(texts, placed).withColumnRenamed("doc_id", "label")
-    return _verified_links(rows, similarity)
+    return materialize(_with_places(texts, placed))
+
 
+def _links_within_blocks(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    rows = candidates.select(F.col("doc_id").alias("label"), "text", F.inline("places"))
+    return _verified_links(rows, similarity)
 
-def _contenders(texts: DataFrame, classed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The documents with enough shingles that other classes hold too, and how many are `shared`.
 
-    No other document can be similar to one of another class. This is what keeps a passage that a
-    large part of the corpus quotes from causing comparisons.
-    """
-    tokens = map_texts(similarity.tokens, "text", "array<bigint>").alias("tokens")
-    bags = materialize(join_lookup(texts, classed, ["doc_id"]).select("doc_id", "label", tokens))
-    held = bags.withColumn("size", F.size("tokens").cast("bigint")).select(
-        "doc_id", "label", "size", F.explode("tokens").alias("token")
-    )
-    contested = held.groupBy("token").agg((F.min("label") < F.max("label")).alias("contested"))
+def _with_shared(texts: DataFrame, classed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document's `label`, and at most how many shingles it has `shared` with other classes."""
+    classed, total_tokens = materialize_measured(classed, F.sum("size"))
+    labelled_texts = join_lookup(texts, classed, ["doc_id"])
+    private = private_token_counts(labelled_texts, similarity.tokens, total_tokens)
     return (
-        join_lookup(held, contested.where("contested").select("token"), ["token"], "left_semi")
-        .groupBy("doc_id", "label", "size")
-        .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") >= (similarity.threshold - ROUNDING) * F.col("size"))
+        classed.join(private, "doc_id", "left")
+        .withColumn("shared", F.col("size") - F.zeroifnull("private"))
+        .select("doc_id", "label", "shared")
     )
 
 
-def _links_across_blocks(
+def _rivals(
     texts: DataFrame, crowded: DataFrame, labels: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The links between classes that the blocks of crowded neighbourhoods have missed.
+    """The members of crowded neighbourhoods that could still be similar to another class.
 
-    A neighbourhood's main class and the rest of it fill separate blocks. Each block of the rest
-    meets every block in a tile, while the main class is never compared with itself.
+    Similar bags share a certain part of either size, and of the two together. Ruling out those that
+    cannot is what keeps a passage that much of the corpus quotes from causing comparisons.
     """
     classed = (
-        crowded.select("doc_id")
+        crowded.select("doc_id", "size")
         .distinct()
         .join(labels.toDF("doc_id", "label"), "doc_id", "left")
-        .select("doc_id", F.coalesce("label", "doc_id").alias("label"))
-    )
-    rivals = materialize(crowded.join(_contenders(texts, classed, similarity), ["doc_id", "size"]))
-    # Two bags are similar only if they share this part of the sum of their sizes.
-    needed = similarity.threshold / (1 + similarity.threshold) - ROUNDING
-    smallest = rivals.groupBy("hub").agg(F.min("size").alias("smallest"))
-    rivals = join_lookup(rivals, smallest, ["hub"]).where(
-        F.col("shared") >= needed * (F.col("size") + F.col("smallest"))
+        .withColumn("label", F.coalesce("label", "doc_id"))
     )
+    threshold, shared, size = similarity.threshold - ROUNDING, F.col("shared"), F.col("size")
+    rivals = crowded.join(_with_shared(texts, classed, similarity), "doc_id")
+    rivals = materialize(rivals.where(shared >= threshold * size))
+    smallest = rivals.groupBy("hub").agg(F.min(size).alias("smallest"))
+    needed = threshold / (1 + threshold) * (size + F.col("smallest"))
+    return join_lookup(rivals, smallest, ["hub"]).where(shared >= needed)
+
+
+def _links_across_blocks(texts: DataFrame, rivals: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links between classes that the blocks of crowded neighbourhoods have missed.
+
+    A neighbourhood's main class and the rest of it fill separate blocks. Each block of the rest
+    meets every block in a tile, while the main class is never compared with itself.
+    """
     layouts = (
         rivals.groupBy("hub", "label")
         .agg(F.sum(_weight()).alias("weight"))
@@ -169,7 +172,8 @@ def _links_across_blocks(
     )
     tile = F.xxhash64("hub", F.least("block", "partner"), F.greatest("block", "partner"))
     rows = (
-        _texts_in_tiles(texts, placed)
+        _with_places(texts, placed)
+        .select("text", F.inline("places"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .withColumn("tile", tile)
     )
@@ -184,28 +188,33 @@ def _joined_classes(labels: DataFrame, links: DataFrame) -> DataFrame:
     return members.select("node", F.coalesce("new", "label").alias("label")).union(merged)
 
 
+def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `size` and `buckets` of each text, and the lowest id with an equal bag as `original`."""
+    sketch = map_text_groups(similarity.sketches, "text", _SKETCH).alias("sketch")
+    sketches = materialize(texts.select("doc_id", sketch).select("doc_id", "sketch.*"))
+    repeated = (
+        sketches.groupBy("digest")
+        .agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    marked = join_lookup(sketches, repeated.drop("copies"), ["digest"], "left")
+    return marked.withColumn("original", F.coalesce("original", "doc_id"))
+
+
 def _class_labels(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The lowest id of its class as `label`, for each `node` but perhaps those lowest ones."""
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna(subset="doc_id")
     with short_lived_tables(docs.sparkSession) as keep:
-        sketch = map_text_groups(similarity.sketches, "text", _SKETCH).alias("sketch")
-        sketches = materialize(texts.select("doc_id", sketch).select("doc_id", "sketch.*"))
-        repeated = (
-            sketches.groupBy("digest")
-            .agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
-            .where("copies > 1")
-        )
-        marked = join_lookup(sketches, repeated.drop("copies"), ["digest"], "left")
-        is_copy = F.coalesce(F.col("original") < F.col("doc_id"), F.lit(False))
+        sketches = _sketches(texts, similarity)
+        copies = sketches.where("original < doc_id").select("doc_id", "original")
         neighbours, is_crowded = materialize_measured(
-            _neighbourhoods(marked.where(~is_copy)), F.max("blocks") > 1
+            _neighbourhoods(sketches.where("original = doc_id")), F.max("blocks") > 1
         )
-        copies = marked.where(is_copy).select("doc_id", "original")
-        links = _links_within_blocks(texts, neighbours, similarity)
-        labels = connected_components(links.union(copies))
+        candidates = _dealt_candidates(texts, neighbours)
+        labels = connected_components(_links_within_blocks(candidates, similarity).union(copies))
         if is_crowded:
-            links = _links_across_blocks(texts, neighbours.where("blocks > 1"), labels, similarity)
-            labels = _joined_classes(labels, links)
+            rivals = _rivals(candidates, neighbours.where("blocks > 1"), labels, similarity)
+            labels = _joined_classes(labels, _links_across_blocks(candidates, rivals, similarity))
         return keep(labels)
 
 

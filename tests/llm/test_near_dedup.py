@@ -2,35 +2,35 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
 
 import numpy as np
 import pytest
 
-from pagetide.llm import bag_minhash, joins, near_dedup, plans
+from pagetide.llm import bag_minhash, joins, near_dedup, plans, private_tokens
 from pagetide.llm.bag_minhash import Bag, shingle_bag, signatures
 from pagetide.llm.near_dedup import drop_near_duplicates, with_duplicate_classes
 from pagetide.llm.tables import read_corpus_table
+from pagetide.sources.tables import empty_table
 from tests.comparison import assert_rows
 from tests.llm import corpus
 from tests.llm.corpus import documents, plain_words, prose
 
 
 def brute_force(rows) -> list[tuple[int, int]]:
-    bags, holders = {}, defaultdict(list)
+    """Counts the overlap of every two texts, shingle by shingle."""
+    holders, sizes, classes = defaultdict(list), {}, {}
     for doc_id, text in rows:
-        words = plain_words(text)
-        bags[doc_id] = Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
-        for shingle in bags[doc_id]:
-            holders[shingle].append(doc_id)
-    classes = {doc_id: {doc_id} for doc_id in bags}
-    for a, b in {
-        pair for own in set(map(tuple, holders.values())) for pair in combinations(own, 2)
-    }:
-        if b not in classes[a] and 5 * (
-            bags[a] & bags[b]
-        ).total() >= 4 * (bags[a] | bags[b]).total():
-            classes.update(dict.fromkeys(merged := classes[a] | classes[b], merged))
+        words, overlaps = plain_words(text), Counter()
+        bag = Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
+        for shingle, count in bag.items():
+            for other, other_count in holders[shingle]:
+                overlaps[other] += min(count, other_count)
+            holders[shingle].append((doc_id, count))
+        sizes[doc_id], merged = bag.total(), {doc_id}
+        for other, overlap in overlaps.items():
+            if 5 * overlap >= 4 * (sizes[doc_id] + sizes[other] - overlap):
+                merged |= classes[other]
+        classes.update(dict.fromkeys(merged, merged))
     return [(doc_id, min(own)) for doc_id, own in classes.items()]
 
 
@@ -83,8 +83,9 @@ def test_the_threshold_is_included_counts_matter_and_chains_connect(spark):
 @pytest.mark.parametrize("crowded", [False, True])
 def test_large_groups_around_the_threshold_match_brute_force(spark, monkeypatch, crowded):
     if crowded:
-        monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 2 * near_dedup._LEAST_WEIGHT)
+        monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 240)
         monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr(private_tokens, "TOKENS_AT_ONCE", 500)
     rng = random.Random(2)
     base, passage, drifting = prose(rng, 120), prose(rng, 60), [prose(rng, 100)]
     for _ in range(25):
@@ -99,7 +100,7 @@ def test_large_groups_around_the_threshold_match_brute_force(spark, monkeypatch,
 
 def test_tiles_find_every_link_that_blocks_miss(spark, monkeypatch):
     within_blocks = near_dedup._links_within_blocks
-    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", near_dedup._LEAST_WEIGHT)
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 100)
     monkeypatch.setattr(near_dedup, "_links_within_blocks", lambda *a: within_blocks(*a).limit(0))
     rng = random.Random(3)
     base = prose(rng, 120)
@@ -107,6 +108,23 @@ def test_tiles_find_every_link_that_blocks_miss(spark, monkeypatch):
     assert_rows(classes_of(spark, rows), brute_force(rows))
 
 
+def test_a_widely_quoted_passage_causes_no_tiles(spark, monkeypatch):
+    compared = []
+
+    def count_rivals(texts, rivals, similarity):
+        compared.append(rivals.count())
+        return empty_table(spark, "a bigint, b bigint")
+
+    monkeypatch.setattr(near_dedup, "_links_across_blocks", count_rivals)
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 8)
+    monkeypatch.setattr(private_tokens, "TOKENS_AT_ONCE", 2000)
+    rng = random.Random(5)
+    passage = prose(rng, 70)
+    rows = [(n, f"{passage} {prose(rng, 20)}") for n in range(300)]
+    assert_rows(classes_of(spark, rows), [(n, n) for n in range(300)])
+    assert compared == [0]
+
+
 def test_very_long_texts_are_compared_whole(spark):
     rng = random.Random(4)
     start, end = prose(rng, 200_000), prose(rng, 150_000)
