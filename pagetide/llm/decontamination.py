@@ -109,7 +109,8 @@ def _with_overlaps(docs: DataFrame, benchmark: DataFrame, window_words: int) ->
             for part in range(parts)
         ]
         covered = F.sequence("start", F.col("start") + F.col("length") - 1)
-        item_ids = F.array_distinct(F.flatten(F.collect_set("item_ids")))
+        once_per_hit = F.when(F.col("place") == F.col("start"), F.col("item_ids"))
+        item_ids = F.array_distinct(F.flatten(F.collect_set(once_per_hit)))
         overlaps = keep(
             reduce(DataFrame.union, hits)
             .withColumn("place", F.explode(covered))
@@ -136,8 +137,7 @@ def with_contamination(
     text has no words, on either side. An item without an id causes hits but is not listed.
     """
     return unpack(
-        _with_overlaps(docs, benchmark, window_words),
-        n_words=word_count("doc.text"),
+        _with_overlaps(docs.withColumn("n_words", word_count("text")), benchmark, window_words),
         n_hit=F.zeroifnull("n_hit"),
         hit_spans=F.coalesce("hit_spans", F.array()),
         item_ids=F.coalesce("item_ids", F.array()),

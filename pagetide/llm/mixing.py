@@ -177,7 +177,7 @@ class Mixture:
         return [weight * scale for weight in weights]
 
 
-def _with_rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
+def _rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
     domains = classifier.domains
     with short_lived_tables(docs.sparkSession) as keep:
         posteriors, (_, *natural) = materialize_measured(
@@ -187,7 +187,7 @@ def _with_rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture)
         rate = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0)
         copies = F.floor(rate + uniform_draw("key", F.lit(mixture.seed))).cast("int")
         names = F.lit(domains).cast("array<string>")
-        rates = keep(
+        return keep(
             fit_rates(posteriors, natural, targets, mixture.max_rate).select(
                 "key",
                 "n_tokens",
@@ -196,7 +196,6 @@ def _with_rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture)
                 copies.alias("copies"),
             )
         )
-    return with_facts(docs, rates)
 
 
 def with_mixing_rates(
@@ -209,13 +208,14 @@ def with_mixing_rates(
     classifier knows no domain, there is nothing to balance and the other rates are 1.
     """
     results = {name: F.col(name) for name in ("n_tokens", "domains", "rate", "copies")}
-    return unpack(_with_rates(docs, classifier, mixture), **results)
+    return unpack(with_facts(docs, _rates(docs, classifier, mixture)), **results)
 
 
 def mix_documents(
     docs: DataFrame, classifier: DomainClassifier, mixture: Mixture = Mixture()
 ) -> DataFrame:
     """The mixed corpus: each row as often as `with_mixing_rates` says, with its `copy` from 0."""
-    drawn = _with_rates(docs, classifier, mixture).where("copies > 0")
+    wanted = _rates(docs, classifier, mixture).select("key", "copies").where("copies > 0")
+    drawn = with_facts(docs, wanted).dropna(subset="copies")
     copies = drawn.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
     return unpack(copies, copy=F.col("copy"))
