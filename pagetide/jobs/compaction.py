@@ -43,7 +43,7 @@ class Compaction:
 
 
 def _list_files(spark: SparkSession, archive_dir: str) -> list[_File]:
-    """One row for each file, which is no more than Spark's own listing holds on the driver."""
+    """Collects one row for each file, which is no more than Spark's own listing holds."""
     listing = spark.read.load(archive_dir, "binaryFile", recursiveFileLookup=True)
     sizes = dict(listing.select("_metadata.file_path", "length").collect())
     paths = edit_archive.relative_paths(spark, archive_dir, list(sizes))

@@ -77,8 +77,8 @@ def download_files(
     `timeout` seconds of silence, and a failure stops nothing else. At most `connections` requests
     are open at once, out of consideration for the publisher.
     """
-    base_url = base_url.rstrip("/")
-    archive_uri = storage.qualified_uri(files.sparkSession, archive_dir)
+    spark, base_url = files.sparkSession, base_url.rstrip("/")
+    archive_uri = storage.qualified_uri(spark, storage.require_shared(spark, archive_dir))
     download = partial(
         transfer.download_batches, base_url=base_url, archive_uri=archive_uri, timeout=timeout
     )

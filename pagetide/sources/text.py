@@ -20,11 +20,12 @@ def read_csv_export(spark: SparkSession, export_dir: str, header: Sequence[str])
 
 
 def stream_captures(spark: SparkSession, capture_dir: str) -> DataFrame:
-    """Follow a folder of captured feed text, one `feed_text` row per file.
+    """Follow a folder of captured feed text, as `feed_text` rows that hold whole frames.
 
-    The recorder should start a new file every few megabytes, between two frames, and move each
-    file into the folder when it is complete.
+    A capture whose lines end in LF, as the feed's do, may be of any size: it is split at its empty
+    lines and shared among tasks. One with CRLF is a single row and should stay at a few megabytes.
+    The recorder should end each file between two frames, and then move it into the folder.
     """
     storage.require(spark, capture_dir, "folder of feed captures")
     reader = file_stream(spark)
-    return reader.text(capture_dir, wholetext=True, recursiveFileLookup=True).toDF("feed_text")
+    return reader.text(capture_dir, lineSep="\n\n", recursiveFileLookup=True).toDF("feed_text")

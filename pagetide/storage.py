@@ -17,6 +17,7 @@ from pagetide.errors import MissingInputError, UnsafeLocationError
 
 _table_folder: ContextVar[str | None] = ContextVar("table_folder", default=None)
 _row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+_shared_folders: set[tuple[str, str]] = set()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -120,11 +121,30 @@ def publish_once(spark: SparkSession, parent: str, name: str, write: Callable[[s
     return True
 
 
+def _is_one_machine(spark: SparkSession) -> bool:
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def require_shared(spark: SparkSession, folder: str) -> str:
+    """Refuse a folder that is on a local disk, unless an executor can read what is put there."""
+    checked = spark.sparkContext.applicationId, folder
+    if _is_one_machine(spark) or checked in _shared_folders:
+        return folder
+    if qualified_uri(spark, folder).startswith("file:"):
+        with own_folder(spark, folder, "probe") as probe:
+            write_text(spark, f"{probe}/probe", "probe")
+            if spark.read.option("ignoreMissingFiles", True).text(probe).isEmpty():
+                raise UnsafeLocationError(f"The executors do not share the folder {folder}")
+    _shared_folders.add(checked)
+    return folder
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not (context.master == "local" or context.master.startswith("local[")):
+        if not _is_one_machine(spark):
             raise UnsafeLocationError("Set spark.checkpoint.dir to a folder all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="pagetide-"))
         root = context.getCheckpointDir()
@@ -132,7 +152,7 @@ def _scratch_root(spark: SparkSession) -> str:
 
 
 def _scratch_parent(spark: SparkSession) -> str:
-    return _table_folder.get() or _scratch_root(spark)
+    return _table_folder.get() or require_shared(spark, _scratch_root(spark))
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -159,10 +179,10 @@ def short_lived_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Da
 def _store_measured(rows: DataFrame, folder: str, measure: Column) -> tuple[DataFrame, Any]:
     path = f"{folder}/table-{uuid.uuid4().hex}"
     observed = Observation()
-    rows.observe(observed, F.count("*").alias("rows"), measure.alias("value")).write.parquet(path)
+    rows.observe(observed, F.count("*"), measure.alias("value")).write.parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    _row_counts[stored] = observed.get["rows"]
-    return stored, observed.get["value"]
+    _row_counts[stored], value = observed.get.values()
+    return stored, value
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:
@@ -174,11 +194,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The copy cuts the lineage, outlives any executor and tells the optimizer its true size.
     """
-    return _store(rows, _scratch_parent(rows.sparkSession))
+    return rows if rows in _row_counts else _store(rows, _scratch_parent(rows.sparkSession))
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """`materialize` the rows, and return with them one aggregate, taken while they are written."""
+    if rows in _row_counts:
+        return rows, rows.agg(measure).collect()[0][0]
     return _store_measured(rows, _scratch_parent(rows.sparkSession), measure)
 
 

@@ -38,10 +38,11 @@ def test_relay_archive_and_report(run, tmp_path):
     (tmp_path / "feed").mkdir()
     frames = [f"event: message\r\ndata: {edit_json(title)}\r\n\r\n" for title in ["B", None, "B"]]
     (tmp_path / "feed" / "capture.txt").write_text("".join(frames) + "data: {")
+    (tmp_path / "feed" / "with LF.txt").write_text("event: ping\ndata:\n\n\ndata: {\ndata: }\n")
     topic, edits = f"--topic={tmp_path}/topic", tmp_path / "edits"
 
     relayed = run("relay", topic, "--captures", tmp_path / "feed", "--job-dir", tmp_path / "relay")
-    assert "Relayed 3 of 4 frames" in relayed
+    assert "Relayed 4 of 6 frames" in relayed
     archived = run("archive", topic, "--output", edits, "--job-dir", tmp_path / "archiver")
     assert "Archived 3 edits" in archived
     report = run("report", "--edits", edits)

@@ -46,6 +46,18 @@ def test_a_cluster_must_name_a_shared_folder():
         storage._scratch_root(session_of("yarn", None))
 
 
+def test_a_local_folder_is_refused_on_a_cluster_unless_executors_see_it(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(storage, "_is_one_machine", lambda spark: False)
+    storage.require_shared(spark, f"{tmp_path}/mounted")
+    # To a task on another machine, it is as if the probe had never been written.
+    monkeypatch.setattr(storage, "write_text", lambda *_: None)
+    with pytest.raises(UnsafeLocationError, match="do not share"):
+        storage.require_shared(spark, f"{tmp_path}/local")
+    assert samples.snapshot(tmp_path) == {}
+
+
 def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(UnsafeLocationError):
