@@ -28,7 +28,7 @@ from pagetide.storage import materialize, materialize_measured, row_count, short
 
 # A block holds about so many shingles or documents, whichever is reached first.
 BLOCK_SHINGLES = 300_000
-BLOCK_DOCUMENTS = 256
+BLOCK_DOCUMENTS = 128
 _SKETCH = "digest binary, size bigint, buckets array<bigint>"
 
 
