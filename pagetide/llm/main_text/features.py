@@ -1,7 +1,7 @@
 """Describes each DOM node by its subtree, its attributes, its ancestors and its siblings."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -55,7 +55,7 @@ class _Forest:
     def __init__(self, doms: Sequence[Dom]) -> None:
         sizes = np.array([len(dom.tags) for dom in doms])
         self.roots = np.repeat(np.cumsum(sizes) - sizes, sizes)
-        self.nodes = np.arange(len(self.roots))
+        self.numbers = np.arange(len(self.roots))
         self.parents = self.roots + np.concatenate([dom.parents for dom in doms])
         self.ends = self.roots + np.concatenate([dom.ends for dom in doms])
 
@@ -75,67 +75,114 @@ class _Forest:
 
     def beside(self, values: np.ndarray) -> np.ndarray:
         """The sum over each node and its siblings."""
-        own = np.where(self.nodes == self.roots, 0, values)
+        own = np.where(self.numbers == self.roots, 0, values)
         return np.bincount(self.parents, own, len(own))[self.parents]
 
     def closest(self, marked: np.ndarray) -> np.ndarray:
         """Each node itself if it is marked, or else its closest marked ancestor, or the root."""
-        found = np.where(marked, self.nodes, self.parents)
+        found = np.where(marked, self.numbers, self.parents)
         while (found != found[found]).any():
             found = found[found]
         return found
 
 
+class _Nodes(_Forest):
+    """What the features are made of. Prose is text outside links; all sizes cover a subtree."""
+
+    def __init__(self, doms: Sequence[Dom]) -> None:
+        super().__init__(doms)
+        tags, attributes, texts, links = (
+            list(chain.from_iterable(getattr(dom, name) for dom in doms))
+            for name in ("tags", "attributes", "texts", "link_chars")
+        )
+        kinds = np.array([_KIND_OF_TAG.get(tag, -1) for tag in tags])
+        self.is_a = {name: kinds == kind for kind, name in enumerate(_TAG_KINDS)}
+        self.cues = np.fromiter(map(_cue_bits, tags, attributes), int)
+        self.named_content, self.named_clutter = self.cues == 1, self.cues > 1
+        own_chars = np.fromiter(map(len, texts), int)
+        self.own_prose = own_chars - np.array(links)
+
+        self.chars, self.prose = self.below(own_chars), self.below(self.own_prose)
+        self.marks = self.below(np.array([text.count(".") + text.count(",") for text in texts]))
+        self.blocks, self.titles = self.below(self.is_a[TEXT]), self.below(self.is_a["h1"])
+        self.landmarks = self.below(self.is_a["article"] | self.is_a["main"])
+        self.depth = self.above(np.ones(len(tags)))
+
+        # Names on an element that wraps the title or the main landmark say nothing of its parts.
+        wraps = (self.titles > 0) | (self.below(self.is_a["main"]) > 0)
+        self.in_clutter = self.above(self.named_clutter & ~wraps) > 0
+        self.plain_prose = self.below(self.own_prose * ~self.in_clutter)
+
+        # A node's outermost wrapper, whose siblings count as its own, and the parent of those.
+        self.wrapper = self.closest(self.blocks < self.blocks[self.parents])
+        self.group = self.parents[self.wrapper]
+        # Where a node's ancestry branches off from that of the title.
+        self.branch = self.closest((self.titles == 0) & (self.titles[self.parents] > 0))
+        self.clutter = self.closest(self.named_clutter)
+
+
+def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    return part / np.maximum(whole, 1)
+
+
+def _subtree_features(nodes: _Nodes) -> Iterator[np.ndarray]:
+    yield from (nodes.prose, nodes.blocks, nodes.chars / (nodes.ends - nodes.numbers))
+    yield from (nodes.marks / (nodes.chars + 20), nodes.landmarks)
+    yield from (nodes.below(nodes.named_content), _ratio(nodes.plain_prose, nodes.prose))
+
+
+def _attribute_features(nodes: _Nodes) -> Iterator[np.ndarray]:
+    yield from (nodes.named_content, nodes.named_clutter, nodes.in_clutter)
+    yield from (nodes.above(nodes.cues & 1), nodes.is_a[TEXT], nodes.is_a["article"])
+    yield from (nodes.cues[nodes.clutter] >> bit & 1 for bit in range(len(CUES)))
+
+
+def _ancestor_features(nodes: _Nodes) -> Iterator[np.ndarray]:
+    depth, group, branch, clutter = nodes.depth, nodes.group, nodes.branch, nodes.clutter
+    content, article = nodes.closest(nodes.named_content), nodes.closest(nodes.is_a["article"])
+    titled, outer_group = nodes.closest(nodes.titles > 0), nodes.group[group]
+    yield from (depth, depth - depth[titled], depth[content] - depth[clutter])
+    yield from (nodes.above(is_kind) for name, is_kind in nodes.is_a.items() if name != TEXT)
+
+    page_share = _ratio(nodes.prose, nodes.prose[nodes.roots])
+    link_density = 1 - _ratio(nodes.prose, nodes.chars)
+    block_chars = _ratio(nodes.chars, nodes.blocks)
+    yield from (nodes.titles[article], page_share[article], nodes.landmarks[clutter])
+    for node in (nodes.numbers, group, outer_group, clutter, content, branch):
+        yield from (page_share[node], link_density[node], block_chars[node], nodes.titles[node])
+
+    plain_share = _ratio(nodes.plain_prose, nodes.plain_prose[nodes.roots])
+    long_share = _ratio(nodes.below(nodes.own_prose > _LONG_BLOCK_CHARS), nodes.blocks)
+    for node in (group, titled, branch):
+        yield from (plain_share[node], long_share[node])
+
+
+def _sibling_features(nodes: _Nodes) -> Iterator[np.ndarray]:
+    for counted in (nodes.depth > 0, nodes.is_a["p"], nodes.is_a["h1"], nodes.named_clutter):
+        yield nodes.beside(counted)[nodes.wrapper]
+    yield _ratio(nodes.chars, nodes.chars[nodes.group])
+    # Comments and teasers are siblings that each have several blocks.
+    compound_siblings = nodes.beside(nodes.blocks > 1)[nodes.wrapper]
+    yield from (compound_siblings[nodes.group], compound_siblings[nodes.closest(nodes.blocks > 1)])
+
+
+def _position_features(nodes: _Nodes) -> Iterator[np.ndarray]:
+    yield from (nodes.depth - nodes.depth[nodes.branch], nodes.before(nodes.is_a["h1"]))
+    yield _ratio(nodes.before(nodes.own_prose), nodes.prose[nodes.roots])
+    is_story = nodes.is_a["article"] & (nodes.titles > 0)
+    story_prose = nodes.below(nodes.own_prose * is_story[nodes.closest(nodes.is_a["article"])])
+    for on_page in (nodes.titles, nodes.landmarks, nodes.below(nodes.named_content), story_prose):
+        yield on_page[nodes.roots]
+
+
 def node_features(doms: Sequence[Dom]) -> np.ndarray:
     """One row for every node of the pages, in order."""
-    tree = _Forest(doms)
-    tags, attributes, texts, links = (
-        list(chain.from_iterable(getattr(dom, name) for dom in doms))
-        for name in ("tags", "attributes", "texts", "link_chars")
-    )
-    kinds = np.array([_KIND_OF_TAG.get(tag, -1) for tag in tags])
-    is_text, is_title, is_article, is_main, is_paragraph, *other_kinds = (
-        kinds == kind for kind in range(len(_TAG_KINDS))
-    )
-    cues = np.fromiter(map(_cue_bits, tags, attributes), int)
-    own_chars, ones = np.fromiter(map(len, texts), int), np.ones(len(tags))
-    own_prose = own_chars - np.array(links)
-    marks = np.array([text.count(".") + text.count(",") for text in texts])
-
-    chars, prose, blocks = tree.below(own_chars), tree.below(own_prose), tree.below(is_text)
-    titles, landmarks = tree.below(is_title), tree.below(is_article | is_main)
-    depth, in_cued_article = tree.above(ones), tree.above(cues & 1)
-    link_density = 1 - prose / np.maximum(chars, 1)
-    page_share = prose / np.maximum(prose[tree.roots], 1)
-    block_chars = chars / np.maximum(blocks, 1)
-    long_share = tree.below(own_prose > _LONG_BLOCK_CHARS) / np.maximum(blocks, 1)
-
-    # The closest ancestors that say something: by their names, by the title, or by holding more.
-    clutter, content = tree.closest(cues > 1), tree.closest(cues == 1)
-    article, titled = tree.closest(is_article), tree.closest(titles > 0)
-    widest = tree.closest(blocks < blocks[tree.parents])
-    group = tree.parents[widest]
-    branch = tree.closest((titles == 0) & (titles[tree.parents] > 0))
-    # Names on an element that wraps the title or a landmark say nothing about its parts.
-    wraps = (titles > 0) | (tree.below(is_main) > 0)
-    is_cued_clutter = tree.above((cues > 1) & ~wraps) > 0
-    plain_prose = tree.below(own_prose * ~is_cued_clutter)
-
-    subtree = [prose, blocks, chars / (tree.ends - tree.nodes), tree.below(marks) / (chars + 20)]
-    subtree += [landmarks, tree.below(cues == 1), plain_prose / np.maximum(prose, 1)]
-    naming = [cues == 1, cues > 1, is_cued_clutter, in_cued_article, is_text, is_article]
-    naming += [cues[clutter] >> bit & 1 for bit in range(len(CUES))]
-    ancestry = [depth, depth - depth[titled], depth[content] - depth[clutter]]
-    ancestry += map(tree.above, [is_title, is_article, is_main, is_paragraph, *other_kinds])
-    ancestry += [titles[article], page_share[article], landmarks[clutter]]
-    for node in (tree.nodes, group, tree.parents[widest[group]], clutter, content, branch):
-        ancestry += [page_share[node], link_density[node], block_chars[node], titles[node]]
-    for node in (group, titled, branch):
-        ancestry += [plain_prose[node] / np.maximum(plain_prose[tree.roots], 1), long_share[node]]
-    siblings = [tree.beside(values)[widest] for values in (ones, is_paragraph, is_title, cues > 1)]
-    siblings += [chars / np.maximum(chars[group], 1), tree.beside(blocks > 1)[widest[group]]]
-    siblings += [tree.beside(blocks > 1)[widest[tree.closest(blocks > 1)]], depth - depth[branch]]
-    page = [tree.before(is_title), tree.before(own_prose) / np.maximum(prose[tree.roots], 1)]
-    page += [titles[tree.roots], landmarks[tree.roots], tree.below(cues == 1)[tree.roots]]
-    page += [tree.below(own_prose * (titles[article] > 0) * is_article[article])[tree.roots]]
-    return np.array([*subtree, *naming, *ancestry, *siblings, *page], np.float32).T.copy()
+    nodes = _Nodes(doms)
+    columns = [
+        *_subtree_features(nodes),
+        *_attribute_features(nodes),
+        *_ancestor_features(nodes),
+        *_sibling_features(nodes),
+        *_position_features(nodes),
+    ]
+    return np.array(columns, np.float32).T.copy()
