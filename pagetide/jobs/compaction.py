@@ -105,7 +105,9 @@ def compact_archive(
         merged = run[-1].path + MERGED
         parent, _, name = f"{archive_dir}/{merged}".rpartition("/")
         with storage.short_lived_tables(spark):
-            storage.publish_once(spark, parent, name, partial(_write_merged, lines, run, count))
+            write = partial(_write_merged, lines, run, count)
+            if not storage.publish_once(spark, parent, name, write):
+                raise FileExistsError(f"Another compaction has published {parent}/{name}")
         _set_aside_replaced(spark, archive_dir, [merged])
         replaced, written = replaced + len(run), written + count
     log.info("Merged %d files of %s into %d", replaced, archive_dir, written)

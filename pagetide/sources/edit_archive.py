@@ -40,11 +40,12 @@ def replaced_files(
     }
 
 
-def numbered_lines(scan: DataFrame, uris: Sequence[str]) -> DataFrame:
+def numbered_lines(scan: DataFrame, uris: Sequence[str], skipped: Sequence[str] = ()) -> DataFrame:
     """The `line_text` of the given files, with their `file_no` and an ascending bigint `line_seq`.
 
     A line's number is made of its file's, that of its split within the file, and its row in the
-    task. So it needs neither a count of the lines nor a shuffle.
+    task. So it needs neither a count of the lines nor a shuffle. The scan may also hold the
+    `skipped` files, but any other is an error.
     """
     splits_per_file = 2 ** (63 - ROW_BITS) // max(len(uris), 1)
     start, length = F.col("_metadata.file_block_start"), F.col("_metadata.file_block_length")
@@ -62,10 +63,16 @@ def numbered_lines(scan: DataFrame, uris: Sequence[str]) -> DataFrame:
         F.col("value").alias("line_text"),
     )
     # A listing spells a URI without a host as `file:///a`, and a scan as `file:/a`.
-    numbers = enumerate(uri.replace(":///", ":/", 1) for uri in uris)
+    numbers = [*enumerate(uris), *((-1, uri) for uri in skipped)]
+    numbers = [(number, uri.replace(":///", ":/", 1)) for number, uri in numbers]
     files = literal_table(scan.sparkSession, numbers, "file_no bigint, uri string")
+    unlisted = F.raise_error(F.concat(F.lit("This file was read but not listed: "), "uri"))
     line_seq = F.shiftleft(F.col("file_no") * splits_per_file, ROW_BITS) + F.col("in_file")
-    return lines.join(files, "uri").select("file_no", line_seq.alias("line_seq"), "line_text")
+    return (
+        lines.join(files, "uri", "left")
+        .where(F.coalesce("file_no", unlisted) >= 0)
+        .select("file_no", line_seq.alias("line_seq"), "line_text")
+    )
 
 
 def read_archive_files(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -75,7 +82,7 @@ def read_archive_files(spark: SparkSession, archive_dir: str) -> DataFrame:
     paths = relative_paths(spark, archive_dir, scan.inputFiles())
     replaced = set().union(*replaced_files(spark, archive_dir, list(paths.values())).values())
     current = [uri for uri, path in paths.items() if path not in replaced]
-    return numbered_lines(scan, current)
+    return numbered_lines(scan, current, list(paths.keys() - current))
 
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
