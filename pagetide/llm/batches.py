@@ -5,7 +5,7 @@ from itertools import groupby, islice
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -15,6 +15,17 @@ from pagetide.operators.skew import spread_evenly
 
 GROUP_BYTES = 2**19
 GROUP_TEXTS = 256
+ARROW_BATCH_BYTES = 2**22
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _keep_batches_small(spark: SparkSession) -> None:
+    """A task holds several copies of an Arrow batch outside the heap, and texts fill Spark's 64 MB.
+
+    Spark offers the size only as a session setting. One that the session has already is kept.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
 def utf8(text: Column | str) -> Column:
@@ -41,6 +52,7 @@ def map_text_groups(
 
     The texts come as UTF-8, and null as empty. A struct is returned as a tuple.
     """
+    _keep_batches_small(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -74,6 +86,7 @@ def map_sorted_groups(
 
     Groups are streamed. So tiny ones cost no batch each, and none is held unless `function` does.
     """
+    _keep_batches_small(rows.sparkSession)
     row_type, width = to_arrow_type(DataType.fromDDL(schema)), len(keys)
 
     def over_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
