@@ -1,14 +1,12 @@
-"""Removes runs of lines that occur earlier in the corpus, found by content-defined chunking.
+"""Removes runs of lines that occur earlier in the corpus, found by overlapping chunks of lines.
 
-A rolling hash over line hashes places the boundaries, so a passage is cut alike wherever it stands.
-Only chunk hashes are counted across the corpus. Then the bytes of the repeated chunks are compared
-with their first occurrence, and each match is extended over equal lines on both sides, which finds
-the ends of a passage between two boundaries.
+A chunk starts at every line, so a repeated run is covered by repeated chunks from end to end,
+wherever it stands and however short its lines are. Only chunk hashes are counted across the corpus.
+Then the bytes of the repeated chunks are compared with their first occurrence.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +22,8 @@ from pagetide.operators.projection import with_computed_once
 from pagetide.operators.skew import salted_join
 from pagetide.storage import materialize, short_lived_tables
 
-# The rolling hash is a polynomial modulo a Mersenne prime.
-_BASE, _MODULUS = 1_000_003, 2**61 - 1
 _CHUNKS = "array<struct<start: int, end: int, chunk_hash: bigint>>"
-_EXCERPT = (
-    "chunk_hash bigint, start int, end int, is_first boolean, "
-    "body binary, before array<binary>, after array<binary>"
-)
+_EXCERPT = "chunk_hash bigint, start int, end int, is_first boolean, body binary"
 _EXCERPTS_PER_BATCH = 2000
 
 
@@ -38,69 +31,39 @@ _EXCERPTS_PER_BATCH = 2000
 class Chunking:
     """How texts are cut. Lines end at LF, and blank lines are passed over.
 
-    A boundary falls about every `boundary_bytes`, by the hash of the `window_lines` before it, and
-    always around a line that long. From each boundary, a chunk runs to the first one at which it
-    has `min_lines` and `min_bytes`. A line of over `passage_words` is a chunk by itself. Matches
-    are extended by up to `reach_bytes` on either side.
+    Any `min_lines` in a row are a chunk, whatever their size, and so is a single line of over
+    `passage_words`. One-word lines such as "Yes." and "No." also meet by chance, so a run of only
+    those must be in over `chance_documents` to go, unless it is a whole text or has
+    `certain_bytes`.
     """
 
-    window_lines: int = 2
-    boundary_bytes: int = 128
     min_lines: int = 2
-    min_bytes: int = 100
     passage_words: int = 50
-    reach_bytes: int = 512
-
-    def boundaries(self, lines: list[bytes], hashes: list[int]) -> list[int]:
-        found, rolling = [0], 0
-        leaving = pow(_BASE, self.window_lines, _MODULUS)
-        for gap in range(1, len(lines)):
-            oldest = hashes[gap - 1 - self.window_lines] if gap > self.window_lines else 0
-            rolling = (rolling * _BASE + hashes[gap - 1] - oldest * leaving) % _MODULUS
-            if rolling % self.boundary_bytes < max(len(lines[gap - 1]), len(lines[gap])):
-                found.append(gap)
-        return [*found, len(lines)]
+    chance_documents: int = 20
+    certain_bytes: int = 100
 
     def chunks(self, text: bytes) -> list[tuple[int, int, int]]:
         """The first line, the line after the last, and the hash of each chunk."""
-        lines = _content_lines(text)
-        hashes = [xxhash.xxh3_64_intdigest(line) for line in lines]
-        offsets = [0, *accumulate(map(len, lines))]
-
-        def is_chunk(start: int, end: int) -> bool:
-            if end - start >= self.min_lines:
-                return offsets[end] - offsets[start] >= self.min_bytes
-            most = self.passage_words
-            return any(len(line.split(maxsplit=most)) > most for line in lines[start:end])
-
-        cuts, spans, ahead = self.boundaries(lines, hashes), [], 0
-        for start in cuts[:-1]:
-            while ahead < len(cuts) and not is_chunk(start, cuts[ahead]):
-                ahead += 1
-            if ahead < len(cuts):
-                spans.append((start, cuts[ahead]))
-        if spans and spans[-1][1] < len(lines):
-            spans.append((spans[-1][0], len(lines)))
-        packed = np.array(hashes, "<u8")
-        return [(a, b, xxhash.xxh3_64_intdigest(packed[a:b]) - 2**63) for a, b in spans]
+        lines, size, most = _content_lines(text), self.min_lines, self.passage_words
+        is_long = [len(line.split(maxsplit=most)) > most for line in lines]
+        spans = [(at, at + 1) for at in range(len(lines)) if is_long[at]]
+        # A run of nothing but long lines is covered by their own chunks.
+        starts = range(len(lines) - size + 1)
+        spans += [(at, at + size) for at in starts if not all(is_long[at : at + size])]
+        hashes = np.array([xxhash.xxh3_64_intdigest(line) for line in lines], "<u8")
+        return [(a, b, xxhash.xxh3_64_intdigest(hashes[a:b]) - 2**63) for a, b in spans]
+
+    def may_be_chance(self, run: list[bytes]) -> bool:
+        is_short = sum(map(len, run)) < self.certain_bytes
+        return is_short and all(len(line.split()) == 1 for line in run)
 
 
 def _content_lines(text: bytes) -> list[bytes]:
     return [line for line in text.split(b"\n") if line.strip()]
 
 
-def _within_reach(lines: list[bytes], outwards: range, reach: int) -> list[bytes]:
-    found = []
-    for at in outwards:
-        reach -= len(lines[at])
-        if reach < 0:
-            break
-        found.append(lines[at])
-    return found
-
-
-def _excerpts(marked: DataFrame, reach: int) -> DataFrame:
-    """The bytes of each text's `chunks`, with the lines before and after them, nearest first."""
+def _excerpts(marked: DataFrame) -> DataFrame:
+    """The bytes of each text's `chunks`."""
     excerpt_type = to_arrow_type(StructType.fromDDL(_EXCERPT))
 
     def flush(batch: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
@@ -115,11 +78,8 @@ def _excerpts(marked: DataFrame, reach: int) -> DataFrame:
             for row, (text, chunks) in enumerate(zip(batch["text"], batch["chunks"])):
                 lines = _content_lines(text.as_py())
                 for start, end, chunk_hash, is_first in chunks.as_py():
-                    before = _within_reach(lines, range(start - 1, -1, -1), reach)
-                    after = _within_reach(lines, range(end, len(lines)), reach)
                     body = b"\n".join(lines[start:end])
-                    excerpt = (chunk_hash, start, end, bool(is_first), body, before, after)
-                    found.append((row, excerpt))
+                    found.append((row, (chunk_hash, start, end, bool(is_first), body)))
                     if len(found) == _EXCERPTS_PER_BATCH:
                         yield flush(batch, found)
             if found:
@@ -128,16 +88,11 @@ def _excerpts(marked: DataFrame, reach: int) -> DataFrame:
     return marked.mapInArrow(cut_out, f"key {dict(marked.dtypes)['key']}, {_EXCERPT}")
 
 
-def _equal_lines(side: str) -> Column:
-    """How many lines on one side of a chunk equal those beside its first occurrence."""
-    equal = F.zip_with(side, f"first.{side}", lambda own, other: own.eqNullSafe(other))
-    return (F.array_position(F.array_append(equal, False), False) - 1).cast("int")
-
-
 def repeated_spans(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """The `spans` to remove, for the `key` of each document that has any.
+    """The `spans` that occur earlier, for the `key` of each document that has any.
 
-    A span is its first line and the line after its last, counting non-blank lines from 0.
+    A span is its first line and the line after its last, counting non-blank lines from 0, and the
+    number of documents that hold it.
     """
     with short_lived_tables(docs.sparkSession) as keep:
         texts = docs.select("doc_id", "text")
@@ -155,32 +110,45 @@ def repeated_spans(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFram
         )
         marked = with_facts(texts, suspects).where(F.col("chunks").isNotNull())
         marked = marked.select("key", utf8("doc.text").alias("text"), "chunks")
-        excerpts = materialize(_excerpts(marked, chunking.reach_bytes))
+        excerpts = materialize(_excerpts(marked))
         # Rows that are equal in id and text are one occurrence.
+        holders = excerpts.groupBy("chunk_hash").agg(F.count_distinct("key").alias("documents"))
         firsts = (
             excerpts.where("is_first")
-            .select("chunk_hash", F.struct("body", "before", "after").alias("first"))
-            .distinct()
+            .select("chunk_hash", F.col("body").alias("first"))
+            .dropDuplicates(["chunk_hash"])
+            .join(holders, "chunk_hash")
         )
         # Written as a range, so that Spark compares the bytes without also shuffling by them.
-        same_bytes = F.col("body").between(F.col("first.body"), F.col("first.body"))
-        start, end = F.col("start") - _equal_lines("before"), F.col("end") + _equal_lines("after")
+        same_bytes = F.col("body").between(F.col("first"), F.col("first"))
         return keep(
             salted_join(excerpts.where("not is_first"), firsts, ["chunk_hash"])
             .where(same_bytes)
             .groupBy("key")
-            .agg(F.collect_set(F.array(start, end)).alias("spans"))
+            .agg(F.collect_set(F.array("start", "end", "documents")).alias("spans"))
         )
 
 
-def _without_spans(text: bytes, spans: list[list[int]]) -> tuple[bytes, int]:
-    """The text less the spans, and how many lines they hold. A line takes its blank lines along."""
+def _lines_to_remove(lines: list[bytes], spans: list[list[int]], chunking: Chunking) -> np.ndarray:
+    """Whether each line goes. Spans that touch are judged together, as one run."""
+    goes, is_common = np.zeros((2, len(lines)), bool)
+    for start, end, documents in spans:
+        goes[start:end] = True
+        if documents > chunking.chance_documents:
+            is_common[start:end] = True
+    if not goes.all():
+        for start, end in np.flatnonzero(np.diff(goes, prepend=False, append=False)).reshape(-1, 2):
+            if chunking.may_be_chance(lines[start:end]):
+                goes[start:end] = is_common[start:end]
+    return goes
+
+
+def _without_spans(text: bytes, spans: list[list[int]], chunking: Chunking) -> tuple[bytes, int]:
+    """The text less its repeats, and how many lines went. A line takes its blank lines along."""
     lines = text.split(b"\n")
     # Numbers the non-blank lines from 1. A blank line gets the number of the line before it.
     numbers = np.cumsum([bool(line.strip()) for line in lines])
-    goes = np.zeros(numbers[-1] + 1, bool)
-    for start, end in spans:
-        goes[start + 1 : end + 1] = True
+    goes = np.append(False, _lines_to_remove(_content_lines(text), spans, chunking))
     kept = [] if goes[1:].all() else [line for line, at in zip(lines, numbers) if not goes[at]]
     return b"\n".join(kept), int(goes.sum())
 
@@ -191,7 +159,7 @@ def _shortened(docs: DataFrame, chunking: Chunking) -> DataFrame:
     @F.arrow_udf("text binary, removed_lines int")
     def shorten(texts: pa.Array, spans: pa.Array) -> pa.Array:
         results = [
-            _without_spans(text.as_py(), own.as_py()) if own.is_valid else (None, 0)
+            _without_spans(text.as_py(), own.as_py(), chunking) if own.is_valid else (None, 0)
             for text, own in zip(texts, spans)
         ]
         return pa.array(results, pa.struct({"text": pa.binary(), "removed_lines": pa.int32()}))
@@ -211,8 +179,8 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 
     The occurrence with the lowest `doc_id` (null first) and position stays, so no line vanishes
     from the corpus. A whole copy becomes empty. Null and empty texts, short lines that repeat on
-    their own, and repeats that are only part of a line stay as they are. Rows that are equal in id
-    and text are one occurrence and get the same result.
+    their own, chance repeats (see `Chunking`) and repeats that are only part of a line stay as they
+    are. Rows that are equal in id and text are one occurrence and get the same result.
     """
     results = {name: F.col(name) for name in ("text", "removed_lines")}
     return unpack(_shortened(docs, chunking), **results)

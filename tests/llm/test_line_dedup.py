@@ -1,6 +1,9 @@
 """Removal of repeated runs of lines, on made-up texts with planted passages."""
 
 import random
+from collections import Counter
+from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
@@ -27,7 +30,7 @@ def test_chunks_resist_shifts():
         {chunk_hash for *_, chunk_hash in Chunking().chunks("\n".join(text).encode())}
         for text in (body, lines(rng, 7, 2, 6) + body)
     )
-    assert 40 < len(plain) < 150 and len(plain - shifted) <= 2
+    assert len(plain) == len(body) - 1 and plain <= shifted
 
 
 @pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
@@ -107,3 +110,32 @@ def test_no_line_of_the_standard_documents_vanishes_and_copies_do(spark, data_di
         seen_lines |= own
         seen_texts.add(text)
     assert "" in after.values()
+
+
+def test_short_blocks_and_short_copies_survive_once(spark):
+    rng = random.Random(6)
+    blocks = [
+        ["En laleenéelle la des et. Enmentai. Réleou eauoué.", "Les."],
+        ["Erreth was ofretihaou the that edouhe.", "Of, edti oner."],
+    ]
+    rows, expected = [(10, "Hi\nBye"), (11, "Hi\nBye")], [(10, "Hi\nBye", 0), (11, "", 2)]
+    for doc_id in range(5):
+        before, after = lines(rng, doc_id), lines(rng, 4 - doc_id)
+        rows.append((doc_id, "\n".join(before + blocks[doc_id % 2] + after)))
+        expected.append((*rows[-1], 0) if doc_id < 2 else (doc_id, "\n".join(before + after), 2))
+    assert_rows(remove_repeated_chunks(documents(spark, rows)), expected)
+
+
+def test_the_commonest_short_blocks_of_the_standard_documents_survive_once(spark, data_dir):
+    result = plans.deduplicated_lines(spark, str(Path(data_dir).with_name("sf0.1")))
+    texts = (filter(str.strip, text.split("\n")) for text in texts_of(result).values())
+    pairs = Counter(pair for text in texts for pair in pairwise(text))
+    assert pairs["En laleenéelle la des et. Enmentai. Réleou eauoué.", "Les."] == 1
+    assert pairs["Erreth was ofretihaou the that edouhe.", "Of, edti oner."] == 1
+
+
+def test_runs_of_one_word_lines_go_by_their_number_of_documents(spark):
+    menus = [(n, f"Home\nHelp\nPage {n}") for n in range(21)]
+    answers = [(n, f"Yes.\nNo.\nPage {n}\nYes.\nNo.") for n in range(21, 41)] * 2
+    expected = [menus[0], *[(n, f"Page {n}") for n in range(1, 21)], *answers]
+    assert_rows(drop_repeated_chunks(documents(spark, menus + answers)), expected)
