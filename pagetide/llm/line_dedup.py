@@ -34,7 +34,7 @@ class Chunking:
     Any `min_lines` in a row are a chunk, whatever their size, and so is a single line of over
     `passage_words`. One-word lines such as "Yes." and "No." also meet by chance, so a run of only
     those must be in over `chance_documents` to go, unless it is a whole text or has
-    `certain_bytes`.
+    `certain_bytes`. A repeated run of over `passage_words` always goes.
     """
 
     min_lines: int = 2
@@ -54,7 +54,7 @@ class Chunking:
         return [(a, b, xxhash.xxh3_64_intdigest(hashes[a:b]) - 2**63) for a, b in spans]
 
     def may_be_chance(self, run: list[bytes]) -> bool:
-        is_short = sum(map(len, run)) < self.certain_bytes
+        is_short = len(run) <= self.passage_words and sum(map(len, run)) < self.certain_bytes
         return is_short and all(len(line.split()) == 1 for line in run)
 
 

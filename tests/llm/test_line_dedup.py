@@ -139,3 +139,17 @@ def test_runs_of_one_word_lines_go_by_their_number_of_documents(spark):
     answers = [(n, f"Yes.\nNo.\nPage {n}\nYes.\nNo.") for n in range(21, 41)] * 2
     expected = [menus[0], *[(n, f"Page {n}") for n in range(1, 21)], *answers]
     assert_rows(drop_repeated_chunks(documents(spark, menus + answers)), expected)
+
+
+def test_no_passage_of_short_lines_is_missed(spark):
+    rng = random.Random(7)
+    shapes = [(4, 13), (11, 5), (17, 3), (26, 2), (51, 1)] * 80
+    passages = [lines(rng, count, words, words) for count, words in shapes]
+    passages.append(rng.choices("0123456789", k=51))
+    rows, expected = [], []
+    for doc_id, passage in enumerate(passages * 2):
+        before, after = lines(rng, 3, 3, 5), lines(rng, 3, 3, 5)
+        rows.append((doc_id, "\n".join(before + passage + after)))
+        shortened = (doc_id, "\n".join(before + after), len(passage))
+        expected.append((*rows[-1], 0) if doc_id < len(passages) else shortened)
+    assert_rows(remove_repeated_chunks(documents(spark, rows)), expected)
