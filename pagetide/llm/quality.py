@@ -7,10 +7,12 @@ over the corpus without a shuffle.
 
 import string
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from pagetide.llm.batches import map_text_groups, map_texts
 from pagetide.llm.hashing import ngram_hashes, word_hashes
 from pagetide.llm.sampling import balanced_sample, label_counts
 from pagetide.llm.words import WORD
+from pagetide.storage import materialize, row_count, short_lived_tables
 
 WORD_BUCKETS = 256
 _BYTE_CLASSES = [
@@ -90,22 +93,65 @@ def _tell_apart(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
     return _minimise(gradient, positive)
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of positives among the unlabelled rows, erring on the low side.
+def _matrix(features: pa.Array) -> np.ndarray:
+    return features.flatten().to_numpy().reshape(len(features), -1)
+
+
+def _summed(
+    corpus: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """The sum of the vectors that `measure` makes of each batch's text hashes and features."""
+
+    def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            parts = measure(batch["text_hash"].to_numpy(), _matrix(batch["features"]))
+            yield pa.record_batch({"at": np.arange(len(parts)), "part": parts.astype(np.float64)})
+
+    sums = corpus.mapInArrow(over_batches, "at bigint, part double").groupBy("at").sum("part")
+    return np.array([total for _, total in sorted(sums.collect())])
+
+
+def _centre_and_spread(corpus: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    def moments(_: np.ndarray, features: np.ndarray) -> np.ndarray:
+        exact = features.astype(np.float64)
+        return np.concatenate([exact.sum(axis=0), (exact**2).sum(axis=0)])
+
+    mean, square = _summed(corpus, moments).reshape(2, -1) / row_count(corpus)
+    spread = np.sqrt(np.maximum(square - mean**2, _MIN_SPREAD**2))
+    return mean.astype(np.float32), spread.astype(np.float32)
+
+
+def estimate_prior(
+    positive: np.ndarray,
+    unlabelled: np.ndarray,
+    hashes: np.ndarray,
+    corpus: DataFrame,
+    standardise: Callable[[np.ndarray], np.ndarray],
+) -> float:
+    """The share of positives in the whole unlabelled `corpus`, erring on the low side.
 
     Above a score that only positives reach, the unlabelled are thinner than the positives by just
-    that share. Each half of the rows is scored by a model of the other half. Too high a prior would
-    let bad texts pass, while a somewhat low one does no harm, so two standard errors are taken off.
+    that share. Each half of the sample, whose `unlabelled` rows have these text `hashes`, gives a
+    model that scores all the rest of the corpus. Too high a prior would let bad texts pass, while a
+    somewhat low one does no harm, so two standard errors are taken off.
     """
     if min(len(positive), len(unlabelled)) < 2:
         return 0.5
     kept = np.linspace(0.5, 1, 26)
-    reached = np.zeros(len(kept))
-    for half in (0, 1):
+
+    def shares_reached(half: int) -> np.ndarray:
         weights = _tell_apart(positive[half::2], unlabelled[half::2])
         cuts = np.quantile(positive[1 - half :: 2] @ weights, 1 - kept)
-        reached += (unlabelled[1 - half :: 2] @ weights >= cuts[:, None]).mean(axis=1) / 2
-    error = 0.5 * np.sqrt(1 / len(positive) + 1 / len(unlabelled))
+
+        def counts(text_hashes: np.ndarray, features: np.ndarray) -> np.ndarray:
+            margins = standardise(features[~np.isin(text_hashes, hashes[half::2])]) @ weights
+            return np.append((margins >= cuts[:, None]).sum(axis=1), len(margins))
+
+        totals = _summed(corpus, counts)
+        return totals[:-1] / totals[-1]
+
+    reached = (shares_reached(0) + shares_reached(1)) / 2
+    error = 0.5 * np.sqrt(1 / len(positive) + 1 / row_count(corpus))
     best = np.argmin((reached + error) / kept)
     return float(np.clip((reached[best] - 2 * error) / kept[best], 0.01, 0.99))
 
@@ -157,9 +203,10 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn from the `text` of trusted documents and of the corpus that is to be filtered.
 
-    At most `max_examples` distinct texts are used, half from each side; only their features, 1.3 kB
-    each, leave the executors. Texts without words are ignored. If that leaves a side empty, the
-    model scores 0.5 for every text that has words.
+    The features' means and spreads, and the counts behind the prior, are taken over every distinct
+    unlabelled text. The weights are fitted on at most `max_examples` distinct texts, half from each
+    side; only their features, 1.3 kB each, leave the executors. Texts without words are ignored. If
+    that leaves a side empty, the model scores 0.5 for every text that has words.
     """
     examples = (
         trusted.select(F.lit("trusted").alias("label"), "text")
@@ -167,24 +214,28 @@ def train_quality_model(
         .where(F.col("text").rlike(WORD))
     )
     sample = balanced_sample(examples, label_counts(examples, 2), max_examples)
+    described = [
+        F.xxhash64("text").alias("text_hash"),
+        map_texts(text_features, "text", "array<float>").alias("features"),
+    ]
     table = (
         sample.repartition(sample.sparkSession.sparkContext.defaultParallelism)
-        .select(
-            (F.col("label") == "trusted").alias("trusted"),
-            F.xxhash64("text").alias("order"),
-            map_texts(text_features, "text", "array<float>").alias("features"),
-        )
+        .select((F.col("label") == "trusted").alias("trusted"), *described)
         .toArrow()
-        .sort_by("order")
+        .sort_by("text_hash")
     )
     is_trusted = table["trusted"].to_numpy()
     if is_trusted.all() or not is_trusted.any():
         return QualityModel(0.5)
-    features = table["features"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-    centre = features[~is_trusted].mean(axis=0)
-    spread = np.maximum(features[~is_trusted].std(axis=0), _MIN_SPREAD)
-    sides = [_standardised(features[side], centre, spread) for side in (is_trusted, ~is_trusted)]
-    prior = estimate_prior(*sides)
+    features = _matrix(table["features"].combine_chunks())
+    hashes = table["text_hash"].to_numpy()[~is_trusted]
+    with short_lived_tables(unlabelled.sparkSession):
+        worded = unlabelled.where(F.col("text").rlike(WORD))
+        corpus = materialize(worded.select(*described).dropDuplicates(["text_hash"]))
+        centre, spread = _centre_and_spread(corpus)
+        standardise = partial(_standardised, centre=centre, spread=spread)
+        sides = [standardise(features[side]) for side in (is_trusted, ~is_trusted)]
+        prior = estimate_prior(*sides, hashes, corpus, standardise)
     return QualityModel(prior, centre, spread, minimise_risk(*sides, prior))
 
 

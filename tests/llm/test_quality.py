@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagetide.llm import plans
-from pagetide.llm.quality import keep_good_documents, quality_score, train_quality_model
+from pagetide.llm.quality import (
+    keep_good_documents,
+    quality_score,
+    text_features,
+    train_quality_model,
+)
+from pagetide.llm.sampling import balanced_sample
 from pagetide.llm.tables import read_corpus_table
 from tests.comparison import assert_rows
 from tests.llm import corpus
@@ -49,6 +55,22 @@ def test_prior_and_classes_are_learned_without_negatives(spark, good_share):
     assert np.mean(model.scores([junk(rng).encode() for _ in range(300)]) < 0.3) >= 0.97
 
 
+def test_texts_outside_the_sample_count_in_the_statistics_and_the_prior(spark):
+    rng = random.Random(4)
+    trusted = documents(spark, [(n, good(rng)) for n in range(200)])
+    web = [good(rng) if n % 5 else junk(rng) for n in range(1000)]
+    labelled = documents(spark, enumerate(web)).withColumn("label", F.lit("unlabelled"))
+    drawn = {row.text for row in balanced_sample(labelled, {"unlabelled": 1000}, 200).collect()}
+    # The sample is mostly good, but every text outside it is junk.
+    texts = sorted(drawn | set(web[::5]))
+    model = train_quality_model(trusted, documents(spark, enumerate(texts + texts[:50])), 400)
+    features = np.array([text_features(text.encode()) for text in texts], np.float64)
+    assert model.centre == pytest.approx(features.mean(axis=0), abs=1e-5)
+    assert model.spread == pytest.approx(np.maximum(features.std(axis=0), 0.05), abs=1e-5)
+    good_share = len(drawn - set(web[::5])) / len(texts)
+    assert good_share - 0.2 < model.prior <= good_share
+
+
 def test_odd_rows_long_texts_and_clashing_columns(spark):
     model, rng = trained(spark, 0.7), random.Random(2)
     kept = [(None, good(rng))] + [(1, good(rng))] * 2
