@@ -6,6 +6,7 @@ Projected gradient descent then fits one non-negative sampling rate per document
 between the expected token totals and the targets. A token is a word.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from pagetide.llm.sampling import balanced_sample, label_counts, uniform_draw
 from pagetide.llm.words import WORD, or_empty
 from pagetide.storage import materialize, materialize_measured, short_lived_tables
 
+log = logging.getLogger(__name__)
+
 # Together these bound the classifier, which is broadcast, at 32 MB of weights.
 WORD_BUCKETS = 2**16
 MAX_DOMAINS = 64
@@ -125,6 +128,7 @@ def fit_rates(
     has a Lipschitz constant of 1, so full steps with momentum converge (Beck and Teboulle, 2009).
     A step is one aggregation; the rates stay on the executors, and are stored every few steps.
     The fit ends within `tolerance` of the targets or, if they cannot be met, when it stands still.
+    A fit that ends outside the tolerance, there or after `max_steps`, logs how far off it is.
     """
     start = min(sum(targets) / sum(natural), max_rate) if sum(natural) else 1.0
     rates = posteriors.withColumns(dict.fromkeys(["rate", "previous"], F.lit(float(start))))
@@ -146,6 +150,13 @@ def fit_rates(
                 rates = materialize(rates)
             measured = rates.agg(_domain_totals(F.col("rate"), len(natural))).collect()[0][0]
             earlier, totals = totals, measured[1:]
+        if (residual := math.dist(totals, targets)) > slack:
+            log.warning(
+                "The mixture misses its targets by %.0f tokens: expected %s, wanted %s",
+                residual,
+                [round(total) for total in totals],
+                [round(target) for target in targets],
+            )
         return keep(rates.drop("previous"))
 
 
@@ -154,14 +165,14 @@ class Mixture:
     """The wanted mixture, of `epochs` times the corpus's tokens.
 
     `weights` are relative, and a domain that they leave out gets none. Without them, each domain
-    gets its natural share to the power 1 / `temperature`, which lifts the small ones. No document
-    is used more than `max_rate` times on average.
+    gets its natural share to the power 1 / `temperature`, which lifts the small ones. Rates have no
+    upper bound, unless `max_rate` limits how often a document is used on average.
     """
 
     weights: Mapping[str, float] | None = None
     temperature: float = 2.0
     epochs: float = 1.0
-    max_rate: float = 8.0
+    max_rate: float = math.inf
     seed: int = 0
 
     def token_targets(self, natural: Mapping[str, float]) -> list[float]:

@@ -99,6 +99,17 @@ def test_odd_rows_mixed_texts_and_clashing_columns(spark, classifier):
     assert mix_documents(docs.limit(0), classifier).collect() == []
 
 
+def test_a_tiny_domain_meets_its_target_or_the_miss_is_reported(spark, classifier, caplog):
+    rng = random.Random(2)
+    rows = [(0, text_about(rng, ["law"], 100)), (1, text_about(rng, ["news"], 99_900))]
+    docs = documents(spark, rows)
+    rates = dict(with_mixing_rates(docs, classifier).select("doc_id", "rate").collect())
+    assert 100 * rates[0] == pytest.approx(100_000 * 10 / (10 + 99_900**0.5), rel=0.01)
+    assert "misses its targets" not in caplog.text
+    with_mixing_rates(docs, classifier, Mixture(max_rate=8))
+    assert "misses its targets" in caplog.text
+
+
 def test_without_labels_nothing_is_rebalanced(spark):
     nothing_learned = train_domain_classifier(labelled(spark, []), "source")
     assert_rows(mix_documents(documents(spark, [(1, "a b")]), nothing_learned), [(1, "a b", 0)])
