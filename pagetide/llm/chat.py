@@ -109,7 +109,7 @@ def _cut_into_segments(turns: DataFrame, budget: Budget) -> DataFrame:
     """The last turns of a segment also go to the next one, and so does the system turn in force."""
     said, size = F.col("said"), budget.segment_turns
     own_system = F.when(said["role"] == SYSTEM, said)
-    timeline = Timeline.of(turns, ["conv_id"], ["order"])
+    timeline = Timeline.of(turns, ["conv_id"], ["order", "said"])
     numbered = timeline.before(position=total(F.lit(1)), system=nearest(own_system)).rows
     segment, to_go = F.floor(F.col("position") / size), size - F.col("position") % size
     system = F.coalesce(own_system, "system")
@@ -122,9 +122,9 @@ def _cut_into_segments(turns: DataFrame, budget: Budget) -> DataFrame:
 
 
 def _segments(conversations: DataFrame, budget: Budget) -> DataFrame:
-    """What is `said` in each `segment` of each conversation, to be sorted by `part` and `order`."""
+    """What is `said` in each `segment` of each conversation, with its `part` and `order`."""
     role, text = (F.make_valid_utf8(or_empty(name)).alias(name) for name in ("role", "text"))
-    order = F.struct(F.isnull("turn"), "turn", role, F.substring(text, 1, 16), F.xxhash64(text))
+    order = F.struct(F.isnull("turn"), "turn")
     key = F.struct("conv_id").alias("key")
     turns = conversations.select(key, order.alias("order"), F.struct(role, text).alias("said"))
     long_ones = conversations.groupBy(key).count().where(F.col("count") > budget.segment_turns)
@@ -147,8 +147,8 @@ def format_conversations(
     end excluded) and `n_tokens`, with one token for each control string. No turn is ever cut or
     dropped: one that does not fit gets a window of its own, which is marked `over_budget`.
 
-    Turns are in order of `turn`, null last; ties go by role and then by content. Repeated rows are
-    repeated turns. A null role or text is empty, and the rows without an id are one conversation.
+    Turns are in order of `turn`, null last; ties go by role, then by the whole text. Repeated rows
+    are repeated turns. A null role or text is empty, and rows without an id are one conversation.
     """
 
     def counted(part: int, role: str, text: str) -> Turn:
@@ -162,7 +162,8 @@ def format_conversations(
 
     segments = _segments(conversations, budget)
     schema = f"conv_id {dict(segments.dtypes)['conv_id']}, {_WINDOW}"
-    return map_sorted_groups(segments, ["conv_id", "segment"], ["part", "order"], windows, schema)
+    order = ["part", "order", "said"]
+    return map_sorted_groups(segments, ["conv_id", "segment"], order, windows, schema)
 
 
 def _digest(key: tuple, windows: Iterable[tuple]) -> Iterator[tuple]:

@@ -117,6 +117,16 @@ def test_odd_rows_are_read_back_whole(spark, budget):
     assert conversation_digests(windows_of(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("budget", [Budget(), Budget(segment_turns=5)])
+def test_tied_turns_go_by_their_whole_text(spark, small_slices, budget):
+    # Made-up answers that differ only at their ends.
+    texts = [f"The answer to your question is {n:02d}" for n in range(12)]
+    rows = [(1, 0, "assistant", text) for text in reversed(texts)]
+    digests = conversation_digests(windows_of(spark, rows, budget)).first()
+    assert digests.turns_sha256 == sha256("".join(f"assistant\n{text}\n" for text in texts))
+    assert digests.loss_sha256 == sha256("".join(texts))
+
+
 def test_tokens_are_counted_with_a_vocabulary_file(spark, tmp_path):
     tokens = [bytes([byte]) for byte in range(256)] + [b"ab", b" ab"]
     lines = [b"%s %d" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens)]
