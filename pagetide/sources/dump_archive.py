@@ -61,6 +61,16 @@ def day_folders(spark: SparkSession, archive_dir: str) -> list[str]:
     ]
 
 
+def _unusual_paths(spark: SparkSession, archive_uri: str, paths: Sequence[str]) -> set[str]:
+    """The files that Spark's text reader cannot take. Only tasks open them to find out."""
+    if not paths:
+        return set()
+    files = literal_table(spark, [(path,) for path in paths], "file_path string")
+    shared_out = files.repartition(min(len(paths), spark.sparkContext.defaultParallelism))
+    peek = partial(gzip_files.unusual_files, root_uri=archive_uri)
+    return {row.file_path for row in shared_out.mapInArrow(peek, files.schema).collect()}
+
+
 def read_dump_files(spark: SparkSession, archive_dir: str, sizes: Mapping[str, int]) -> DataFrame:
     """The unchanged lines of the files whose paths in the archive and sizes are given.
 
@@ -71,7 +81,7 @@ def read_dump_files(spark: SparkSession, archive_dir: str, sizes: Mapping[str, i
     cores = spark.sparkContext.defaultParallelism
     oversized_bytes = min(max(2 * sum(sizes.values()) // cores, SMALL_FILE_BYTES), LARGE_FILE_BYTES)
     lines = empty_table(spark, LINES_SCHEMA)
-    unusual = gzip_files.unusual_files(archive_uri, list(sizes))
+    unusual = _unusual_paths(spark, archive_uri, list(sizes))
     if usual := sorted(sizes.keys() - unusual):
         paths = [storage.without_globbing(f"{archive_dir}/{path}") for path in usual]
         text = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False).text(paths)

@@ -9,7 +9,6 @@ import sys
 import zlib
 from codecs import BOM_UTF8
 from collections.abc import Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,7 +17,6 @@ from pyspark import cloudpickle
 from pagetide.transfer import CHUNK_BYTES, resolve
 
 HIDDEN = ("_", ".")
-_PARALLEL_PEEKS = 32
 
 
 def list_entries(root_uri: str, folders: Sequence[str] | None) -> dict[str, fs.FileInfo]:
@@ -30,8 +28,8 @@ def list_entries(root_uri: str, folders: Sequence[str] | None) -> dict[str, fs.F
     return {entry.path.removeprefix(f"{root}/"): entry for entry in entries}
 
 
-def unusual_files(root_uri: str, file_paths: Sequence[str]) -> set[str]:
-    """The files that need `read_lines`, judged by their names and first bytes."""
+def unusual_files(batches: Iterable[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:
+    """The rows whose `file_path` needs `read_lines`, judged by its name and first bytes."""
     filesystem, root = resolve(root_uri)
 
     def is_unusual(file_path: str) -> bool:
@@ -44,8 +42,9 @@ def unusual_files(root_uri: str, file_paths: Sequence[str]) -> set[str]:
             # Left to Spark's reader, which names the damaged file if its lines are wanted.
             return False
 
-    with ThreadPoolExecutor(_PARALLEL_PEEKS) as pool:
-        return {path for path, found in zip(file_paths, pool.map(is_unusual, file_paths)) if found}
+    for batch in batches:
+        found = [is_unusual(file_path) for file_path in batch["file_path"].to_pylist()]
+        yield batch.filter(pa.array(found, pa.bool_()))
 
 
 def read_lines(batches: Iterable[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:

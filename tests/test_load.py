@@ -1,5 +1,6 @@
 """Loading made-up gzip dumps into the page-view table, and auditing that table."""
 
+import gzip
 from datetime import date
 
 import pytest
@@ -195,3 +196,14 @@ def test_an_audit_reports_what_is_missing(spark, site, caplog):
         audit_table(spark, str(site.table), "2024-03-01/..")
     assert audit_table(spark, str(site.table), SECOND).top_projects.collect() == []
     assert "2024-03-02 was never loaded" in caplog.text
+
+
+def test_only_tasks_open_files_to_look_for_a_byte_order_mark(spark, tmp_path, monkeypatch):
+    lines = ["en A 1 0", "\ufeffen B 2 0"]
+    (day := tmp_path / "2024" / "03" / "01").mkdir(parents=True)
+    for hour, line in enumerate(lines):
+        (day / f"pageviews-20240301-0{hour}0000.gz").write_bytes(gzip.compress(line.encode()))
+    # Tasks run in other processes, which keep their own `gzip`.
+    monkeypatch.delattr(gzip, "GzipFile")
+    found = dump_archive.read_dump_lines(spark, str(tmp_path))
+    assert_rows(found.select("line_text"), [(line,) for line in lines])
