@@ -21,7 +21,7 @@ from pagetide.storage import scratch_folder
 from pagetide.streaming.archiver import archive_edits
 from pagetide.streaming.event_flow import report_from_feed
 from pagetide.streaming.relay import relay_feed
-from pagetide.streaming.topics import FolderTopic, KafkaTopic, copy_topic
+from pagetide.streaming.topics import FileHandOff, FolderTopic, KafkaTopic, copy_topic
 from pagetide.streaming.writers import CsvWriter, EventWriter, NdjsonWriter, PerWikiWriter
 
 BROKER_SETTING = "spark.pagetide.kafka.servers"
@@ -179,11 +179,12 @@ def stream_broker_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event type, what the relay should publish and what a consumer group then received.
 
     Uses a new topic on the Kafka cluster that the setting `spark.pagetide.kafka.servers` names.
-    Without that setting a folder takes the topic's place. `transport` says which it was.
+    Without that setting the events are handed over as files, which exercises no acknowledgement,
+    retry or consumer group. `transport` says which it was.
     """
     folder, servers = scratch_folder(spark, "delivery"), spark.conf.get(BROKER_SETTING, None)
     name = f"pagetide-{folder.rpartition('/')[2]}"
-    topic = KafkaTopic(servers, name, group=name) if servers else FolderTopic(f"{folder}/topic")
+    topic = KafkaTopic(servers, name, group=name) if servers else FileHandOff(f"{folder}/topic")
     relay_feed(stream_table(spark, data_dir, "feed_captures"), topic, f"{folder}/relay")
     received = copy_topic(spark, topic, f"{folder}/consumer")
     sent = decode_feed(read_table(spark, data_dir, "feed_captures")).where("outcome = 'relayed'")

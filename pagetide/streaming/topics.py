@@ -1,7 +1,7 @@
 """The event topic between the relay and its consumers: Kafka, or a folder where there is no broker.
 
 Both take rows with a binary `payload` and give streams of `partition_id`, `record_offset`,
-`appended_at` and `payload`.
+`appended_at` and `payload`. A plain file hand-off passes on the `payload` alone.
 """
 
 from dataclasses import dataclass
@@ -34,6 +34,21 @@ class Topic(Protocol):
         """The records from the earliest on, or from where the consumer's checkpoint left off."""
 
 
+@dataclass(frozen=True)
+class FileHandOff:
+    """Payloads handed from one stream to the next as Parquet, without partitions or offsets."""
+
+    path: str
+
+    def publish(self, records: DataFrame, batch: MicroBatch) -> None:
+        write = records.select("payload").write.parquet
+        storage.publish_once(records.sparkSession, self.path, batch.name, write)
+
+    def subscribe(self, spark: SparkSession) -> DataFrame:
+        reader = file_stream(spark, BATCH_BYTES).schema("payload binary")
+        return reader.parquet(storage.make_folder(spark, self.path), recursiveFileLookup=True)
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as Parquet on shared storage. A replayed batch is published exactly once."""

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
+from pagetide.plans import relaying
 from pagetide.sources.edit_archive import read_archive
 from pagetide.sources.text import read_csv_export
 from pagetide.streaming.archiver import ArchiveRun, archive_edits
@@ -228,3 +229,10 @@ def test_a_topic_file_that_looks_very_old_is_consumed_once(spark, tmp_path):
         runs = [archive_edits(topic.subscribe(spark), writer, f"{tmp_path}/job") for _ in range(2)]
         assert [run.records_read for run in runs] == [1, 0]
     assert archived(spark, writer.path) == [edit_json(0), edit_json(400)]
+
+
+def test_delivery_without_a_broker_makes_up_no_positions(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(relaying, "scratch_folder", lambda *_: str(tmp_path))
+    receipts = relaying.stream_broker_delivery(spark, awkward_dir).collect()
+    assert receipts and all(row.lost == row.repeated == 0 for row in receipts)
+    assert spark.read.parquet(f"{tmp_path}/topic", recursiveFileLookup=True).columns == ["payload"]
