@@ -10,17 +10,22 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide import storage
+from pagetide import storage, transfer
 from pagetide.operators.timeline import Timeline, total
 from pagetide.sinks.text import write_line_files
 from pagetide.sources import edit_archive
 from pagetide.sources.edit_archive import MERGED, REPLACES
+from pagetide.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
 TARGET_BYTES = 256 * 2**20
 # Replaced files are moved here, where readers do not look. Emptying it is left to the operator.
 REPLACED_FOLDER = "_replaced"
+# Spark counts every file as megabytes when it plans a scan, so tasks are sized by true bytes here.
+TASK_BYTES = 64 * 2**20
+# Moving this many files takes less time than starting a job for them.
+FEW_FILES = 32
 
 
 class _File(NamedTuple):
@@ -44,8 +49,10 @@ class Compaction:
 
 def _list_files(spark: SparkSession, archive_dir: str) -> list[_File]:
     """Collects one row for each file, which is no more than Spark's own listing holds."""
-    listing = spark.read.load(archive_dir, "binaryFile", recursiveFileLookup=True)
-    sizes = dict(listing.select("_metadata.file_path", "length").collect())
+    cores = spark.sparkContext.defaultParallelism
+    with storage.listing_tasks(spark, cores):
+        listing = spark.read.load(archive_dir, "binaryFile", recursiveFileLookup=True)
+    sizes = dict(listing.select("_metadata.file_path", "length").coalesce(cores).collect())
     paths = edit_archive.relative_paths(spark, archive_dir, list(sizes))
     return [_File(uri, path, sizes[uri]) for uri, path in paths.items()]
 
@@ -63,23 +70,67 @@ def _runs_to_merge(files: list[_File], target: int) -> list[list[_File]]:
     return [run for run in runs if len(run) > 1 or run and run[0].size > target]
 
 
-def _write_merged(lines: DataFrame, run: list[_File], count: int, folder: str) -> None:
-    """Cut the lines into `count` files of even size, by a distributed running total."""
-    spark, aim = lines.sparkSession, math.ceil(sum(file.size for file in run) / count)
+def _merged_shape(run: list[_File], target: int) -> tuple[int, int]:
+    """The number of files that a run becomes, and the size that each of them aims at."""
+    size = sum(file.size for file in run)
+    count = math.ceil(size / target)
+    return count, math.ceil(size / count)
+
+
+def _read_lines(spark: SparkSession, archive_dir: str, files: list[_File]) -> DataFrame:
+    cores = spark.sparkContext.defaultParallelism
+    paths = [storage.without_globbing(f"{archive_dir}/{file.path}") for file in files]
+    with storage.listing_tasks(spark, cores):
+        scan = spark.read.text(paths, recursiveFileLookup=True)
+    lines = edit_archive.numbered_lines(scan, [file.uri for file in files])
+    return lines.coalesce(max(cores, sum(file.size for file in files) // TASK_BYTES))
+
+
+def _write_merged(lines: DataFrame, runs: list[list[_File]], target: int, folder: str) -> None:
+    """Cut each run into even files in `folder/<run number>`, by a distributed running total."""
+    shapes = [(number, *_merged_shape(run, target)) for number, run in enumerate(runs)]
+    by_file = (shape for shape, run in zip(shapes, runs) for _ in run)
+    rows = [(file_no, *shape) for file_no, shape in enumerate(by_file)]
+    cuts = literal_table(lines.sparkSession, rows, "file_no long, run long, count long, aim long")
+    lines = lines.join(F.broadcast(cuts), "file_no", "left")
     size = total(F.octet_length("line_text") + 1)
-    placed = Timeline.of(lines, [], ["line_seq"]).before(offset=size).rows
-    number = F.least(F.floor(F.col("offset") / aim), F.lit(count - 1))
-    write_line_files(placed, folder, F.format_string(f"%09d-of-{aim}-bytes.jsonl", number))
-    storage.write_text(spark, f"{folder}/{REPLACES}", "\n".join(file.path for file in run))
+    placed = Timeline.of(lines, ["run"], ["line_seq"]).before(offset=size).rows
+    number = F.least(F.floor(F.col("offset") / F.col("aim")), F.col("count") - 1)
+    name = F.format_string("%d/%09d-of-%d-bytes.jsonl", "run", number, "aim")
+    write_line_files(placed, folder, name)
+
+
+def _publish(spark: SparkSession, archive_dir: str, run: list[_File], staged: str) -> str:
+    """Let the `staged` folder take the place of a run, and return its path in the archive."""
+    merged = run[-1].path + MERGED
+    parent, _, name = f"{archive_dir}/{merged}".rpartition("/")
+    storage.write_text(spark, f"{staged}/{REPLACES}", "\n".join(file.path for file in run))
+    if not storage.publish_once(spark, parent, name, partial(storage.move, spark, staged)):
+        raise FileExistsError(f"Another compaction has published {parent}/{name}")
+    return merged
+
+
+def _set_aside(spark: SparkSession, archive_dir: str, paths: list[str]) -> None:
+    """Move those of the files that are still there to `REPLACED_FOLDER`."""
+    moves = [(path, f"{REPLACED_FOLDER}/{path}") for path in paths]
+    archive_uri = storage.qualified_uri(spark, archive_dir)
+    if len(moves) > FEW_FILES and transfer.can_reach(archive_uri):
+        files = literal_table(spark, moves, "source string, target string")
+        files = files.repartition(spark.sparkContext.defaultParallelism, "source")
+        move = partial(transfer.move_files, root_uri=archive_uri)
+        files.mapInArrow(move, files.schema).write.format("noop").mode("append").save()
+    else:
+        for source, target in moves:
+            if storage.exists(spark, f"{archive_dir}/{source}"):
+                storage.move(spark, f"{archive_dir}/{source}", f"{archive_dir}/{target}")
 
 
 def _set_aside_replaced(spark: SparkSession, archive_dir: str, paths: list[str]) -> bool:
     """End the compactions whose merged files are in place. Returns whether there were any."""
     unfinished = edit_archive.replaced_files(spark, archive_dir, paths)
-    for folder, replaced in unfinished.items():
-        for path in [*replaced, f"{folder}/{REPLACES}"]:
-            if storage.exists(spark, source := f"{archive_dir}/{path}"):
-                storage.move(spark, source, f"{archive_dir}/{REPLACED_FOLDER}/{path}")
+    _set_aside(spark, archive_dir, [path for replaced in unfinished.values() for path in replaced])
+    # The lists go last: readers need them for as long as any file they name is in place.
+    _set_aside(spark, archive_dir, [f"{folder}/{REPLACES}" for folder in unfinished])
     return bool(unfinished)
 
 
@@ -96,19 +147,18 @@ def compact_archive(
     files = _list_files(spark, archive_dir)
     if _set_aside_replaced(spark, archive_dir, [file.path for file in files]):
         files = _list_files(spark, archive_dir)
-    replaced = written = 0
-    for run in _runs_to_merge(files, target_bytes):
-        paths = [storage.without_globbing(f"{archive_dir}/{file.path}") for file in run]
-        scan = spark.read.text(paths, recursiveFileLookup=True)
-        lines = edit_archive.numbered_lines(scan, [file.uri for file in run])
-        count = math.ceil(sum(file.size for file in run) / target_bytes)
-        merged = run[-1].path + MERGED
-        parent, _, name = f"{archive_dir}/{merged}".rpartition("/")
-        with storage.short_lived_tables(spark):
-            write = partial(_write_merged, lines, run, count)
-            if not storage.publish_once(spark, parent, name, write):
-                raise FileExistsError(f"Another compaction has published {parent}/{name}")
-        _set_aside_replaced(spark, archive_dir, [merged])
-        replaced, written = replaced + len(run), written + count
+    runs = _runs_to_merge(files, target_bytes)
+    if runs:
+        lines = _read_lines(spark, archive_dir, [file for run in runs for file in run])
+        with storage.own_folder(spark, archive_dir, "_staging") as staging:
+            with storage.short_lived_tables(spark):
+                _write_merged(lines, runs, target_bytes, staging)
+            merged = [
+                _publish(spark, archive_dir, run, f"{staging}/{number}")
+                for number, run in enumerate(runs)
+            ]
+        _set_aside_replaced(spark, archive_dir, merged)
+    replaced = sum(map(len, runs))
+    written = sum(_merged_shape(run, target_bytes)[0] for run in runs)
     log.info("Merged %d files of %s into %d", replaced, archive_dir, written)
     return Compaction(replaced, written)

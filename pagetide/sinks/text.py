@@ -2,11 +2,13 @@
 
 import re
 from collections.abc import Sequence
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetide import storage
+from pagetide import storage, transfer
 from pagetide.functions.json_fields import field_text, on_one_line
 
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -37,17 +39,33 @@ def append_ndjson(events: DataFrame, folder: str, **partitions: Column) -> None:
 
 
 def write_line_files(lines: DataFrame, folder: str, file_name: Column) -> None:
-    """Write each `line_text` to the file of that name in a new folder, in order of `line_seq`."""
+    """Write each `line_text` to the file of that name in a new folder, in order of `line_seq`.
+
+    A name may include subfolders. Each file is written and named by the task that has its lines.
+    """
     spark, text = lines.sparkSession, F.col("line_text")
     # Readers drop a mark at the start of a file, so a first line that has its own gets another.
     is_first = F.row_number().over(Window.partitionBy("file").orderBy("line_seq")) == 1
     mark = F.when(is_first & text.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
     named = lines.withColumn("file", file_name).withColumn("line_text", F.concat(mark, text))
     in_order = named.sortWithinPartitions("file", "line_seq").select("file", text)
+    folder_uri = storage.qualified_uri(spark, storage.make_folder(spark, folder))
+    if transfer.can_reach(folder_uri):
+        line = F.coalesce(text, F.lit("")).cast("binary")
+        encoded = in_order.select("file", line).toDF("file_path", "line")
+        write = partial(transfer.write_lines, root_uri=folder_uri)
+        encoded.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
+    else:
+        _write_and_rename(in_order, folder)
+
+
+def _write_and_rename(in_order: DataFrame, folder: str) -> None:
+    """For a store that only Hadoop can open. Spark's writer cannot be told its files' names."""
+    spark = in_order.sparkSession
     with storage.own_folder(spark, folder, "_parts") as parts:
         in_order.write.mode("append").option("maxRecordsPerFile", 0).partitionBy("file").text(parts)
         for part in storage.list_names(spark, parts):
-            if name := part.partition("file=")[2]:
+            if name := unquote(part.partition("file=")[2]):
                 (written,) = storage.list_names(spark, f"{parts}/{part}")
                 storage.move(spark, f"{parts}/{part}/{written}", f"{folder}/{name}")
 

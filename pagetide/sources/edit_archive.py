@@ -69,7 +69,7 @@ def numbered_lines(scan: DataFrame, uris: Sequence[str], skipped: Sequence[str]
     unlisted = F.raise_error(F.concat(F.lit("This file was read but not listed: "), "uri"))
     line_seq = F.shiftleft(F.col("file_no") * splits_per_file, ROW_BITS) + F.col("in_file")
     return (
-        lines.join(files, "uri", "left")
+        lines.join(F.broadcast(files), "uri", "left")
         .where(F.coalesce("file_no", unlisted) >= 0)
         .select("file_no", line_seq.alias("line_seq"), "line_text")
     )

@@ -21,7 +21,8 @@ _shared_folders: set[tuple[str, str]] = set()
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # One lookup in the JVM, where dotted access would search for a class at every dot.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -91,6 +92,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 
+@contextmanager
+def listing_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Readers made in the block list their paths in this many tasks, not in one task a path."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, min(tasks, int(previous)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, previous)
+
+
 @contextmanager
 def own_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
     """A new, uniquely named folder that is removed again when the block ends."""

@@ -39,12 +39,22 @@ def resolve(root_uri: str, relative: str = "") -> tuple[fs.FileSystem, str]:
     return filesystem, "/".join([root, *inside.parts])
 
 
+def can_reach(folder_uri: str) -> bool:
+    """Whether Arrow finds this folder. Some mounts and credentials are known only to Hadoop."""
+    try:
+        filesystem, path = resolve(folder_uri)
+        return filesystem.get_file_info(path).type == fs.FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
 @contextmanager
-def _atomic_file(root_uri: str, relative: str) -> Iterator[BinaryIO]:
+def _atomic_file(root_uri: str, relative: str, attempt_prefix: str = "") -> Iterator[BinaryIO]:
     """Write under a name unique to this attempt, and take the final name only on success."""
     filesystem, path = resolve(root_uri, relative)
-    filesystem.create_dir(path.rpartition("/")[0])
-    attempt = f"{path}.{uuid.uuid4().hex}.tmp"
+    folder, _, name = path.rpartition("/")
+    filesystem.create_dir(folder)
+    attempt = f"{folder}/{attempt_prefix}{name}.{uuid.uuid4().hex}.tmp"
     try:
         with filesystem.open_output_stream(attempt, compression=None) as output:
             yield output
@@ -154,6 +164,33 @@ def set_aside_files(
         yield batch
 
 
+def move_files(batches: Iterable[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:
+    """Move each `source` that is still there to its `target`, which must be free."""
+    # A task that cannot see the folder would take all its files for moved.
+    if not can_reach(root_uri):
+        raise FileNotFoundError(f"This executor cannot reach {root_uri}")
+    filesystem, root = resolve(root_uri)
+    for batch in batches:
+        for row in batch.to_pylist():
+            source, target = f"{root}/{row['source']}", f"{root}/{row['target']}"
+            taken, waiting = filesystem.get_file_info([target, source])
+            if waiting.is_file:
+                if taken.type != fs.FileType.NotFound:
+                    raise FileExistsError(f"Could not move {source} to {target}")
+                filesystem.create_dir(target.rpartition("/")[0])
+                filesystem.move(source, target)
+            if isinstance(filesystem, fs.LocalFileSystem):
+                with suppress(FileNotFoundError):
+                    filesystem.move(_checksum_path(source), _checksum_path(target))
+        yield batch
+
+
+def _checksum_path(path: str) -> str:
+    """Where Hadoop keeps the checksum of a local file that it wrote."""
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/.{name}.crc"
+
+
 def list_folders(batches: Iterable[pa.RecordBatch], archive_uri: str) -> Iterator[pa.RecordBatch]:
     """The `file_path` and `size_bytes` of every file directly in each `folder`."""
     schema = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64()})
@@ -200,5 +237,24 @@ def join_members(batches: Iterable[pa.RecordBatch], archive_uri: str) -> Iterato
         yield pa.record_batch({"file_path": [file_path]})
 
 
+def _joined_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+    """Each `file_path` of a batch, with its `line` values joined by line feeds."""
+    for batch in batches:
+        files, lines = pc.run_end_encode(batch["file_path"]), batch["line"]
+        by_file = pa.ListArray.from_arrays([0, *files.run_ends.to_pylist()], lines)
+        texts = pc.binary_join(by_file, pa.scalar(b"\n", lines.type))
+        yield from zip(files.values.to_pylist(), (text.as_buffer() for text in texts))
+
+
+def write_lines(batches: Iterable[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:
+    """Write the bytes of each `line`, sorted by `file_path`, into their files."""
+    for file_path, pieces in groupby(_joined_lines(batches), itemgetter(0)):
+        # Spark's readers skip such a name, should a killed task leave its attempt behind.
+        with _atomic_file(root_uri, file_path, attempt_prefix=".") as output:
+            for _, text in pieces:
+                output.writelines([text, b"\n"])
+        yield pa.record_batch({"file_path": [file_path]})
+
+
 # Tasks carry this module with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

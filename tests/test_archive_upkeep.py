@@ -4,10 +4,12 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from pagetide import storage
 from pagetide.jobs.compaction import Compaction, compact_archive
 from pagetide.plans import events
+from pagetide.sinks.text import write_line_files
 from pagetide.sources.edit_archive import read_archive
 from pagetide.streaming.archiver import archive_edits
 from pagetide.streaming.replay import read_letters, replay_repairs
@@ -102,6 +104,92 @@ def test_a_stopped_compaction_hides_and_repeats_no_line(spark, archive, crash, m
     assert len(visible_files(archive.folder)) <= 6
 
 
+def count_tasks(spark, group: str, work) -> int:
+    context, status = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(status.getJobInfo, status.getJobIdsForGroup(group))
+    stages = map(status.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(stage.numCompletedTasks for stage in stages if stage)
+
+
+def test_many_files_cost_no_task_and_no_separate_move_each(spark, tmp_path, monkeypatch):
+    lines = [(number, edit_json(number)) for number in range(600)]
+    tables = samples.write_tables(tmp_path, archive_lines=lines)
+    move, moves, rows = storage.move, [], []
+    monkeypatch.setattr(storage, "move", lambda *args: moves.append(move(*args)))
+
+    def compact() -> None:
+        rows.extend(events.compact_edit_archive(spark, tables, TARGET, lines_per_file=1).collect())
+
+    tasks = count_tasks(spark, "many files", compact)
+    assert [(row.line_no - 1, row.line_text) for row in sorted(rows)] == lines
+    assert len(moves) <= 2
+    assert 0 < tasks < 100
+
+
+def test_separate_stretches_are_merged_in_one_pass(spark, tmp_path):
+    archive = Archive(tmp_path)
+    for number in range(20):
+        for name in "abc":
+            archive.add(f"{number:02}/{name}", 1)
+        for name in "de":
+            (tmp_path / f"{number:02}/{name}").write_text(name * 700 + "\n")
+            archive.lines.append(name * 700)
+
+    def compact() -> None:
+        assert compact_archive(spark, str(tmp_path), TARGET) == Compaction(80, 20)
+
+    assert 0 < count_tasks(spark, "many stretches", compact) < 40
+    assert lines_of(spark, tmp_path) == archive.lines
+    assert len(visible_files(tmp_path)) == 40
+
+
+def test_tasks_that_stop_while_setting_aside_lose_nothing(spark, archive):
+    for number in range(24):
+        archive.add(f"batch 3/{number:02}.jsonl", 2)
+    storage.write_text(spark, f"{archive.folder}/batch 3/24.jsonl", "last\n")
+    archive.lines.append("last")
+    before = samples.snapshot(archive.folder)
+    obstacle = archive.folder / "_replaced/batch 3/12.jsonl"
+    obstacle.parent.mkdir(parents=True)
+    obstacle.write_text("set aside earlier")
+
+    with pytest.raises(Exception, match="Could not move"):
+        compact_archive(spark, str(archive.folder), TARGET)
+    assert obstacle.read_text() == "set aside earlier"
+    assert lines_of(spark, archive.folder) == archive.lines
+
+    obstacle.unlink()
+    assert compact_archive(spark, str(archive.folder), TARGET) == Compaction(0, 0)
+    assert lines_of(spark, archive.folder) == archive.lines
+    assert before.items() <= samples.snapshot(archive.folder / "_replaced").items()
+    assert not before.keys() & samples.snapshot(archive.folder).keys()
+
+
+def test_an_archive_that_only_hadoop_can_open_is_compacted(spark, tmp_path):
+    archive = Archive(tmp_path / "edits")
+    for number in range(40):
+        archive.add(f"{number:02}.jsonl", 5)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.upkeep.link./all", tmp_path.as_uri())
+    mounted = "viewfs://upkeep/all/edits"
+    done = compact_archive(spark, mounted, TARGET)
+    assert done == Compaction(40, len(visible_files(archive.folder)))
+    assert lines_of(spark, mounted) == archive.lines
+
+
+def test_line_files_keep_their_bytes_across_batches(spark, tmp_path, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    texts = [b" a ", b"", b"\xff", None, "é".encode(), b"z"]
+    lines = spark.createDataFrame([*enumerate(texts)][::-1], "line_seq long, line_text binary")
+    lines = lines.withColumn("line_text", F.col("line_text").cast("string"))
+    write_line_files(lines, str(tmp_path), F.when(F.col("line_seq") < 5, "a").otherwise("b/c"))
+    assert samples.snapshot(tmp_path) == {"a": b" a \n\n\xff\n\n\xc3\xa9\n", "b/c": b"z\n"}
+
+
 def test_the_standard_archive_is_compacted_in_order(spark, data_dir):
     rows = sorted(events.compact_edit_archive(spark, data_dir).collect())
     wanted = fetch(
