@@ -22,8 +22,6 @@ log = logging.getLogger(__name__)
 TARGET_BYTES = 256 * 2**20
 # Replaced files are moved here, where readers do not look. Emptying it is left to the operator.
 REPLACED_FOLDER = "_replaced"
-# Spark counts every file as megabytes when it plans a scan, so tasks are sized by true bytes here.
-TASK_BYTES = 64 * 2**20
 # Moving this many files takes less time than starting a job for them.
 FEW_FILES = 32
 
@@ -48,11 +46,7 @@ class Compaction:
 
 
 def _list_files(spark: SparkSession, archive_dir: str) -> list[_File]:
-    """Collects one row for each file, which is no more than Spark's own listing holds."""
-    cores = spark.sparkContext.defaultParallelism
-    with storage.listing_tasks(spark, cores):
-        listing = spark.read.load(archive_dir, "binaryFile", recursiveFileLookup=True)
-    sizes = dict(listing.select("_metadata.file_path", "length").coalesce(cores).collect())
+    sizes = edit_archive.file_sizes(spark, archive_dir)
     paths = edit_archive.relative_paths(spark, archive_dir, list(sizes))
     return [_File(uri, path, sizes[uri]) for uri, path in paths.items()]
 
@@ -78,12 +72,11 @@ def _merged_shape(run: list[_File], target: int) -> tuple[int, int]:
 
 
 def _read_lines(spark: SparkSession, archive_dir: str, files: list[_File]) -> DataFrame:
-    cores = spark.sparkContext.defaultParallelism
     paths = [storage.without_globbing(f"{archive_dir}/{file.path}") for file in files]
-    with storage.listing_tasks(spark, cores):
+    with storage.listing_per_core(spark):
         scan = spark.read.text(paths, recursiveFileLookup=True)
     lines = edit_archive.numbered_lines(scan, [file.uri for file in files])
-    return lines.coalesce(max(cores, sum(file.size for file in files) // TASK_BYTES))
+    return edit_archive.in_tasks_by_size(lines, sum(file.size for file in files))
 
 
 def _write_merged(lines: DataFrame, runs: list[list[_File]], target: int, folder: str) -> None:

@@ -20,7 +20,7 @@ from pagetide.plans.sql_parts import (
     text,
 )
 from pagetide.sinks.text import append_ndjson, encode_json, write_line_files
-from pagetide.sources.edit_archive import read_archive, read_archive_files
+from pagetide.sources.edit_archive import read_archive, read_counted_archive
 from pagetide.sources.tables import read_table
 from pagetide.storage import scratch_folder
 
@@ -62,8 +62,7 @@ def compact_edit_archive(
     small_file = F.format_string("%012d.jsonl", F.floor(F.col("line_no") / lines_per_file))
     write_line_files(lines, folder, small_file)
     compaction.compact_archive(spark, folder, target_bytes)
-    merged = number_rows(read_archive_files(spark, folder), [], ["line_seq"], "line_no")
-    return merged.select("line_no", (F.col("file_no") + 1).alias("file_no"), "line_text")
+    return read_counted_archive(spark, folder)
 
 
 def topic_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide import storage
+from pagetide.operators.timeline import Timeline, total
 from pagetide.sinks.text import ROW_BITS, row_in_task
 from pagetide.sources.tables import literal_table
 
 # Appended to a file's name, this sorts before any other name that begins like it.
 MERGED = "!merged"
 REPLACES = "_replaces"
+TASK_BYTES = 64 * 2**20
+
+
+def file_sizes(spark: SparkSession, archive_dir: str) -> dict[str, int]:
+    """The bytes of each file by its URI, which is no more than Spark's own listing holds."""
+    with storage.listing_per_core(spark):
+        listing = spark.read.load(archive_dir, "binaryFile", recursiveFileLookup=True)
+    sizes = listing.select("_metadata.file_path", "length")
+    return dict(sizes.coalesce(spark.sparkContext.defaultParallelism).collect())
+
+
+def in_tasks_by_size(lines: DataFrame, size: int) -> DataFrame:
+    """Read `size` bytes in as many tasks as they need. Spark counts every file as megabytes."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.coalesce(max(cores, size // TASK_BYTES))
 
 
 def relative_paths(spark: SparkSession, archive_dir: str, uris: Sequence[str]) -> dict[str, str]:
@@ -78,7 +94,8 @@ def numbered_lines(scan: DataFrame, uris: Sequence[str], skipped: Sequence[str]
 def read_archive_files(spark: SparkSession, archive_dir: str) -> DataFrame:
     """`read_archive` with the `file_no` of each line, counted from 0."""
     storage.require(spark, archive_dir, "edit archive")
-    scan = spark.read.text(archive_dir, recursiveFileLookup=True)
+    with storage.listing_per_core(spark):
+        scan = spark.read.text(archive_dir, recursiveFileLookup=True)
     paths = relative_paths(spark, archive_dir, scan.inputFiles())
     replaced = set().union(*replaced_files(spark, archive_dir, list(paths.values())).values())
     current = [uri for uri, path in paths.items() if path not in replaced]
@@ -92,3 +109,22 @@ def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     folders so that this is the order in which its batches arrived.
     """
     return read_archive_files(spark, archive_dir).drop("file_no")
+
+
+def read_counted_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Each `line_text` with its `line_no` in the archive and its `file_no`, both counted from 1.
+
+    Within a split, `line_seq` rises by one a line. So a running total over one row for each split
+    places every line, and no text is shuffled.
+    """
+    lines = read_archive_files(spark, archive_dir)
+    lines = in_tasks_by_size(lines, sum(file_sizes(spark, archive_dir).values()))
+    # Stored, since another scan may split the files differently and so change `line_seq`.
+    lines = storage.materialize(lines).withColumn("split", F.shiftright("line_seq", ROW_BITS))
+    splits = lines.groupBy("split").agg(F.min("line_seq").alias("first"), F.count("*").alias("n"))
+    starts = Timeline.of(splits, [], ["split"]).before(earlier=total(F.col("n"))).rows
+    return lines.join(F.broadcast(starts), "split", "left").select(
+        (F.col("line_seq") - F.col("first") + F.col("earlier") + 1).alias("line_no"),
+        (F.col("file_no") + 1).alias("file_no"),
+        "line_text",
+    )

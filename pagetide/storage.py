@@ -93,11 +93,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 @contextmanager
-def listing_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
-    """Readers made in the block list their paths in this many tasks, not in one task a path."""
+def listing_per_core(spark: SparkSession) -> Iterator[None]:
+    """Readers made in the block list their paths in one task a core, not in one task a path."""
     setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     previous = spark.conf.get(setting)
-    spark.conf.set(setting, min(tasks, int(previous)))
+    spark.conf.set(setting, min(spark.sparkContext.defaultParallelism, int(previous)))
     try:
         yield
     finally:

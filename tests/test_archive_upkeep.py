@@ -10,7 +10,7 @@ from pagetide import storage
 from pagetide.jobs.compaction import Compaction, compact_archive
 from pagetide.plans import events
 from pagetide.sinks.text import write_line_files
-from pagetide.sources.edit_archive import read_archive
+from pagetide.sources.edit_archive import read_archive, read_counted_archive
 from pagetide.streaming.archiver import archive_edits
 from pagetide.streaming.replay import read_letters, replay_repairs
 from pagetide.streaming.writers import NdjsonWriter
@@ -131,6 +131,47 @@ def test_many_files_cost_no_task_and_no_separate_move_each(spark, tmp_path, monk
     assert 0 < tasks < 100
 
 
+def test_many_merged_files_are_read_back_without_a_task_each(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4m"})
+    lines = [(number, edit_json(number)) for number in range(600)]
+    tables, rows = samples.write_tables(tmp_path, archive_lines=lines), []
+
+    def compact() -> None:
+        rows.extend(events.compact_edit_archive(spark, tables, target_bytes=100).collect())
+
+    tasks = count_tasks(spark, "many merged files", compact)
+    assert [(row.line_no - 1, row.line_text) for row in sorted(rows)] == lines
+    assert 0 < tasks < 50 < len({row.file_no for row in rows})
+
+
+def test_many_folders_are_listed_without_a_task_each(spark, tmp_path):
+    archive = Archive(tmp_path)
+    for number in range(80):
+        archive.add(f"{number:02}/a", 1)
+
+    def read() -> None:
+        assert lines_of(spark, tmp_path) == archive.lines
+
+    assert 0 < count_tasks(spark, "many folders", read) < 40
+
+
+def test_lines_are_counted_across_splits_and_past_replaced_files(
+    spark, archive, crash, settings, small_slices
+):
+    with crash("batch 2", "after"):
+        compact_archive(spark, str(archive.folder), TARGET)
+    archive.add("c", 200)
+    (archive.folder / "d").write_bytes(b"one\r\n" + b"x" * 900 + b"\r\nunended")
+    archive.lines += ["one", "x" * 900, "unended"]
+    archive.add("e", 1)
+    settings({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"})
+
+    rows = sorted(read_counted_archive(spark, str(archive.folder)).collect())
+    assert [(row.line_no, row.line_text) for row in rows] == list(enumerate(archive.lines, 1))
+    numbers = [row.file_no for row in rows]
+    assert numbers == sorted(numbers) and set(numbers) == set(range(1, numbers[-1] + 1))
+
+
 def test_separate_stretches_are_merged_in_one_pass(spark, tmp_path):
     archive = Archive(tmp_path)
     for number in range(20):
