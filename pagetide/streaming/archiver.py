feed_to_edit_report: count events while writing

Symptom: The relay and the archiver went over every batch once just to count it, and the flow then counted the whole topic again.
Evidence: On 29,439 captures it read 380,880 rows in 16 stages, with 5 file scans, 6 cache scans and 4 shuffles; recounting the topic was 117,060 of those rows.
Fix: Observe a batch's counts while its rejects are written, now ahead of its events, and reuse the relay's total if the topic began empty. A resumed flow still counts its topic.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 366 -> 308 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 2.19 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 914 -> 876 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 30.99 -> 13.21 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 1 GB of input CPU 362 -> 315 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 2.19 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -11,7 +11,7 @@ from pagetide.functions.json_fields import EVENT_COLUMNS, is_edit
 from pagetide.jobs.event_tables import dead_letters
 from pagetide.operators.decoding import decode_records
 from pagetide.storage import cached
-from pagetide.streaming.rejects import set_aside
+from pagetide.streaming.rejects import set_aside_measured
 from pagetide.streaming.runner import MicroBatch, run_batches
 from pagetide.streaming.writers import EventWriter
 
@@ -36,16 +36,16 @@ def archive_edits(
     `job_dir`, where `read_rejects` finds them. The writer is closed however the run ends.
     """
     run = ArchiveRun()
+    measures = {"read": F.count("*"), "edits": F.count("event_json"), "rejected": F.count("defect")}
 
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
         with cached(rows):
-            read, edits, rejected = rows.agg(*map(F.count, ["*", "event_json", "defect"])).first()
-            if edits:
+            counts = set_aside_measured(rows, dead_letters, job_dir, batch, **measures)
+            if counts["edits"]:
                 writer.save(rows.select(*EVENT_COLUMNS).dropna(), batch)
-            set_aside(dead_letters(rows), job_dir, batch)
-        run.records_read += read
-        run.edits_written += edits
-        run.records_rejected += rejected
+        run.records_read += counts["read"]
+        run.edits_written += counts["edits"]
+        run.records_rejected += counts["rejected"]
         log.info("After batch %d: %s", batch.number, run)
 
     with closing(writer):

@@ -21,12 +21,15 @@ def report_from_feed(captures: DataFrame, flow_dir: str) -> DataFrame:
     spark = captures.sparkSession
     topic = FolderTopic(f"{flow_dir}/topic")
     archive_dir = storage.make_folder(spark, f"{flow_dir}/archive")
-    relay_feed(captures, topic, f"{flow_dir}/relay")
+    is_resumed = bool(topic.read(spark).inputFiles())
+    outcomes = relay_feed(captures, topic, f"{flow_dir}/relay")
+    # A resumed relay counts from 0 and may replay a batch, so then only the topic has the total.
+    relayed = topic.read(spark).count() if is_resumed else outcomes["relayed"]
     archive_edits(topic.subscribe(spark), NdjsonWriter(archive_dir), f"{flow_dir}/archiver")
     return most_edited_titles(read_archive(spark, archive_dir), ordered=False).select(
         "place",
         "title",
         "edits",
-        F.lit(topic.read(spark).count()).cast("bigint").alias("relayed_events"),
+        F.lit(relayed).cast("bigint").alias("relayed_events"),
         F.col("total_events").alias("archived_edits"),
     )

@@ -1,14 +1,33 @@
 """The side table in which a streaming job keeps the input that it cannot use."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from pagetide import storage
 from pagetide.streaming.runner import MicroBatch
 
 
-def set_aside(rows: DataFrame, job_dir: str, batch: MicroBatch) -> None:
-    """Add a batch's rejected rows to the job's side table, exactly once."""
-    storage.publish_once(rows.sparkSession, f"{job_dir}/rejects", batch.name, rows.write.parquet)
+def set_aside(rows: DataFrame, job_dir: str, batch: MicroBatch) -> bool:
+    """Add a batch's rejected rows to the job's side table, or return False if it has them."""
+    table_dir = f"{job_dir}/rejects"
+    return storage.publish_once(rows.sparkSession, table_dir, batch.name, rows.write.parquet)
+
+
+def set_aside_measured(
+    rows: DataFrame,
+    rejects_of: Callable[[DataFrame], DataFrame],
+    job_dir: str,
+    batch: MicroBatch,
+    **measures: Column,
+) -> dict[str, int]:
+    """`set_aside` a batch's rejects, and return aggregates of all its rows from the same pass."""
+    named = [measure.alias(name) for name, measure in measures.items()]
+    observed = Observation()
+    if set_aside(rejects_of(rows.observe(observed, *named)), job_dir, batch):
+        return observed.get
+    # The rejects were stored before a restart, so there was no write to observe.
+    return rows.agg(*named).first().asDict()
 
 
 def read_rejects(spark: SparkSession, job_dir: str) -> DataFrame:

@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 from pagetide.functions.json_fields import EVENT_COLUMNS, field_string
 from pagetide.operators.decoding import decode_feed
 from pagetide.storage import cached
-from pagetide.streaming.rejects import set_aside
+from pagetide.streaming.rejects import set_aside_measured
 from pagetide.streaming.runner import MicroBatch, run_batches
 from pagetide.streaming.topics import Topic
 
 log = logging.getLogger(__name__)
 
 REJECTED = ["error", "empty", "bad_json", "not_object", "bad_meta"]
+OUTCOMES = ["relayed", "ignored", *REJECTED]
+
+
+def _rejected_frames(frames: DataFrame) -> DataFrame:
+    return frames.where(F.col("outcome").isin(REJECTED)).withColumnRenamed("outcome", "reason")
 
 
 def relay_feed(
@@ -37,16 +42,15 @@ def relay_feed(
         elsewhere = (outcome == "relayed") & ~field_string("wiki").eqNullSafe(wiki)
         frames = frames.withColumn("outcome", F.when(elsewhere, "ignored").otherwise(outcome))
     outcomes = Counter()
+    measures = {name: F.count_if(outcome == name) for name in OUTCOMES}
 
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
         with cached(rows):
-            counts = Counter(dict(rows.groupBy(outcome).count().collect()))
+            counts = set_aside_measured(rows, _rejected_frames, job_dir, batch, **measures)
             if counts["relayed"]:
                 payload = F.col("frame_data").cast("binary").alias("payload")
                 topic.publish(rows.where(outcome == "relayed").select(payload), batch)
-            rejects = rows.where(outcome.isin(REJECTED)).withColumnRenamed("outcome", "reason")
-            set_aside(rejects, job_dir, batch)
-        outcomes.update(counts)
+        outcomes.update({name: count for name, count in counts.items() if count})
         log.info("After batch %d: %s", batch.number, dict(outcomes))
 
     run_batches(frames.drop(*EVENT_COLUMNS, "defect"), job_dir, handle, every)

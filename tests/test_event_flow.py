@@ -9,9 +9,11 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
+from pagetide.jobs.edit_report import most_edited_titles
 from pagetide.plans import relaying
 from pagetide.sources.edit_archive import read_archive
 from pagetide.sources.text import read_csv_export
@@ -45,6 +47,15 @@ def archived(spark, path: str) -> list[str]:
     return [row.line_text for row in read_archive(spark, path).sort("line_seq").collect()]
 
 
+def stages_of(spark, job, *args, **kwargs) -> int:
+    """How many stages Spark plans during a call. It numbers them consecutively."""
+    marker = spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().stageId())
+    (before,) = marker.collect()
+    job(*args, **kwargs)
+    (after,) = marker.collect()
+    return after - before - 1
+
+
 def test_the_relay_routes_every_frame(spark, feed, tmp_path):
     whole = '{"type":"log","extra":[1,null],"title":"é"}'
     rejected = {"": "empty", "{bad": "bad_json", "[1]": "not_object", '{"meta":null}': "bad_meta"}
@@ -70,6 +81,48 @@ def test_each_stage_of_the_flow_resumes_after_a_crash(feed, crash, stage, when):
     assert_rows(report_from_feed(feed.stream(), feed.job_dir), expected)
 
 
+def test_a_batch_is_read_once_for_each_of_its_two_outputs(spark, feed, tmp_path):
+    feed.deliver(capture(f"data: {edit_json('A')}", "data: {bad"))
+    topic, writer = FolderTopic(f"{tmp_path}/topic"), NdjsonWriter(f"{tmp_path}/edits")
+    assert stages_of(spark, relay_feed, feed.stream(), topic, f"{tmp_path}/relay") == 2
+    assert stages_of(spark, archive_edits, topic.subscribe(spark), writer, feed.job_dir) == 2
+
+
+def test_a_new_flow_runs_only_its_four_writes_and_the_report(spark, feed):
+    feed.deliver(capture(f"data: {edit_json('A')}"))
+    flow = stages_of(spark, report_from_feed, feed.stream(), feed.job_dir)
+    lines = read_archive(spark, f"{feed.job_dir}/archive")
+    assert flow == 4 + stages_of(spark, most_edited_titles, lines, ordered=False)
+
+
+def test_the_flow_totals_cover_null_repeated_and_empty_captures(feed):
+    twice = 2 * capture(f"data: {edit_json(None)}", 'data: {"type":"edit"}', "data: {}", "data:")
+    feed.deliver(twice, [], [(2, samples.START, None)], capture(""), twice)
+    assert_rows(report_from_feed(feed.stream(), feed.job_dir), [(1, None, 4, 12, 8)])
+
+
+@pytest.mark.parametrize("when", ["before", "after"])
+@pytest.mark.parametrize("output", ["relay/rejects", "topic"])
+def test_a_flow_that_crashed_in_its_first_batch_counts_it_once(spark, feed, crash, output, when):
+    feed.deliver(capture(f"data: {edit_json('A')}", "data: {bad"), capture("data: {}"))
+    with crash(output, when):
+        report_from_feed(feed.stream(), feed.job_dir)
+    assert_rows(report_from_feed(feed.stream(), feed.job_dir), [(1, "A", 1, 2, 1)])
+    assert_rows(read_rejects(spark, f"{feed.job_dir}/relay").select("reason"), [("bad_json",)])
+
+
+@pytest.mark.parametrize("when", ["before", "after"])
+@pytest.mark.parametrize("output", ["rejects", "edits"])
+def test_the_archiver_counts_a_replayed_batch_in_full(spark, inbox, tmp_path, crash, output, when):
+    writer = NdjsonWriter(str(tmp_path / "edits"))
+    inbox.deliver(2 * records(edit_json("A"), None, "", "{}"), [])
+    with crash(output, when):
+        archive_edits(inbox.stream(), writer, inbox.job_dir)
+    assert archive_edits(inbox.stream(), writer, inbox.job_dir) == ArchiveRun(8, 2, 4)
+    assert archived(spark, writer.path) == [edit_json("A")] * 2
+    assert read_rejects(spark, inbox.job_dir).count() == 4
+
+
 def test_the_archiver_appends_and_counts_each_run_from_zero(spark, inbox, tmp_path):
     writer = NdjsonWriter(str(tmp_path / "edits"))
     Path(writer.path).mkdir()
