@@ -131,7 +131,9 @@ def trend_slopes(views: DataFrame) -> DataFrame:
 
 def view_streaks(views: DataFrame) -> DataFrame:
     """Each page's number of runs of consecutive viewed days, and the earliest of its longest."""
-    run_id = F.unix_date("view_date") - F.row_number().over(calendar_window(*PAGE))
+    # Numbering needs no range of days, and a day number would be shuffled beside the date.
+    by_date = calendar_window(*PAGE).orderBy("view_date")
+    run_id = F.unix_date("view_date") - F.row_number().over(by_date)
     streak = F.struct("start_date", "streak_days", "streak_views")
     longest_first = F.struct(-F.col("streak_days"), "start_date")
     return (

@@ -54,3 +54,7 @@ def test_splitting_the_feed_needs_no_shuffle(plan_of):
 
 def test_streaks_reuse_the_partitioning_by_page(plan_of):
     assert plan_of("page_view_streaks").count("hashpartitioning") == 2
+
+
+def test_streaks_shuffle_only_the_page_the_date_and_the_sum(plan_of):
+    assert re.findall(r"Exchange\nInput \[(\d+)\]", plan_of("page_view_streaks")) == ["4", "4"]

@@ -132,6 +132,12 @@ def test_page_view_streaks(report):
     assert_rows(report("page_view_streaks", pageviews=rows), [("en", "A", 4, feb(3), 2, 5)])
 
 
+def test_page_view_streaks_of_repeated_empty_and_old_rows(report):
+    days = [date(1970, 1, 3), date(1970, 1, 1), date(1969, 12, 31)]
+    rows = 2 * [(day, "", "", 1) for day in days] + [(date(1970, 1, 2), "", "", None), *views()]
+    assert_rows(report("page_view_streaks", pageviews=rows), [("", "", 2, days[-1], 2, 4)])
+
+
 def test_daily_page_turnover(report):
     rows = views("1 en A 1", "1 en B 1", "2 en A 1", "2 en A 1", "2 en C 1", "4 en A 1", "4 de A 1")
     expected = [("en", feb(1), 2, 0, 0, 0), ("en", feb(2), 1, 1, 0, 1), ("en", feb(4), 0, 0, 1, 0)]
