stream_archive_resume: count each archive folder once

Symptom: The whole archive was read again after every run to get its line total, even after a run that added nothing.
Evidence: Three scans read 660,705 lines of an archive that ends with 234,271; in all, 1,235,800 rows were read in 17 stages.
Fix: Let read_archive read chosen folders, and add only the lines of newly published ones to the total, which still comes from the written files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 228 -> 226 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.75 -> 3.08 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 567 -> 504 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 46.69 -> 18.52 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 218 -> 239 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.75 -> 3.08 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -14,7 +14,7 @@ from pagetide.plans.sql_parts import (
     member,
     text,
 )
-from pagetide.sources.edit_archive import read_archive
+from pagetide.sources.edit_archive import archive_entries, read_archive
 from pagetide.sources.tables import literal_table, read_table, read_tables, stream_table
 from pagetide.sources.text import read_csv_export
 from pagetide.storage import scratch_folder
@@ -117,12 +117,15 @@ def stream_archive_resume(
     earlier_lines.select("line_text").write.text(f"{writer.path}/0-earlier")
 
     is_early = F.col("appended_at") < F.lit(stop_at).cast("timestamp_ntz")
-    runs = []
+    runs, counted, archive_total = [], set(), 0
     for run_no, arrives in enumerate([is_early, ~is_early, None], start=1):
         if arrives is not None:
             records.where(arrives).write.parquet(f"{topic.path}/before-run-{run_no}")
         run = archive_edits(topic.subscribe(spark), writer, f"{folder}/archiver")
-        archive_total = read_archive(spark, writer.path).count()
+        # The archiver never changes a folder that it has published, so each is counted once.
+        if added := archive_entries(spark, writer.path) - counted:
+            archive_total += read_archive(spark, writer.path, only=added).count()
+            counted |= added
         runs.append((run_no, run.records_read, run.edits_written, archive_total))
     schema = "run_no int, records_read bigint, edits_written bigint, archive_total bigint"
     return literal_table(spark, runs, schema)

@@ -5,7 +5,7 @@ have been set aside, that folder names them, and readers pass them over.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,24 +91,38 @@ def numbered_lines(scan: DataFrame, uris: Sequence[str], skipped: Sequence[str]
     )
 
 
-def read_archive_files(spark: SparkSession, archive_dir: str) -> DataFrame:
+def archive_entries(spark: SparkSession, archive_dir: str) -> set[str]:
+    """The names of the folders and files directly in the archive, without the hidden ones."""
+    names = storage.list_names(spark, archive_dir)
+    return {name for name in names if not name.startswith(("_", "."))}
+
+
+def read_archive_files(
+    spark: SparkSession, archive_dir: str, *, only: Collection[str] | None = None
+) -> DataFrame:
     """`read_archive` with the `file_no` of each line, counted from 0."""
     storage.require(spark, archive_dir, "edit archive")
+    roots = [archive_dir]
+    if only is not None:
+        roots = [f"{archive_dir}/{storage.without_globbing(name)}" for name in only]
     with storage.listing_per_core(spark):
-        scan = spark.read.text(archive_dir, recursiveFileLookup=True)
+        scan = spark.read.text(roots, recursiveFileLookup=True)
     paths = relative_paths(spark, archive_dir, scan.inputFiles())
     replaced = set().union(*replaced_files(spark, archive_dir, list(paths.values())).values())
     current = [uri for uri, path in paths.items() if path not in replaced]
     return numbered_lines(scan, current, list(paths.keys() - current))
 
 
-def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
+def read_archive(
+    spark: SparkSession, archive_dir: str, *, only: Collection[str] | None = None
+) -> DataFrame:
     """The lines of a newline-delimited JSON file, or of all such files below a folder.
 
     `line_seq` sorts them by file path and then by their place in the file. The archiver names its
     folders so that this is the order in which its batches arrived.
+    `only` limits the read to some of the `archive_entries`. A compaction moves lines between those.
     """
-    return read_archive_files(spark, archive_dir).drop("file_no")
+    return read_archive_files(spark, archive_dir, only=only).drop("file_no")
 
 
 def read_counted_archive(spark: SparkSession, archive_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from pagetide.jobs.edit_report import most_edited_titles
 from pagetide.plans import relaying
-from pagetide.sources.edit_archive import read_archive
+from pagetide.sources.edit_archive import archive_entries, read_archive
 from pagetide.sources.text import read_csv_export
 from pagetide.streaming.archiver import ArchiveRun, archive_edits
 from pagetide.streaming.event_flow import report_from_feed
@@ -143,6 +143,42 @@ def test_the_archiver_appends_and_counts_each_run_from_zero(spark, inbox, tmp_pa
     assert_rows(read_rejects(spark, inbox.job_dir), [(0, 2, "bad_utf8", b"\xff")])
 
 
+def test_resumed_runs_count_each_file_of_the_archive_once(spark, tmp_path, monkeypatch):
+    scans = []
+
+    def read_and_record(*args, **kwargs):
+        lines = read_archive(*args, **kwargs)
+        scans.append(set(lines.inputFiles()))
+        return lines
+
+    monkeypatch.setattr(relaying, "read_archive", read_and_record)
+    edits = records(edit_json("A"), edit_json("B"))
+    tables = samples.write_tables(tmp_path, topic_records=edits, archive_lines=[(1, "earlier")])
+    runs = relaying.stream_archive_resume(spark, tables, stop_at=str(samples.at(1)))
+    assert_rows(runs, [(1, 1, 1, 2), (2, 1, 1, 3), (3, 0, 0, 3)])
+    assert len(scans) == 2 and scans[0].isdisjoint(scans[1])
+
+
+def test_archive_totals_cover_blank_and_repeated_lines_and_a_run_without_edits(spark, tmp_path):
+    tables = samples.write_tables(
+        tmp_path,
+        topic_records=2 * records(None, "", edit_json(None)),
+        archive_lines=[(1, ""), (2, None), (3, "{bad"), (3, "{bad")],
+    )
+    runs = relaying.stream_archive_resume(spark, tables, stop_at=str(samples.at(2)))
+    assert_rows(runs, [(1, 4, 0, 4), (2, 2, 2, 6), (3, 0, 0, 6)])
+
+
+def test_some_entries_of_an_archive_can_be_read_alone(spark, tmp_path):
+    for path in ["a/1", "b/deep/2", "b/_hidden", "[a]", "_staging/3", ".crc"]:
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text(f"{path}\n")
+    assert archive_entries(spark, str(tmp_path)) == {"a", "b", "[a]"}
+    lines = read_archive(spark, str(tmp_path), only={"b", "[a]"}).sort("line_seq")
+    assert [row.line_text for row in lines.collect()] == ["[a]", "b/deep/2"]
+    assert read_archive(spark, str(tmp_path), only=[]).count() == 0
+
+
 def test_a_second_consumer_does_not_collide_with_the_first(spark, inbox, tmp_path):
     writer = NdjsonWriter(str(tmp_path / "edits"))
     inbox.deliver(records(edit_json("A")))
